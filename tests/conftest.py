@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_awkward_dataset, write_dataset
-from tripmart.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, create_session, local_settings
+from tripmart.session import (
+    BROADCAST_BYTES,
+    SINGLE_TASK_ROWS,
+    SMALL_WRITE_BYTES,
+    create_session,
+    local_settings,
+)
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -24,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         **local_settings(8),
         "spark.driver.memory": "4g",
+        # Jobs this small end before thorough compilation would pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = create_session("tripmart tests", settings)
@@ -90,6 +98,7 @@ def as_if_large(configure: Callable[[dict[str, object]], None]) -> None:
         {
             BROADCAST_BYTES.setting: 0,
             SINGLE_TASK_ROWS.setting: 0,
+            SMALL_WRITE_BYTES.setting: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -124,7 +124,7 @@ def drifting_uploads() -> dict[str, bytes]:
 
 
 def write_awkward_dataset(folder: Path) -> str:
-    """A dataset of boundary values, nulls and odd names, in which a third of all rows are copies."""
+    """A dataset of boundary values, nulls and odd names. A third of its trips are copies of one."""
     dice = random.Random(7)
     arrivals = {
         "december.parquet": datetime(2023, 12, 31, 23, 59, 59),
@@ -162,8 +162,8 @@ def write_awkward_dataset(folder: Path) -> str:
             for name in ("december.parquet", "december.parquet", "", "new year.parquet ", "gone")
         ],
         upload_files=[
-            {"file_path": name, "modified_at": datetime(2024, 1, 1 + no // 3), "file_bytes": content}
-            for no, (name, content) in enumerate(uploads.items())
+            {"file_path": name, "modified_at": datetime(2024, 1, 1 + no // 3), "file_bytes": data}
+            for no, (name, data) in enumerate(uploads.items())
         ],
         upload_manifest=[
             {"file_name": name}
@@ -186,7 +186,8 @@ def _awkward_trip(dice: random.Random, source_file: str) -> Trip:
     day = dice.choice(
         [
             *("1500-03-01", "1969-12-31", "2023-12-28", "2023-12-29", "2023-12-31", "2024-01-04"),
-            *("2024-01-05", "2024-01-06", "2024-01-25", "2024-02-01", "2024-02-29", "2071-06-15"),
+            *("2024-01-05", "2024-01-06", "2024-01-11", "2024-01-25", "2024-02-01", "2024-02-29"),
+            "2071-06-15",
         ]
     )
     on_boundary = timedelta(
@@ -198,10 +199,11 @@ def _awkward_trip(dice: random.Random, source_file: str) -> Trip:
     pickup = datetime.fromisoformat(day) + dice.choice([on_boundary, anywhere])
     miles, minutes = round(dice.lognormvariate(1, 1), 2), dice.uniform(2, 50)
     fare = round(3 + 2.5 * miles + 0.4 * minutes + dice.gauss(0, 0.3), 2)
+    bounds = (1e-9, 0.99, 1.0, 3.0, 5.0, 10.0, 100.0)
     zones = [None, 1, 1, 1, 2, 2, 3, 4, -5, 2**62 + 1]
     return trip(
         pickup if dice.random() < 0.95 else None,
-        mostly(miles, None, NAN, INF, -INF, -0.0, 0.0, -1.0, 1e-9, 0.99, 1.0, 3.0, 5.0, 10.0, 100.0),
+        mostly(miles, None, NAN, INF, -INF, -0.0, 0.0, -1.0, *bounds),
         mostly(fare, None, NAN, INF, -0.0, 0.0, -4.0, 0.42, 1.005, 2.675, 500.0, 1e7),
         mostly(minutes, None, 0, -1, 1, 10.9 / 60, 60, 180, 720, 721, 1440, 1441, 30_000),
         source_file=source_file,
@@ -225,4 +227,5 @@ def _legacy_trip(dice: random.Random, row: Trip) -> Trip:
     ]
     kept = {name: row.get(name) for name in RAW_TRIPS.names}
     texts = {PICKUP: dice.choice(times), DROPOFF: dice.choice(times)}
-    return {**kept, **texts, "tolls_amount": 6, "meter_note": dice.choice([None, 'Tür "2"\nklemmt'])}
+    note = dice.choice([None, 'Tür "2"\nklemmt'])
+    return {**kept, **texts, "tolls_amount": 6, "meter_note": note}

@@ -36,13 +36,16 @@ def test_the_stages_one_by_one(run, source, tmp_path):
     assert "weekday" in run("sql", root, "SELECT day_type FROM time_dimension")
 
 
-def test_a_whole_run_and_a_later_load(run, source, tmp_path):
+def test_a_whole_run_and_later_increments(run, source, tmp_path):
     root = tmp_path / "store"
     run("run", source, root)
-    late = write_files(tmp_path / "late", {"b.parquet": trip_file([trip(fare=3.5)])})
-    run("load", late, root)
-    run("load", late, root)
+    write_files(tmp_path / "in", {"b.parquet": trip_file([trip(fare=3.5)])})
+    run("run", source, root, "--incremental")
+    run("run", source, root, "--incremental")
     assert "23.5" in run("sql", root, "SELECT sum(fare_amount) FROM fact_table")
+    assert "|2024-01-01|3|0|3|3|true|" in run("balance", root).replace(" ", "")
+    assert "|3|0|0|0|0|0|" in run("audit", root).replace(" ", "")
+    assert run("log", root).count("incremental") == 2
 
 
 def test_rows_can_be_landed_and_then_processed(spark, run, source, tmp_path):

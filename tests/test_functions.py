@@ -49,7 +49,8 @@ def test_only_iso_text_is_a_time(spark):
         "2023-11-05T08:30:07.1234567": datetime(2023, 11, 5, 8, 30, 7, 123456),
         "2023-11-05T08:30:07+02:00": datetime(2023, 11, 5, 6, 30, 7),
     }
-    others = ["2023-11-31", "2023-11-05 24:00:00", "11/05/2023 08:30", "08:30:07", "2023", "now", ""]
+    others = ["2023-11-31", "2023-11-05 24:00:00", "11/05/2023 08:30"]
+    others += ["08:30:07", "2023", "now", ""]
     assert apply(spark, parse_time, [*times, *others]) == [*times.values(), *[None] * len(others)]
 
 

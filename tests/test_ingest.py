@@ -29,7 +29,9 @@ from tripmart.schemas import FARE, PICKUP, REQUIRED_COLUMNS
 from tripmart.sources.files import FileStore, unpack_files
 from tripmart.sources.folders import Folder
 
-DAMAGED = {f"{name}.parquet" for name in ("empty", "empty too", "cut off", "ruined", "comma separated")}
+DAMAGED = {
+    f"{name}.parquet" for name in ("empty", "empty too", "cut off", "ruined", "comma separated")
+}
 
 
 @pytest.fixture
@@ -160,7 +162,8 @@ def test_merged_files_hold_every_number_of_every_readable_file(spark, dataset):
     for name, content in trip_files(uploads_of(dataset)).items():
         for row in table.to_pylist() if (table := decoded(content)) else []:
             values = {column.lower(): value for column, value in row.items() if value is not None}
-            expected.append({"file_path": name} | {n: float(values[n]) for n in numbers if n in values})
+            doubles = {column: float(values[column]) for column in numbers if column in values}
+            expected.append({"file_path": name, **doubles})
     merged = ingest.load_merged_files(spark, dataset).select("file_path", *numbers).toArrow()
     assert_same_rows(merged, pa.Table.from_pylist(expected, merged.schema))
 

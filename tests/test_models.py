@@ -59,7 +59,8 @@ def test_durations_are_predicted_well(spark, realistic):
 def test_distances_are_estimated_well(spark, realistic):
     known = models.distance_imputation(spark, realistic).where("NOT imputed").toArrow()
     assert known.num_rows == ask(realistic, LATER).num_rows
-    assert error_against_median(realistic, DISTANCE, known[DISTANCE], known["predicted_miles"]) < 0.2
+    actual, predicted = known[DISTANCE], known["predicted_miles"]
+    assert error_against_median(realistic, DISTANCE, actual, predicted) < 0.2
 
 
 def test_every_trip_without_a_sound_distance_gets_one(spark, awkward):
@@ -111,7 +112,8 @@ def test_tariffs_have_the_least_loss(spark, dataset, either_scale):
 
 
 def test_clusters_equal_ten_plain_iterations(spark, dataset, either_scale):
-    trips = np.column_stack(ask(dataset, "SELECT trip_distance, minutes, fare_amount FROM sound").columns)
+    sound = ask(dataset, "SELECT trip_distance, minutes, fare_amount FROM sound")
+    trips = np.column_stack(sound.columns)
     expected = lloyd(np.log(trips), np.digitize(trips[:, 0], [1, 3, 5, 10]) + 1, 10)
     clusters = models.trip_clusters(spark, dataset).collect()
     assert [cluster.cluster_no for cluster in clusters] == list(expected)
@@ -120,17 +122,18 @@ def test_clusters_equal_ten_plain_iterations(spark, dataset, either_scale):
 
 
 def test_the_forecast_beats_each_zones_own_weekly_mean(spark, realistic):
-    forecast = models.demand_forecast(spark, realistic).orderBy("location_id", "hour_start").toArrow()
+    forecast = models.demand_forecast(spark, realistic).sort("location_id", "hour_start").toArrow()
     expected = ask(
         realistic,
         """SELECT location_id, hour_start,
                   count(pickup_datetime) FILTER (weeks_back = 0) AS actual_trips,
                   count(pickup_datetime) FILTER (weeks_back > 0) / 12 AS predicted_trips
-           FROM taxi_zones
-           CROSS JOIN range(TIMESTAMP '2024-02-23', TIMESTAMP '2024-03-01', INTERVAL 1 HOUR) h(hour_start)
-           CROSS JOIN range(13) w(weeks_back)
-           LEFT JOIN dated ON pu_location_id = location_id
-                          AND date_trunc('hour', pickup_datetime) = hour_start - to_weeks(weeks_back)
+           FROM (SELECT location_id, step // 168 AS weeks_back,
+                        TIMESTAMP '2024-02-23' + to_hours(step % 168) AS hour_start
+                 FROM (SELECT location_id, unnest(range(13 * 168)) AS step FROM taxi_zones))
+           LEFT JOIN dated
+             ON pu_location_id = location_id
+            AND date_trunc('hour', pickup_datetime) = hour_start - to_weeks(weeks_back)
            GROUP BY ALL ORDER BY ALL""",
     )
     assert_same_rows(forecast, expected, ignore=["predicted_trips"])

@@ -57,7 +57,7 @@ def test_equal_rows_are_split_over_blocks(skewed, as_if_large):
     assert largest_share(ranged(skewed, ["key"]), F.col(BLOCK)) < 0.2
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_a_lookup_equals_a_plain_join(spark, skewed, either_scale, how, match_nulls):
     table = few_rows(spark, [(None, 0), (7, 1), (7, 2), (10, 3), (-1, 4)], "key bigint, tag int")
@@ -70,11 +70,22 @@ def test_a_large_lookup_spreads_hot_keys(spark, skewed, as_if_large):
     assert largest_share(lookup(skewed, table, ["key"]), F.spark_partition_id()) < 0.3
 
 
+def test_a_lookup_by_hashing_spreads_hot_keys_too(spark, skewed, configure, capsys):
+    table = measure(spark.range(5000).select("id", -F.col("id")).toDF("key", "tag"))
+    configure({BROADCAST_BYTES.setting: table.size_bytes // 2})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    found = lookup(skewed, table, ["key"])
+    found.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert largest_share(found, F.spark_partition_id()) < 0.3
+    assert_same_rows(found, skewed.withColumn("tag", -F.col("key")))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, configure, capsys):
-    table = measure(spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 50).alias("text")))
+    table = measure(spark.range(100).select("id", F.lit("x" * 50)).toDF("key", "text"))
     assert table.size_bytes == 100 * (24 + 50)
     for limit, is_shuffled in ((table.size_bytes, False), (table.size_bytes - 1, True)):
-        configure({BROADCAST_BYTES.setting: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+        configure({BROADCAST_BYTES.setting: limit})
         lookup(skewed, table, ["key"]).explain()
         assert ("Exchange hashpartitioning" in capsys.readouterr().out) == is_shuffled
 

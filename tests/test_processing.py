@@ -19,6 +19,7 @@ from tripmart.processing.sampling import estimate_totals, random_sample
 from tripmart.schemas import FARE, PROCESSED_TRIPS
 from tripmart.sources.conform import MissingColumnsError
 from tripmart.sources.dataset import raw_trips
+from tripmart.sources.parquet import ForeignFilesError
 from tripmart.sources.partitioned_table import PartitionedTable
 
 SATURDAY_NOON = FRIDAY_NOON + timedelta(days=1)
@@ -27,7 +28,8 @@ SATURDAY_NOON = FRIDAY_NOON + timedelta(days=1)
 def file_sizes(folder):
     sizes = {}
     for path in folder.glob("pickup_date=*/*.parquet"):
-        sizes.setdefault(path.parent.name.partition("=")[2], []).append(pq.read_metadata(path).num_rows)
+        day = path.parent.name.partition("=")[2]
+        sizes.setdefault(day, []).append(pq.read_metadata(path).num_rows)
     return {day: sorted(rows) for day, rows in sizes.items()}
 
 
@@ -36,7 +38,7 @@ def stamps(folder):
 
 
 @pytest.mark.parametrize("regroup", [True, False])
-def test_the_table_is_snappy_parquet_by_date_in_limited_files(spark, tmp_path, regroup):
+def test_the_table_is_snappy_by_date_in_limited_files(spark, tmp_path, regroup, either_scale):
     rows = [trip()] * 10_001 + [trip(None), trip(fare=-1.0)]
     raw, output = write_files(tmp_path / "raw", {"a.parquet": trip_file(rows)}), tmp_path / "out"
     write_files(output, {"pickup_date=1999-01-01/stale.parquet": trip_file([trip()])})
@@ -76,6 +78,13 @@ def test_bad_input_fails_visibly_and_leaves_the_old_table(spark, tmp_path):
     assert (tmp_path / "out/kept").exists()
 
 
+def test_a_folder_of_delivered_files_is_never_overwritten(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"a.parquet": trip_file([trip()])})
+    with pytest.raises(ForeignFilesError):
+        process_folder(spark, raw, str(tmp_path))
+    assert (tmp_path / "raw/a.parquet").exists()
+
+
 def test_dates_are_utc_whatever_zone_the_session_had(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     raw = write_files(tmp_path / "raw", {"a.parquet": trip_file([trip()])})
@@ -171,13 +180,15 @@ def fragmented(spark, tmp_path):
     trips = clean_trips(frame(spark, rows), carry=["source_file"]).coalesce(1)
     table = ProcessedTable(spark, str(tmp_path / "table"), max_rows_per_file=10)
     store_by_source_file(table, trips)
-    assert all(len(pq.read_table(path)[FARE].unique()) == 1 for path in stamps(tmp_path / "table"))
+    files = [pq.ParquetFile(path).read() for path in stamps(tmp_path / "table")]
+    assert all(len(file[FARE].unique()) == 1 for file in files)
     return table, trips.drop("source_file")
 
 
-def test_compaction_gives_the_fewest_files_and_spares_tidy_dates(fragmented, tmp_path, either_scale):
+def test_compaction_gives_fewest_files_and_spares_tidy_dates(fragmented, tmp_path, either_scale):
     table, trips = fragmented
-    tidy = {path: at for path, at in stamps(tmp_path / "table").items() if "01-06" in path.parent.name}
+    before = stamps(tmp_path / "table")
+    tidy = {path: at for path, at in before.items() if "01-06" in path.parent.name}
     assert compact(table) == 10
     assert file_sizes(tmp_path / "table") == {
         "2024-01-05": [3, 10, 10, 10, 10, 10],

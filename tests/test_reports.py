@@ -21,9 +21,11 @@ def tuples(table):
 
 
 def test_zone_ranks_solve_the_random_walk(spark, dataset):
-    edges = tuples(ask(dataset, "SELECT pu_location_id, do_location_id, count(*) FROM routed GROUP BY ALL"))
+    routes = "SELECT pu_location_id, do_location_id, count(*) FROM routed GROUP BY ALL"
+    edges = tuples(ask(dataset, routes))
     zones = reports.zone_rank(spark, dataset).collect()
-    assert {z.location_id: z.score for z in zones} == pytest.approx(exact_pagerank(edges), abs=1e-11)
+    scores = {zone.location_id: zone.score for zone in zones}
+    assert scores == pytest.approx(exact_pagerank(edges), abs=1e-11)
     for zone in zones:
         assert zone.departures == sum(n for source, _, n in edges if source == zone.location_id)
         assert zone.arrivals == sum(n for _, target, n in edges if target == zone.location_id)
@@ -34,7 +36,8 @@ def test_travel_times_are_the_shortest_chains_of_median_legs(spark, dataset):
         ask(
             dataset,
             """SELECT pu_location_id, do_location_id, list_sort(list(seconds))[(count(*) + 1) // 2]
-               FROM sound WHERE pu_location_id <> do_location_id GROUP BY ALL HAVING count(*) >= 3""",
+               FROM sound WHERE pu_location_id <> do_location_id
+               GROUP BY ALL HAVING count(*) >= 3""",
         )
     )
     direct = {(source, target): seconds for source, target, seconds in legs}
@@ -97,7 +100,8 @@ def test_a_gap_must_exceed_an_hour(spark):
 
 
 def test_refunds_cancel_charges_one_to_one(spark):
-    rows = [trip(fare=fare, vendor_id=None) for fare in (8.0, 8.0, 8.0, -8.0, 5.0, -5.0, -5.0, -1.0)]
+    fares = (8.0, 8.0, 8.0, -8.0, 5.0, -5.0, -5.0, -1.0)
+    rows = [trip(fare=fare, vendor_id=None) for fare in fares]
     assert revenue_after_refunds(frame(spark, rows)).first()[1:] == (4, 4, 2, 29.0, 16.0)
 
 

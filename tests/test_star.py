@@ -54,7 +54,7 @@ def test_keys_never_wrap_around(spark, first):
 @pytest.mark.parametrize(
     ("partition", "folders"), [("pickup_month", 2), ("pickup_date", 3), ("time_id", 3)]
 )
-def test_the_star_is_stored_as_partitioned_snappy(spark, first, tmp_path, caplog, partition, folders):
+def test_the_star_is_partitioned_snappy(spark, first, tmp_path, caplog, partition, folders):
     ProcessedTable(spark, str(tmp_path / "processed")).overwrite(first)
     options = StarOptions(partition_facts_by=partition)
     with caplog.at_level(logging.INFO, "tripmart"):

@@ -86,7 +86,7 @@ def test_star(spark, stream_roughly, expected, target):
     assert facts.select("trip_id").distinct().count() == wanted.num_rows
     assert facts.agg(F.max("load_no")).first() == (3,)
     for key, value in (("time_id", "pickup_datetime"), ("distance_id", "trip_distance")):
-        sizes = {facts.select(*names).distinct().count() for names in ([key], [value], [key, value])}
+        sizes = {facts.select(names).distinct().count() for names in ([key], [value], [key, value])}
         assert len(sizes) == 1
 
 

@@ -124,6 +124,15 @@ def test_overwriting_leaves_no_old_folder_whatever_the_session_says(spark, table
     assert table.partitions() == [TUESDAY.isoformat()]
 
 
+@pytest.mark.parametrize(("clustered", "files"), [(True, 4), (False, 1)])
+def test_clustered_rows_are_written_where_they_are(
+    spark, table, folder, as_if_large, clustered, files
+):
+    table.clustered = clustered
+    table.overwrite(spark.range(8, numPartitions=4).select(F.lit(MONDAY), "id").toDF("day", "n"))
+    assert len(list(folder.glob("day=*/*.parquet"))) == files
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, table, folder, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     flood = spark.range(100_000, numPartitions=8).select(F.lit(MONDAY), "id").toDF("day", "n")

@@ -4,9 +4,12 @@ import pytest
 
 from tests.datasets import drifting_uploads, trip, trip_file, write_files
 from tests.stopping import stopped_at
-from tripmart.plans.storage import FileIntake, Storage
-from tripmart.plans.whole_run import StageFailedError, WholeRun, read_run_log
-from tripmart.processing.job import ProcessOptions
+from tripmart.ingest.rows import FolderDelivery
+from tripmart.plans.run_log import StageFailedError
+from tripmart.plans.storage import FileIntake, RowIntake, Storage
+from tripmart.plans.whole_run import WholeRun
+from tripmart.processing.job import ProcessedTable, ProcessOptions
+from tripmart.star.schema import StarSchema
 
 STAGES = ["storage", "ingest", "process", "dimensions", "facts"]
 SIZES = {"manifest": 1, "raw": 4, "processed": 3, "fact_table": 3}
@@ -25,22 +28,28 @@ def intake(tmp_path):
 
 
 def outcomes(run):
-    events = read_run_log(run.storage).where(f"run_id = '{run.run_id}' AND outcome != 'started'")
+    events = run.log.read().where(f"run_id = '{run.log.run_id}' AND outcome != 'started'")
     return dict(events.select("stage", "outcome").collect())
 
 
 @pytest.mark.parametrize(
     ("step", "kept"),
-    [("process", []), ("build_dimensions", ["process"]), ("build_facts", ["process", "dimensions"])],
+    [
+        ("process", []),
+        ("build_dimensions", ["process"]),
+        ("build_facts", ["process", "dimensions"]),
+    ],
 )
 def test_a_stopped_run_is_resumed_from_the_stage_that_failed(storage, intake, step, kept):
     stopped, resumed = WholeRun(storage, intake), WholeRun(storage, intake)
     with stopped_at(WholeRun, step, afterwards=True):
         stopped.execute()
     *passed, failed = STAGES[: len(kept) + 3]
-    assert outcomes(stopped) == dict.fromkeys(passed, "succeeded") | {failed: "failed", "run": "failed"}
+    failures = {failed: "failed", "run": "failed"}
+    assert outcomes(stopped) == dict.fromkeys(passed, "succeeded") | failures
     resumed.execute()
-    assert outcomes(resumed) == dict.fromkeys([*STAGES, "run"], "succeeded") | dict.fromkeys(kept, "kept")
+    successes = dict.fromkeys([*STAGES, "run"], "succeeded")
+    assert outcomes(resumed) == successes | dict.fromkeys(kept, "kept")
     assert dict(resumed.table_sizes().collect()) == SIZES
 
 
@@ -52,7 +61,7 @@ def test_nothing_is_kept_once_something_has_changed(storage, intake, tmp_path, c
         write_files(tmp_path / "in", {"b.parquet": trip_file([trip(miles=9.0)])})
     if change == "lost marker":
         (tmp_path / "store/processed/_SUCCESS").unlink()
-    run = WholeRun(storage, intake, ProcessOptions(regroup=change != "option"))
+    run = WholeRun(storage, intake, ProcessOptions(regroup=change == "option"))
     assert run.execute().facts().count() == 3 + (change == "file")
     assert set(outcomes(run).values()) == {"succeeded"}
 
@@ -70,3 +79,56 @@ def test_a_validating_run_gets_past_damaged_files(storage, intake, tmp_path):
     run.execute()
     assert dict(run.table_sizes().collect()) == SIZES
     assert (tmp_path / "store/quarantine/bad.parquet").exists()
+
+
+def deliver(tmp_path, name, *miles):
+    write_files(tmp_path / "in", {name: trip_file([trip(miles=each) for each in miles])})
+
+
+def loads(run):
+    """The distances that each load brought, provided that all stages agree."""
+    assert all(month.balanced for month in run.control_totals().collect())
+    return sorted(run.star.facts().select("load_no", "trip_distance").distinct().collect())
+
+
+@pytest.mark.parametrize("by_rows", [False, True])
+def test_an_incremental_run_rewrites_nothing(spark, storage, intake, tmp_path, by_rows):
+    intake = RowIntake(FolderDelivery(spark, intake.source_dir)) if by_rows else intake
+    WholeRun(storage, intake, incremental=True).execute()
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "store").rglob("*.parquet")}
+    deliver(tmp_path, "b.parquet", 0.5, -1.0)
+    run = WholeRun(storage, intake, incremental=True)
+    run.execute()
+    assert set(outcomes(run)) == {"storage", "ingest", "add", "run"}
+    assert loads(run) == [(1, 2.0), (2, 0.5)]
+    assert before == {path: path.stat().st_mtime_ns for path in before}
+
+
+@pytest.mark.parametrize(("table", "step"), [(StarSchema, "load"), (ProcessedTable, "_move_in")])
+def test_a_stopped_increment_is_completed_by_the_next(storage, intake, tmp_path, table, step):
+    WholeRun(storage, intake).execute()
+    deliver(tmp_path, "b.parquet", 0.5)
+    with stopped_at(table, step):
+        WholeRun(storage, intake, incremental=True).execute()
+    deliver(tmp_path, "c.parquet", 7.0)
+    run = WholeRun(storage, intake, incremental=True)
+    run.execute()
+    assert loads(run) == [(1, 2.0), (2, 0.5), (3, 7.0)]
+
+
+@pytest.mark.parametrize("cause", ["stopped rebuild", "processed by hand", "star built by hand"])
+def test_nothing_is_added_to_tables_that_were_rebuilt_since(storage, intake, tmp_path, cause):
+    WholeRun(storage, intake).execute()
+    deliver(tmp_path, "b.parquet", 0.5)
+    other = WholeRun(storage, intake)
+    if cause == "stopped rebuild":
+        with stopped_at(WholeRun, "build_dimensions"):
+            other.execute()
+    elif cause == "processed by hand":
+        intake.ingest(storage)
+        other.process()
+    else:
+        other.star.rebuild(other.processed_trips.limit(1))
+    run = WholeRun(storage, intake, incremental=True)
+    run.execute()
+    assert loads(run) == [(1, 0.5), (1, 2.0)]

@@ -1,4 +1,4 @@
-"""All ready-made queries by name. Each takes a session and a dataset folder, and returns a table."""
+"""All ready-made queries by name. Each takes a session and a dataset folder and gives a table."""
 
 from __future__ import annotations
 

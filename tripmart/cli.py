@@ -1,4 +1,4 @@
-"""The command line: ``python -m tripmart COMMAND ...``. A failed job ends with a non-zero status."""
+"""The command line: ``python -m tripmart COMMAND ...``. A failed job exits with an error."""
 
 from __future__ import annotations
 
@@ -13,20 +13,21 @@ from tripmart.functions.labels import CALENDAR_WEEKEND, TRADE_WEEKEND
 from tripmart.ingest.copying import ingest_folder, ingest_folder_validated
 from tripmart.ingest.inspection import validate_folder
 from tripmart.ingest.rows import FolderDelivery, ingest_rows
+from tripmart.plans.run_log import RunLog
 from tripmart.plans.storage import FileIntake, Storage
 from tripmart.plans.whole_run import WholeRun
-from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import (
     MAX_ROWS_PER_FILE,
     ProcessedTable,
     ProcessOptions,
     process_folder,
 )
-from tripmart.processing.maintenance import add_delivery, compact
+from tripmart.processing.maintenance import compact
 from tripmart.processing.sampling import SAMPLE_FRACTION
+from tripmart.quality.balances import control_totals
 from tripmart.session import create_session, local_settings
-from tripmart.sources.parquet import write_table
 from tripmart.sources.trip_folder import read_trip_folder
+from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import LARGEST_KEY
 from tripmart.star.schema import FACT_PARTITIONS, USUAL_STAR, StarOptions, StarSchema, build_star
 from tripmart.streaming import activity, tables
@@ -62,7 +63,7 @@ def execute(spark: SparkSession, arguments: Arguments) -> None:
     if result is None:
         return
     if arguments.output:
-        write_table(result, arguments.output)
+        result.write.parquet(arguments.output, mode="errorifexists", compression="snappy")
     else:
         result.show(arguments.show, truncate=False)
 
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "source", "root")
     run.add_argument("--validate", action="store_true", help="quarantine unusable files")
+    run.add_argument("--incremental", action="store_true", help="add new files without a rebuild")
     _add_process_options(run)
     _add_star_options(run)
 
@@ -93,7 +95,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_process_options(add("process", _process, "raw", "processed"))
     _add_star_options(add("star", _star, "processed", "root"))
-    add("load", _load, "delivery", "root")
 
     compaction = add("compact", _compact, "processed")
     compaction.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
@@ -105,6 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files-per-batch", type=int)
 
     _add_result_options(add("validate", _validate, "folder"))
+    _add_result_options(add("balance", _balance, "root"))
+    _add_result_options(add("audit", _audit, "root"))
+    _add_result_options(add("log", _log, "root"))
     _add_result_options(add("sql", _sql, "root", "statement"))
     query = add("query", _query, "dataset")
     query.add_argument("query", choices=QUERIES, metavar="query", help=", ".join(sorted(QUERIES)))
@@ -116,7 +120,8 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Set up storage, ingest new files, process the trips and build the star schema."""
     intake = FileIntake(arguments.source, arguments.validate)
     storage = Storage(spark, arguments.root)
-    WholeRun(storage, intake, _process_options(arguments), _star_options(arguments)).execute()
+    options = _process_options(arguments), _star_options(arguments)
+    WholeRun(storage, intake, *options, incremental=arguments.incremental).execute()
 
 
 def _init(spark: SparkSession, arguments: Arguments) -> None:
@@ -145,18 +150,10 @@ def _star(spark: SparkSession, arguments: Arguments) -> None:
     build_star(spark, arguments.processed, arguments.root, _star_options(arguments))
 
 
-def _load(spark: SparkSession, arguments: Arguments) -> None:
-    """Add one folder of trips to the processed table and the star, without a rebuild."""
-    raw = read_trip_folder(spark, arguments.delivery)
-    name = arguments.delivery.rstrip("/")
-    add_delivery(ProcessedTable(spark, Storage(spark, arguments.root).processed), raw, name)
-    StarSchema(spark, arguments.root).load(clean_trips(raw), name)
-
-
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files of a processed table."""
-    table = ProcessedTable(spark, arguments.processed, max_rows_per_file=arguments.max_rows_per_file)
-    compact(table, arguments.dates)
+    limit = arguments.max_rows_per_file
+    compact(ProcessedTable(spark, arguments.processed, max_rows_per_file=limit), arguments.dates)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -175,6 +172,27 @@ def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return validate_folder(spark, arguments.folder)
 
 
+def _balance(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Tell month by month whether the landed, the processed and the star's trips agree."""
+    storage = Storage(spark, arguments.root)
+    return control_totals(
+        read_trip_folder(spark, storage.raw),
+        ProcessedTable(spark, storage.processed).read(),
+        StarSchema(spark, storage.root).described_facts("pickup_datetime"),
+    )
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Check the fact table's keys against the dimensions."""
+    star = StarSchema(spark, arguments.root)
+    return audit_star(star.facts(), star.times.read(), star.distances.read())
+
+
+def _log(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show the log of whole runs, newest first."""
+    return RunLog(Storage(spark, arguments.root)).read().orderBy("record_no", ascending=False)
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL over time_dimension, distance_dimension and fact_table."""
     StarSchema(spark, arguments.root).publish()
@@ -199,10 +217,9 @@ def _add_process_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, help="makes the sample repeatable")
     parser.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
     parser.add_argument(
-        "--no-regroup",
-        dest="regroup",
-        action="store_false",
-        help="write without a shuffle, for input files that each hold few dates",
+        "--regroup",
+        action="store_true",
+        help="shuffle by date before writing, for input files that each hold many dates",
     )
 
 
@@ -230,5 +247,5 @@ def _star_options(arguments: Arguments) -> StarOptions:
 
 
 def _add_result_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="replace this folder by the result, as Parquet")
+    parser.add_argument("--output", help="store the result as Parquet in this new folder")
     parser.add_argument("--show", type=int, default=50, help="rows to print without --output")

@@ -9,7 +9,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
-WEEK_HOURS = 7 * 24
+WEEK_DAYS = 7
+WEEK_HOURS = WEEK_DAYS * 24
 
 # An ISO date, alone or with a time and zone offset. Spark's cast would also take a bare year or a
 # bare time of day and invent the rest.

@@ -91,9 +91,12 @@ def has_moved() -> Column:
 
 
 def has_sound_distance() -> Column:
-    """The distance is plausible. Never null."""
+    """The distance is plausible. Never null, and safe to negate.
+
+    NaN is named so that a scan for the other rows cannot skip it by Parquet's statistics.
+    """
     distance = F.col(DISTANCE)
-    return distance.isNotNull() & (distance > 0) & (distance <= MAX_MILES)
+    return distance.isNotNull() & ~F.isnan(distance) & (distance > 0) & (distance <= MAX_MILES)
 
 
 def has_sound_fare() -> Column:

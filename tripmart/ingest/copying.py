@@ -20,7 +20,7 @@ from tripmart.operators.records import map_records
 from tripmart.schemas import FILE_NAMES, schema_of
 from tripmart.session import in_parallel, new_work_folder
 from tripmart.sources.dataset import read_table
-from tripmart.sources.files import FileStore, checksums, list_files, spread_files, unpack_files
+from tripmart.sources.files import FileStore, checksums, list_files, unpack_files
 from tripmart.sources.folders import Folder
 from tripmart.sources.load_table import LoadTable
 from tripmart.sources.parquet_files import examine
@@ -45,8 +45,7 @@ def ingest_folder(
         landing.copy_from(source, file_name)
         yield {"file_name": file_name}
 
-    files = spread_files(pending.names, pending.count, pending.size_bytes)
-    run = manifest.record_run(map_records(files, land, FILE_NAMES), pending.found)
+    run = manifest.record_run(map_records(pending.as_tasks(), land, FILE_NAMES), pending.found)
     logger.info("Ingested %s: %s", source_dir, run)
     return run
 
@@ -79,9 +78,10 @@ def ingest_folder_validated(
         yield {"file_name": file_name, "outcome": outcome, "landed_rows": rows, "reason": reason}
 
     landed = F.col("outcome") == "landed"
-    files = spread_files(pending.names, pending.count, pending.size_bytes)
     outcomes, seen = checkpoint_observing(
-        map_records(files, route, OUTCOMES), rows=F.sum("landed_rows"), held=F.count_if(~landed)
+        map_records(pending.as_tasks(), route, OUTCOMES),
+        rows=F.sum("landed_rows"),
+        held=F.count_if(~landed),
     )
     if seen["held"]:
         reasons = outcomes.where(~landed).select("file_name", "outcome", "reason")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,11 +32,11 @@ class LandingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = PartitionedTable(spark, path, LANDED_TRIPS, FILE_KEY)
+        self._table = PartitionedTable(spark, path, LANDED_TRIPS, FILE_KEY, clustered=True)
 
-    def read(self) -> DataFrame:
-        """All trip columns, with ``source_file`` and ``revision``."""
-        return self._table.read().drop(FILE_KEY)
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The trips of all files or of the named ones, with ``source_file`` and ``revision``."""
+        return self._table.read(None if files is None else map(_key_of, files)).drop(FILE_KEY)
 
     def land(self, trips: DataFrame) -> int:
         """Store whole files as first delivered, and return the number of rows written."""
@@ -99,3 +102,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FILE_KEY, F.md5("source_file"))
+
+
+def _key_of(file_name: str) -> str:
+    return hashlib.md5(file_name.encode(), usedforsecurity=False).hexdigest()

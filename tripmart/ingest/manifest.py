@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from tripmart.operators.checkpoints import checkpoint_observing
+from tripmart.operators.checkpoints import Measured, checkpoint_observing
 from tripmart.schemas import FILE_NAMES, schema_of
 from tripmart.session import prepare
 from tripmart.sources.dataset import no_rows, read_table
+from tripmart.sources.files import spread_files
 from tripmart.sources.folders import Folder
 from tripmart.sources.ledger import Ledger
 from tripmart.sources.load_table import LOAD_NO, LoadTable
@@ -45,11 +48,14 @@ class IngestRun:
 class PendingFiles:
     """The trip files that a run has to land, out of all that it ``found``."""
 
-    names: DataFrame
-    count: int
+    names: Measured
     size_bytes: int
     found: int
 
+    def as_tasks(self) -> DataFrame:
+        """The ``file_name`` of each, dealt out to tasks."""
+        return spread_files(self.names.frame, self.names.rows, self.size_bytes)
+
 
 def is_trip_file(path: Column) -> Column:
     """Only files directly in the delivery folder, with exactly this suffix, are ingested."""
@@ -74,6 +80,13 @@ class Manifest:
             return no_rows(self.spark, FILE_NAMES)
         return self._names.read().select("file_name")
 
+    def landed_after(self, run_no: int) -> Iterator[tuple[int, list[str]]]:
+        """Each later run that landed files, oldest first: its number and the names."""
+        later = takewhile(lambda record: record[LOAD_NO] > run_no, self._runs.newest_first())
+        for number in sorted(record[LOAD_NO] for record in later if record["rows"]):
+            names = self._names.read().where(F.col(LOAD_NO) == number).select("file_name")
+            yield number, names.toArrow()["file_name"].to_pylist()
+
     def adopt(self, lines: DataFrame) -> IngestRun:
         """Take over a one-column list of names that were ingested by other means."""
         names = lines.toDF("file_name").distinct().join(self.names(), "file_name", "anti")
@@ -86,10 +99,13 @@ class Manifest:
         files, seen = checkpoint_observing(
             listing.where(is_trip_file(F.col("file_name"))).join(known, "file_name", "left"),
             count=F.count_if(is_new),
-            size_bytes=F.coalesce(F.sum(F.when(is_new, F.col("size_bytes"))), F.lit(0)),
+            name_bytes=F.sum(F.when(is_new, F.octet_length("file_name"))),
+            size_bytes=F.sum(F.when(is_new, F.col("size_bytes"))),
             found=F.count("*"),
         )
-        return PendingFiles(files.where(is_new).select("file_name"), **seen)
+        new_files = files.where(is_new).select("file_name")
+        names = Measured(new_files, seen["count"], seen["name_bytes"] or 0)
+        return PendingFiles(names, seen["size_bytes"] or 0, seen["found"])
 
     def record_run(
         self, landed: DataFrame, files_found: int, landed_rows: int | None = None

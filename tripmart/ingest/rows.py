@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.ingest.landing import LandingTable
 from tripmart.ingest.manifest import IngestRun, Manifest
-from tripmart.operators.checkpoints import measure
+from tripmart.operators.checkpoints import Measured
 from tripmart.operators.joins import lookup
 from tripmart.schemas import PICKUP
 from tripmart.session import new_work_folder
@@ -28,7 +28,7 @@ class Delivery(Protocol):
     def listing(self) -> DataFrame:
         """``file_name`` and ``size_bytes`` of everything that is there."""
 
-    def rows_of(self, names: DataFrame) -> DataFrame:
+    def rows_of(self, names: Measured) -> DataFrame:
         """The rows of the files with these names, with ``source_file`` set."""
 
 
@@ -42,8 +42,8 @@ class FolderDelivery:
     def listing(self) -> DataFrame:
         return list_files(self.spark, self.path)
 
-    def rows_of(self, names: DataFrame) -> DataFrame:
-        wanted = [name for (name,) in names.toLocalIterator()]
+    def rows_of(self, names: Measured) -> DataFrame:
+        wanted = names.frame.toArrow()["file_name"].to_pylist()
         return read_trip_folder(self.spark, self.path, wanted)
 
 
@@ -66,8 +66,9 @@ class TableDelivery:
         unknown_size = F.lit(None).cast("bigint").alias("size_bytes")
         return self.files.select(F.col("file_path").alias("file_name"), unknown_size)
 
-    def rows_of(self, names: DataFrame) -> DataFrame:
-        return lookup(self.trips, measure(names.toDF("source_file")), ["source_file"], "inner")
+    def rows_of(self, names: Measured) -> DataFrame:
+        wanted = names.select(F.col("file_name").alias("source_file"))
+        return lookup(self.trips, wanted, ["source_file"], "semi")
 
 
 def ingest_rows(
@@ -80,9 +81,9 @@ def ingest_rows(
     manifest = Manifest(spark, metadata_dir)
     pending = manifest.pending(delivery.listing())
     landed_rows = 0
-    if pending.count:
+    if pending.names.rows:
         landed_rows = LandingTable(spark, landing_dir).land(delivery.rows_of(pending.names))
-    run = manifest.record_run(pending.names, pending.found, landed_rows)
+    run = manifest.record_run(pending.names.frame, pending.found, landed_rows)
     logger.info("Landed %d rows in %s: %s", landed_rows, landing_dir, run)
     return run
 

@@ -4,6 +4,9 @@ Each signal sorts one reading into bands and asks how rare a trip's band is amon
 context, such as its fare among trips of that tariff, length and duration. Its surprise is the
 logarithm of how many times more common the usual band is. A fare that is ordinary in itself thus
 stands out on the wrong trip, and a context that is too thin to judge by gives no surprise.
+
+A band borrows a share of its neighbours' trips, so a reading just over the edge of a common band is
+not taken for a fault.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import first_match, time_of_day
 from tripmart.functions.numbers import is_finite
-from tripmart.functions.times import month_start
 from tripmart.functions.trips import trip_minutes
 from tripmart.operators.checkpoints import Measured, checkpoint_observing
 from tripmart.operators.joins import lookup
 from tripmart.schemas import CHARGES, DISTANCE, FARE, PICKUP, REQUIRED_COLUMNS, ROUTE
 from tripmart.sources.dataset import raw_trips
 
+NEIGHBOUR_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -34,10 +38,12 @@ class Signal:
     context: tuple[str, ...] = ()
 
     def context_key(self) -> Column:
-        return _key(self.name, self.context)
+        """One number per context. The hash skips nulls, so their places are hashed as well."""
+        parts = [f"'{self.name}'", *(f"{column}, {column} IS NULL" for column in self.context)]
+        return F.expr(f"xxhash64({', '.join(parts)})")
 
     def cell_key(self) -> Column:
-        return _key(self.name, (*self.context, self.band))
+        return F.xxhash64(self.context_key(), self.band)
 
 
 SIGNALS = (
@@ -57,14 +63,20 @@ def learn_surprises(trips: DataFrame) -> dict[str, Measured]:
 
     All signals are counted in one pass. A context has at most a few thousand bands.
     """
-    cells = [F.struct(s.context_key().alias("context"), s.cell_key().alias("_cell")) for s in SIGNALS]
-    usual = F.max("count").over(Window.partitionBy("context"))
+    cells = [
+        F.struct(signal.context_key().alias("context"), F.col(signal.band).alias("band"))
+        for signal in SIGNALS
+    ]
+    context = Window.partitionBy("context")
+    usual = F.max("count").over(context)
+    nearby = F.max("count").over(context.orderBy("band").rangeBetween(-1, 1))
+    surprise = F.log((usual + 1) / (F.greatest("count", nearby * NEIGHBOUR_SHARE) + 1))
     surprises, sizes = checkpoint_observing(
         _banded(trips)
         .select(F.posexplode(F.array(*cells)).alias("signal", "keys"))
-        .groupBy("signal", "keys.context", "keys._cell")
+        .groupBy("signal", "keys.context", "keys.band")
         .count()
-        .select("signal", "_cell", F.log((usual + 1) / (F.col("count") + 1)).alias("surprise"))
+        .select("signal", F.xxhash64("context", "band").alias("_cell"), surprise.alias("surprise"))
         .where(F.col("surprise") > 0),
         **{signal.name: F.count_if(F.col("signal") == no) for no, signal in enumerate(SIGNALS)},
     )
@@ -83,14 +95,16 @@ def score_trips(trips: DataFrame) -> DataFrame:
     ones. It is 0 for a trip that is usual in every way, which has no main signal.
     """
     tables = learn_surprises(trips)
-    scored = _banded(trips)
+    scored = banded = _banded(trips)
     for signal in SIGNALS:
-        keyed = scored.withColumn("_cell", signal.cell_key())
-        scored = lookup(keyed, tables[signal.name], ["_cell"])
+        keyed, cells = (rows.withColumn("_cell", signal.cell_key()) for rows in (scored, banded))
+        scored = lookup(keyed, tables[signal.name], ["_cell"], skewed_like=cells)
     surprises = {signal.name: F.zeroifnull(f"_{signal.name}") for signal in SIGNALS}
     score = F.sqrt(reduce(operator.add, (surprise * surprise for surprise in surprises.values())))
     strongest = F.nullifzero(F.greatest(*surprises.values()))
-    main_signal = first_match((name, value == F.col("_strongest")) for name, value in surprises.items())
+    main_signal = first_match(
+        (name, surprise == F.col("_strongest")) for name, surprise in surprises.items()
+    )
     return scored.withColumn("_strongest", strongest).select(
         *trips.columns, score.alias("anomaly_score"), main_signal.alias("main_signal")
     )
@@ -117,12 +131,12 @@ def _banded(trips: DataFrame) -> DataFrame:
     shortfall = fare + F.zeroifnull(tip) + surcharges - F.col("total_amount")
     return trips.withColumns(
         {
-            "_month": month_start(F.col(PICKUP)),
+            "_month": F.year(PICKUP) * 12 + F.month(PICKUP),
             "_day_part": time_of_day(F.col(PICKUP)),
             "_miles": _band(F.col(DISTANCE), unit=0.05, per_log_unit=2),
             "_minutes": _band(trip_minutes(), unit=0.5, per_log_unit=2),
             "_fare": _band(fare, unit=0.5, per_log_unit=3),
-            "_tip": _band(F.try_divide(tip, fare), unit=0.1, per_log_unit=1),
+            "_tip": _band(F.try_divide(tip, fare), unit=0.05, per_log_unit=2),
             "_surcharges": _band(surcharges, unit=2, per_log_unit=1),
             "_shortfall": _band(shortfall, unit=0.1, per_log_unit=1),
         }
@@ -133,9 +147,3 @@ def _band(value: Column, unit: float, per_log_unit: int) -> Column:
     """Signed bands that are even near zero and grow in proportion beyond ``unit``."""
     size = F.rint(F.log1p(F.abs(value) / unit) * per_log_unit)
     return F.when(is_finite(size), (F.signum(value) * size).cast("int"))
-
-
-def _key(name: str, columns: tuple[str, ...]) -> Column:
-    """One number for a combination of values. The hash skips nulls, so their places are added."""
-    parts = [f"'{name}'", *(f"{column}, {column} IS NULL" for column in columns)]
-    return F.expr(f"xxhash64({', '.join(parts)})")

@@ -31,7 +31,11 @@ class Measured:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
+    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt.
+
+    The result keeps its plan's size estimate, which a join multiplies. A loop must therefore not
+    join a checkpoint with something made from it: the estimate's digits would double at each step.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -18,7 +18,7 @@ FARTHEST_PIVOT = 1000
 
 @dataclass
 class Clipped:
-    """What remains of one group. The values kept always form the range ``lowest`` to ``highest``."""
+    """What remains of one group: always its values from ``lowest`` to ``highest``."""
 
     values: int = 0
     remaining: int = 0

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import KeyedRows, lookup
 from tripmart.session import SINGLE_TASK_ROWS
 
 SCORES = "node bigint, score double"
@@ -75,7 +75,8 @@ def shortest_paths(edges: Measured) -> DataFrame:
                 np.minimum.at(lengths, target[active], before[source[active]] + weight[active])
                 improved = lengths < before
             reached = np.isfinite(lengths) & (nodes != origin)
-            columns = [np.full(reached.sum(), origin), nodes[reached], lengths[reached].astype("i8")]
+            targets = nodes[reached]
+            columns = [np.full_like(targets, origin), targets, lengths[reached].astype(np.int64)]
             yield pa.record_batch(columns, names=["source", "target", "length"])
 
     origins = edges.frame.select("source").repartition(context.defaultParallelism, "source")
@@ -84,7 +85,7 @@ def shortest_paths(edges: Measured) -> DataFrame:
 
 def _pagerank_by_joins(edges: Measured, damping: float, tolerance: float) -> DataFrame:
     nodes = measure(weighted_degrees(edges.frame))
-    size = max(nodes.rows, 1)
+    size, by_source = max(nodes.rows, 1), KeyedRows(edges.frame, ["source"])
     score, outgoing = F.col("score"), F.col("outgoing")
     stepped = nodes.frame.withColumns({"score": F.lit(1 / size), "change": F.lit(1.0)})
     while True:
@@ -98,15 +99,19 @@ def _pagerank_by_joins(edges: Measured, damping: float, tolerance: float) -> Dat
         per_weight = Measured(scores, nodes.rows).select(
             F.col("node").alias("source"), F.try_divide(score, outgoing).alias("per_weight")
         )
-        inflow = (
-            lookup(edges.frame, per_weight, ["source"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("per_weight") * F.col("weight")).alias("inflow"))
+        inflows = by_source.match(per_weight, "inner").select(
+            F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("inflow")
         )
         jump = (1 - damping + damping * seen["stranded"]) / size
-        new_score = jump + damping * F.coalesce("inflow", F.lit(0.0))
-        stepped = scores.join(inflow, "node", "left").withColumns(
-            {"score": new_score, "change": F.abs(new_score - score)}
+        new_score = jump + damping * F.zeroifnull(F.sum("inflow"))
+        stepped = (
+            scores.unionByName(inflows, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.max(outgoing).alias("outgoing"),
+                new_score.alias("score"),
+                F.abs(new_score - F.max(score)).alias("change"),
+            )
         )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
 
 from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
-from tripmart.operators.joins import join_on, lookup
+from tripmart.operators.joins import KeyedRows, lookup
 from tripmart.operators.records import map_records
 from tripmart.schemas import schema_of
 from tripmart.session import SINGLE_TASK_ROWS
@@ -121,8 +121,8 @@ def fit_huber(
     """
     terms = ["1D", *(f"_x{i}" for i in range(len(features)))]
     values = [F.col(name).cast("double") for name in (*features, target)]
-    points = points.select(key, *values).toDF("_key", *terms[1:], "_y")
-    searches = _starts(points, terms[1:], threshold)
+    keyed = KeyedRows(points.select(key, *values).toDF("_key", *terms[1:], "_y"), ["_key"])
+    searches = _starts(keyed, terms[1:], threshold)
     for step in range(MAX_STEPS + 1):
         searches, seen = checkpoint_observing(
             searches, groups=F.count("*"), unsettled=F.count_if(~F.col("search.settled"))
@@ -132,7 +132,7 @@ def fit_huber(
         if step == MAX_STEPS:
             logger.warning("%d fits were still improving after %d steps", seen["unsettled"], step)
         else:
-            searches = _stepped(searches, seen["unsettled"], points, terms, threshold)
+            searches = _stepped(searches, seen["unsettled"], keyed, terms, threshold)
     fits = searches.select(
         F.col("_key").alias(key),
         "rows",
@@ -142,10 +142,10 @@ def fit_huber(
     return HuberFits(Measured(fits, seen["groups"]), key, tuple(features))
 
 
-def _starts(points: DataFrame, features: Sequence[str], threshold: float) -> DataFrame:
+def _starts(points: KeyedRows, features: Sequence[str], threshold: float) -> DataFrame:
     """Fit a sample of each group in a task. For a small group that is the whole answer."""
-    limit = min(START_SAMPLE_ROWS, max(SINGLE_TASK_ROWS.of(points.sparkSession), 100))
-    schema = schema_of(_key=points.schema["_key"].dataType, rows=LongType(), search=_SEARCH)
+    limit = min(START_SAMPLE_ROWS, max(SINGLE_TASK_ROWS.of(points.rows.sparkSession), 100))
+    schema = schema_of(_key=points.rows.schema["_key"].dataType, rows=LongType(), search=_SEARCH)
     layout = to_arrow_schema(schema)
 
     def start(sample: pa.Table) -> pa.Table:
@@ -162,13 +162,13 @@ def _starts(points: DataFrame, features: Sequence[str], threshold: float) -> Dat
         record = {"_key": sample["_key"][0].as_py(), "rows": rows, "search": asdict(search)}
         return pa.Table.from_pylist([record], layout)
 
-    sized = lookup(points, measure(points.groupBy("_key").count()), ["_key"], match_nulls=True)
+    sized = points.match(measure(points.rows.groupBy("_key").count()), match_nulls=True)
     sample = sized.where(F.rand(seed=0) * F.col("count") < limit)
     return sample.groupBy("_key").applyInArrow(start, schema)
 
 
 def _stepped(
-    searches: DataFrame, unsettled: int, points: DataFrame, terms: Sequence[str], threshold: float
+    searches: DataFrame, unsettled: int, points: KeyedRows, terms: Sequence[str], threshold: float
 ) -> DataFrame:
     """Evaluate each unsettled search's trial on all rows of its group, and advance the search."""
 
@@ -182,12 +182,17 @@ def _stepped(
     )
     fitted = " + ".join(f"_c{i} * {term}" for i, term in enumerate(terms))
     sums = (
-        lookup(points, trials, ["_key"], "inner", match_nulls=True)
+        points.match(trials, "inner", match_nulls=True)
         .withColumn("_r", F.expr(f"_y - ({fitted})"))
         .groupBy("_key")
         .agg(_sums_expression(terms, threshold).alias("sums"))
     )
-    return map_records(join_on(searches, sums, ["_key"], "left"), advance, searches.schema)
+    evaluated = (
+        searches.unionByName(sums, allowMissingColumns=True)
+        .groupBy("_key")
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("rows", "search", "sums")])
+    )
+    return map_records(evaluated, advance, searches.schema)
 
 
 def _sums(x: np.ndarray, residuals: np.ndarray, threshold: float) -> list[float]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.checkpoints import Measured, checkpoint
+from tripmart.operators.checkpoints import Measured, measure
 from tripmart.session import BROADCAST_BYTES
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
@@ -24,10 +26,8 @@ def join_on(
 ) -> DataFrame:
     """Join on equally named columns, keeping those of ``rows``. By default null matches null."""
     aliases = {key: f"_other_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
+    equals = "<=>" if match_nulls else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -38,36 +38,60 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach the columns of ``table`` to ``rows`` by a left or inner join.
+    """Match ``rows`` with one ``table``, as ``KeyedRows`` describes."""
+    return KeyedRows(rows, keys, skewed_like).match(table, how, match_nulls=match_nulls)
 
-    A table whose measured size allows it is broadcast, and ``rows`` do not move at all. Beyond that
-    both sides are shuffled, with the rows of each hot key spread over several tasks.
-    """
-    if table.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return join_on(rows, F.broadcast(table.frame), keys, how, match_nulls=match_nulls)
-
-    hot = F.broadcast(_hot_keys(rows, keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
 
-    # The input partition tells even identical rows apart, and is the same when a task is rerun.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), pieces))
-    replicated = salted(table.frame, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(spread, replicated, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+@dataclass(frozen=True)
+class KeyedRows:
+    """The large side of joins on ``keys``.
 
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
-
-    A hot key holds more than one of ``shares`` equal parts of the sample, so there are fewer than
-    ``shares`` of them whatever the data. A key that the sample misses is still joined in full.
+    A table whose measured size allows it is broadcast, and the rows do not move at all. Beyond that
+    both sides are shuffled, with the rows of each hot key spread over several tasks. Hot keys are
+    found once, in a sample of the rows or of a cheaper table that is ``skewed_like`` them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = partitions * PIECES_PER_PARTITION
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(F.col("count") / total * shares).cast("int")
-    return checkpoint(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
+
+    rows: DataFrame
+    keys: Sequence[str]
+    skewed_like: DataFrame | None = None
+
+    def match(self, table: Measured, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
+        """A left, inner, semi or anti join of the rows with ``table``."""
+        rows, other, keys = self.rows, table.frame, self.keys
+        limit = BROADCAST_BYTES.of(rows.sparkSession)
+        if table.size_bytes <= limit:
+            return join_on(rows, F.broadcast(other), keys, how, match_nulls=match_nulls)
+
+        if self._hot_keys.rows:
+            pieces = F.coalesce("_pieces", F.lit(1))
+            # The input partition tells even identical rows apart, and stays when a task is rerun.
+            rows = self._salted(rows, F.pmod(F.spark_partition_id(), pieces))
+            other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+            keys = [*keys, "_salt"]
+        # Either hint also keeps Spark from broadcasting on the strength of too low an estimate.
+        strategy = "shuffle_hash" if table.size_bytes <= limit * self._partitions else "merge"
+        return join_on(rows, other.hint(strategy), keys, how, match_nulls=match_nulls).drop("_salt")
+
+    @property
+    def _partitions(self) -> int:
+        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def _hot_keys(self) -> Measured:
+        """Keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
+
+        A hot key holds more than one of ``shares`` equal parts of the sample, so there are fewer
+        than ``shares`` of them whatever the data. A key that the sample misses is still joined.
+        """
+        shares = self._partitions * PIECES_PER_PARTITION
+        keys = (self.rows if self.skewed_like is None else self.skewed_like).select(*self.keys)
+        counts = keys.sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*self.keys).count()
+        total = counts.agg(F.sum("count")).scalar()
+        pieces = F.ceil(F.col("count") / total * shares).cast("int")
+        return measure(counts.select(*self.keys, pieces.alias("_pieces")).where("_pieces > 1"))
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        with_pieces = join_on(side, F.broadcast(self._hot_keys.frame), self.keys, "left")
+        return with_pieces.withColumn("_salt", salt).drop("_pieces")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,9 +13,13 @@ from tripmart.ingest.copying import ingest_folder, ingest_folder_validated
 from tripmart.ingest.landing import LandingTable
 from tripmart.ingest.manifest import IngestRun
 from tripmart.ingest.rows import Delivery, ingest_rows
-from tripmart.sources.folders import Folder
+from tripmart.schemas import RAW_TRIPS
+from tripmart.sources.dataset import no_rows
+from tripmart.sources.folders import Folder, is_hidden
 from tripmart.sources.trip_folder import read_trip_folder
 
+logger = logging.getLogger(__name__)
+
 
 class Storage:
     """Everything that a whole run writes, below one ``root``. The star lies in the root itself."""
@@ -39,8 +45,8 @@ class Intake(Protocol):
     def ingest(self, storage: Storage) -> IngestRun:
         """Land whatever is new."""
 
-    def landed_trips(self, storage: Storage) -> DataFrame:
-        """Everything landed so far."""
+    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all landed files, or of the named ones without reading any other."""
 
 
 @dataclass(frozen=True)
@@ -56,8 +62,14 @@ class FileIntake:
             return ingest_folder_validated(storage.spark, *folders, storage.quarantine)[0]
         return ingest_folder(storage.spark, *folders)
 
-    def landed_trips(self, storage: Storage) -> DataFrame:
-        return read_trip_folder(storage.spark, storage.raw)
+    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
+        if hidden := Folder(storage.spark, storage.raw).names("[_.]*.parquet"):
+            logger.warning("Spark does not read names that start with _ or .: %s", hidden)
+        if names is None:
+            return read_trip_folder(storage.spark, storage.raw)
+        if visible := [name for name in names if not is_hidden(name)]:
+            return read_trip_folder(storage.spark, storage.raw, visible)
+        return no_rows(storage.spark, RAW_TRIPS)
 
 
 @dataclass(frozen=True)
@@ -69,5 +81,5 @@ class RowIntake:
     def ingest(self, storage: Storage) -> IngestRun:
         return ingest_rows(storage.spark, self.delivery, storage.raw, storage.metadata)
 
-    def landed_trips(self, storage: Storage) -> DataFrame:
-        return LandingTable(storage.spark, storage.raw).read()
+    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
+        return LandingTable(storage.spark, storage.raw).read(names)

@@ -2,56 +2,35 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import takewhile
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tripmart.ingest.manifest import Manifest
 from tripmart.ingest.rows import TableDelivery
+from tripmart.plans.run_log import WHOLE_RUN, RunLog
 from tripmart.plans.storage import Intake, RowIntake, Storage
-from tripmart.processing.job import (
-    ALL_ROWS,
-    ProcessedTable,
-    ProcessOptions,
-    ProcessReport,
-    process_into,
-)
-from tripmart.schemas import schema_of
-from tripmart.session import new_work_folder
-from tripmart.sources.folders import Folder
-from tripmart.sources.ledger import Ledger
+from tripmart.processing.cleaning import METER_READINGS, clean_trips
+from tripmart.processing.job import ALL_ROWS, ProcessOptions, ProcessReport, process_into
+from tripmart.quality.balances import control_totals
+from tripmart.session import in_parallel, new_work_folder
+from tripmart.sources.conform import conform
+from tripmart.sources.ledger import Record
 from tripmart.star.facts import FACT_COLUMNS
 from tripmart.star.schema import USUAL_STAR, StarOptions, StarSchema, read_processed
 
-logger = logging.getLogger(__name__)
-
-WHOLE_RUN = "run"
-
-RUN_LOG = schema_of(
-    **dict.fromkeys(("recorded_at", "run_id", "stage", "outcome", "detail"), StringType())
-)
-
-
-class StageFailedError(RuntimeError):
-    """A whole run stopped. The cause is chained, and no later stage was started."""
-
-    def __init__(self, stage: str) -> None:
-        super().__init__(f"The run failed at stage '{stage}'")
-        self.stage = stage
-
 
 class WholeRun:
     """One run of all stages, which hand over to each other only through stored tables.
 
-    If the run before did not reach its end, its finished tables are kept, provided that no file
-    has been landed and no option changed since.
+    A run rebuilds the processed table and the star from all landed files. If the run before did not
+    reach its end, its finished tables are kept, provided that no file or option has changed since.
+
+    An ``incremental`` run adds only the files landed since the last run that succeeded, so its cost
+    follows the new data and keys never change. It falls back to a rebuild where there is nothing
+    sound to add to: in a new or sampled store, under other options, or if a table was replaced.
     """
 
     def __init__(
@@ -60,35 +39,32 @@ class WholeRun:
         intake: Intake,
         processing: ProcessOptions = ALL_ROWS,
         star: StarOptions = USUAL_STAR,
+        *,
+        incremental: bool = False,
     ) -> None:
         self.storage = storage
         self.intake = intake
         self.processing = processing
+        self.incremental = incremental
+        self.manifest = Manifest(storage.spark, storage.metadata)
+        self.processed = processing.table(storage.spark, storage.processed)
         self.star = StarSchema(storage.spark, storage.root, star)
-        self.run_id = uuid.uuid4().hex
-        self._log = Ledger(Folder(storage.spark, storage.run_log))
-        self._inputs: str | None = None
+        self.log = RunLog(storage)
+        self._options = f"{processing}, {star}"
 
     def execute(self) -> StarSchema:
         """Run the stages in order; raise ``StageFailedError`` at the first one that fails."""
-        finished_before = self._finished_by_stopped_run()
-        self._note(WHOLE_RUN, "started")
-        self._run_stage("storage", self.storage.create)
-        ingested = self._run_stage("ingest", lambda: self.intake.ingest(self.storage))
-        self._inputs = f"{ingested.total_files} files, {self.processing}, {self.star.options}"
-        processed = ProcessedTable(self.storage.spark, self.storage.processed)
-        resuming = True
-        for stage, work, is_stored in (
-            ("process", self.process, processed.is_finished),
-            ("dimensions", self.build_dimensions, self.star.has_dimensions),
-            ("facts", self.build_facts, self.star.is_complete),
-        ):
-            resuming = resuming and finished_before.get(stage) == self._inputs and is_stored()
-            if resuming:
-                self._note(stage, "kept")
-            else:
-                self._run_stage(stage, work)
-        self._note(WHOLE_RUN, "succeeded")
+        last_success, since = self.log.history()
+        adding = self.incremental and self._can_add_to(last_success)
+        self.log.note(WHOLE_RUN, "started", "incremental" if adding else "rebuild")
+        self.log.run_stage("storage", self.storage.create)
+        ingested = self.log.run_stage("ingest", partial(self.intake.ingest, self.storage))
+        if adding:
+            self.log.run_stage("add", partial(self.add_files, last_success["ingest_run"]))
+        else:
+            self._rebuild(f"{ingested.total_files} files, {self._options}", since)
+        self.processed.mark(self._seal(ingested.run_no))
+        self.log.note(WHOLE_RUN, "succeeded", ingest_run=ingested.run_no)
         return self.star
 
     def process(self) -> ProcessReport:
@@ -105,12 +81,23 @@ class WholeRun:
     def build_facts(self) -> None:
         self.star.rebuild_facts(self.processed_trips)
 
+    def add_files(self, after_run: int) -> None:
+        """Add what later ingest runs landed. Both tables take each of these runs only once."""
+        for run_no, names in self.manifest.landed_after(after_run):
+            raw = self.intake.landed_trips(self.storage, names)
+            trips, delivery = clean_trips(conform(raw, METER_READINGS)), f"ingest run {run_no}"
+            in_parallel(
+                self.storage.spark,
+                partial(self.processed.append, trips, delivery),
+                partial(self.star.load, trips, delivery),
+            )
+
     def table_sizes(self) -> DataFrame:
         """The ``row_count`` of each stored table, counted from its files."""
         tables = {
-            "manifest": Manifest(self.storage.spark, self.storage.metadata).names(),
+            "manifest": self.manifest.names(),
             "raw": self.intake.landed_trips(self.storage),
-            "processed": self.processed_trips,
+            "processed": self.processed.read(),
             "time_dimension": self.star.times.read(),
             "distance_dimension": self.star.distances.read(),
             "fact_table": self.star.facts(),
@@ -121,32 +108,37 @@ class WholeRun:
         ]
         return reduce(lambda a, b: a.union(b), counts)
 
-    def _run_stage(self, stage: str, work: Callable[[], Any]) -> Any:
-        try:
-            result = work()
-        except Exception as error:
-            self._note(stage, "failed", f"{type(error).__name__}: {error}")
-            self._note(WHOLE_RUN, "failed", f"at stage {stage}")
-            raise StageFailedError(stage) from error
-        self._note(stage, "succeeded", None if result is None else str(result))
-        return result
-
-    def _note(self, stage: str, outcome: str, detail: str | None = None) -> None:
-        level = logging.ERROR if outcome == "failed" else logging.INFO
-        logger.log(level, "%s %s%s", stage, outcome, f": {detail}" if detail else "")
-        event = {"run_id": self.run_id, "stage": stage, "outcome": outcome, "detail": detail}
-        self._log.append({**event, "inputs": self._inputs})
-
-    def _finished_by_stopped_run(self) -> dict[str, str]:
-        """The stages that the previous run got through, with their inputs, unless it succeeded."""
-        events = takewhile(lambda event: event["outcome"] != "started", self._log.newest_first())
-        finished = {e["stage"]: e["inputs"] for e in events if e["outcome"] != "failed"}
-        return {} if WHOLE_RUN in finished else finished
-
-
-def read_run_log(storage: Storage) -> DataFrame:
-    """The start, each stage's outcome and the end of every whole run."""
-    return Ledger(Folder(storage.spark, storage.run_log)).to_frame(RUN_LOG)
+    def control_totals(self) -> DataFrame:
+        """Month by month, whether the landed, the processed and the star's trips agree."""
+        facts = self.star.described_facts("pickup_datetime")
+        return control_totals(self.intake.landed_trips(self.storage), self.processed.read(), facts)
+
+    def _seal(self, ingest_run: int) -> str:
+        """Left on the processed table by a finished run. Replacing either table breaks it."""
+        return f"through ingest run {ingest_run}, {self._options}, star {self.star.build_ids()}"
+
+    def _can_add_to(self, last_success: Record | None) -> bool:
+        return (
+            last_success is not None
+            and self.processing.fraction == 1
+            and self.star.is_complete()
+            and self.processed.has_applied(self._seal(last_success["ingest_run"]))
+        )
+
+    def _rebuild(self, inputs: str, since_success: list[Record]) -> None:
+        last_run = takewhile(lambda event: event["outcome"] != "started", since_success)
+        finished = {event["stage"] for event in last_run if event.get("inputs") == inputs}
+        resuming = True
+        for stage, work, is_stored in (
+            ("process", self.process, self.processed.is_finished),
+            ("dimensions", self.build_dimensions, self.star.has_dimensions),
+            ("facts", self.build_facts, self.star.is_complete),
+        ):
+            resuming = resuming and stage in finished and is_stored()
+            if resuming:
+                self.log.note(stage, "kept", inputs=inputs)
+            else:
+                self.log.run_stage(stage, work, inputs=inputs)
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +146,15 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     storage = Storage(spark, new_work_folder(spark, "store"))
     star = WholeRun(storage, RowIntake(TableDelivery.of_dataset(spark, data_dir))).execute()
     return star.facts().select(*FACT_COLUMNS)
+
+
+def run_incrementally(
+    spark: SparkSession, data_dir: str, built_on: str = "2024-02-01"
+) -> DataFrame:
+    """Build a store from the files that had come by a day, add the rest, and balance the result."""
+    storage = Storage(spark, new_work_folder(spark, "store"))
+    delivery = TableDelivery.of_dataset(spark, data_dir)
+    WholeRun(storage, RowIntake(delivery.before(built_on))).execute()
+    catching_up = WholeRun(storage, RowIntake(delivery), incremental=True)
+    catching_up.execute()
+    return catching_up.control_totals()

@@ -31,7 +31,7 @@ class ProcessedTable(PartitionedTable):
         path: str,
         *,
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
-        regroup: bool = True,
+        clustered: bool = True,
     ) -> None:
         super().__init__(
             prepare(spark),
@@ -39,7 +39,7 @@ class ProcessedTable(PartitionedTable):
             PROCESSED_TRIPS,
             "pickup_date",
             max_rows_per_file=max_rows_per_file,
-            regroup=regroup,
+            clustered=clustered,
         )
 
     def between(self, first: date, last: date) -> DataFrame:
@@ -50,12 +50,24 @@ class ProcessedTable(PartitionedTable):
 
 @dataclass(frozen=True)
 class ProcessOptions:
-    """Which share of the raw rows to draw, and how to lay the table out."""
+    """Which share of the raw rows to draw, and how to lay the table out.
+
+    Daily files are written without a shuffle. Set ``regroup`` for files that each hold many dates.
+    """
 
     fraction: float = 1.0
     seed: int | None = None
     max_rows_per_file: int = MAX_ROWS_PER_FILE
-    regroup: bool = True
+    regroup: bool = False
+
+    def table(self, spark: SparkSession, path: str) -> ProcessedTable:
+        """The processed table at ``path``, to be written in this layout."""
+        limit = self.max_rows_per_file
+        return ProcessedTable(spark, path, max_rows_per_file=limit, clustered=not self.regroup)
+
+    def trips_of(self, raw: DataFrame) -> DataFrame:
+        """The processed trips of the drawn share of ``raw``."""
+        return clean_trips(random_sample(raw, self.fraction, self.seed))
 
 
 ALL_ROWS = ProcessOptions()
@@ -84,10 +96,7 @@ def process_into(
     The trips are read once: Parquet footers give the loaded count, and the write gives the other.
     """
     spark = raw.sparkSession
-    trips = clean_trips(random_sample(raw, options.fraction, options.seed))
-    table = ProcessedTable(
-        spark, output_dir, max_rows_per_file=options.max_rows_per_file, regroup=options.regroup
-    )
+    trips, table = options.trips_of(raw), options.table(spark, output_dir)
     report = ProcessReport(*in_parallel(spark, raw.count, lambda: table.overwrite(trips)))
     logger.info("Processed trips into %s: %s", output_dir, report)
     return report

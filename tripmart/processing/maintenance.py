@@ -35,7 +35,7 @@ def add_delivery(table: ProcessedTable, raw: DataFrame, delivery: str) -> None:
 
 def data_files(table: PartitionedTable, partitions: Iterable[str] | None = None) -> DataFrame:
     """Partition, path, time of change and number of rows of each file, from footers alone."""
-    file = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_modification_time")]
+    file = ("_metadata.file_path", "_metadata.file_modification_time")
     rows = table.read(partitions).select(table.partition_column, *file)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
 
@@ -65,9 +65,8 @@ def compact(table: PartitionedTable, partitions: Iterable[str] | None = None) ->
     offsets = measure(files.select("file_path", "_rows_before"))
     located = table.read(untidy).select("*", "_metadata.file_path", "_metadata.row_index")
     file_no = F.floor((F.col("_rows_before") + F.col("row_index")) / limit)
-    table.rewrite_partitions(
-        lookup(located, offsets, ["file_path"]).select(*table.schema.names, file_no.alias(FILE_GROUP))
-    )
+    numbered = lookup(located, offsets, ["file_path"])
+    table.rewrite_partitions(numbered.select(*table.schema.names, file_no.alias(FILE_GROUP)))
     logger.info("Compacted %d files in %d partitions", offsets.rows, len(untidy))
     return offsets.rows
 

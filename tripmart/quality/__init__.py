@@ -1,14 +1,18 @@
 """Checks on the trips themselves: odd values, outliers, late arrivals and gaps."""
 
-from tripmart.quality.completeness import late_arrival_report, pickup_gaps
+from tripmart.quality.balances import charge_mismatches, unlisted_references
+from tripmart.quality.completeness import daily_volume_check, late_arrival_report, pickup_gaps
 from tripmart.quality.outliers import cost_outliers, route_detours, suspect_trips
 from tripmart.quality.profile import column_profile
 
 __all__ = [
+    "charge_mismatches",
     "column_profile",
     "cost_outliers",
+    "daily_volume_check",
     "late_arrival_report",
     "pickup_gaps",
     "route_detours",
     "suspect_trips",
+    "unlisted_references",
 ]

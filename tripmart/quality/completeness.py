@@ -1,15 +1,23 @@
-"""Whether the trips are all there: how late they arrive, and when a vendor fell silent."""
+"""Whether the trips are all there: late arrivals, silent vendors, and days of odd volume."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import MICROS, MINUTE, micros_between, slot_number
+from tripmart.functions.labels import first_match
+from tripmart.functions.times import MICROS, MINUTE, WEEK_DAYS, micros_between, slot_number
 from tripmart.functions.trips import pickup_date
 from tripmart.schemas import PICKUP
 from tripmart.sources.dataset import raw_trips, read_table
 
+# A day is compared with the same weekday in the weeks before, if most of these had trips.
+COMPARED_WEEKS = 4
+MIN_COMPARED_WEEKS = 3
+
+# Counts scatter by about their square root, so fewer of these deviations are put down to chance.
+CHANCE_DEVIATIONS = 4
+
 
 def arrival_delays(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Per vendor and days from pickup to delivery: the trips, and the share delivered by then."""
@@ -49,6 +57,32 @@ def find_gaps(raw: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+def judge_volumes(raw: DataFrame, files: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Rate each day's rows as ``low``, ``usual`` or ``high`` against its weekday's recent median.
+
+    Each day's count is lent to the following weeks, so a day without any rows is rated as well, up
+    to the day before the newest of the ``files`` arrived.
+    """
+    trips, usual, weeks = F.col("trips"), F.col("usual_trips"), F.col("weeks")
+    lent = F.when(weeks > 0, F.col("count"))
+    margin = F.greatest(usual * tolerance, F.sqrt(usual) * CHANCE_DEVIATIONS)
+    cases = [("low", trips < usual - margin), ("high", trips > usual + margin)]
+    last_arrival = files.agg(F.to_date(F.max("modified_at"))).scalar()
+    return (
+        raw.dropna(subset=PICKUP)
+        .groupBy(pickup_date())
+        .count()
+        .withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))))
+        .groupBy(F.date_add("pickup_date", weeks * WEEK_DAYS).alias("pickup_date"))
+        .agg(
+            F.sum(F.when(weeks == 0, F.col("count")).otherwise(0)).alias("trips"),
+            F.when(F.count(lent) >= MIN_COMPARED_WEEKS, F.median(lent)).alias("usual_trips"),
+        )
+        .where(usual.isNotNull() & (F.col("pickup_date") < last_arrival))
+        .withColumn("volume", first_match(cases, "usual"))
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after pickup each vendor's trips arrive, to tell when a date is complete."""
     return arrival_delays(raw_trips(spark, data_dir), read_table(spark, data_dir, "trip_files"))
@@ -57,3 +91,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hours in which a vendor reported nothing, a sign of outages or missing deliveries."""
     return find_gaps(raw_trips(spark, data_dir))
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point out days with far fewer or more rows than usual, as from a lost or a repeated file."""
+    return judge_volumes(raw_trips(spark, data_dir), read_table(spark, data_dir, "trip_files"))

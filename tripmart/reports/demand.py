@@ -167,7 +167,10 @@ def _entries_and_exits(raw: DataFrame, max_hours: int) -> DataFrame:
         1: F.greatest(start - hour_start, F.lit(0)),
         -1: F.least(end - hour_start, F.lit(hour_micros)),
     }
-    events = [F.struct(at.alias("instant"), F.lit(by).alias("change")) for by, at in changes.items()]
+    events = [
+        F.struct(instant.alias("instant"), F.lit(change).alias("change"))
+        for change, instant in changes.items()
+    ]
     return (
         raw.where(is_measurable() & (end - start).between(1, max_hours * hour_micros))
         .withColumn("hour", F.explode(F.sequence(slot_number(F.col(PICKUP), HOUR), last_hour)))

@@ -44,7 +44,8 @@ def typical_costs(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Mean and spread of each category's cost per mile, once no outlier is left to remove."""
     numbers = range(len(DISTANCE_CATEGORIES))
     category_no = distance_category(F.col(DISTANCE), numbers)
-    results = clip_groups(raw.where(has_moved()), category_no, mile_cost(), len(numbers), deviations)
+    trips = raw.where(has_moved())
+    results = clip_groups(trips, category_no, mile_cost(), len(numbers), deviations)
     return few_rows(
         raw.sparkSession,
         [
@@ -96,11 +97,10 @@ def tipping(raw: DataFrame) -> DataFrame:
     trips = raw.where(
         (F.col("payment_type") == PAID_BY_CARD) & is_measurable() & (fare > 0) & is_amount(tip)
     ).withColumns({"rate": rate, "tipped": (tip > 0).cast("int")})
-    zones = group_quantiles(
-        trips, [PICKUP_ZONE], "rate", {"median_tip_rate": MEDIAN}, sums=["tipped", "tip_amount", FARE]
-    )
-    tipped_share = (F.col("tipped") / F.col("trips")).alias("tipped_share")
-    return zones.select(PICKUP_ZONE, "trips", tipped_share, rate.alias("tip_rate"), "median_tip_rate")
+    sums = ["tipped", "tip_amount", FARE]
+    zones = group_quantiles(trips, [PICKUP_ZONE], "rate", {"median_tip_rate": MEDIAN}, sums=sums)
+    share = (F.col("tipped") / F.col("trips")).alias("tipped_share")
+    return zones.select(PICKUP_ZONE, "trips", share, rate.alias("tip_rate"), "median_tip_rate")
 
 
 def cost_per_mile_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import day_type, distance_category, first_match, time_of_day
 from tripmart.functions.numbers import is_finite
-from tripmart.functions.times import DAY, MINUTE, month_start
+from tripmart.functions.times import DAY, MINUTE, WEEK_DAYS, month_start
 from tripmart.functions.totals import TOTALS, summed, trip_totals
 from tripmart.functions.trips import (
     cost_per_mile,
@@ -19,8 +19,6 @@ from tripmart.functions.trips import (
 from tripmart.schemas import DISTANCE, FARE, PICKUP, ROUTE, TIME_COLUMNS
 from tripmart.sources.dataset import raw_trips
 
-WEEK_DAYS = 7
-
 
 def totals_by_labels(raw: DataFrame) -> DataFrame:
     """Totals for every mix of time of day, day type and distance category, or ``all`` of one.

@@ -28,6 +28,7 @@ def flows_between_districts(raw: DataFrame, zones: DataFrame) -> DataFrame:
     for end, district in districts.items():
         flows = flows.join(zones.select("location_id", "district").toDF(end, district), end, "left")
     trips = F.col("trips")
+    departures = F.sum(trips).over(Window.partitionBy("pickup_district"))
     return (
         flows.groupBy(*districts.values())
         .agg(*summed(*TOTALS))
@@ -36,7 +37,7 @@ def flows_between_districts(raw: DataFrame, zones: DataFrame) -> DataFrame:
             trips,
             "total_fare",
             (F.col("total_miles") / trips).alias("avg_miles"),
-            (trips / F.sum(trips).over(Window.partitionBy("pickup_district"))).alias("origin_share"),
+            (trips / departures).alias("origin_share"),
         )
     )
 

@@ -22,6 +22,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
+# On one machine, listing a table's folders directly is quicker than starting a job for it.
+LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,8 +44,9 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-BROADCAST_BYTES = Limit("spark.tripmart.broadcastBytes", 48 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.tripmart.broadcastBytes", 32 * 1024 * 1024)
 SINGLE_TASK_ROWS = Limit("spark.tripmart.singleTaskRows", 500_000)
+SMALL_WRITE_BYTES = Limit("spark.tripmart.smallWriteBytes", 8 * 1024 * 1024)
 
 
 def create_session(
@@ -55,17 +59,16 @@ def create_session(
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a session on one machine, with one task per core at every step."""
-    return {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
+    return {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if _is_local(spark):
+        for name, value in LOCAL_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
@@ -78,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoints
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tripmart-")
     if checkpoints is None:
@@ -96,3 +99,7 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

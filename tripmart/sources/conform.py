@@ -34,23 +34,22 @@ def conform(rows: DataFrame, schema: StructType, *, keep_others: bool = False) -
     columns that the schema does not name follow unchanged.
     """
     unclaimed = {field.name.lower(): field for field in rows.schema}
-    columns = [
-        _converted(unclaimed.pop(field.name.lower(), None), field.dataType).alias(field.name)
-        for field in schema
-    ]
-    others = [_column(field) for field in unclaimed.values()] if keep_others else []
-    return rows.select(*columns, *others)
+    changed = {}
+    for wanted in schema:
+        found = unclaimed.pop(wanted.name.lower(), None)
+        if found is None or (found.name, found.dataType) != (wanted.name, wanted.dataType):
+            changed[wanted.name] = _converted(found, wanted.dataType)
+    kept = [*schema, *(unclaimed.values() if keep_others else ())]
+    return (rows.withColumns(changed) if changed else rows).selectExpr(*map(_quoted, kept))
 
 
 def _converted(found: StructField | None, wanted: DataType) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
-    if found.dataType == wanted:
-        return _column(found)
     if isinstance(found.dataType, StringType) and isinstance(wanted, TimestampType):
-        return parse_time(_column(found))
-    return _column(found).try_cast(wanted)
+        return parse_time(F.col(_quoted(found)))
+    return F.col(_quoted(found)).try_cast(wanted)
 
 
-def _column(field: StructField) -> Column:
-    return F.col("`" + field.name.replace("`", "``") + "`")
+def _quoted(field: StructField) -> str:
+    return "`" + field.name.replace("`", "``") + "`"

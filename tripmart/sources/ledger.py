@@ -29,10 +29,11 @@ class Ledger:
         self.folder = folder
 
     def append(self, record: Record, name: str | None = None) -> Record:
-        """Add a record, stamped with the time. If it has a ``name``, ``find`` can look it up."""
-        stamped = {"recorded_at": datetime.now(UTC).strftime(TIME_FORMAT), **record}
+        """Add a record with its number and time. If it has a ``name``, ``find`` can look it up."""
+        number, now = self._size() + 1, datetime.now(UTC).strftime(TIME_FORMAT)
+        stamped = {"record_no": number, "recorded_at": now, **record}
         tag = "entry" if name is None else _tag(name)
-        self.folder.write_text(f"{self._size() + 1:010d}-{tag}.json", json.dumps(stamped) + "\n")
+        self.folder.write_text(f"{number:010d}-{tag}.json", json.dumps(stamped) + "\n")
         return stamped
 
     def find(self, name: str) -> Record | None:

@@ -8,7 +8,24 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.sources.folders import escape_glob
+from tripmart.schemas import TIME_COLUMNS
+from tripmart.session import SMALL_WRITE_BYTES
+from tripmart.sources.folders import Folder, escape_glob
+
+# Parquet would build a dictionary of these columns for every file, only to throw it away.
+NEARLY_UNIQUE = (*TIME_COLUMNS, "pickup_datetime", "dropoff_datetime", "time_id", "trip_id")
+
+WRITE_OPTIONS = {
+    "compression": "snappy",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in NEARLY_UNIQUE},
+    # Parquet pages carry checksums, so ``file:`` paths can do without a second file for them.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class ForeignFilesError(FileExistsError):
+    """A folder holds something other than the table that was about to be replaced."""
 
 
 def write_table(
@@ -20,28 +37,46 @@ def write_table(
     keep_other_partitions: bool = False,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
-    """Overwrite ``path`` as snappy Parquet; return the ``rows`` written and any further metrics.
+    """Overwrite the table at ``path``; return the ``rows`` written and any further metrics.
 
     The metrics are taken by the writing tasks themselves, so they need no extra pass and are not
     inflated when tasks are rerun.
     """
+    _require_only_table(Folder(rows.sparkSession, path), partition_by)
     observation = Observation()
     wanted = {"rows": F.count("*"), **(metrics or {})}
     observed = rows.observe(observation, *[metric.alias(name) for name, metric in wanted.items()])
     observed.write.options(
-        compression="snappy",
+        **WRITE_OPTIONS,
         maxRecordsPerFile=max_rows_per_file,
         partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
     ).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return observation.get
 
 
-def grouped_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
-    """Bring each partition's rows together for few files, but split any partition that is large."""
+def grouped_for_writing(rows: DataFrame, partition_column: str, *, clustered: bool) -> DataFrame:
+    """Bring each partition's rows together for few files, but split any partition that is large.
+
+    Rows are ``clustered`` if each task already holds few partitions, as when it reads daily files.
+    They are written where they are, unless they are too few to keep several tasks busy.
+    """
+    if clustered and _estimated_bytes(rows) > SMALL_WRITE_BYTES.of(rows.sparkSession):
+        return rows
     return rows.hint("rebalance", partition_column)
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``rows`` and return them as read back from there."""
+    """Overwrite the table at ``path`` with ``rows`` and return them as read back from there."""
     write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def _require_only_table(folder: Folder, partition_by: Sequence[str]) -> None:
+    """Keep a mistyped or swapped path from costing a folder of delivered files."""
+    own = f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
+    if folder.exists() and folder.count("[^_.]*") > folder.count(own):
+        raise ForeignFilesError(f"Will not overwrite {folder.path}, which holds more than {own}")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

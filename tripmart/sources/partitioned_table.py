@@ -33,8 +33,8 @@ class PartitionedTable:
     table touched. Whoever writes next finishes a noted change before making its own, so a stop at
     any point neither loses nor doubles a row. One writer at a time is assumed.
 
-    Rows are shuffled by partition before they are written, which keeps the files few. Turn
-    ``regroup`` off where the partitions are few or the rows arrive grouped already.
+    Rows are shuffled by partition before they are written, which keeps the files few. Declare them
+    ``clustered`` to save that shuffle where each task holds few partitions anyway.
     """
 
     def __init__(
@@ -45,14 +45,14 @@ class PartitionedTable:
         partition_column: str,
         *,
         max_rows_per_file: int = 0,
-        regroup: bool = True,
+        clustered: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_column = partition_column
         self.max_rows_per_file = max_rows_per_file
-        self.regroup = regroup
+        self.clustered = clustered
         self._staging = self.folder / "_staging"
         self._journal = Ledger(self.folder / "_changes")
 
@@ -85,6 +85,13 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*map(escape_glob, paths)).select(*self.schema.names)
 
+    def stored_partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions on which ``rows`` fall. An empty table need not read the rows."""
+        if not (stored := self.partitions()):
+            return []
+        wanted = rows.select(self.partition_text()).distinct().collect()
+        return sorted({value for (value,) in wanted}.intersection(stored))
+
     def pin(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and tell on which of the stored partitions they fall."""
         saved, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition_text()))
@@ -106,8 +113,12 @@ class PartitionedTable:
         self.recover()
         return change is not None and self._journal.find(change) is not None
 
+    def mark(self, change: str | None) -> None:
+        """Note that the named change is in the table. An ``overwrite`` forgets all such notes."""
+        self._journal.append({"state": "applied", "change": change}, change)
+
     def append(self, rows: DataFrame, change: str | None = None) -> None:
-        """Add rows as new files, touching no stored one. A named ``change`` is applied only once."""
+        """Add rows as new files, touching no stored one. A named ``change`` is applied once."""
         if self.has_applied(change):
             return
         staged = StagingFolder(self._staging)
@@ -162,7 +173,7 @@ class PartitionedTable:
         else:
             reader = self.spark.read.schema(intent["schema"])
             self.overwrite_partitions(reader.parquet(escape_glob(staged.path)))
-        self._journal.append({"state": "applied", "change": intent["change"]}, intent["change"])
+        self.mark(intent["change"])
 
     def _move_in(self, staged: Folder) -> None:
         pattern = f"{self.partition_column}=*"
@@ -180,7 +191,7 @@ class PartitionedTable:
     def _grouped(self, rows: DataFrame) -> DataFrame:
         if FILE_GROUP in rows.columns:
             return rows.repartition(self.partition_column, FILE_GROUP).drop(FILE_GROUP)
-        return grouped_for_writing(rows, self.partition_column) if self.regroup else rows
+        return grouped_for_writing(rows, self.partition_column, clustered=self.clustered)
 
     def _write(self, rows: DataFrame, folder: Folder, keep_other_partitions: bool = False) -> int:
         return write_table(

@@ -30,8 +30,8 @@ def read_trip_folder(
     """All rows of a folder, or of the named files in it, read by Spark's own Parquet scan.
 
     The result has every column that any file has. Known trip columns get their usual name and
-    type, and ``source_file`` is the file's name unless the rows bring their own. A missing folder
-    or a damaged file is an error.
+    type, and ``source_file`` is the file's name, whatever its rows may claim. A missing folder or
+    a damaged file is an error.
     """
     folder = Folder(prepare(spark), path)
     if not folder.exists():
@@ -75,11 +75,10 @@ def _files_by_layout(folder: Folder, paths: Sequence[str]) -> list[list[str]]:
 
 
 def _standardised(scan: DataFrame) -> DataFrame:
-    present = {name.lower() for name in scan.columns}
-    if "source_file" not in present:
-        scan = scan.withColumn("source_file", _file_name())
-    known = [field for field in RAW_TRIPS if field.name in present | {"source_file"}]
-    return conform(scan, StructType(known), keep_others=True)
+    tagged = scan.withColumn("source_file", _file_name())
+    present = {name.lower() for name in tagged.columns}
+    known = [field for field in RAW_TRIPS if field.name in present]
+    return conform(tagged, StructType(known), keep_others=True)
 
 
 def _file_name() -> Column:

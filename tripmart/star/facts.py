@@ -34,8 +34,10 @@ def build_dimensions(trips: DataFrame) -> tuple[Measured, Measured]:
 
 def with_keys(trips: DataFrame, times: Measured, distances: Measured) -> DataFrame:
     """Add ``time_id`` and ``distance_id``. A trip without a pickup time gets a null ``time_id``."""
-    keyed = lookup(trips, DISTANCE_DIMENSION.keys(distances), [DISTANCE_DIMENSION.value_column])
-    return lookup(keyed, TIME_DIMENSION.keys(times), [TIME_DIMENSION.value_column])
+    keyed = trips
+    for dimension, members in ((TIME_DIMENSION, times), (DISTANCE_DIMENSION, distances)):
+        keyed = lookup(keyed, dimension.keys(members), [dimension.value_column], skewed_like=trips)
+    return keyed
 
 
 def with_trip_ids(facts: DataFrame, first_id: int = 0) -> DataFrame:
@@ -59,7 +61,8 @@ def store_by_date_key(trips: DataFrame, root: str) -> tuple[DataFrame, DataFrame
     facts = lookup(trips, DATE_DIMENSION.keys(dates.members()), ["pickup_date"]).select(
         "pickup_datetime", "dropoff_datetime", *MEASURES, "date_id"
     )
-    table = PartitionedTable(spark, f"{root}/facts_by_date", facts.schema, "date_id")
+    path = f"{root}/facts_by_date"
+    table = PartitionedTable(spark, path, facts.schema, "date_id", clustered=True)
     table.overwrite(facts)
     return dates.read(), table.read()
 

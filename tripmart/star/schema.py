@@ -33,16 +33,19 @@ logger = logging.getLogger(__name__)
 # A folder per ``time_id`` means a folder per distinct pickup time, which suits small tables only.
 FACT_PARTITIONS = ("pickup_month", "pickup_date", "time_id")
 
+# Facts are summed per key before they meet the time dimension, so a very common time costs nothing.
 MONTHLY_REVENUE = """
-    SELECT t.year, t.month, t.day_type, d.distance_category,
-           count(*) AS trips,
-           sum(f.fare_amount) AS total_fare,
-           sum(f.trip_distance) AS total_miles
-    FROM fact_table AS f
-    JOIN distance_dimension AS d ON d.distance_id = f.distance_id
-    JOIN time_dimension AS t ON t.time_id = f.time_id
-    WHERE f.trip_distance < double('infinity') AND f.fare_amount < double('infinity')
-    GROUP BY t.year, t.month, t.day_type, d.distance_category
+    WITH totals AS (
+        SELECT f.time_id, d.distance_category,
+               count(*) AS trips, sum(f.fare_amount) AS fare, sum(f.trip_distance) AS miles
+        FROM fact_table AS f JOIN distance_dimension AS d USING (distance_id)
+        WHERE f.trip_distance < double('infinity') AND f.fare_amount < double('infinity')
+        GROUP BY ALL
+    )
+    SELECT year, month, day_type, distance_category,
+           sum(trips) AS trips, sum(fare) AS total_fare, sum(miles) AS total_miles
+    FROM totals JOIN time_dimension USING (time_id)
+    GROUP BY ALL
 """
 
 
@@ -106,7 +109,7 @@ class StarSchema:
         if self._facts.ledger.find(delivery):
             return
         last = self._facts.ledger.last()
-        if last or any(self._build_ids()):
+        if last or any(self.build_ids()):
             self._require_complete()
         trips, seen = checkpoint_observing(
             trips.select("pickup_datetime", "pickup_date", *MEASURES),
@@ -123,10 +126,14 @@ class StarSchema:
     def has_dimensions(self) -> bool:
         return self.times.is_stored() and self.distances.is_stored()
 
+    def build_ids(self) -> list[str | None]:
+        """Names the rebuild that each dimension's keys stem from."""
+        return [self.times.build_id(), self.distances.build_id()]
+
     def is_complete(self) -> bool:
         """Whether all three tables are finished and belong together."""
         last = self._facts.ledger.last()
-        return bool(last) and self.has_dimensions() and last["build_ids"] == self._build_ids()
+        return bool(last) and self.has_dimensions() and last["build_ids"] == self.build_ids()
 
     def facts(self) -> DataFrame:
         """All facts, with their partition column and the ``load_no`` that brought them."""
@@ -135,12 +142,13 @@ class StarSchema:
 
     def described_facts(self, *attributes: str) -> DataFrame:
         """All facts with the named columns of either dimension."""
-        facts = self.facts()
-        for stored in (self.distances, self.times):
+        described = facts = self.facts()
+        for stored in (self.times, self.distances):
             members, key = stored.members(), stored.dimension.key_column
             if wanted := [name for name in attributes if name in members.frame.columns]:
-                facts = lookup(facts, members.select(key, *wanted), [key])
-        return facts
+                labels = members.select(key, *wanted)
+                described = lookup(described, labels, [key], skewed_like=facts)
+        return described
 
     def publish(self) -> None:
         """Make the three tables queryable by name in this session, replacing earlier ones."""
@@ -151,13 +159,16 @@ class StarSchema:
     def _write_facts(self, keyed: DataFrame, first_id: int, delivery: str | None) -> None:
         partition = self.options.partition_facts_by
         dated = keyed.withColumn("pickup_month", month_start(F.col("pickup_date")))
-        facts = with_trip_ids(grouped_for_writing(dated, partition), first_id)
+        # Months are so few that every task may write to each of them.
+        if partition != "pickup_month":
+            dated = grouped_for_writing(dated, partition, clustered=False)
+        facts = with_trip_ids(dated, first_id)
         record = self._facts.write(
             facts.select(*self._fact_columns()),
             partition_by=[partition],
             replace=delivery is None,
             name=delivery,
-            notes={"build_ids": self._build_ids(), "options": asdict(self.options)},
+            notes={"build_ids": self.build_ids(), "options": asdict(self.options)},
             metrics={"next_trip_id": F.coalesce(F.max("trip_id") + 1, F.lit(first_id))},
         )
         logger.info("Stored %d facts in %s", record["rows"], self._facts.folder.path)
@@ -165,9 +176,6 @@ class StarSchema:
     def _fact_columns(self) -> list[str]:
         return list(dict.fromkeys([*FACT_COLUMNS, self.options.partition_facts_by]))
 
-    def _build_ids(self) -> list[str | None]:
-        return [self.times.build_id(), self.distances.build_id()]
-
     def _require_complete(self) -> None:
         if not self.is_complete():
             raise UnfinishedTableError(f"{self._facts.folder.path} is unfinished or out of date")

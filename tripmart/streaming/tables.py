@@ -62,15 +62,16 @@ def dedupe_job(stream: DataFrame, table: PartitionedTable) -> DataStreamWriter:
     def store(batch: DataFrame, name: str) -> None:
         if table.has_applied(name):
             return
-        trips, dates = table.pin(batch.distinct().select("*", pickup_date()))
-        table.append(join_on(trips, table.read(dates), TRIP_IDENTITY, "anti"), name)
+        seen = table.read(table.stored_partitions_of(batch.select(pickup_date())))
+        unseen = join_on(batch.distinct(), seen, TRIP_IDENTITY, "anti")
+        table.append(unseen.select("*", pickup_date()), name)
 
     return for_each_batch(stream.select(*TRIP_IDENTITY), store)
 
 
 def lanes_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that ``routing_job`` writes: a folder per lane, filled without a shuffle."""
-    return PartitionedTable(spark, path, LANE_TRIPS, "lane", regroup=False)
+    """The table that ``routing_job`` writes: one folder for each of the four lanes."""
+    return PartitionedTable(spark, path, LANE_TRIPS, "lane", clustered=True)
 
 
 def with_lanes(trips: DataFrame, files: DataFrame) -> DataFrame:
