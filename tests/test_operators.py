@@ -108,6 +108,16 @@ def test_quantiles_are_exact_for_groups_of_any_size(spark, either_scale):
         assert found == pytest.approx([*np.quantile(values, fractions), *nearest])
 
 
+def test_quantiles_tell_apart_neighbouring_and_extreme_doubles(spark, either_scale):
+    crowded = [1 + step * 2.0**-52 for step in range(50)] + [1 + 2.0**-n for n in range(7, 45, 6)]
+    values = [-INF, -1e308, -5e-324, 0.0, 5e-324, *sorted(crowded), 1.7e308, INF, NAN]
+    positions = (1, 2, 3, 4, 5, 6, 30, 56, len(values) - 2, len(values) - 1, len(values))
+    quantiles = {f"at{no}": NearestRank((no - 0.5) / len(values)) for no in positions}
+    table = few_rows(spark, [(1, value) for value in reversed(values)], "key int, value double")
+    _, _, *found = group_quantiles(table, ["key"], "value", quantiles).first()
+    assert list(map(repr, found)) == [repr(values[no - 1]) for no in positions]
+
+
 def test_clipping_equals_the_plain_loop(spark):
     dice = np.random.default_rng(3)
     groups = [

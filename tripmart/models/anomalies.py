@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.labels import first_match, time_of_day
-from tripmart.functions.numbers import is_finite
 from tripmart.functions.trips import trip_minutes
 from tripmart.operators.checkpoints import Measured, checkpoint_observing
 from tripmart.operators.joins import lookup
@@ -99,14 +98,15 @@ def score_trips(trips: DataFrame) -> DataFrame:
     for signal in SIGNALS:
         keyed, cells = (rows.withColumn("_cell", signal.cell_key()) for rows in (scored, banded))
         scored = lookup(keyed, tables[signal.name], ["_cell"], skewed_like=cells)
-    surprises = {signal.name: F.zeroifnull(f"_{signal.name}") for signal in SIGNALS}
+    surprises = {signal.name: F.col(f"_{signal.name}") for signal in SIGNALS}
     score = F.sqrt(reduce(operator.add, (surprise * surprise for surprise in surprises.values())))
-    strongest = F.nullifzero(F.greatest(*surprises.values()))
-    main_signal = first_match(
-        (name, surprise == F.col("_strongest")) for name, surprise in surprises.items()
-    )
-    return scored.withColumn("_strongest", strongest).select(
-        *trips.columns, score.alias("anomaly_score"), main_signal.alias("main_signal")
+    strongest = F.col("_strongest")
+    named = first_match((name, surprise == strongest) for name, surprise in surprises.items())
+    main_signal = F.when(strongest > 0, named)
+    return (
+        scored.withColumns({f"_{name}": F.zeroifnull(found) for name, found in surprises.items()})
+        .withColumn("_strongest", F.greatest(*surprises.values()))
+        .select(*trips.columns, score.alias("anomaly_score"), main_signal.alias("main_signal"))
     )
 
 
@@ -144,6 +144,6 @@ def _banded(trips: DataFrame) -> DataFrame:
 
 
 def _band(value: Column, unit: float, per_log_unit: int) -> Column:
-    """Signed bands that are even near zero and grow in proportion beyond ``unit``."""
+    """Signed bands, even near zero and ever wider beyond ``unit``. Null for NaN and infinity."""
     size = F.rint(F.log1p(F.abs(value) / unit) * per_log_unit)
-    return F.when(is_finite(size), (F.signum(value) * size).cast("int"))
+    return F.nanvl(F.signum(value) * size, F.lit(None)).try_cast("int")

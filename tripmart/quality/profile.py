@@ -6,40 +6,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType
 
-from tripmart.functions.numbers import is_finite, unsigned_zero
+from tripmart.functions.numbers import is_finite
+from tripmart.operators.checkpoints import Measured, checkpoint
+from tripmart.operators.joins import lookup
 from tripmart.schemas import CHARGES, DISTANCE
 from tripmart.sources.dataset import raw_trips
 
 NUMERIC_MEASURES = ("passenger_count", DISTANCE, *CHARGES, "total_amount")
 
+# Covers the bits that a bigint can lose on becoming a double.
+LOW_BITS = 0xFFF
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES) -> DataFrame:
     """One row per column. All figures but the first two counts are over its finite values.
 
-    The table is read once, and each task sends on only one row per distinct value of a column.
+    The table is read once, into counts of each column's values. All figures follow from those.
     """
-    cells = rows.select(F.inline(F.array(*[_cell(rows.schema[name]) for name in columns])))
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name")
-    )
-    value, is_cell = F.col("value"), F.col("low_bits").isNotNull()
-    finite = F.when(is_finite(value), unsigned_zero(value))
+    value, count, column_no = F.col("value"), F.col("count"), F.col("column_no")
+    finite = F.when(is_finite(value), value)
+
+    def cells(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(F.sum(count * term), cells(is_finite(value)))
+
+    counts = checkpoint(_value_counts(rows, columns))
+    exact_mean = F.when(F.min(finite) == F.max(finite), F.min(finite)).otherwise(mean(finite))
+    means = counts.groupBy(column_no).agg(exact_mean.alias("mean_value"))
+    deviation = finite - F.col("mean_value")
     return (
-        cells.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
+        lookup(counts, Measured(means, len(columns)), ["column_no"])
+        .groupBy(F.lit(list(columns))[column_no].alias("column_name"))
         .agg(
-            F.count_if(is_cell & value.isNull()).alias("null_values"),
-            F.count_if(~is_finite(value)).alias("non_finite_values"),
-            F.count(finite).alias("finite_values"),
-            F.count_if(finite < 0).alias("negative_values"),
-            F.count_if(finite == 0).alias("zero_values"),
-            F.count_distinct(finite, F.col("low_bits")).alias("distinct_values"),
+            cells(value.isNull()).alias("null_values"),
+            cells(~is_finite(value)).alias("non_finite_values"),
+            cells(is_finite(value)).alias("finite_values"),
+            cells(finite < 0).alias("negative_values"),
+            cells(finite == 0).alias("zero_values"),
+            F.count(finite).alias("distinct_values"),
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
-            F.stddev_pop(finite).alias("std_value"),
+            F.first("mean_value").alias("mean_value"),
+            F.sqrt(mean(deviation * deviation)).alias("std_value"),
         )
     )
 
@@ -49,12 +61,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(raw_trips(spark, data_dir))
 
 
-def _cell(field: StructField) -> Column:
-    """A value as a double, with the low bits that tell apart bigints too large for a double."""
-    value = F.col(field.name)
-    low_bits = value.bitwiseAND(0xFFF) if isinstance(field.dataType, LongType) else F.lit(None)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        value.cast("double").alias("value"),
-        F.coalesce(low_bits.cast("int"), F.lit(0)).alias("low_bits"),
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each distinct ``value`` of each ``column_no``, and an empty count for each.
+
+    Values are doubles. Bigints too large for a double are kept apart by their low bits.
+    """
+    cells = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
+    low_bits = [
+        F.when(F.col("_column_no") == no, F.col(name).bitwiseAND(LOW_BITS))
+        for no, name in enumerate(columns)
+        if isinstance(rows.schema[name].dataType, LongType)
+    ]
+    every_column = rows.sparkSession.range(len(columns), numPartitions=1)
+    return (
+        rows.select(*columns, cells.alias("_column_no", "_value"))
+        .groupBy("_column_no", "_value", *low_bits)
+        .count()
+        .select(F.col("_column_no").alias("column_no"), F.col("_value").alias("value"), "count")
+        .union(every_column.select(F.col("id").cast("int"), F.lit(None), F.lit(0)))
     )

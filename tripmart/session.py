@@ -22,14 +22,26 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
-# On one machine, listing a table's folders directly is quicker than starting a job for it.
-LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+# Defaults apply unless the session has a value of its own. The JVM only interprets a method of
+# more than 8,000 bytes, so a stage that would need one runs faster operator by operator.
+DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# On one machine, tasks and files are cheap to open, and listing folders beats a job that does so.
+LOCAL_DEFAULTS = {
+    **DEFAULTS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A session that serves one job can plan faster and reuse more of its generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -66,9 +78,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if _is_local(spark):
-        for name, value in LOCAL_DEFAULTS.items():
-            spark.conf.set(name, spark.conf.get(name, value))
+    for name, value in (LOCAL_DEFAULTS if _is_local(spark) else DEFAULTS).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
