@@ -54,6 +54,27 @@ def test_rows_can_be_landed_and_then_processed(spark, run, source, tmp_path):
     assert spark.read.parquet(str(tmp_path / "processed")).count() == 2
 
 
+def test_an_adopted_list_of_names_keeps_files_from_landing(run, source, tmp_path):
+    write_files(tmp_path, {"done.txt": b"a.parquet\nlost.parquet\n", "in/b.parquet": b"new"})
+    run("adopt", tmp_path / "done.txt", tmp_path / "metadata")
+    status = run("status", source, tmp_path / "metadata").replace(" ", "")
+    for line in ("a.parquet|ingested", "b.parquet|pending", "lost.parquet|gone"):
+        assert line in status
+    run("ingest", source, tmp_path / "landing", tmp_path / "metadata")
+    assert [path.name for path in (tmp_path / "landing").iterdir()] == ["b.parquet"]
+
+
+def test_a_corrected_file_reaches_the_star_with_the_next_run(spark, run, source, tmp_path):
+    root = tmp_path / "store"
+    run("run", source, root, "--rows")
+    corrected = write_files(tmp_path / "again", {"a.parquet": trip_file([trip(fare=12.25)])})
+    run("reissue", corrected, root / "raw", "--revision", 1)
+    assert "false" in run("balance", root)
+    run("run", source, root, "--rows", "--incremental")
+    run("publish", root, "corrected")
+    assert spark.table("corrected.fact_table").select("fare_amount").collect() == [(12.25,)]
+
+
 def test_validate_stream_and_query(spark, run, source, town, tmp_path):
     assert "a.parquet|true" in run("validate", source)
     run("stream", source, tmp_path / "totals", tmp_path / "progress", "--job", "hourly")

@@ -93,7 +93,7 @@ def test_a_half_written_file_never_gets_its_name(spark, tmp_path):
     with pytest.raises(KeyError), FileStore(Folder(spark, str(tmp_path))).create("a") as stream:
         stream.write(b"half")
         raise KeyError
-    assert not (tmp_path / "a").exists()
+    assert not os.listdir(tmp_path)
 
 
 def test_a_missing_source_folder_is_an_error(spark, tmp_path, targets):
@@ -207,9 +207,11 @@ def test_rows_land_once_although_the_run_stopped_before_the_manifest(spark, tmp_
 
 
 def test_a_file_that_spark_would_pass_over_is_not_taken_for_empty(spark, tmp_path, targets):
-    source = write_files(tmp_path / "in", {"_late.parquet": trip_file([trip()])})
-    with pytest.raises(ValueError, match="_late"):
-        ingest_rows(spark, FolderDelivery(spark, source), *targets)
+    names = [".hidden.parquet", "12:30.parquet", "_late.parquet", "usual.parquet"]
+    source = write_files(tmp_path / "in", dict.fromkeys(names, trip_file([trip()])))
+    assert ingest_rows(spark, FolderDelivery(spark, source), *targets).total_rows == 4
+    landed = LandingTable(spark, targets[0]).read().collect()
+    assert sorted(row.source_file for row in landed) == names
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 2), (2, 1, 0)])

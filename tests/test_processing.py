@@ -54,6 +54,7 @@ def test_the_table_is_snappy_by_date_in_limited_files(spark, tmp_path, regroup,
     [
         (["usual", "upper", "riders", "incomplete", "no rows"], 12, 9, 6),
         (["usual", "upper", "whole fares", "text", "int96"], 15, 14, 8),
+        (["nanos"], 3, 3, 2),
     ],
 )
 def test_files_may_differ_in_columns_case_and_types(spark, tmp_path, names, loaded, kept, dated):

@@ -124,6 +124,20 @@ def test_old_facts_are_never_served_with_new_dimensions(spark, first, second, tm
     assert spark.sql(joined).collect() == [(5,), (6,)]
 
 
+def test_other_sessions_see_the_finished_loads_of_a_published_star(spark, first, second, tmp_path):
+    star, other = StarSchema(spark, str(tmp_path / "odd `name` [1] 5%")), spark.newSession()
+    star.rebuild(first)
+    with stopped_at(Ledger, "append", call=3):
+        star.load(second, "second")
+    star.publish_to("trips")
+    assert_same_rows(other.table("trips.fact_table"), star.facts())
+    star.load(second, "second")
+    star.publish_to("trips")
+    assert other.table("trips.fact_table").count() == 7
+    assert_same_rows(other.table("trips.time_dimension"), star.times.table.read())
+    assert_same_rows(other.table("trips.distance_dimension"), star.distances.table.read())
+
+
 def test_a_rerun_by_date_key_leaves_no_earlier_folder(spark, first, tmp_path):
     store_by_date_key(first, str(tmp_path))
     store_by_date_key(first.where(F.col("pickup_date") == SUNDAY.date()), str(tmp_path))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.datasets import trip, trip_file, write_files
 from tripmart import streaming
 from tripmart.processing.job import ProcessedTable
 from tripmart.schemas import PICKUP, RAW_TRIPS
@@ -55,6 +56,12 @@ def test_landing(spark, awkward, stream_roughly, target):
     assert_same_rows(spark.read.schema(RAW_TRIPS).parquet(target), raw_trips(spark, awkward))
 
 
+def test_rows_that_name_no_file_get_the_name_of_their_own(spark, tmp_path, target):
+    inbox = write_files(tmp_path / "inbox", {"a+b 5%.parquet": trip_file([trip()])})
+    drain(tables.landing_job(trip_stream(spark, inbox), target), str(tmp_path / "progress"))
+    assert spark.read.parquet(target).first().source_file == "a+b 5%.parquet"
+
+
 def test_processing(spark, stream_roughly, expected, target):
     table = ProcessedTable(spark, target, max_rows_per_file=100)
     stream_roughly(lambda stream: tables.processing_job(stream, table))

@@ -1,14 +1,18 @@
 """Whole runs: their log, where they stop, and how they resume."""
 
+from collections import defaultdict
+
 import pytest
 
 from tests.datasets import drifting_uploads, trip, trip_file, write_files
 from tests.stopping import stopped_at
+from tripmart import ingest
 from tripmart.ingest.rows import FolderDelivery
 from tripmart.plans.run_log import StageFailedError
 from tripmart.plans.storage import FileIntake, RowIntake, Storage
-from tripmart.plans.whole_run import WholeRun
+from tripmart.plans.whole_run import WholeRun, run_on_uploaded_files
 from tripmart.processing.job import ProcessedTable, ProcessOptions
+from tripmart.schemas import PICKUP
 from tripmart.star.schema import StarSchema
 
 STAGES = ["storage", "ingest", "process", "dimensions", "facts"]
@@ -81,6 +85,20 @@ def test_a_validating_run_gets_past_damaged_files(storage, intake, tmp_path):
     assert (tmp_path / "store/quarantine/bad.parquet").exists()
 
 
+def test_every_row_of_every_valid_upload_is_accounted_for(spark, dataset):
+    valid = ingest.validate_files(spark, dataset).where("is_valid")
+    uploaded = ingest.load_merged_files(spark, dataset).join(valid, "file_path", "semi")
+    months = defaultdict(list)
+    for row in uploaded.collect():
+        readings = (row.trip_distance, row.fare_amount)
+        month = row[PICKUP] and row[PICKUP].date().replace(day=1)
+        months[month].append(not any(value is None or value < 0 for value in readings))
+    assert set(run_on_uploaded_files(spark, dataset).collect()) == {
+        (month, len(kept), kept.count(False), sum(kept), sum(kept), True)
+        for month, kept in months.items()
+    }
+
+
 def deliver(tmp_path, name, *miles):
     write_files(tmp_path / "in", {name: trip_file([trip(miles=each) for each in miles])})
 

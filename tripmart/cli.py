@@ -7,14 +7,17 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.catalog import QUERIES
 from tripmart.functions.labels import CALENDAR_WEEKEND, TRADE_WEEKEND
 from tripmart.ingest.copying import ingest_folder, ingest_folder_validated
 from tripmart.ingest.inspection import validate_folder
+from tripmart.ingest.landing import LandingTable
+from tripmart.ingest.manifest import Manifest, reconcile
 from tripmart.ingest.rows import FolderDelivery, ingest_rows
 from tripmart.plans.run_log import RunLog
-from tripmart.plans.storage import FileIntake, Storage
+from tripmart.plans.storage import FileIntake, Intake, RowIntake, Storage
 from tripmart.plans.whole_run import WholeRun
 from tripmart.processing.job import (
     MAX_ROWS_PER_FILE,
@@ -26,6 +29,7 @@ from tripmart.processing.maintenance import compact
 from tripmart.processing.sampling import SAMPLE_FRACTION
 from tripmart.quality.balances import control_totals
 from tripmart.session import create_session, local_settings
+from tripmart.sources.files import list_files
 from tripmart.sources.trip_folder import read_trip_folder
 from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import LARGEST_KEY
@@ -82,7 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, "source", "root")
-    run.add_argument("--validate", action="store_true", help="quarantine unusable files")
+    intake = run.add_mutually_exclusive_group()
+    intake.add_argument("--validate", action="store_true", help="quarantine unusable files")
+    intake.add_argument("--rows", action="store_true", help="land rows in a table, not files")
     run.add_argument("--incremental", action="store_true", help="add new files without a rebuild")
     _add_process_options(run)
     _add_star_options(run)
@@ -93,8 +99,13 @@ def build_parser() -> argparse.ArgumentParser:
     mode.add_argument("--quarantine", help="validate the files and put unusable ones here")
     mode.add_argument("--rows", action="store_true", help="land rows in a table, not files")
 
+    add("adopt", _adopt, "names", "metadata")
+    reissue = add("reissue", _reissue, "source", "landing")
+    reissue.add_argument("--revision", type=int, required=True, help="greater is newer")
+
     _add_process_options(add("process", _process, "raw", "processed"))
     _add_star_options(add("star", _star, "processed", "root"))
+    add("publish", _publish, "root", "database")
 
     compaction = add("compact", _compact, "processed")
     compaction.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
@@ -106,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files-per-batch", type=int)
 
     _add_result_options(add("validate", _validate, "folder"))
+    _add_result_options(add("status", _status, "source", "metadata"))
     _add_result_options(add("balance", _balance, "root"))
     _add_result_options(add("audit", _audit, "root"))
     _add_result_options(add("log", _log, "root"))
@@ -118,7 +130,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Set up storage, ingest new files, process the trips and build the star schema."""
-    intake = FileIntake(arguments.source, arguments.validate)
+    if arguments.rows:
+        intake: Intake = RowIntake(FolderDelivery(spark, arguments.source))
+    else:
+        intake = FileIntake(arguments.source, arguments.validate)
     storage = Storage(spark, arguments.root)
     options = _process_options(arguments), _star_options(arguments)
     WholeRun(storage, intake, *options, incremental=arguments.incremental).execute()
@@ -140,6 +155,18 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
         ingest_folder(spark, arguments.source, *targets)
 
 
+def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+    """Enter a text file of names, one per line, into the manifest, so they are not landed again."""
+    Manifest(spark, arguments.metadata).adopt(spark.read.text(arguments.names))
+
+
+def _reissue(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace landed rows by those of corrected files with the same names."""
+    corrected = read_trip_folder(spark, arguments.source)
+    revised = corrected.withColumn("revision", F.lit(arguments.revision))
+    LandingTable(spark, arguments.landing).apply_revisions(revised)
+
+
 def _process(spark: SparkSession, arguments: Arguments) -> None:
     """Clean and enrich raw trips, and store them by date."""
     process_folder(spark, arguments.raw, arguments.processed, _process_options(arguments))
@@ -150,6 +177,11 @@ def _star(spark: SparkSession, arguments: Arguments) -> None:
     build_star(spark, arguments.processed, arguments.root, _star_options(arguments))
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Make the star's tables known to the catalog, such as a Hive metastore."""
+    StarSchema(spark, arguments.root).publish_to(arguments.database)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files of a processed table."""
     limit = arguments.max_rows_per_file
@@ -172,11 +204,17 @@ def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return validate_folder(spark, arguments.folder)
 
 
+def _status(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Tell which files are ingested, pending, ignored or gone, without ingesting any."""
+    ingested = Manifest(spark, arguments.metadata).names()
+    return reconcile(list_files(spark, arguments.source), ingested)
+
+
 def _balance(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Tell month by month whether the landed, the processed and the star's trips agree."""
     storage = Storage(spark, arguments.root)
     return control_totals(
-        read_trip_folder(spark, storage.raw),
+        storage.landed_trips(),
         ProcessedTable(spark, storage.processed).read(),
         StarSchema(spark, storage.root).described_facts("pickup_datetime"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tripmart.ingest.manifest import IngestRun, Manifest
+from tripmart.ingest.manifest import IngestRun, Manifest, is_trip_file
 from tripmart.operators.checkpoints import checkpoint_observing
 from tripmart.operators.records import map_records
 from tripmart.schemas import FILE_NAMES, schema_of
@@ -97,20 +97,26 @@ def quarantine_reasons(spark: SparkSession, quarantine_dir: str) -> LoadTable:
     return LoadTable(spark, f"{quarantine_dir}/reasons")
 
 
+def restore_uploads(spark: SparkSession, data_dir: str, source_dir: str) -> None:
+    """Write the uploads that an ingest would look at back into a folder of files."""
+    uploads = read_table(spark, data_dir, "upload_files")
+    unpack_files(uploads.where(is_trip_file(F.col("file_path"))), source_dir)
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads that the manifest lacks, and return size and MD5 of what was landed."""
-    source, landing, metadata, _ = _restore_uploads(spark, data_dir)
+    source, landing, metadata, _ = _upload_folders(spark, data_dir)
     ingest_folder(spark, source, landing, metadata)
     return checksums(spark, landing)
 
 
 def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land or quarantine the uploads that the manifest lacks, and return each one's outcome."""
-    _, outcomes = ingest_folder_validated(spark, *_restore_uploads(spark, data_dir))
+    _, outcomes = ingest_folder_validated(spark, *_upload_folders(spark, data_dir))
     return outcomes.drop("reason")
 
 
-def _restore_uploads(spark: SparkSession, data_dir: str) -> tuple[str, str, str, str]:
+def _upload_folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str, str]:
     """Turn a dataset's upload tables back into a source folder and a manifest.
 
     Returns the source, landing, metadata and quarantine folders for an ingest run.
@@ -119,7 +125,7 @@ def _restore_uploads(spark: SparkSession, data_dir: str) -> tuple[str, str, str,
     source, metadata = f"{work}/source", f"{work}/metadata"
     in_parallel(
         spark,
-        lambda: unpack_files(read_table(spark, data_dir, "upload_files"), source),
+        lambda: restore_uploads(spark, data_dir, source),
         lambda: Manifest(spark, metadata).adopt(read_table(spark, data_dir, "upload_manifest")),
     )
     return source, f"{work}/landing", metadata, f"{work}/quarantine"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from tripmart.schemas import RAW_TRIPS, REQUIRED_COLUMNS, REVISED_TRIPS
 from tripmart.session import new_work_folder
 from tripmart.sources.conform import conform
 from tripmart.sources.dataset import raw_trips, read_table
+from tripmart.sources.files import plain_name
 from tripmart.sources.partitioned_table import PartitionedTable
 
 FIRST_DELIVERY = 0
@@ -36,16 +36,25 @@ class LandingTable:
 
     def read(self, files: Iterable[str] | None = None) -> DataFrame:
         """The trips of all files or of the named ones, with ``source_file`` and ``revision``."""
-        return self._table.read(None if files is None else map(_key_of, files)).drop(FILE_KEY)
+        return self._table.read(None if files is None else map(plain_name, files)).drop(FILE_KEY)
 
     def land(self, trips: DataFrame) -> int:
         """Store whole files as first delivered, and return the number of rows written."""
         rows = conform(trips, RAW_TRIPS, keep_others=True)
         rows = rows.withColumn("revision", F.lit(FIRST_DELIVERY))
-        return self.apply_revisions(rows) if self._table.partitions() else self._store(rows)
+        return self._store(self._current(rows) if self._table.partitions() else rows)
 
     def apply_revisions(self, revised: DataFrame) -> int:
         """Replace each file by its greatest ``revision`` here, unless a newer one is stored."""
+        self._table.mark("corrected files")
+        return self._store(self._current(conform(revised, REVISED_TRIPS, keep_others=True)))
+
+    def corrections(self) -> int:
+        """How often revisions were applied. Tables made from this one are stale once it rises."""
+        return self._table.notes()
+
+    def _current(self, revised: DataFrame) -> DataFrame:
+        """The rows of each file's greatest revision, unless a newer one is stored."""
         newest, landed_before = self._table.pin(_keyed(newest_revisions(revised)))
         if landed_before:
             landed = newest_revisions(self._table.read(landed_before)).toDF("file", "landed")
@@ -56,7 +65,7 @@ class LandingTable:
             )
             newest = newest.join(landed, superseded, "anti")
         versions = ["source_file", "revision"]
-        return self._store(lookup(revised, measure(newest.select(versions)), versions, "inner"))
+        return lookup(revised, measure(newest.select(versions)), versions, "inner")
 
     def _store(self, rows: DataFrame) -> int:
         return self._table.overwrite_partitions(_keyed(rows))
@@ -102,7 +111,3 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FILE_KEY, F.md5("source_file"))
-
-
-def _key_of(file_name: str) -> str:
-    return hashlib.md5(file_name.encode(), usedforsecurity=False).hexdigest()

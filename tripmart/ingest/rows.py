@@ -17,7 +17,7 @@ from tripmart.schemas import PICKUP
 from tripmart.session import new_work_folder
 from tripmart.sources.dataset import raw_trips, read_table
 from tripmart.sources.files import list_files
-from tripmart.sources.trip_folder import read_trip_folder
+from tripmart.sources.trip_folder import read_trip_files
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ class FolderDelivery:
 
     def rows_of(self, names: Measured) -> DataFrame:
         wanted = names.frame.toArrow()["file_name"].to_pylist()
-        return read_trip_folder(self.spark, self.path, wanted)
+        return read_trip_files(self.spark, self.path, wanted)
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,7 @@ class TableDelivery:
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> TableDelivery:
+        """The daily files of a dataset."""
         return cls(read_table(spark, data_dir, "trip_files"), raw_trips(spark, data_dir))
 
     def before(self, time: str) -> TableDelivery:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.ingest.copying import ingest_folder, ingest_folder_validated
 from tripmart.ingest.landing import LandingTable
-from tripmart.ingest.manifest import IngestRun
+from tripmart.ingest.manifest import TRIP_FILE_SUFFIX, IngestRun
 from tripmart.ingest.rows import Delivery, ingest_rows
-from tripmart.schemas import RAW_TRIPS
-from tripmart.sources.dataset import no_rows
-from tripmart.sources.folders import Folder, is_hidden
-from tripmart.sources.trip_folder import read_trip_folder
-
-logger = logging.getLogger(__name__)
+from tripmart.sources.folders import Folder
+from tripmart.sources.trip_folder import UNSCANNABLE_FILES, read_trip_files, read_trip_folder
 
 
 class Storage:
-    """Everything that a whole run writes, below one ``root``. The star lies in the root itself."""
+    """Everything that a whole run writes, below one ``root``. The star lies in the root itself.
+
+    The ``raw`` folder holds either the delivered files themselves or a landing table of their rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -38,6 +36,19 @@ class Storage:
         for path in (self.raw, self.processed, self.metadata):
             Folder(self.spark, path).make()
 
+    def landed_trips(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all landed files, or of the named ones without reading any other."""
+        raw, files = Folder(self.spark, self.raw), f"*{TRIP_FILE_SUFFIX}"
+        if not raw.count(files):
+            return LandingTable(self.spark, self.raw).read(names)
+        if names is None and not raw.count(UNSCANNABLE_FILES):
+            return read_trip_folder(self.spark, self.raw)
+        return read_trip_files(self.spark, self.raw, raw.names(files) if names is None else names)
+
+    def corrections(self) -> int:
+        """How often landed rows were replaced by those of corrected files."""
+        return LandingTable(self.spark, self.raw).corrections()
+
 
 class Intake(Protocol):
     """How a store receives its trips. A store keeps to one kind."""
@@ -45,9 +56,6 @@ class Intake(Protocol):
     def ingest(self, storage: Storage) -> IngestRun:
         """Land whatever is new."""
 
-    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all landed files, or of the named ones without reading any other."""
-
 
 @dataclass(frozen=True)
 class FileIntake:
@@ -62,15 +70,6 @@ class FileIntake:
             return ingest_folder_validated(storage.spark, *folders, storage.quarantine)[0]
         return ingest_folder(storage.spark, *folders)
 
-    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
-        if hidden := Folder(storage.spark, storage.raw).names("[_.]*.parquet"):
-            logger.warning("Spark does not read names that start with _ or .: %s", hidden)
-        if names is None:
-            return read_trip_folder(storage.spark, storage.raw)
-        if visible := [name for name in names if not is_hidden(name)]:
-            return read_trip_folder(storage.spark, storage.raw, visible)
-        return no_rows(storage.spark, RAW_TRIPS)
-
 
 @dataclass(frozen=True)
 class RowIntake:
@@ -80,6 +79,3 @@ class RowIntake:
 
     def ingest(self, storage: Storage) -> IngestRun:
         return ingest_rows(storage.spark, self.delivery, storage.raw, storage.metadata)
-
-    def landed_trips(self, storage: Storage, names: Sequence[str] | None = None) -> DataFrame:
-        return LandingTable(storage.spark, storage.raw).read(names)

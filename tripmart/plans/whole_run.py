@@ -8,10 +8,11 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.ingest.copying import restore_uploads
 from tripmart.ingest.manifest import Manifest
 from tripmart.ingest.rows import TableDelivery
 from tripmart.plans.run_log import WHOLE_RUN, RunLog
-from tripmart.plans.storage import Intake, RowIntake, Storage
+from tripmart.plans.storage import FileIntake, Intake, RowIntake, Storage
 from tripmart.processing.cleaning import METER_READINGS, clean_trips
 from tripmart.processing.job import ALL_ROWS, ProcessOptions, ProcessReport, process_into
 from tripmart.quality.balances import control_totals
@@ -30,7 +31,8 @@ class WholeRun:
 
     An ``incremental`` run adds only the files landed since the last run that succeeded, so its cost
     follows the new data and keys never change. It falls back to a rebuild where there is nothing
-    sound to add to: in a new or sampled store, under other options, or if a table was replaced.
+    sound to add to: in a new or sampled store, under other options, after a landed file was
+    corrected, or if a table was replaced.
     """
 
     def __init__(
@@ -50,7 +52,7 @@ class WholeRun:
         self.processed = processing.table(storage.spark, storage.processed)
         self.star = StarSchema(storage.spark, storage.root, star)
         self.log = RunLog(storage)
-        self._options = f"{processing}, {star}"
+        self._basis = f"{processing}, {star}, {storage.corrections()} corrections"
 
     def execute(self) -> StarSchema:
         """Run the stages in order; raise ``StageFailedError`` at the first one that fails."""
@@ -62,29 +64,32 @@ class WholeRun:
         if adding:
             self.log.run_stage("add", partial(self.add_files, last_success["ingest_run"]))
         else:
-            self._rebuild(f"{ingested.total_files} files, {self._options}", since)
+            self._rebuild(f"{ingested.total_files} files, {self._basis}", since)
         self.processed.mark(self._seal(ingested.run_no))
         self.log.note(WHOLE_RUN, "succeeded", ingest_run=ingested.run_no)
         return self.star
 
     def process(self) -> ProcessReport:
-        raw = self.intake.landed_trips(self.storage)
-        return process_into(raw, self.storage.processed, self.processing)
+        """Replace the processed table by the cleaned trips of all landed files."""
+        return process_into(self.storage.landed_trips(), self.storage.processed, self.processing)
 
     @cached_property
     def processed_trips(self) -> DataFrame:
+        """The finished processed table. Both stages of the star share one listing of its files."""
         return read_processed(self.storage.spark, self.storage.processed)
 
     def build_dimensions(self) -> None:
+        """Replace both dimensions."""
         self.star.rebuild_dimensions(self.processed_trips)
 
     def build_facts(self) -> None:
+        """Replace the facts, keyed by the stored dimensions."""
         self.star.rebuild_facts(self.processed_trips)
 
     def add_files(self, after_run: int) -> None:
         """Add what later ingest runs landed. Both tables take each of these runs only once."""
         for run_no, names in self.manifest.landed_after(after_run):
-            raw = self.intake.landed_trips(self.storage, names)
+            raw = self.storage.landed_trips(names)
             trips, delivery = clean_trips(conform(raw, METER_READINGS)), f"ingest run {run_no}"
             in_parallel(
                 self.storage.spark,
@@ -96,7 +101,7 @@ class WholeRun:
         """The ``row_count`` of each stored table, counted from its files."""
         tables = {
             "manifest": self.manifest.names(),
-            "raw": self.intake.landed_trips(self.storage),
+            "raw": self.storage.landed_trips(),
             "processed": self.processed.read(),
             "time_dimension": self.star.times.read(),
             "distance_dimension": self.star.distances.read(),
@@ -111,11 +116,11 @@ class WholeRun:
     def control_totals(self) -> DataFrame:
         """Month by month, whether the landed, the processed and the star's trips agree."""
         facts = self.star.described_facts("pickup_datetime")
-        return control_totals(self.intake.landed_trips(self.storage), self.processed.read(), facts)
+        return control_totals(self.storage.landed_trips(), self.processed.read(), facts)
 
     def _seal(self, ingest_run: int) -> str:
         """Left on the processed table by a finished run. Replacing either table breaks it."""
-        return f"through ingest run {ingest_run}, {self._options}, star {self.star.build_ids()}"
+        return f"through ingest run {ingest_run}, {self._basis}, star {self.star.build_ids()}"
 
     def _can_add_to(self, last_success: Record | None) -> bool:
         return (
@@ -126,6 +131,7 @@ class WholeRun:
         )
 
     def _rebuild(self, inputs: str, since_success: list[Record]) -> None:
+        """Run the stages from the first that a stopped run has not finished on these ``inputs``."""
         last_run = takewhile(lambda event: event["outcome"] != "started", since_success)
         finished = {event["stage"] for event in last_run if event.get("inputs") == inputs}
         resuming = True
@@ -158,3 +164,12 @@ def run_incrementally(
     catching_up = WholeRun(storage, RowIntake(delivery), incremental=True)
     catching_up.execute()
     return catching_up.control_totals()
+
+
+def run_on_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the uploaded files, damaged and drifting as they are, to a star, and balance it."""
+    work = new_work_folder(spark, "store")
+    restore_uploads(spark, data_dir, f"{work}/source")
+    run = WholeRun(Storage(spark, f"{work}/store"), FileIntake(f"{work}/source", validate=True))
+    run.execute()
+    return run.control_totals()

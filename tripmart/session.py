@@ -53,6 +53,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit as the session has it set."""
         return int(spark.conf.get(self.setting, str(self.default)))
 
 

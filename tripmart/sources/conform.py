@@ -40,16 +40,19 @@ def conform(rows: DataFrame, schema: StructType, *, keep_others: bool = False) -
         if found is None or (found.name, found.dataType) != (wanted.name, wanted.dataType):
             changed[wanted.name] = _converted(found, wanted.dataType)
     kept = [*schema, *(unclaimed.values() if keep_others else ())]
-    return (rows.withColumns(changed) if changed else rows).selectExpr(*map(_quoted, kept))
+    converted = rows.withColumns(changed) if changed else rows
+    return converted.selectExpr(*[quoted(field.name) for field in kept])
+
+
+def quoted(column_name: str) -> str:
+    """A column name in a form that SQL takes literally, whatever characters it has."""
+    return "`" + column_name.replace("`", "``") + "`"
 
 
 def _converted(found: StructField | None, wanted: DataType) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
+    values = F.col(quoted(found.name))
     if isinstance(found.dataType, StringType) and isinstance(wanted, TimestampType):
-        return parse_time(F.col(_quoted(found)))
-    return F.col(_quoted(found)).try_cast(wanted)
-
-
-def _quoted(field: StructField) -> str:
-    return "`" + field.name.replace("`", "``") + "`"
+        return parse_time(values)
+    return values.try_cast(wanted)

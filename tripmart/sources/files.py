@@ -10,7 +10,7 @@ import hashlib
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
@@ -41,6 +41,7 @@ class FileStore:
         self.filesystem, self.root = arrow_fs.FileSystem.from_uri(uri)
 
     def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any position."""
         return self.filesystem.open_input_file(self._path(name))
 
     @contextmanager
@@ -50,12 +51,18 @@ class FileStore:
         parent = path.rpartition("/")[0]
         self.filesystem.create_dir(parent)
         partial = f"{parent}/.{uuid.uuid4().hex}.partial"
-        with self.filesystem.open_output_stream(partial, compression=None) as stream:
-            yield stream
+        stream = self.filesystem.open_output_stream(partial, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            self.filesystem.delete_file(partial)
+            raise
         self.filesystem.move(partial, path)
 
-    def copy_from(self, source: FileStore, name: str) -> None:
-        with source.open(name) as original, self.create(name) as copy:
+    def copy_from(self, source: FileStore, name: str, new_name: str | None = None) -> None:
+        """Copy a file of another folder here unchanged, under its own name unless given another."""
+        with source.open(name) as original, self.create(new_name or name) as copy:
             shutil.copyfileobj(original, copy, CHUNK_BYTES)
 
     def _path(self, name: str) -> str:
@@ -83,6 +90,17 @@ def files_as_tasks(spark: SparkSession, store: FileStore) -> DataFrame:
     return spread_files(spark.createDataFrame(listing, LISTING), len(listing), size_bytes)
 
 
+def names_as_tasks(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The given names as ``file_name``, dealt out to tasks."""
+    table = pa.table([names], schema=to_arrow_schema(FILE_NAMES))
+    return spread_files(spark.createDataFrame(table, FILE_NAMES), len(names), size_bytes=0)
+
+
+def plain_name(name: str) -> str:
+    """A stand-in for a name that may be too long or odd for a path. It equals Spark's ``md5``."""
+    return hashlib.md5(name.encode(), usedforsecurity=False).hexdigest()
+
+
 def checksums(spark: SparkSession, path: str) -> DataFrame:
     """Read every file directly in a folder and return its size and MD5."""
     store = FileStore(Folder(spark, path))

@@ -14,11 +14,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file or folder of this name."""
-    return name.startswith(("_", "."))
-
-
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 
@@ -38,6 +33,7 @@ class Folder:
         return self._fs.makeQualified(self._location).toUri().toString()
 
     def exists(self) -> bool:
+        """Whether there is anything at this path."""
         return self._fs.exists(self._location)
 
     def make(self) -> Folder:
@@ -55,6 +51,7 @@ class Folder:
         return len(self._matches(pattern))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -83,7 +80,10 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def _matches(self, pattern: str) -> Any:
-        return self._fs.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
+        if not self.exists():
+            return []
+        glob_filter = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        return self._fs.listStatus(self._location, glob_filter(pattern))
 
 
 class StagingFolder(Folder):
@@ -94,4 +94,5 @@ class StagingFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def discard(self) -> None:
+        """Remove the folder and all that was staged in it."""
         self._fs.delete(self._location, True)

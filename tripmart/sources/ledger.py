@@ -30,7 +30,7 @@ class Ledger:
 
     def append(self, record: Record, name: str | None = None) -> Record:
         """Add a record with its number and time. If it has a ``name``, ``find`` can look it up."""
-        number, now = self._size() + 1, datetime.now(UTC).strftime(TIME_FORMAT)
+        number, now = self.size() + 1, datetime.now(UTC).strftime(TIME_FORMAT)
         stamped = {"record_no": number, "recorded_at": now, **record}
         tag = "entry" if name is None else _tag(name)
         self.folder.write_text(f"{number:010d}-{tag}.json", json.dumps(stamped) + "\n")
@@ -41,10 +41,12 @@ class Ledger:
         return self._read(f"*-{_tag(name)}.json")
 
     def last(self) -> Record | None:
+        """The latest record, if there is any."""
         return next(self.newest_first(), None)
 
     def newest_first(self) -> Iterator[Record]:
-        for number in range(self._size(), 0, -1):
+        """Walk back through the records, reading only as many as are asked for."""
+        for number in range(self.size(), 0, -1):
             record = self._read(f"{number:010d}-*.json")
             if record is None:
                 raise FileNotFoundError(f"Record {number} is missing from {self.folder.path}")
@@ -57,7 +59,8 @@ class Ledger:
             return no_rows(spark, schema)
         return spark.read.schema(schema).json(escape_glob(self.folder.path))
 
-    def _size(self) -> int:
+    def size(self) -> int:
+        """The number of records."""
         return self.folder.count("*.json")
 
     def _read(self, pattern: str) -> Record | None:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.sources.folders import Folder, escape_glob
 from tripmart.sources.ledger import Ledger, Record
@@ -43,6 +45,19 @@ class LoadTable:
         reader = self.spark.read.schema(f"{last['columns']}, {LOAD_NO} int")
         return reader.parquet(escape_glob(self.folder.path)).where(F.col(LOAD_NO) <= last[LOAD_NO])
 
+    def create_view(self, name: str) -> None:
+        """Define what ``read`` gives now as a permanent view, for all who share the catalog."""
+        last = self.last_load()
+        columns = ", ".join(
+            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in StructType.fromDDL(last["columns"])
+        )
+        files = escape_glob(unquote(self.folder.uri)).replace("`", "``")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {columns}, {LOAD_NO} "
+            f"FROM parquet.`{files}` WHERE {LOAD_NO} <= {last[LOAD_NO]}"
+        )
+
     def write(
         self,
         rows: DataFrame,

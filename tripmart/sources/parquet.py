@@ -74,7 +74,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 def _require_only_table(folder: Folder, partition_by: Sequence[str]) -> None:
     """Keep a mistyped or swapped path from costing a folder of delivered files."""
     own = f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
-    if folder.exists() and folder.count("[^_.]*") > folder.count(own):
+    if folder.count("[^_.]*") > folder.count(own):
         raise ForeignFilesError(f"Will not overwrite {folder.path}, which holds more than {own}")
 
 

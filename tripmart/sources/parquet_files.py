@@ -17,6 +17,9 @@ DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 # The SQL types that Spark gives to unsigned Parquet integers, by bit width.
 UNSIGNED_TYPES = {8: "smallint", 16: "int", 32: "bigint", 64: "decimal(20,0)"}
 
+# Stands for times in nanoseconds, which pandas writes by default and Spark has no type for.
+NANOSECONDS = "nanoseconds"
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -59,6 +62,16 @@ def describe_error(error: Exception) -> str:
     return " ".join([f"{type(error).__name__}:", *printable.split()])
 
 
+def column_types(file: pq.ParquetFile) -> dict[str, str]:
+    """The SQL type, or ``NANOSECONDS``, of each column that can hold a value."""
+
+    def kind(arrow_type: pa.DataType) -> str:
+        is_nanos = pa.types.is_timestamp(arrow_type) and arrow_type.unit == "ns"
+        return NANOSECONDS if is_nanos else sql_type(arrow_type)
+
+    return {field.name: kind(field.type) for field in file.schema_arrow if field.type != pa.null()}
+
+
 def sql_type(arrow_type: pa.DataType) -> str:
     """The SQL name of a column type, with ``timestamp`` for every kind of timestamp."""
     if pa.types.is_timestamp(arrow_type):

@@ -117,6 +117,10 @@ class PartitionedTable:
         """Note that the named change is in the table. An ``overwrite`` forgets all such notes."""
         self._journal.append({"state": "applied", "change": change}, change)
 
+    def notes(self) -> int:
+        """How many entries the journal has. The number rises with every change or mark."""
+        return self._journal.size()
+
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows as new files, touching no stored one. A named ``change`` is applied once."""
         if self.has_applied(change):

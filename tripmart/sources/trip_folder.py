@@ -1,8 +1,14 @@
-"""Read Parquet trip files as one table although their columns differ in presence, case or type."""
+"""Read Parquet trip files as one table although their columns differ in presence, case or type.
+
+Rows are read by Spark's own Parquet scan. The table has every column that any file has. Known trip
+columns get their usual name and type, and ``source_file`` is the file's name, whatever its rows may
+claim. A missing folder or a damaged file is an error.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
 from urllib.parse import unquote
@@ -13,46 +19,83 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tripmart.operators.checkpoints import checkpoint, measure
+from tripmart.operators.joins import lookup
 from tripmart.operators.records import map_records
 from tripmart.schemas import RAW_TRIPS, schema_of
-from tripmart.session import prepare
-from tripmart.sources.conform import conform
-from tripmart.sources.files import FileStore, spread_files
-from tripmart.sources.folders import Folder, escape_glob, is_hidden
-from tripmart.sources.parquet_files import open_parquet
+from tripmart.session import new_work_folder, prepare
+from tripmart.sources.conform import conform, quoted
+from tripmart.sources.files import FileStore, names_as_tasks, plain_name
+from tripmart.sources.folders import Folder, escape_glob
+from tripmart.sources.parquet_files import NANOSECONDS, column_types, open_parquet
 
 LAYOUTS = schema_of(file_name=StringType(), layout=StringType())
+COPIES = schema_of(source_file=StringType(), _delivered_as=StringType())
+
+# What Spark raises for a column that has different types, and for times in nanoseconds.
+MERGE_ERRORS = ("CANNOT_MERGE", "PARQUET_TYPE_ILLEGAL")
+
+# Spark's scan passes over names that start with _ or . and fails on names with a colon.
+UNSCANNABLE_FILES = "{[_.]*,*:*}.parquet"
+
+
+def read_trip_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a folder. As usual in Spark, names that start with ``_`` or ``.`` are hidden."""
+    folder = _existing_folder(spark, path)
+    return _merged(folder, [escape_glob(folder.path)])
+
 
+def read_trip_files(spark: SparkSession, path: str, file_names: Sequence[str]) -> DataFrame:
+    """All rows of one or more files in a folder, whatever they are called."""
+    folder = _existing_folder(spark, path)
+    tables = []
+    if usual := [name for name in file_names if _is_scannable(name)]:
+        tables.append(_merged(folder, _paths(folder, usual)))
+    if others := [name for name in file_names if not _is_scannable(name)]:
+        tables.append(_read_through_copies(folder, others))
+    return _stacked(tables)
 
-def read_trip_folder(
-    spark: SparkSession, path: str, file_names: Sequence[str] | None = None
-) -> DataFrame:
-    """All rows of a folder, or of the named files in it, read by Spark's own Parquet scan.
 
-    The result has every column that any file has. Known trip columns get their usual name and
-    type, and ``source_file`` is the file's name, whatever its rows may claim. A missing folder or
-    a damaged file is an error.
+def scanned_file_name() -> Column:
+    """The name of the file that a row of a scan comes from.
+
+    Spark gives it percent-encoded, but with plus signs that stand for themselves.
     """
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
+def _existing_folder(spark: SparkSession, path: str) -> Folder:
     folder = Folder(prepare(spark), path)
     if not folder.exists():
         raise FileNotFoundError(f"No trip files at {path}")
-    if hidden := [name for name in file_names or () if is_hidden(name)]:
-        raise ValueError(f"Spark cannot read files whose names start with _ or .: {hidden}")
-    paths = [escape_glob(folder.path)] if file_names is None else _paths(folder, file_names)
+    return folder
+
+
+def _merged(folder: Folder, paths: Sequence[str]) -> DataFrame:
+    """One scan if Spark can merge the files' schemas, and otherwise one for each layout."""
     try:
-        return _standardised(spark.read.option("mergeSchema", True).parquet(*paths))
+        return _standardised(folder.spark.read.option("mergeSchema", True).parquet(*paths))
     except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error):
+        if not any(condition in str(error) for condition in MERGE_ERRORS):
             raise
-    tables = [
-        _standardised(spark.read.parquet(*_paths(folder, names)))
-        for names in _files_by_layout(folder, paths)
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    layouts = sorted(_files_by_layout(folder, paths).items())
+    return _stacked(_scan(folder, names, json.loads(layout)) for layout, names in layouts)
+
+
+def _scan(folder: Folder, names: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Read files that all have these column types. Nanoseconds are cut to microseconds."""
+    nanos = [name for name, kind in types.items() if kind == NANOSECONDS]
+    stored = {**types, **dict.fromkeys(nanos, "bigint")}
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored.items())
+    times = {name: F.expr(f"timestamp_micros({quoted(name)} div 1000)") for name in nanos}
+    scan = folder.spark.read.schema(schema).parquet(*_paths(folder, names))
+    return _standardised(scan.withColumns(times))
 
 
-def _files_by_layout(folder: Folder, paths: Sequence[str]) -> list[list[str]]:
-    """Group the files by their exact schema, since one scan cannot mix types in a column.
+def _files_by_layout(folder: Folder, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Group the files by their column types as JSON, since one scan cannot mix types in a column.
 
     Footers are read by tasks. Only names come back, as they do whenever Spark plans a scan.
     """
@@ -60,30 +103,47 @@ def _files_by_layout(folder: Folder, paths: Sequence[str]) -> list[list[str]]:
 
     def layout(file_name: str) -> Iterator[dict[str, Any]]:
         with store.open(file_name) as stream:
-            fields = sorted(f"{f.name}: {f.type}" for f in open_parquet(stream).schema_arrow)
-        yield {"file_name": file_name, "layout": "\n".join(fields)}
+            types = column_types(open_parquet(stream))
+        yield {"file_name": file_name, "layout": json.dumps(types, sort_keys=True)}
 
     root = _without_scheme(folder.uri) + "/"
     found = spark.read.schema(RAW_TRIPS).parquet(*paths).inputFiles()
-    names = [(_without_scheme(uri).removeprefix(root),) for uri in found]
-    files = spread_files(spark.createDataFrame(names, "file_name string"), len(names), 0)
-    layouts = map_records(files, layout, LAYOUTS).select(F.md5("layout"), "file_name")
+    files = names_as_tasks(spark, [_without_scheme(uri).removeprefix(root) for uri in found])
     groups: dict[str, list[str]] = {}
-    for digest, name in layouts.toLocalIterator(prefetchPartitions=True):
-        groups.setdefault(digest, []).append(name)
-    return [groups[digest] for digest in sorted(groups)]
+    for file in checkpoint(map_records(files, layout, LAYOUTS)).toLocalIterator():
+        groups.setdefault(file.layout, []).append(file.file_name)
+    return groups
+
+
+def _read_through_copies(folder: Folder, file_names: Sequence[str]) -> DataFrame:
+    """Have tasks copy files under names that Spark can scan, and give the rows the real names."""
+    spark = folder.spark
+    copies = Folder(spark, new_work_folder(spark, "renamed-files")).make()
+    source, target = FileStore(folder), FileStore(copies)
+
+    def copy(file_name: str) -> Iterator[dict[str, Any]]:
+        alias = f"{plain_name(file_name)}.parquet"
+        target.copy_from(source, file_name, alias)
+        yield {"source_file": alias, "_delivered_as": file_name}
+
+    names = measure(map_records(names_as_tasks(spark, file_names), copy, COPIES))
+    rows = lookup(read_trip_folder(spark, copies.path), names, ["source_file"])
+    return rows.drop("source_file").withColumnRenamed("_delivered_as", "source_file")
 
 
 def _standardised(scan: DataFrame) -> DataFrame:
-    tagged = scan.withColumn("source_file", _file_name())
+    tagged = scan.withColumn("source_file", scanned_file_name())
     present = {name.lower() for name in tagged.columns}
     known = [field for field in RAW_TRIPS if field.name in present]
     return conform(tagged, StructType(known), keep_others=True)
 
 
-def _file_name() -> Column:
-    """Spark gives the name percent-encoded, but with plus signs that stand for themselves."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _is_scannable(name: str) -> bool:
+    return not name.startswith(("_", ".")) and ":" not in name
 
 
 def _paths(folder: Folder, names: Sequence[str]) -> list[str]:

@@ -36,6 +36,7 @@ class Dimension:
         return self.number(self.values(trips), after=0)
 
     def values(self, trips: DataFrame) -> DataFrame:
+        """The distinct values in the trips. Each task sends a value on once, however common."""
         return trips.select(self.value_column).distinct()
 
     def number(self, values: DataFrame, after: int) -> Measured:
@@ -91,6 +92,7 @@ class StoredDimension:
         self.table = LoadTable(spark, f"{root}/{dimension.name}")
 
     def is_stored(self) -> bool:
+        """Whether a finished build is there."""
         return self.table.ledger.last() is not None
 
     def build_id(self) -> str | None:
@@ -98,6 +100,7 @@ class StoredDimension:
         return (self.table.ledger.last() or {}).get("build_id")
 
     def read(self) -> DataFrame:
+        """All members, with their attributes and keys."""
         return self.table.read().drop(LOAD_NO)
 
     def members(self) -> Measured:
@@ -105,6 +108,7 @@ class StoredDimension:
         return Measured(self.read(), self.table.last_load()["total_rows"])
 
     def rebuild(self, trips: DataFrame) -> None:
+        """Replace the dimension by that of the processed ``trips``."""
         members = self.dimension.members(trips)
         self.table.write(members.frame, replace=True, notes={"build_id": uuid.uuid4().hex})
 

@@ -92,6 +92,7 @@ class StarSchema:
         self.rebuild_facts(trips)
 
     def rebuild_dimensions(self, trips: DataFrame) -> None:
+        """Replace both dimensions. The star is incomplete until its facts are rebuilt as well."""
         in_parallel(
             self.spark, lambda: self.times.rebuild(trips), lambda: self.distances.rebuild(trips)
         )
@@ -124,6 +125,7 @@ class StarSchema:
         self._write_facts(with_keys(trips, times, distances), first_id, delivery)
 
     def has_dimensions(self) -> bool:
+        """Whether both dimensions are finished."""
         return self.times.is_stored() and self.distances.is_stored()
 
     def build_ids(self) -> list[str | None]:
@@ -156,6 +158,18 @@ class StarSchema:
         for stored in (self.times, self.distances):
             stored.read().createOrReplaceTempView(stored.dimension.name)
 
+    def publish_to(self, database: str) -> None:
+        """Make the three tables known to all users of the session's catalog or Hive metastore.
+
+        They are views of the stored files, so none is copied, and dropping one deletes no data.
+        They show the star as it is now: publish again after a load.
+        """
+        self._require_complete()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._facts.create_view(f"{database}.fact_table")
+        for stored in (self.times, self.distances):
+            stored.table.create_view(f"{database}.{stored.dimension.name}")
+
     def _write_facts(self, keyed: DataFrame, first_id: int, delivery: str | None) -> None:
         partition = self.options.partition_facts_by
         dated = keyed.withColumn("pickup_month", month_start(F.col("pickup_date")))

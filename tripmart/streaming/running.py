@@ -11,17 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmart.schemas import RAW_TRIPS
 from tripmart.session import prepare
 from tripmart.sources.folders import escape_glob
+from tripmart.sources.trip_folder import scanned_file_name
 
 
 def trip_stream(
     spark: SparkSession, folder: str, pattern: str = "*", max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The raw trips of the ``.parquet`` files that appear in a folder, with a declared schema."""
+    """The raw trips of the ``.parquet`` files that appear in a folder, with a declared schema.
+
+    A row that does not name its ``source_file`` gets the name of the file that it came in.
+    """
     reader = prepare(spark).readStream.schema(RAW_TRIPS).option("pathGlobFilter", "*.parquet")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # By default Spark ignores a file that is stamped a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{escape_glob(str(folder))}/{pattern}")
+    trips = reader.option("maxFileAge", "36500d").parquet(f"{escape_glob(str(folder))}/{pattern}")
+    return trips.withColumn("source_file", F.coalesce("source_file", scanned_file_name()))
 
 
 def dataset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
