@@ -104,14 +104,22 @@ def restore_uploads(spark: SparkSession, data_dir: str, source_dir: str) -> None
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the uploads that the manifest lacks, and return size and MD5 of what was landed."""
+    """Land the uploads that the manifest lacks, and return size and MD5 of what was landed.
+
+    There is a row per landed file. Its checksum is taken from the copy, so it shows that the bytes
+    arrived intact.
+    """
     source, landing, metadata, _ = _upload_folders(spark, data_dir)
     ingest_folder(spark, source, landing, metadata)
     return checksums(spark, landing)
 
 
 def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land or quarantine the uploads that the manifest lacks, and return each one's outcome."""
+    """Land or quarantine the uploads that the manifest lacks, and return each one's outcome.
+
+    The ``outcome`` is ``landed``, ``unreadable`` or ``missing_columns``. Only a landed file has
+    ``landed_rows``.
+    """
     _, outcomes = ingest_folder_validated(spark, *_upload_folders(spark, data_dir))
     return outcomes.drop("reason")
 

@@ -124,18 +124,29 @@ def find_copies(archive: DataFrame) -> DataFrame:
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each upload whether it can be read and has the columns that processing needs."""
+    """Tell for each upload whether it can be read and has the columns that processing needs.
+
+    There is a row per file. Why a file is unreadable is stored apart, and the log says where.
+    """
     results, _ = report_unreadable(validate_archive(read_table(spark, data_dir, "upload_files")))
     return results.drop("error")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which column spellings and types occur across the uploads, and since when."""
+    """Show which column spellings and types occur across the uploads, and since when.
+
+    Each gets a row with its files, their rows and when they came. A ``type_conflict`` warns that a
+    plain merged scan of the folder would fail on this column.
+    """
     return column_drift(read_table(spark, data_dir, "upload_files"))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find uploads that were delivered again under another name."""
+    """Find uploads that were delivered again under another name.
+
+    A manifest of names would let them in twice. There is a row per later copy, with the
+    ``original_path`` that arrived first.
+    """
     return find_copies(read_table(spark, data_dir, "upload_files"))
 
 

@@ -97,7 +97,11 @@ def diff_revisions(originals: DataFrame, revised: DataFrame) -> DataFrame:
 
 
 def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw trips, upsert the corrected files, and return the table that results."""
+    """Land the raw trips, upsert the corrected files, and return the table that results.
+
+    An ingest that goes by names would skip these files. The result has a row per landed trip with
+    the ``revision`` of its file, which is 0 for a file that was never corrected.
+    """
     landing = LandingTable(spark, new_work_folder(spark, "landing"))
     landing.land(raw_trips(spark, data_dir))
     landing.apply_revisions(read_table(spark, data_dir, "reissued_trips"))
@@ -105,7 +109,11 @@ def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which trips each corrected file adds or removes."""
+    """Show which trips each corrected file adds or removes.
+
+    There is a row per file and trip whose ``old_copies`` and ``new_copies`` differ, so an altered
+    trip appears twice: as it was and as it is now.
+    """
     return diff_revisions(raw_trips(spark, data_dir), read_table(spark, data_dir, "reissued_trips"))
 
 

@@ -72,7 +72,11 @@ def unify_layouts(*tables: DataFrame, schema: StructType = TRIP_HISTORY) -> Data
 
 
 def load_merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the uploaded trip files as one table, reporting rows loaded and files skipped."""
+    """Read the uploaded trip files as one table, reporting rows loaded and files skipped.
+
+    There is a row per trip of every readable file, with its ``file_path``. Columns match in any
+    case and order, and one that a file lacks is null.
+    """
     files = read_table(spark, data_dir, "upload_files").where(is_trip_file(F.col("file_path")))
     rows, loaded = report_unreadable(unpack_trips(files))
     logger.info("Loaded %d rows from the uploads", loaded)
@@ -80,7 +84,10 @@ def load_merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the older and the current trips as one history and return it."""
+    """Store the older and the current trips as one history and return it.
+
+    No row is cleaned or dropped. A column that one of the layouts never had is null for its trips.
+    """
     history = unify_layouts(raw_trips(spark, data_dir), read_table(spark, data_dir, "legacy_trips"))
     return stored(history, new_work_folder(spark, "trip-history"))
 

@@ -144,7 +144,11 @@ def reconcile(listing: DataFrame, manifest_lines: DataFrame) -> DataFrame:
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the upload folder with its manifest, without ingesting anything."""
+    """Compare the upload folder with its manifest, without ingesting anything.
+
+    Every name on either side gets a row with its ``status``, how often the manifest lists it, and
+    the file's size if it is still there.
+    """
     listing = read_table(spark, data_dir, "upload_files").select(
         F.col("file_path").alias("file_name"),
         F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),

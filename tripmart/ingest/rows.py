@@ -99,7 +99,10 @@ def summarise_landed(landed: DataFrame) -> DataFrame:
 
 
 def ingest_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the daily files that the manifest lacks, and report on each, even if it had no rows."""
+    """Land the daily files that the manifest lacks, and report on each, even if it had no rows.
+
+    Each file's ``landed_rows`` and its first and last pickup are read back from the landing table.
+    """
     work = new_work_folder(spark, "ingest")
     landing_dir, metadata_dir = f"{work}/landing", f"{work}/metadata"
     earlier = read_table(spark, data_dir, "ingest_manifest")
@@ -116,7 +119,11 @@ def ingest_successive_runs(
     data_dir: str,
     run_times: tuple[str | None, ...] = ("2024-01-01", "2024-02-01", None, None),
 ) -> DataFrame:
-    """Ingest once at each of the ``run_times`` (``None`` is now) and return the summary log."""
+    """Ingest once at each of the ``run_times`` (``None`` is now) and return the summary log.
+
+    Each run sees the files that had arrived by its time, and knows of the runs before only from the
+    stored manifest. There is a row per run, even for one that found nothing new.
+    """
     work = new_work_folder(spark, "ingest")
     delivery = TableDelivery.of_dataset(spark, data_dir)
     for time in run_times:

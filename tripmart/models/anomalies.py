@@ -111,7 +111,11 @@ def score_trips(trips: DataFrame) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every raw trip by how unusual its time, route, distance, duration and charges are."""
+    """Score every raw trip by how unusual its time, route, distance, duration and charges are.
+
+    The higher the ``anomaly_score``, the rarer the trip. ``main_signal`` says what to look at
+    first.
+    """
     return score_trips(raw_trips(spark, data_dir)).select(
         "source_file",
         "vendor_id",

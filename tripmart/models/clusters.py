@@ -35,5 +35,8 @@ def cluster_trips(raw: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the sound trips into five clusters alike in distance, duration and fare."""
+    """Group the sound trips into five clusters alike in distance, duration and fare.
+
+    There is a row per cluster, with its trips and the geometric means of the three measures.
+    """
     return cluster_trips(raw_trips(spark, data_dir))

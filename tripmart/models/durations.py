@@ -72,7 +72,10 @@ def fit_durations(trips: DataFrame) -> DurationModel:
 def duration_prediction(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """Learn durations from earlier trips, and predict those of the later ones."""
+    """Learn durations from earlier trips, and predict those of the later ones.
+
+    Each later sound trip gets ``predicted_minutes`` from its distance, zones and pickup time alone.
+    """
     earlier, later = earlier_and_later(raw_trips(spark, data_dir), learn_before)
     actual = F.col("minutes").alias("actual_minutes")
     predicted = fit_durations(earlier).predict(later)

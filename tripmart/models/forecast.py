@@ -59,7 +59,10 @@ def forecast_week(raw: DataFrame, zones: DataFrame, start: date, weeks: int = 12
 def demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 2, 23)
 ) -> DataFrame:
-    """Forecast a week of hourly pickups for every zone from the twelve weeks before."""
+    """Forecast a week of hourly pickups for every zone from the twelve weeks before.
+
+    Every listed zone gets a row for each hour, with ``actual_trips`` to judge the forecast by.
+    """
     zones = read_table(spark, data_dir, "taxi_zones")
     return forecast_week(raw_trips(spark, data_dir), zones, start)
 

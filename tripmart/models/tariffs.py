@@ -61,7 +61,10 @@ def predict_distances(model: HuberFits, trips: DataFrame) -> DataFrame:
 
 
 def robust_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each rate code's base fare, price per mile and price per minute."""
+    """Give each rate code's base fare, price per mile and price per minute.
+
+    Codes with too few sound trips are left out. ``mean_loss`` tells how well the prices fit.
+    """
     tariffs = fit_tariffs(sound_trips(raw_trips(spark, data_dir))).table.frame
     prices = [F.col("coefficients")[i].alias(name) for i, name in enumerate(PRICES)]
     return tariffs.where(F.col("rows") >= MIN_TRIPS_TO_REPORT).select(
@@ -72,7 +75,10 @@ def robust_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_prediction(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """Learn what a trip should cost from earlier trips, and price the later ones."""
+    """Learn what a trip should cost from earlier trips, and price the later ones.
+
+    Each later sound trip gets a ``predicted_fare``, against which the charged one can be checked.
+    """
     earlier, later = earlier_and_later(raw_trips(spark, data_dir), learn_before)
     priced = predict_fares(fit_tariffs(earlier), later)
     return priced.select(*REQUIRED_COLUMNS, "rate_code", "predicted_fare")

@@ -148,7 +148,10 @@ class WholeRun:
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a dataset's daily files from empty storage to a star schema, and return its facts."""
+    """Take a dataset's daily files from empty storage to a star schema, and return its facts.
+
+    All stages run as one ``WholeRun``, without sampling, and leave a manifest and a run log.
+    """
     storage = Storage(spark, new_work_folder(spark, "store"))
     star = WholeRun(storage, RowIntake(TableDelivery.of_dataset(spark, data_dir))).execute()
     return star.facts().select(*FACT_COLUMNS)
@@ -157,7 +160,10 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_incrementally(
     spark: SparkSession, data_dir: str, built_on: str = "2024-02-01"
 ) -> DataFrame:
-    """Build a store from the files that had come by a day, add the rest, and balance the result."""
+    """Build a store from the files that had come by a day, add the rest, and balance the result.
+
+    There is a row per pickup month, with its number of rows at each stage and whether they agree.
+    """
     storage = Storage(spark, new_work_folder(spark, "store"))
     delivery = TableDelivery.of_dataset(spark, data_dir)
     WholeRun(storage, RowIntake(delivery.before(built_on))).execute()
@@ -167,7 +173,11 @@ def run_incrementally(
 
 
 def run_on_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the uploaded files, damaged and drifting as they are, to a star, and balance it."""
+    """Take the uploaded files, damaged and drifting as they are, to a star, and balance it.
+
+    Files are validated and copied, and the landed ones are read as one table. There is a row per
+    pickup month, with its number of rows at each stage and whether they agree.
+    """
     work = new_work_folder(spark, "store")
     restore_uploads(spark, data_dir, f"{work}/source")
     run = WholeRun(Storage(spark, f"{work}/store"), FileIntake(f"{work}/source", validate=True))

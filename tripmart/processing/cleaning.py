@@ -80,17 +80,28 @@ def account_for_rows(raw: DataFrame) -> DataFrame:
 
 
 def process_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and enrich the older trips, whose times come as text."""
+    """Clean and enrich the older trips, whose times come as text.
+
+    The delivered texts stay beside the parsed times, so a time that became null can be traced.
+    """
     return clean_trips(read_table(spark, data_dir, "legacy_trips"), keep_delivered_times=True)
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows that cleaning drops, each with its reason."""
+    """Keep the rows that cleaning drops, each with its reason.
+
+    Accepted and rejected rows are stored as two tables that together are the input. The rejected
+    ones are returned.
+    """
     work = new_work_folder(spark, "quarantine")
     _, rejected = split_rejected(raw_trips(spark, data_dir), f"{work}/accepted", f"{work}/rejected")
     return rejected.select("source_file", *REQUIRED_COLUMNS, "reason")
 
 
 def row_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many rows each file brought and what cleaning made of them."""
+    """Tell how many rows each file brought and what cleaning made of them.
+
+    The row without a ``source_file`` is the total. ``undated_rows`` were kept but have no pickup
+    time.
+    """
     return account_for_rows(raw_trips(spark, data_dir))

@@ -36,10 +36,18 @@ def number_trips_by_file(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse trips that were delivered more than once, within a file or across files."""
+    """Collapse trips that were delivered more than once, within a file or across files.
+
+    Rows are the same trip if they agree in ``TRIP_IDENTITY``. Each trip gets one row that tells how
+    many ``copies`` came in how many ``files``.
+    """
     return collapse_repeats(raw_trips(spark, data_dir))
 
 
 def stable_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify each trip by its file and a number that survives rebuilds and later deliveries."""
+    """Identify each trip by its file and a number that survives rebuilds and later deliveries.
+
+    Unlike the fact table's ``trip_id``, the pair of ``source_file`` and ``trip_no`` is safe for
+    other tables to refer to.
+    """
     return number_trips_by_file(raw_trips(spark, data_dir))

@@ -105,14 +105,20 @@ def process_into(
 def process_trips(
     spark: SparkSession, data_dir: str, options: ProcessOptions = ALL_ROWS
 ) -> DataFrame:
-    """Clean and enrich the raw trips, store them by date, and return the stored table."""
+    """Clean and enrich the raw trips, store them by date, and return the stored table.
+
+    It has a row per accepted trip, repeats included, with the columns of ``PROCESSED_TRIPS``.
+    """
     output_dir = new_work_folder(spark, "processed")
     process_folder(spark, table_path(data_dir, "raw_trips"), output_dir, options)
     return ProcessedTable(spark, output_dir).read()
 
 
 def process_trips_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process a random tenth of the raw trips, and return the stored table."""
+    """Process a random tenth of the raw trips, and return the stored table.
+
+    This gives a small table of the usual shape for trying things out. Every call draws anew.
+    """
     return process_trips(spark, data_dir, ProcessOptions(fraction=SAMPLE_FRACTION))
 
 
@@ -122,7 +128,11 @@ def read_date_range(
     first: date = date(2023, 12, 29),
     last: date = date(2024, 1, 4),
 ) -> DataFrame:
-    """Store all trips by date, then serve a range of dates from their folders alone."""
+    """Store all trips by date, then serve a range of dates from their folders alone.
+
+    Both ``first`` and ``last`` are included. A trip belongs to the date of its pickup, however late
+    it was delivered.
+    """
     table = ProcessedTable(spark, new_work_folder(spark, "processed"))
     table.overwrite(clean_trips(raw_trips(spark, data_dir)))
     return table.between(first, last).select("pickup_date", *REQUIRED_COLUMNS)

@@ -101,7 +101,11 @@ def store_by_source_file(table: PartitionedTable, rows: DataFrame) -> None:
 
 
 def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add newly delivered trips to the stored ones, and show per date which files that changed."""
+    """Add newly delivered trips to the stored ones, and show per date which files that changed.
+
+    Each date has its rows before and after. ``touched`` comes from comparing the two file listings,
+    so it shows that dates without new trips were left alone.
+    """
     ingested, new = ingested_and_new_trips(spark, data_dir)
     table = ProcessedTable(spark, new_work_folder(spark, "processed"))
     table.overwrite(clean_trips(ingested))
@@ -123,7 +127,10 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips delivery by delivery, compact the table, and count each date's files."""
+    """Store the trips delivery by delivery, compact the table, and count each date's files.
+
+    There is a row per pickup date, with its trips, its ``data_files`` and the rows of the fullest.
+    """
     table = ProcessedTable(spark, new_work_folder(spark, "processed"))
     store_by_source_file(table, clean_trips(raw_trips(spark, data_dir), carry=["source_file"]))
     compact(table)

@@ -60,10 +60,16 @@ def estimate_totals(
 
 
 def sample_trips_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the same tenth of the raw trips on every run."""
+    """Draw the same tenth of the raw trips on every run.
+
+    The draw depends on a trip's two times alone, so copies of a trip are drawn together.
+    """
     return repeatable_sample(raw_trips(spark, data_dir)).select("source_file", *REQUIRED_COLUMNS)
 
 
 def sample_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale a random tenth up to all trips and fares, with a standard error."""
+    """Scale a random tenth up to all trips and fares, with a standard error.
+
+    There is a row for each of the five distance categories, all from the same draw.
+    """
     return estimate_totals(raw_trips(spark, data_dir))

@@ -106,11 +106,17 @@ def find_unlisted(raw: DataFrame, zones: DataFrame, files: DataFrame) -> DataFra
 
 
 def charge_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which vendors and payment types report totals that are not the sum of the charges."""
+    """Show which vendors and payment types report totals that are not the sum of the charges.
+
+    Each pair gets a row with the trips whose total is too high or too low, and by how much in all.
+    """
     return compare_totals(raw_trips(spark, data_dir))
 
 
 def unlisted_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the zones and files that trips refer to although their lists do not have them."""
+    """Find the zones and files that trips refer to although their lists do not have them.
+
+    Such trips get no name or arrival time in any report. There is a row per column and value.
+    """
     zones, files = (read_table(spark, data_dir, name) for name in ("taxi_zones", "trip_files"))
     return find_unlisted(raw_trips(spark, data_dir), zones, files)

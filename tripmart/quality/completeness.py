@@ -84,15 +84,25 @@ def judge_volumes(raw: DataFrame, files: DataFrame, tolerance: float = 0.25) ->
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after pickup each vendor's trips arrive, to tell when a date is complete."""
+    """Measure how long after pickup each vendor's trips arrive, to tell when a date is complete.
+
+    There is a row per vendor and ``delay_days``. The delay is null where the pickup time or the
+    file's arrival is unknown.
+    """
     return arrival_delays(raw_trips(spark, data_dir), read_table(spark, data_dir, "trip_files"))
 
 
 def pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find hours in which a vendor reported nothing, a sign of outages or missing deliveries."""
+    """Find hours in which a vendor reported nothing, a sign of outages or missing deliveries.
+
+    There is a row per silence of more than an hour, from the pickup before it to the one after.
+    """
     return find_gaps(raw_trips(spark, data_dir))
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point out days with far fewer or more rows than usual, as from a lost or a repeated file."""
+    """Point out days with far fewer or more rows than usual, as from a lost or a repeated file.
+
+    Every day with enough history gets a row with its ``trips``, its ``usual_trips`` and a rating.
+    """
     return judge_volumes(raw_trips(spark, data_dir), read_table(spark, data_dir, "trip_files"))

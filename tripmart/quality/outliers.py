@@ -65,19 +65,30 @@ def find_detours(raw: DataFrame, factor: float = 2.0, min_trips: int = 5) -> Dat
 
 
 def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag implausible trips that the cleaning rule lets into the fact table."""
+    """Flag implausible trips that the cleaning rule lets into the fact table.
+
+    Each gets a row with its ``problem``, such as a missing time or an impossible speed.
+    """
     suspects = flag_suspects(raw_trips(spark, data_dir))
     return suspects.select("source_file", *REQUIRED_COLUMNS, "problem")
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List trips whose cost per mile lies far outside the usual range for their distance."""
+    """List trips whose cost per mile lies far outside the usual range for their distance.
+
+    Each comes with ``q1`` and ``q3``, the quartiles of its category. It lies more than three times
+    their difference beyond one of them.
+    """
     return find_cost_outliers(raw_trips(spark, data_dir)).select(
         "source_file", PICKUP, DISTANCE, FARE, "distance_category", "mile_cost", *QUARTILES
     )
 
 
 def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips more than twice as long as is usual between their two zones."""
+    """Find trips more than twice as long as is usual between their two zones.
+
+    Each comes with its route's ``usual_miles``, the lower median. Routes with fewer than five trips
+    are not judged.
+    """
     detours = find_detours(raw_trips(spark, data_dir))
     return detours.select(*ROUTE, PICKUP, DISTANCE, FARE, "route_trips", "usual_miles")

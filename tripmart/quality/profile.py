@@ -57,7 +57,11 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric measures of the raw trips."""
+    """Profile the numeric measures of the raw trips.
+
+    There is a row per measure. Its distinct values are counted exactly, and its spread is the
+    population standard deviation.
+    """
     return profile_columns(raw_trips(spark, data_dir))
 
 

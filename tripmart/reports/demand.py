@@ -136,22 +136,36 @@ def distance_mix(raw: DataFrame) -> DataFrame:
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show demand and mean fare for each hour of the week."""
+    """Show demand and mean fare for each hour of the week.
+
+    All 168 hours get a row, even without trips. ``busy_rank`` is 1 for the busiest.
+    """
     return demand_by_week_hour(raw_trips(spark, data_dir))
 
 
 def busiest_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's busiest sixty minutes, starting at any minute."""
+    """Find each day's busiest sixty minutes, starting at any minute.
+
+    There is a row per date. A span that starts late in the evening counts pickups after midnight
+    too.
+    """
     return busiest_spans(raw_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the fleet: the most trips under way at once, and the occupied time, in every hour."""
+    """Size the fleet: the most trips under way at once, and the occupied time, in every hour.
+
+    A trip occupies a vehicle from its pickup until just before its dropoff. Trips that last more
+    than a day are meter faults and are left out.
+    """
     return hourly_concurrency(raw_trips(spark, data_dir))
 
 
 def distance_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate trips by month and time of day against the distance categories."""
+    """Cross-tabulate trips by month and time of day against the distance categories.
+
+    Each category is a column of counts, and ``trips`` is their sum.
+    """
     return distance_mix(raw_trips(spark, data_dir))
 
 

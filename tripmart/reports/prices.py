@@ -104,25 +104,42 @@ def tipping(raw: DataFrame) -> DataFrame:
 
 
 def cost_per_mile_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of cost per mile by time of day and distance category."""
+    """Give exact percentiles of cost per mile by time of day and distance category.
+
+    They interpolate between neighbouring costs. Trips of no distance have no such cost and are left
+    out.
+    """
     return cost_percentiles(raw_trips(spark, data_dir))
 
 
 def clipped_cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each distance category's typical cost per mile by removing outliers repeatedly."""
+    """Find each distance category's typical cost per mile by removing outliers repeatedly.
+
+    A pass drops the costs more than three standard deviations from the mean. Each category's row
+    describes what is left and counts the passes that dropped anything.
+    """
     return typical_costs(raw_trips(spark, data_dir))
 
 
 def top_fares_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's ten most expensive trips."""
+    """List each day's ten most expensive trips.
+
+    Equal fares are ordered by the longer distance and then the earlier times.
+    """
     return highest_fares(raw_trips(spark, data_dir))
 
 
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show congestion as travel speed by day type, hour and distance category."""
+    """Show congestion as travel speed by day type, hour and distance category.
+
+    ``overall_mph`` is all miles over all hours, and ``median_mph`` is the speed of the middle trip.
+    """
     return travel_speeds(raw_trips(spark, data_dir))
 
 
 def tips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often and how much card payers tip in each pickup zone."""
+    """Compare how often and how much card payers tip in each pickup zone.
+
+    ``tip_rate`` is all tips over all fares, and ``median_tip_rate`` is that of the middle trip.
+    """
     return tipping(raw_trips(spark, data_dir))

@@ -108,20 +108,32 @@ def revenue_after_refunds(raw: DataFrame) -> DataFrame:
 
 
 def fare_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total trips, fares and miles by time of day, day type and distance, with all subtotals."""
+    """Total trips, fares and miles by time of day, day type and distance, with all subtotals.
+
+    A subtotal has the label ``all`` in each column that it sums over.
+    """
     return totals_by_labels(raw_trips(spark, data_dir))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll trips, fares, miles and mean duration up from day to month, year and grand total."""
+    """Roll trips, fares, miles and mean duration up from day to month, year and grand total.
+
+    ``grain`` names the level of each row, and the columns finer than that level are null.
+    """
     return totals_by_calendar(raw_trips(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track daily fare revenue against the last week and through the month."""
+    """Track daily fare revenue against the last week and through the month.
+
+    There is a row per date that has trips. In the seven-day mean a date without any counts as zero.
+    """
     return revenue_trend(raw_trips(spark, data_dir))
 
 
 def net_of_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily revenue net of refunds; only dropping negative fares would overstate it."""
+    """Give daily revenue net of refunds; only dropping negative fares would overstate it.
+
+    A refund cancels one charge of the same trip and amount. One that finds none reduces nothing.
+    """
     return revenue_after_refunds(raw_trips(spark, data_dir))

@@ -127,7 +127,11 @@ def fare_quantiles(raw: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95,
 
 
 def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the ingested trips, merge the new ones in, and tell what that did to each row."""
+    """Summarise the ingested trips, merge the new ones in, and tell what that did to each row.
+
+    There is a row per date and distance category, with a ``merge_action`` of ``inserted``,
+    ``updated`` or ``unchanged``.
+    """
     ingested, new = ingested_and_new_trips(spark, data_dir)
     summary = DailySummary(spark, new_work_folder(spark, "daily-summary"))
     summary.merge(ingested, "ingested")
@@ -140,11 +144,17 @@ def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large the two dimensions get, from stored daily sketches alone."""
+    """Estimate how large the two dimensions get, from stored daily sketches alone.
+
+    There is a row per month and one for ``all``. Use it to see in time that keys need ``bigint``.
+    """
     sketches = daily_sketches(raw_trips(spark, data_dir))
     return dimension_sizes(stored(sketches, new_work_folder(spark, "daily-sketches")))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tails of fares for each distance category."""
+    """Estimate the median and the tails of fares for each distance category.
+
+    There is a row per category, or ``all``, and percent. Each estimate is a fare that occurs.
+    """
     return fare_quantiles(raw_trips(spark, data_dir))

@@ -101,26 +101,42 @@ def fastest_connections(raw: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total trips and fares between every pair of districts."""
+    """Total trips and fares between every pair of districts.
+
+    ``origin_share`` is the part of a district's departures that goes to the other district.
+    """
     zones = read_table(spark, data_dir, "taxi_zones")
     return flows_between_districts(raw_trips(spark, data_dir), zones)
 
 
 def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five most common destinations of each pickup zone."""
+    """List the five most common destinations of each pickup zone.
+
+    Ties go to the lower zone number. ``origin_share`` is relative to all trips from the zone.
+    """
     return top_destinations(raw_trips(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes and times of day that carry a thousandth of all trips or more."""
+    """Find the routes and times of day that carry a thousandth of all trips or more.
+
+    Direction matters. Users may rely on ``approx_trips`` being close; at present it is exact.
+    """
     return busy_routes(raw_trips(spark, data_dir)).withColumnRenamed("trips", "approx_trips")
 
 
 def zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by where vehicles end up in the long run when they follow the observed trips."""
+    """Rank zones by where vehicles end up in the long run when they follow the observed trips.
+
+    There is a row per zone with its departures, its arrivals and its PageRank. The scores sum to 1.
+    """
     return rank_zones(raw_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the travel time matrix by chaining well-observed routes."""
+    """Complete the travel time matrix by chaining well-observed routes.
+
+    There is a row per pair of connected zones. ``direct_seconds`` is null where too few trips go
+    straight from one to the other.
+    """
     return fastest_connections(raw_trips(spark, data_dir))

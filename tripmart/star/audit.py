@@ -50,7 +50,11 @@ def audit_star(facts: DataFrame, times: DataFrame, distances: DataFrame) -> Data
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the facts against their own dimensions, and against those of the previous ingest."""
+    """Audit the facts against their own dimensions, and against those of the previous ingest.
+
+    The ``current`` row should show no orphans or wrong distances. The ``stale`` row shows the harm
+    of serving new facts with dimensions that were not rebuilt.
+    """
     trips = clean_trips(raw_trips(spark, data_dir))
     earlier = clean_trips(ingested_and_new_trips(spark, data_dir)[0])
     current, stale = in_parallel(

@@ -132,17 +132,26 @@ class StoredDimension:
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every distinct pickup time with calendar attributes, labels and its key."""
+    """List every distinct pickup time with calendar attributes, labels and its key.
+
+    ``time_id`` rises with the time, from 1 and without gaps. The unknown time comes first.
+    """
     return TIME_DIMENSION.members(clean_trips(raw_trips(spark, data_dir))).frame
 
 
 def distance_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every distinct trip distance with its category and its key."""
+    """List every distinct trip distance with its category and its key.
+
+    ``distance_id`` rises with the distance, from 1 and without gaps. NaN comes last.
+    """
     return DISTANCE_DIMENSION.members(clean_trips(raw_trips(spark, data_dir))).frame
 
 
 def time_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ingested trips' time dimension, merge the new pickups in, and mark these."""
+    """Store the ingested trips' time dimension, merge the new pickups in, and mark these.
+
+    Members with ``is_new`` got the keys after the stored ones, so no existing key has changed.
+    """
     ingested, new = ingested_and_new_trips(spark, data_dir)
     stored = StoredDimension(spark, new_work_folder(spark, "star"), TIME_DIMENSION)
     stored.rebuild(clean_trips(ingested))

@@ -68,12 +68,18 @@ def store_by_date_key(trips: DataFrame, root: str) -> tuple[DataFrame, DataFrame
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every processed trip its time key, distance key, measures and a unique id."""
+    """Give every processed trip its time key, distance key, measures and a unique id.
+
+    The keys are those of ``time_dimension`` and ``distance_dimension`` on the same dataset.
+    """
     return build_facts(clean_trips(raw_trips(spark, data_dir)))
 
 
 def fact_by_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts by a surrogate date key, and describe each stored partition."""
+    """Store the facts by a surrogate date key, and describe each stored partition.
+
+    A key per day keeps the folders few. Trips without a pickup time lie under a null ``date_id``.
+    """
     trips = clean_trips(raw_trips(spark, data_dir))
     dates, facts = store_by_date_key(trips, new_work_folder(spark, "star"))
     partitions = facts.groupBy("date_id").agg(

@@ -215,7 +215,10 @@ def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the processed trips, build their star, and return each fact with its labels."""
+    """Store the processed trips, build their star, and return each fact with its labels.
+
+    Facts and labels are read back from the three stored tables and joined by their keys.
+    """
     root = new_work_folder(spark, "star")
     ProcessedTable(spark, f"{root}/processed").overwrite(clean_trips(raw_trips(spark, data_dir)))
     labels = ("pickup_datetime", "time_of_day", "day_type", "distance_category")
@@ -224,7 +227,10 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star of the ingested trips, load the new ones into it, and return the facts."""
+    """Store the star of the ingested trips, load the new ones into it, and return the facts.
+
+    ``load_no`` tells which of the two loads brought a fact. Old facts and keys stay as they were.
+    """
     ingested, new = ingested_and_new_trips(spark, data_dir)
     star = StarSchema(spark, new_work_folder(spark, "star"))
     star.rebuild(clean_trips(ingested))
@@ -235,7 +241,10 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star under its table names, and answer a monthly revenue question in SQL."""
+    """Publish the star under its table names, and answer a monthly revenue question in SQL.
+
+    There is a row per month, day type and distance category, over dated facts with finite amounts.
+    """
     star = StarSchema(spark, new_work_folder(spark, "star"))
     star.rebuild(clean_trips(raw_trips(spark, data_dir)))
     star.publish()

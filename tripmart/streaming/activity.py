@@ -129,7 +129,10 @@ def demand_spells(activity: DataFrame) -> DataFrame:
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly totals of trips, fares and miles per distance category, late trips included."""
+    """Keep hourly totals of trips, fares and miles per distance category, late trips included.
+
+    The result is the stored table once all files are taken in, the newest hour included.
+    """
     work = new_work_folder(spark, "stream")
     table = hourly_totals_table(spark, f"{work}/hourly_totals")
     drain(hourly_totals_job(dataset_stream(spark, data_dir), table), f"{work}/progress")
@@ -137,13 +140,20 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow pickups per zone over the last hour, moving on every quarter of an hour."""
+    """Follow pickups per zone over the last hour, moving on every quarter of an hour.
+
+    There is a row per zone and ``span_start`` with pickups, so each pickup counts in four rows.
+    """
     zones = read_table(spark, data_dir, "taxi_zones")
     return sliding_demand(_streamed_activity(spark, data_dir), zones)
 
 
 def stream_pickup_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect each zone's spells of unbroken demand from the trip stream."""
+    """Detect each zone's spells of unbroken demand from the trip stream.
+
+    A spell ends after more than a quarter of an hour without a pickup. Spells are formed from the
+    stored activity when they are asked for, so a late trip can still join two of them.
+    """
     return demand_spells(_streamed_activity(spark, data_dir))
 
 

@@ -99,7 +99,10 @@ def routing_job(
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land trip files from a watched folder across a restart, and report on each source file."""
+    """Land trip files from a watched folder across a restart, and report on each source file.
+
+    The trips arrive in two deliveries, and the job resumes from its saved progress for the second.
+    """
     work = new_work_folder(spark, "stream")
     landing_dir = f"{work}/landing"
     backfill(raw_trips(spark, data_dir), lambda stream: landing_job(stream, landing_dir), work)
@@ -107,7 +110,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and enrich the trip stream into a processed table, and return that table."""
+    """Clean and enrich the trip stream into a processed table, and return that table.
+
+    It has the same rows and layout as the one that ``process_trips`` builds in one go.
+    """
     work = new_work_folder(spark, "stream")
     table = ProcessedTable(spark, f"{work}/processed")
     drain(processing_job(dataset_stream(spark, data_dir), table), f"{work}/progress")
@@ -115,7 +121,10 @@ def stream_process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star from a stream, batch by batch, and return each fact with its labels."""
+    """Build the star from a stream, batch by batch, and return each fact with its labels.
+
+    Keys are handed out as values first appear, so they depend on the batches but never change.
+    """
     work = new_work_folder(spark, "stream")
     star = StarSchema(spark, f"{work}/star")
     trips = raw_trips(spark, data_dir).select("source_file", *REQUIRED_COLUMNS)
@@ -132,7 +141,10 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each trip of the stream on only once, and return the table of all that were."""
+    """Pass each trip of the stream on only once, and return the table of all that were.
+
+    A repeat is held back however late it comes, and no first sighting is lost for being late.
+    """
     work = new_work_folder(spark, "stream")
     table = distinct_trips_table(spark, f"{work}/distinct")
     drain(dedupe_job(dataset_stream(spark, data_dir), table), f"{work}/progress")
@@ -140,7 +152,11 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stream into on-time, late and wrongly dated rows, and count them by file."""
+    """Split the stream into on-time, late and wrongly dated rows, and count them by file.
+
+    Each lane is stored in its own folder, so that corrections can start from the late one alone.
+    Rows without a pickup time or a listed file go to the lane ``unknown``.
+    """
     work = new_work_folder(spark, "stream")
     table = lanes_table(spark, f"{work}/lanes")
     stream = dataset_stream(spark, data_dir)
