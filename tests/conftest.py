@@ -21,6 +21,9 @@ from tripmart.session import (
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Jobs this small end before thorough compilation or concurrent garbage collection would pay.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -29,9 +32,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     time.tzset()
     settings = {
         **local_settings(8),
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "4g",
-        # Jobs this small end before thorough compilation would pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = create_session("tripmart tests", settings)

@@ -1,13 +1,15 @@
 """Each command, from its arguments to what it leaves behind."""
 
+import os
 import subprocess
 import sys
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import pytest
 
 import tripmart
-from tests.datasets import trip, trip_file, write_files
+from tests.datasets import FRIDAY_NOON, trip, trip_file, write_files
 from tripmart.cli import build_parser, execute
 
 
@@ -83,6 +85,15 @@ def test_validate_stream_and_query(spark, run, source, town, tmp_path):
     assert spark.read.parquet(str(tmp_path / "week")).count() == 168
 
 
+def test_a_stream_is_routed_by_when_its_files_arrived(spark, run, source, tmp_path):
+    arrival = (FRIDAY_NOON + timedelta(hours=1)).replace(tzinfo=UTC).timestamp()
+    os.utime(tmp_path / "in/a.parquet", (arrival, arrival))
+    write_files(tmp_path / "in", {"sent today.parquet": trip_file([trip()])})
+    run("stream", source, tmp_path / "lanes", tmp_path / "progress", "--job", "route")
+    lanes = spark.read.parquet(str(tmp_path / "lanes")).groupBy("lane").count()
+    assert dict(lanes.collect()) == {"on_time": 2, "late": 1}
+
+
 def test_a_bare_sample_option_means_a_tenth():
     assert build_parser().parse_args(["process", "in", "out", "--sample"]).sample == 0.1
 

@@ -11,7 +11,9 @@ from tests.comparing import ask, assert_same_rows
 from tests.datasets import FRIDAY_NOON, NAN, drifting_uploads, frame, trip, trip_file, write_files
 from tests.stopping import stopped_at
 from tripmart import processing
+from tripmart.ingest.landing import LandingTable
 from tripmart.processing.cleaning import clean_trips, split_rejected
+from tripmart.processing.corrections import apply_corrections
 from tripmart.processing.identity import number_trips_by_file
 from tripmart.processing.job import ProcessedTable, ProcessOptions, ProcessReport, process_folder
 from tripmart.processing.maintenance import add_delivery, compact, store_by_source_file
@@ -168,6 +170,26 @@ def test_a_delivery_is_added_once_and_rewrites_nothing(spark, tmp_path):
     assert table.read().count() == 4
 
 
+@pytest.mark.parametrize(
+    ("owner", "step"), [(ProcessedTable, "_write"), (LandingTable, "apply_revisions")]
+)
+def test_corrections_rewrite_only_changed_dates_and_survive_a_stop(spark, tmp_path, owner, step):
+    late = trip(fare=1.0, source_file="late.parquet")
+    raw = frame(spark, [trip(), trip(SATURDAY_NOON), trip(None), late])
+    corrected = [trip(fare=12.0, revision=1), trip(SATURDAY_NOON, revision=1)]
+    landing = LandingTable(spark, str(tmp_path / "landing"))
+    table = ProcessedTable(spark, str(tmp_path / "table"))
+    landing.land(raw)
+    table.overwrite(clean_trips(raw))
+    saturday = {path: at for path, at in stamps(tmp_path / "table").items() if "01-06" in str(path)}
+    with stopped_at(owner, step, afterwards=True):
+        apply_corrections(landing, table, frame(spark, corrected, "reissued_trips"))
+    apply_corrections(landing, table, frame(spark, corrected, "reissued_trips"))
+    assert_same_rows(table.read(), clean_trips(frame(spark, [*corrected, late])))
+    assert_same_rows(table.read(), clean_trips(landing.read()))
+    assert saturday and saturday.items() < stamps(tmp_path / "table").items()
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """A table limited to ten rows per file, in which every trip's fare tells its source file."""

@@ -1,5 +1,6 @@
 """The checks find faults that were planted for them. All faults here are made up."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -8,6 +9,9 @@ from tests.datasets import FRIDAY_NOON, NAN, frame, trip
 from tripmart.processing.cleaning import clean_trips
 from tripmart.quality.balances import compare_totals, control_totals, find_unlisted
 from tripmart.quality.completeness import judge_volumes
+from tripmart.quality.deliveries import redate_trips, trace_repeats
+from tripmart.quality.drift import compare_months, monthly_histograms
+from tripmart.schemas import DISTANCE, DROPOFF
 
 DECEMBER = datetime(2023, 12, 1)
 
@@ -50,3 +54,36 @@ def test_a_missing_day_and_a_repeated_one_stand_out(spark):
     files = frame(spark, [{"modified_at": fridays[-1]}], "trip_files")
     days = sorted(judge_volumes(frame(spark, rows), files).collect())
     assert [day[1:] for day in days] == [(0, 100, "low"), (200, 100, "high"), (95, 110, "usual")]
+
+
+def test_a_resent_part_of_a_file_is_traced_to_the_first_arrival(spark):
+    fares = {"z first": range(20), "b cut short": [*range(9), 8, 50], "a unlisted": [0, 50, 60]}
+    rows = [trip(fare=float(fare), source_file=name) for name in fares for fare in fares[name]]
+    arrivals = {"z first": DECEMBER, "b cut short": FRIDAY_NOON}
+    files = [{"file_path": name, "modified_at": time} for name, time in arrivals.items()]
+    traced = trace_repeats(frame(spark, rows), frame(spark, files, "trip_files"))
+    assert sorted(traced.collect()) == [
+        ("a unlisted", 3, 2, "b cut short", 1, False),
+        ("b cut short", 10, 9, "z first", 9, True),
+        ("z first", 20, 0, None, 0, False),
+    ]
+
+
+def test_a_misdated_trip_moves_to_its_files_day_but_a_late_one_does_not(spark):
+    ended = FRIDAY_NOON + timedelta(minutes=10)
+    wrong = [trip(datetime(2071, 6, 15, 12)), trip(datetime(1969, 12, 31, 12)) | {DROPOFF: ended}]
+    found = redate_trips(frame(spark, [trip(), trip(), trip(DECEMBER), trip(None), *wrong]))
+    assert found.select("likely_pickup", "likely_dropoff").collect() == [(FRIDAY_NOON, ended)] * 2
+
+
+def test_a_change_to_kilometres_is_drift_but_chance_is_not(spark):
+    dice = random.Random(1)
+    rows = [
+        trip(month, unit * dice.lognormvariate(0.5, 0.7), vendor_id=vendor)
+        for vendor, units in {1: (1, 1), None: (1, 1.609)}.items()
+        for month, unit in zip((DECEMBER, FRIDAY_NOON), units, strict=True)
+        for _ in range(500)
+    ]
+    months = compare_months(monthly_histograms(frame(spark, rows))).collect()
+    assert len(months) == 6
+    assert [row[:3] for row in months if row.drifted] == [(None, date(2024, 1, 1), DISTANCE)]

@@ -77,7 +77,7 @@ def test_deduplication(spark, stream_roughly, expected, target):
 
 def test_routing(spark, awkward, stream_roughly, expected, target):
     table, files = tables.lanes_table(spark, target), read_table(spark, awkward, "trip_files")
-    stream_roughly(lambda stream: tables.routing_job(stream, lambda: files, table))
+    stream_roughly(lambda stream: tables.routing_job(stream, table, lambda: files))
     assert table.partitions() == ["future", "late", "on_time", "unknown"]
     assert_same_rows(table.read().drop("lane"), raw_trips(spark, awkward))
     lanes = table.read().groupBy("source_file", "lane")

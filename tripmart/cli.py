@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tripmart.ingest.rows import FolderDelivery, ingest_rows
 from tripmart.plans.run_log import RunLog
 from tripmart.plans.storage import FileIntake, Intake, RowIntake, Storage
 from tripmart.plans.whole_run import WholeRun
+from tripmart.processing.corrections import apply_corrections
 from tripmart.processing.job import (
     MAX_ROWS_PER_FILE,
     ProcessedTable,
@@ -35,7 +37,7 @@ from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import LARGEST_KEY
 from tripmart.star.schema import FACT_PARTITIONS, USUAL_STAR, StarOptions, StarSchema, build_star
 from tripmart.streaming import activity, tables
-from tripmart.streaming.running import drain, follow, trip_stream
+from tripmart.streaming.running import arrival_times, drain, follow, trip_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -46,6 +48,7 @@ STREAM_JOBS = {
     "process": (tables.processing_job, ProcessedTable),
     "star": (tables.star_job, StarSchema),
     "dedupe": (tables.dedupe_job, tables.distinct_trips_table),
+    "route": (tables.routing_job, tables.lanes_table),
     "hourly": (activity.hourly_totals_job, activity.hourly_totals_table),
     "zones": (activity.zone_activity_job, activity.zone_activity_table),
 }
@@ -102,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "names", "metadata")
     reissue = add("reissue", _reissue, "source", "landing")
     reissue.add_argument("--revision", type=int, required=True, help="greater is newer")
+    reissue.add_argument("--processed", help="also rewrite the changed dates of this table")
 
     _add_process_options(add("process", _process, "raw", "processed"))
     _add_star_options(add("star", _star, "processed", "root"))
@@ -164,7 +168,11 @@ def _reissue(spark: SparkSession, arguments: Arguments) -> None:
     """Replace landed rows by those of corrected files with the same names."""
     corrected = read_trip_folder(spark, arguments.source)
     revised = corrected.withColumn("revision", F.lit(arguments.revision))
-    LandingTable(spark, arguments.landing).apply_revisions(revised)
+    landing = LandingTable(spark, arguments.landing)
+    if arguments.processed:
+        apply_corrections(landing, ProcessedTable(spark, arguments.processed), revised)
+    else:
+        landing.apply_revisions(revised)
 
 
 def _process(spark: SparkSession, arguments: Arguments) -> None:
@@ -191,6 +199,8 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current from a watched folder."""
     job, open_target = STREAM_JOBS[arguments.job]
+    if job is tables.routing_job:
+        job = partial(job, list_files=partial(arrival_times, spark, arguments.source))
     trips = trip_stream(spark, arguments.source, max_files_per_batch=arguments.max_files_per_batch)
     writer = job(trips, open_target(spark, arguments.target))
     if arguments.every:

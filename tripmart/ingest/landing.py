@@ -42,19 +42,20 @@ class LandingTable:
         """Store whole files as first delivered, and return the number of rows written."""
         rows = conform(trips, RAW_TRIPS, keep_others=True)
         rows = rows.withColumn("revision", F.lit(FIRST_DELIVERY))
-        return self._store(self._current(rows) if self._table.partitions() else rows)
+        return self._store(self.current_rows(rows) if self.corrections() else rows)
 
     def apply_revisions(self, revised: DataFrame) -> int:
         """Replace each file by its greatest ``revision`` here, unless a newer one is stored."""
         self._table.mark("corrected files")
-        return self._store(self._current(conform(revised, REVISED_TRIPS, keep_others=True)))
+        return self._store(self.current_rows(revised))
 
     def corrections(self) -> int:
         """How often revisions were applied. Tables made from this one are stale once it rises."""
         return self._table.notes()
 
-    def _current(self, revised: DataFrame) -> DataFrame:
-        """The rows of each file's greatest revision, unless a newer one is stored."""
+    def current_rows(self, revised: DataFrame) -> DataFrame:
+        """The rows of each file's greatest ``revision`` here, unless a newer one is stored."""
+        revised = conform(revised, REVISED_TRIPS, keep_others=True)
         newest, landed_before = self._table.pin(_keyed(newest_revisions(revised)))
         if landed_before:
             landed = newest_revisions(self._table.read(landed_before)).toDF("file", "landed")

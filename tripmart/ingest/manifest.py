@@ -90,7 +90,7 @@ class Manifest:
     def adopt(self, lines: DataFrame) -> IngestRun:
         """Take over a one-column list of names that were ingested by other means."""
         names = lines.toDF("file_name").distinct().join(self.names(), "file_name", "anti")
-        return self.record_run(names, files_found=0)
+        return self.record_run(names, files_found=0, landed_rows=0)
 
     def pending(self, listing: DataFrame) -> PendingFiles:
         """Pick the new trip files from a listing of ``file_name`` and ``size_bytes``."""

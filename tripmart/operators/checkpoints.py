@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tripmart.session import shared_folder
+from tripmart.session import BROADCAST_BYTES, shared_folder
 
 WORD_BYTES = 8
 
@@ -26,6 +26,11 @@ class Measured:
     def size_bytes(self) -> int:
         return self.rows * (len(self.frame.columns) + 1) * WORD_BYTES + self.text_bytes
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor may be given a copy."""
+        return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
+
     def select(self, *columns: str | Column) -> Measured:
         return Measured(self.frame.select(*columns), self.rows, self.text_bytes)
 

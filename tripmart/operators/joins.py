@@ -60,8 +60,7 @@ class KeyedRows:
     def match(self, table: Measured, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
         """A left, inner, semi or anti join of the rows with ``table``."""
         rows, other, keys = self.rows, table.frame, self.keys
-        limit = BROADCAST_BYTES.of(rows.sparkSession)
-        if table.size_bytes <= limit:
+        if table.is_small:
             return join_on(rows, F.broadcast(other), keys, how, match_nulls=match_nulls)
 
         if self._hot_keys.rows:
@@ -71,7 +70,8 @@ class KeyedRows:
             other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys = [*keys, "_salt"]
         # Either hint also keeps Spark from broadcasting on the strength of too low an estimate.
-        strategy = "shuffle_hash" if table.size_bytes <= limit * self._partitions else "merge"
+        hashable_bytes = BROADCAST_BYTES.of(rows.sparkSession) * self._partitions
+        strategy = "shuffle_hash" if table.size_bytes <= hashable_bytes else "merge"
         return join_on(rows, other.hint(strategy), keys, how, match_nulls=match_nulls).drop("_salt")
 
     @property

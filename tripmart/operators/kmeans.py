@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.labels import first_match
+from tripmart.sources.dataset import few_rows
+
 
 @dataclass(frozen=True)
 class Cluster:
@@ -29,8 +32,14 @@ def refine_clusters(
     cached = points.select(start, *coordinates).persist()
     try:
         clusters = _means(cached, F.col(start), coordinates)
-        for _ in range(iterations if len(clusters) > 1 else 0):
-            moved = _means(cached, _nearest(clusters, coordinates), coordinates)
+        if len(clusters) < 2:
+            return clusters
+        distances = {f"_to_{no}": _squared_distance(coordinates, i) for i, no in enumerate(clusters)}
+        least = F.least(*distances)
+        nearest = first_match((no, F.col(f"_to_{no}") == least) for no in clusters)
+        for _ in range(iterations):
+            compared = _with_centres(cached, clusters).withColumns(distances)
+            moved = _means(compared, nearest, coordinates)
             clusters = {no: moved.get(no, Cluster(0, old.centre)) for no, old in clusters.items()}
         return clusters
     finally:
@@ -42,13 +51,14 @@ def _means(points: DataFrame, cluster: Column, coordinates: Sequence[str]) -> di
     return {no: Cluster(size, tuple(centre)) for no, size, *centre in sorted(means.collect())}
 
 
-def _nearest(clusters: dict[int, Cluster], coordinates: Sequence[str]) -> Column:
-    squared_distances = {
-        no: " + ".join(
-            f"({name} - {at!r}D) * ({name} - {at!r}D)"
-            for name, at in zip(coordinates, cluster.centre, strict=True)
-        )
-        for no, cluster in clusters.items()
-    }
-    cases = " ".join(f"WHEN {distance} THEN {no}" for no, distance in squared_distances.items())
-    return F.expr(f"CASE least({', '.join(squared_distances.values())}) {cases} END")
+def _with_centres(points: DataFrame, clusters: dict[int, Cluster]) -> DataFrame:
+    """As data rather than literals, new centres leave the generated and compiled code as it is."""
+    centres = [cluster.centre for cluster in clusters.values()]
+    table = few_rows(points.sparkSession, [(centres,)], "centres array<array<double>>")
+    return points.withColumn("_centres", table.scalar())
+
+
+def _squared_distance(coordinates: Sequence[str], position: int) -> Column:
+    centre = F.col("_centres")[position]
+    offsets = [F.col(name) - centre[axis] for axis, name in enumerate(coordinates)]
+    return sum(offset * offset for offset in offsets)

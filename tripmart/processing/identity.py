@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.trips import is_accepted
 from tripmart.operators.ordering import number_within
-from tripmart.schemas import PICKUP, REQUIRED_COLUMNS, TRIP_IDENTITY
+from tripmart.schemas import REQUIRED_COLUMNS, TRIP_IDENTITY, TRIP_IDENTITY_BY_TIME
 from tripmart.sources.dataset import raw_trips
 
 
@@ -17,12 +17,10 @@ def collapse_repeats(raw: DataFrame) -> DataFrame:
     Copies are counted per file first, so a trip that is repeated without end travels as one row.
     """
     totals = {"copies": F.sum("count"), "files": F.count("*"), "first_file": F.min("source_file")}
-    # The least of a text is found by sorting, which is quickest when the first key seldom ties.
-    identity = [PICKUP, *(name for name in TRIP_IDENTITY if name != PICKUP)]
     return (
-        raw.groupBy(*identity, "source_file")
+        raw.groupBy(*TRIP_IDENTITY_BY_TIME, "source_file")
         .count()
-        .groupBy(*identity)
+        .groupBy(*TRIP_IDENTITY_BY_TIME)
         .agg(*[total.alias(name) for name, total in totals.items()])
         .select(*TRIP_IDENTITY, *totals)
     )

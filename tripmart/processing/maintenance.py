@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.totals import summed
 from tripmart.operators.checkpoints import checkpoint, measure
 from tripmart.operators.joins import lookup
 from tripmart.processing.cleaning import clean_trips
@@ -40,6 +41,25 @@ def data_files(table: PartitionedTable, partitions: Iterable[str] | None = None)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
 
 
+def changes_by_date(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From ``data_files`` at two times: each date's rows, and whether its files were touched."""
+    old, new = F.col("old"), F.col("new")
+    return (
+        before.withColumnRenamed("rows", "old")
+        .unionByName(after.withColumnRenamed("rows", "new"), allowMissingColumns=True)
+        .fillna(0, ["old", "new"])
+        .groupBy("pickup_date", "file_path", "file_modification_time")
+        .agg(*summed("old", "new"))
+        .groupBy("pickup_date")
+        .agg(
+            F.sum(old).alias("rows_before"),
+            F.sum(new - old).alias("rows_added"),
+            F.sum(new).alias("rows_after"),
+            F.bool_or(old != new).alias("touched"),
+        )
+    )
+
+
 def compact(table: PartitionedTable, partitions: Iterable[str] | None = None) -> int:
     """Rewrite partitions into the fewest files that the table's row limit allows.
 
@@ -109,21 +129,9 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     ingested, new = ingested_and_new_trips(spark, data_dir)
     table = ProcessedTable(spark, new_work_folder(spark, "processed"))
     table.overwrite(clean_trips(ingested))
-    before = checkpoint(data_files(table).withColumnRenamed("rows", "before"))
+    before = checkpoint(data_files(table))
     add_delivery(table, new, "files not in the manifest")
-    after = data_files(table).withColumnRenamed("rows", "after")
-    files = (
-        before.unionByName(after, allowMissingColumns=True)
-        .fillna(0, ["before", "after"])
-        .groupBy("pickup_date", "file_path", "file_modification_time")
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    )
-    return files.groupBy("pickup_date").agg(
-        F.sum("before").alias("rows_before"),
-        F.sum(F.col("after") - F.col("before")).alias("rows_added"),
-        F.sum("after").alias("rows_after"),
-        F.bool_or(F.col("before") != F.col("after")).alias("touched"),
-    )
+    return changes_by_date(before, data_files(table))
 
 
 def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:

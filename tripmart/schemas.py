@@ -31,6 +31,9 @@ REQUIRED_COLUMNS = (PICKUP, DROPOFF, DISTANCE, FARE)
 # Rows that agree in these columns record the same trip.
 TRIP_IDENTITY = ("vendor_id", PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE, DISTANCE, FARE)
 
+# The same for steps that sort, which is quickest when the first column seldom ties.
+TRIP_IDENTITY_BY_TIME = (PICKUP, *(name for name in TRIP_IDENTITY if name != PICKUP))
+
 # The charges that should add up to ``total_amount``.
 CHARGES = (
     FARE,

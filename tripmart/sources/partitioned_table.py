@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,14 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*map(escape_glob, paths)).select(*self.schema.names)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions on which ``rows`` fall, whether stored or not."""
+        return sorted(value for (value,) in rows.select(self.partition_text()).distinct().collect())
+
     def stored_partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions on which ``rows`` fall. An empty table need not read the rows."""
-        if not (stored := self.partitions()):
-            return []
-        wanted = rows.select(self.partition_text()).distinct().collect()
-        return sorted({value for (value,) in wanted}.intersection(stored))
+        stored = set(self.partitions())
+        return sorted(stored.intersection(self.partitions_of(rows))) if stored else []
 
     def pin(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and tell on which of the stored partitions they fall."""
@@ -99,14 +102,29 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._write(rows, self.folder)
+        return self._write(rows, self.folder)["rows"]
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall on, directly.
 
         After a stop the caller repeats the call, so the rows must not come from this table.
         """
-        return self._write(rows, self.folder, keep_other_partitions=True)
+        return self._write(rows, self.folder, keep_other_partitions=True)["rows"]
+
+    def redo_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Like ``overwrite_partitions`` for just the given ones; those without rows are emptied."""
+        if not partitions:
+            return
+        self.recover()
+        written = self._write(
+            rows.where(self.partition_text().isin(*partitions)),
+            self.folder,
+            keep_other_partitions=True,
+            metrics={"filled": F.collect_set(self.partition_text())},
+        )
+        nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+        for value in set(partitions).difference(written["filled"]):
+            write_table(nothing, f"{self.folder.path}/{self.partition_column}={value}")
 
     def has_applied(self, change: str | None) -> bool:
         """Whether the named change is in the table, after finishing any interrupted one."""
@@ -197,11 +215,11 @@ class PartitionedTable:
             return rows.repartition(self.partition_column, FILE_GROUP).drop(FILE_GROUP)
         return grouped_for_writing(rows, self.partition_column, clustered=self.clustered)
 
-    def _write(self, rows: DataFrame, folder: Folder, keep_other_partitions: bool = False) -> int:
+    def _write(self, rows: DataFrame, folder: Folder, **options: Any) -> dict[str, Any]:
         return write_table(
             self._grouped(rows),
             folder.path,
             [self.partition_column],
             max_rows_per_file=self.max_rows_per_file,
-            keep_other_partitions=keep_other_partitions,
-        )["rows"]
+            **options,
+        )

@@ -115,15 +115,17 @@ class StoredDimension:
     def extend(self, trips: DataFrame, scope: Column | None = None) -> Measured:
         """Add the values that the dimension lacks, and return keys that cover all the trips.
 
-        ``scope`` selects the stored members that the trips could match; others are not read.
+        ``scope`` selects the members that the trips could match. A large dimension reads no others.
         """
         dimension = self.dimension
         if not self.is_stored():
             members = dimension.members(trips)
             self.table.write(members.frame)
             return dimension.keys(members)
-        stored = self.read() if scope is None else self.read().where(scope)
-        known = measure(stored.select(dimension.value_column, dimension.key_column))
+        members = self.members()
+        known = dimension.keys(members)
+        if scope is not None and not known.is_small:
+            known = measure(members.frame.where(scope).select(known.frame.columns))
         unseen = join_on(dimension.values(trips), known.frame, [dimension.value_column], "anti")
         added = dimension.number(unseen, after=self.table.last_load()["total_rows"])
         if added.rows:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmart.schemas import RAW_TRIPS
 from tripmart.session import prepare
 from tripmart.sources.folders import escape_glob
+from tripmart.sources.parquet import WRITE_OPTIONS
 from tripmart.sources.trip_folder import scanned_file_name
 
 
@@ -34,6 +35,12 @@ def dataset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_stream(spark, data_dir, "{raw_trips.parquet}")
 
 
+def arrival_times(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``modified_at`` of the files now in a watched folder. None is opened."""
+    files = spark.read.format("binaryFile").load(escape_glob(str(folder)))
+    return files.select(scanned_file_name(), "modificationTime").toDF("file_path", "modified_at")
+
+
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Hand every batch to ``store``, with a name that is the same when the batch is replayed.
 
@@ -61,9 +68,7 @@ def follow(job: DataStreamWriter, progress_dir: str, every: str = "1 minute") ->
     return job.option("checkpointLocation", progress_dir).trigger(processingTime=every).start()
 
 
-def backfill(
-    trips: DataFrame, job: Callable[[DataFrame], DataStreamWriter], work_dir: str
-) -> None:
+def backfill(trips: DataFrame, job: Callable[[DataFrame], DataStreamWriter], work_dir: str) -> None:
     """Pass stored trips through a streaming job in two deliveries, with a restart in between.
 
     Every source file goes whole into one of the two.
@@ -71,5 +76,5 @@ def backfill(
     inbox = f"{work_dir}/inbox"
     comes_first = F.xxhash64("source_file") < 0
     for delivery in (trips.where(comes_first), trips.where(~comes_first)):
-        delivery.write.parquet(inbox, mode="append")
+        delivery.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
         drain(job(trip_stream(trips.sparkSession, inbox)), f"{work_dir}/progress")

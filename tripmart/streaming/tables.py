@@ -90,7 +90,7 @@ def with_lanes(trips: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def routing_job(
-    stream: DataFrame, list_files: Callable[[], DataFrame], table: PartitionedTable
+    stream: DataFrame, table: PartitionedTable, list_files: Callable[[], DataFrame]
 ) -> DataStreamWriter:
     """Write every row to its lane. The listing is fetched per batch, so it knows the new files."""
     return for_each_batch(
@@ -160,7 +160,7 @@ def stream_route_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "stream")
     table = lanes_table(spark, f"{work}/lanes")
     stream = dataset_stream(spark, data_dir)
-    job = routing_job(stream, lambda: read_table(spark, data_dir, "trip_files"), table)
+    job = routing_job(stream, table, lambda: read_table(spark, data_dir, "trip_files"))
     drain(job, f"{work}/progress")
     return (
         table.read()
