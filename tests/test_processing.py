@@ -23,6 +23,7 @@ from tripmart.sources.conform import MissingColumnsError
 from tripmart.sources.dataset import raw_trips
 from tripmart.sources.parquet import ForeignFilesError
 from tripmart.sources.partitioned_table import PartitionedTable
+from tripmart.sources.trip_folder import read_trip_folder
 
 SATURDAY_NOON = FRIDAY_NOON + timedelta(days=1)
 
@@ -68,6 +69,16 @@ def test_files_may_differ_in_columns_case_and_types(spark, tmp_path, names, load
     assert Counter(days) == {date(2024, 1, 5): dated, None: kept - dated}
 
 
+def test_files_share_a_scan_unless_their_types_conflict(spark, tmp_path, capsys):
+    names = ["usual", "upper", "riders", "incomplete", "int96", "whole fares"]
+    files = {f"{name}.parquet": drifting_uploads()[f"{name}.parquet"] for name in names}
+    trips = read_trip_folder(spark, write_files(tmp_path, files))
+    trips.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    filled = trips.selectExpr("count(*)", f"count({FARE})", "count(passenger_count)")
+    assert filled.first() == (18, 14, 2)
+
+
 def test_bad_input_fails_visibly_and_leaves_the_old_table(spark, tmp_path):
     output = write_files(tmp_path / "out", {"kept": b""})
     with pytest.raises(FileNotFoundError):

@@ -74,7 +74,7 @@ def test_a_run_names_the_stage_that_failed(storage, tmp_path):
     with pytest.raises(StageFailedError, match="'ingest'") as failure:
         WholeRun(storage, FileIntake(str(tmp_path / "nowhere"))).execute()
     assert isinstance(failure.value.__cause__, FileNotFoundError)
-    assert {path.name for path in (tmp_path / "store").iterdir()} == {"raw", "processed", "metadata"}
+    assert {path.name for path in tmp_path.glob("store/*")} == {"raw", "processed", "metadata"}
 
 
 def test_a_validating_run_gets_past_damaged_files(storage, intake, tmp_path):

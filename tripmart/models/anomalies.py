@@ -42,6 +42,7 @@ class Signal:
         return F.expr(f"xxhash64({', '.join(parts)})")
 
     def cell_key(self) -> Column:
+        """One number per context and band."""
         return F.xxhash64(self.context_key(), self.band)
 
 

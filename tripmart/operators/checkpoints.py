@@ -24,6 +24,7 @@ class Measured:
 
     @property
     def size_bytes(self) -> int:
+        """About what the rows take in memory."""
         return self.rows * (len(self.frame.columns) + 1) * WORD_BYTES + self.text_bytes
 
     @property
@@ -32,6 +33,7 @@ class Measured:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def select(self, *columns: str | Column) -> Measured:
+        """Other columns of the same rows."""
         return Measured(self.frame.select(*columns), self.rows, self.text_bytes)
 
 

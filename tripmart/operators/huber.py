@@ -85,6 +85,7 @@ class _Search:
     settled: bool = False
 
     def advanced(self, trial_sums: Sequence[float], rows: int) -> _Search:
+        """Keep the trial if it lowered the loss, damp harder if not, and choose the next one."""
         if self.sums is None or trial_sums[0] < self.sums[0]:
             damping = max(self.damping / 10, LEAST_DAMPING)
             search = replace(self, best=self.trial, sums=list(trial_sums), damping=damping)

@@ -34,7 +34,10 @@ def refine_clusters(
         clusters = _means(cached, F.col(start), coordinates)
         if len(clusters) < 2:
             return clusters
-        distances = {f"_to_{no}": _squared_distance(coordinates, i) for i, no in enumerate(clusters)}
+        distances = {
+            f"_to_{no}": _squared_distance(coordinates, position)
+            for position, no in enumerate(clusters)
+        }
         least = F.least(*distances)
         nearest = first_match((no, F.col(f"_to_{no}") == least) for no in clusters)
         for _ in range(iterations):

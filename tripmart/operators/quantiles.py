@@ -26,6 +26,7 @@ class NearestRank:
     fraction: float
 
     def aggregate(self, size: Column) -> Column:
+        """The quantile as an aggregate over the ranked values of a group of this size."""
         return _value_at(F.greatest(F.ceil(size * self.fraction), F.lit(1)))
 
 
@@ -36,6 +37,7 @@ class Interpolated:
     fraction: float
 
     def aggregate(self, size: Column) -> Column:
+        """The quantile as an aggregate over the ranked values of a group of this size."""
         position = (size - 1) * self.fraction
         below, above = _value_at(F.floor(position) + 1), _value_at(F.ceil(position) + 1)
         weight = F.max(position - F.floor(position))

@@ -14,10 +14,12 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Dates and hours are UTC. Microsecond timestamps carry Parquet statistics, unlike Spark's default
-# encoding. Adaptive execution is what splits an oversized partition when a table is written.
+# Dates and hours are UTC, and columns match in any case. Microsecond timestamps carry Parquet
+# statistics, unlike Spark's default encoding. Adaptive execution is what splits an oversized
+# partition when a table is written.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.caseSensitive": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
 }

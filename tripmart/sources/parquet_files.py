@@ -63,13 +63,14 @@ def describe_error(error: Exception) -> str:
 
 
 def column_types(file: pq.ParquetFile) -> dict[str, str]:
-    """The SQL type, or ``NANOSECONDS``, of each column that can hold a value."""
+    """The SQL type or ``NANOSECONDS`` of each column that can hold a value, by lower-case name."""
 
     def kind(arrow_type: pa.DataType) -> str:
         is_nanos = pa.types.is_timestamp(arrow_type) and arrow_type.unit == "ns"
         return NANOSECONDS if is_nanos else sql_type(arrow_type)
 
-    return {field.name: kind(field.type) for field in file.schema_arrow if field.type != pa.null()}
+    fields = [field for field in file.schema_arrow if field.type != pa.null()]
+    return {field.name.lower(): kind(field.type) for field in fields}
 
 
 def sql_type(arrow_type: pa.DataType) -> str:

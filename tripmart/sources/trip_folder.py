@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 from urllib.parse import unquote
@@ -74,30 +75,50 @@ def _existing_folder(spark: SparkSession, path: str) -> Folder:
 
 
 def _merged(folder: Folder, paths: Sequence[str]) -> DataFrame:
-    """One scan if Spark can merge the files' schemas, and otherwise one for each layout."""
+    """One scan if Spark can merge the files' schemas, and otherwise one per group that agrees."""
     try:
         return _standardised(folder.spark.read.option("mergeSchema", True).parquet(*paths))
     except (Py4JJavaError, PySparkException) as error:
         if not any(condition in str(error) for condition in MERGE_ERRORS):
             raise
-    layouts = sorted(_files_by_layout(folder, paths).items())
-    return _stacked(_scan(folder, names, json.loads(layout)) for layout, names in layouts)
-
-
-def _scan(folder: Folder, names: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """Read files that all have these column types. Nanoseconds are cut to microseconds."""
-    nanos = [name for name, kind in types.items() if kind == NANOSECONDS]
-    stored = {**types, **dict.fromkeys(nanos, "bigint")}
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored.items())
-    times = {name: F.expr(f"timestamp_micros({quoted(name)} div 1000)") for name in nanos}
-    scan = folder.spark.read.schema(schema).parquet(*_paths(folder, names))
-    return _standardised(scan.withColumns(times))
+    groups: list[_FileGroup] = []
+    for layout, names in sorted(_files_by_layout(folder, paths).items()):
+        types = json.loads(layout)
+        group = next((group for group in groups if group.admits(types)), None)
+        if group is None:
+            groups.append(_FileGroup(types, names))
+        else:
+            group.types |= types
+            group.names += names
+    return _stacked(_standardised(group.scan(folder)) for group in groups)
+
+
+@dataclass
+class _FileGroup:
+    """Files that one scan can read, because none of their columns has two ``types``."""
+
+    types: dict[str, str]
+    names: list[str]
+
+    def admits(self, types: Mapping[str, str]) -> bool:
+        """Whether files with these column types could join the group."""
+        return all(self.types.get(name, kind) == kind for name, kind in types.items())
+
+    def scan(self, folder: Folder) -> DataFrame:
+        """The rows of the files. Times in nanoseconds are cut to microseconds."""
+        nanos = [name for name, kind in self.types.items() if kind == NANOSECONDS]
+        stored = self.types | dict.fromkeys(nanos, "bigint")
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored.items())
+        rows = folder.spark.read.schema(schema).parquet(*_paths(folder, self.names))
+        return rows.withColumns(
+            {name: F.expr(f"timestamp_micros({quoted(name)} div 1000)") for name in nanos}
+        )
 
 
 def _files_by_layout(folder: Folder, paths: Sequence[str]) -> dict[str, list[str]]:
-    """Group the files by their column types as JSON, since one scan cannot mix types in a column.
+    """The names of the files, keyed by their column types as JSON.
 
-    Footers are read by tasks. Only names come back, as they do whenever Spark plans a scan.
+    Footers are read by tasks. One row per file comes back, as it does whenever Spark plans a scan.
     """
     spark, store = folder.spark, FileStore(folder)
 
@@ -109,10 +130,10 @@ def _files_by_layout(folder: Folder, paths: Sequence[str]) -> dict[str, list[str
     root = _without_scheme(folder.uri) + "/"
     found = spark.read.schema(RAW_TRIPS).parquet(*paths).inputFiles()
     files = names_as_tasks(spark, [_without_scheme(uri).removeprefix(root) for uri in found])
-    groups: dict[str, list[str]] = {}
+    names: dict[str, list[str]] = {}
     for file in checkpoint(map_records(files, layout, LAYOUTS)).toLocalIterator():
-        groups.setdefault(file.layout, []).append(file.file_name)
-    return groups
+        names.setdefault(file.layout, []).append(file.file_name)
+    return names
 
 
 def _read_through_copies(folder: Folder, file_names: Sequence[str]) -> DataFrame:
