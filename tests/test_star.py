@@ -13,6 +13,7 @@ from tests.stopping import stopped_at
 from tripmart.functions.labels import CALENDAR_WEEKEND
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
+from tripmart.session import BROADCAST_BYTES
 from tripmart.sources.dataset import few_rows
 from tripmart.sources.ledger import Ledger
 from tripmart.sources.load_table import UnfinishedTableError
@@ -99,6 +100,16 @@ def test_merging_the_same_pickups_again_adds_no_member(spark, first, tmp_path):
     assert (times.table.last_load()["load_no"], times.read().count()) == (1, 3)
 
 
+def test_a_small_batch_meets_only_its_own_members_of_a_large_dimension(spark, tmp_path, configure):
+    pickups = [None, *(FRIDAY_NOON + timedelta(seconds=second) for second in range(200))]
+    times = StoredDimension(spark, str(tmp_path), TIME_DIMENSION)
+    times.rebuild(clean_trips(frame(spark, map(trip, pickups))))
+    configure({BROADCAST_BYTES.setting: 1000})
+    found = times.extend(clean_trips(frame(spark, [trip(), trip(), trip(None), trip(THURSDAY)])))
+    assert dict(found.frame.collect()) == {None: 1, FRIDAY_NOON: 2, THURSDAY: 202}
+    assert (found.rows, times.read().count()) == (3, 202)
+
+
 def test_later_loads_follow_the_options_of_the_build(spark, first, second, tmp_path):
     options = StarOptions(CALENDAR_WEEKEND, "pickup_date", "bigint")
     StarSchema(spark, str(tmp_path), options).rebuild(second)

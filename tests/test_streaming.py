@@ -69,7 +69,7 @@ def test_processing(spark, stream_roughly, expected, target):
     assert max(pq.read_metadata(path).num_rows for path in Path(target).rglob("*.parquet")) == 100
 
 
-def test_deduplication(spark, stream_roughly, expected, target):
+def test_deduplication(spark, stream_roughly, expected, target, either_scale):
     table = tables.distinct_trips_table(spark, target)
     stream_roughly(lambda stream: tables.dedupe_job(stream, table))
     assert_same_rows(table.read(), expected(streaming.stream_dedupe_trips), ["pickup_date"])

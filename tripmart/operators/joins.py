@@ -44,6 +44,17 @@ def lookup(
     return KeyedRows(rows, keys, skewed_like).match(table, how, match_nulls=match_nulls)
 
 
+def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
+    """The ``stored`` rows that agree with a ``wanted`` row, or all if that would take a shuffle.
+
+    An anti join can broadcast only its right side. Narrowing that side first lets a small batch be
+    checked against a large table without moving the table. Null matches null.
+    """
+    if not wanted.is_small:
+        return stored
+    return lookup(stored, wanted, wanted.frame.columns, "semi", match_nulls=True)
+
+
 @dataclass(frozen=True)
 class KeyedRows:
     """The large side of joins on ``keys``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import TRADE_WEEKEND, day_type, distance_category, time_of_day
 from tripmart.operators.checkpoints import Measured, measure
-from tripmart.operators.joins import join_on
+from tripmart.operators.joins import join_on, narrowed_to
 from tripmart.operators.ordering import number_rows
 from tripmart.processing.cleaning import clean_trips
 from tripmart.session import new_work_folder
@@ -122,11 +122,14 @@ class StoredDimension:
             members = dimension.members(trips)
             self.table.write(members.frame)
             return dimension.keys(members)
-        members = self.members()
+        members, values = self.members(), dimension.values(trips)
         known = dimension.keys(members)
-        if scope is not None and not known.is_small:
-            known = measure(members.frame.where(scope).select(known.frame.columns))
-        unseen = join_on(dimension.values(trips), known.frame, [dimension.value_column], "anti")
+        if not known.is_small:
+            wanted = measure(values)
+            near = members.frame if scope is None else members.frame.where(scope)
+            known = measure(narrowed_to(near, wanted).select(known.frame.columns))
+            values = wanted.frame
+        unseen = join_on(values, known.frame, [dimension.value_column], "anti")
         added = dimension.number(unseen, after=self.table.last_load()["total_rows"])
         if added.rows:
             self.table.write(added.frame, notes={"build_id": self.build_id()})

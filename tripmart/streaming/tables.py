@@ -14,7 +14,7 @@ from tripmart.functions.times import HOUR, MICROS, micros_between
 from tripmart.functions.trips import pickup_date
 from tripmart.ingest.rows import summarise_landed
 from tripmart.operators.checkpoints import measure
-from tripmart.operators.joins import join_on, lookup
+from tripmart.operators.joins import join_on, lookup, narrowed_to
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
 from tripmart.schemas import PICKUP, RAW_TRIPS, REQUIRED_COLUMNS, TRIP_IDENTITY
@@ -62,8 +62,11 @@ def dedupe_job(stream: DataFrame, table: PartitionedTable) -> DataStreamWriter:
     def store(batch: DataFrame, name: str) -> None:
         if table.has_applied(name):
             return
-        seen = table.read(table.stored_partitions_of(batch.select(pickup_date())))
-        unseen = join_on(batch.distinct(), seen, TRIP_IDENTITY, "anti")
+        unseen = batch.distinct()
+        if dates := table.stored_partitions_of(batch.select(pickup_date())):
+            trips = measure(unseen)
+            seen = narrowed_to(table.read(dates), trips)
+            unseen = join_on(trips.frame, seen, TRIP_IDENTITY, "anti")
         table.append(unseen.select("*", pickup_date()), name)
 
     return for_each_batch(stream.select(*TRIP_IDENTITY), store)
