@@ -16,12 +16,13 @@ from tripmart.operators.checkpoints import measure
 from tripmart.operators.clipping import clip_groups
 from tripmart.operators.graphs import pagerank, shortest_paths
 from tripmart.operators.huber import fit_huber
-from tripmart.operators.joins import join_on, lookup
+from tripmart.operators.joins import join_on, lookup, tie_breaker
 from tripmart.operators.kmeans import Cluster, refine_clusters
 from tripmart.operators.ordering import BLOCK, number_rows, number_within, ranged
 from tripmart.operators.quantiles import Interpolated, NearestRank, group_quantiles
 from tripmart.session import BROADCAST_BYTES
 from tripmart.sources.dataset import few_rows
+from tripmart.sources.parquet import stored
 
 EDGES = "source bigint, target bigint, weight bigint"
 
@@ -70,6 +71,21 @@ def test_a_large_lookup_spreads_hot_keys(spark, skewed, as_if_large):
     assert largest_share(lookup(skewed, table, ["key"]), F.spark_partition_id()) < 0.3
 
 
+def test_copies_that_one_task_reads_are_spread_as_well(spark, skewed, as_if_large, tmp_path):
+    rows = stored(skewed.coalesce(1), str(tmp_path)).select((F.col("key") + 1).alias("key"))
+    assert largest_share(rows, F.spark_partition_id()) == 1
+    found = lookup(rows, measure(spark.range(5001).selectExpr("id AS key", "-id AS tag")), ["key"])
+    assert_same_rows(found, rows.withColumn("tag", -F.col("key")))
+    assert largest_share(found, F.spark_partition_id()) < 0.3
+    assert largest_share(ranged(rows, ["key"]), F.col(BLOCK)) < 0.2
+
+
+def test_no_tie_is_broken_by_the_place_of_an_arbitrary_copy(skewed, tmp_path):
+    keys = stored(skewed, str(tmp_path)).distinct()
+    pairs = keys.select(tie_breaker(keys), F.spark_partition_id()).collect()
+    assert all(breaker == partition for breaker, partition in pairs)
+
+
 def test_a_lookup_by_hashing_spreads_hot_keys_too(spark, skewed, configure, capsys):
     table = measure(spark.range(5000).select("id", -F.col("id")).toDF("key", "tag"))
     configure({BROADCAST_BYTES.setting: table.size_bytes // 2})

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,23 @@ def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
     return lookup(stored, wanted, wanted.frame.columns, "semi", match_nulls=True)
 
 
+def tie_breaker(rows: DataFrame) -> Column:
+    """A number that varies among identical rows, and that a row gets again when its task is rerun.
+
+    It is the row's partition, plus its place in its file as long as that is known. The place splits
+    even copies that compress so well that a single task reads them all.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        plan = rows.select(place)._jdf.queryExecution().optimizedPlan().toString()
+    except AnalysisException:
+        return F.spark_partition_id()
+    # After ``distinct`` the place is that of whichever copy came first, which a rerun may change.
+    if "Aggregate" in plan:
+        return F.spark_partition_id()
+    return F.spark_partition_id() + F.zeroifnull(place)
+
+
 @dataclass(frozen=True)
 class KeyedRows:
     """The large side of joins on ``keys``.
@@ -76,8 +94,8 @@ class KeyedRows:
 
         if self._hot_keys.rows:
             pieces = F.coalesce("_pieces", F.lit(1))
-            # The input partition tells even identical rows apart, and stays when a task is rerun.
-            rows = self._salted(rows, F.pmod(F.spark_partition_id(), pieces))
+            rows = rows.withColumn("_salt", tie_breaker(rows))
+            rows = self._salted(rows, F.pmod("_salt", pieces).cast("int"))
             other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys = [*keys, "_salt"]
         # Either hint also keeps Spark from broadcasting on the strength of too low an estimate.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import array_of
 from tripmart.operators.checkpoints import Measured, checkpoint, measure
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import lookup, tie_breaker
 
 BLOCK = "_block"
 SERIAL = "_serial"
@@ -22,12 +22,12 @@ SERIAL = "_serial"
 def ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Shuffle rows into consecutive ranges of ``order`` and tag each with its ``BLOCK``.
 
-    Ties are broken by input partition, so even a flood of identical rows is split. Spark samples
-    the range bounds anew on every evaluation: checkpoint the result before using it twice.
+    Ties are broken, so even a flood of identical rows is split. Spark samples the range bounds
+    anew on every evaluation: checkpoint the result before using it twice.
     """
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        rows.withColumn("_tie_breaker", tie_breaker(rows))
+        .repartitionByRange(*order, "_tie_breaker")
         .select(*rows.columns, F.spark_partition_id().alias(BLOCK))
     )
 
