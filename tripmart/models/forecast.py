@@ -61,7 +61,7 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast a week of hourly pickups for every zone from the twelve weeks before.
 
-    Every listed zone gets a row for each hour, with ``actual_trips`` to judge the forecast by.
+    Every listed zone gets a row for each hour, with ``actual_trips`` to compare the forecast with.
     """
     zones = read_table(spark, data_dir, "taxi_zones")
     return forecast_week(raw_trips(spark, data_dir), zones, start)

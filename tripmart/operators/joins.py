@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.checkpoints import Measured, measure
+from tripmart.operators.plan_facts import has_aggregation
 from tripmart.session import BROADCAST_BYTES
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
@@ -64,13 +65,11 @@ def tie_breaker(rows: DataFrame) -> Column:
     """
     try:
         place = rows.metadataColumn("_metadata")["row_index"]
-        plan = rows.select(place)._jdf.queryExecution().optimizedPlan().toString()
+        # After ``distinct`` it is the place of whichever copy came first, which a rerun may change.
+        has_place = not has_aggregation(rows.select(place))
     except AnalysisException:
-        return F.spark_partition_id()
-    # After ``distinct`` the place is that of whichever copy came first, which a rerun may change.
-    if "Aggregate" in plan:
-        return F.spark_partition_id()
-    return F.spark_partition_id() + F.zeroifnull(place)
+        has_place = False
+    return F.spark_partition_id() + (F.zeroifnull(place) if has_place else 0)
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,21 @@
+"""What Spark's optimizer knows about a DataFrame. PySpark has no public way to ask for it."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """A guess at the size of the rows, which costs no job. It is no bound: see ``measure``."""
+    return int(str(_optimized_plan(rows).stats().sizeInBytes()))
+
+
+def has_aggregation(rows: DataFrame) -> bool:
+    """Whether rows are merged anywhere on the way to these, as by ``groupBy`` or ``distinct``."""
+    return "Aggregate" in _optimized_plan(rows).toString()
+
+
+def _optimized_plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().optimizedPlan()

@@ -29,9 +29,10 @@ def apply_corrections(landing: LandingTable, table: ProcessedTable, revised: Dat
     files = measure(corrected.select("source_file").distinct())
     replaced = landing.read(files.frame.toArrow()["source_file"].to_pylist())
     changes = diff_revisions(replaced, corrected).where(is_accepted())
-    dates = table.partitions_of(changes.select(pickup_date()))
-    others = lookup(landing.read(), files, ["source_file"], "anti")
-    table.redo_partitions(dates, clean_trips(others).union(clean_trips(corrected)))
+    if dates := table.partitions_of(changes.select(pickup_date())):
+        others = lookup(landing.read(), files, ["source_file"], "anti")
+        trips = clean_trips(others).union(clean_trips(corrected))
+        table.rewrite_partitions(trips.where(table.partition_text().isin(dates)), including=dates)
     landing.apply_revisions(revised)
     logger.info("%d corrected files changed %d dates", files.rows, len(dates))
 

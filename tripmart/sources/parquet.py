@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tripmart.operators.plan_facts import estimated_bytes
 from tripmart.schemas import TIME_COLUMNS
 from tripmart.session import SMALL_WRITE_BYTES
 from tripmart.sources.folders import Folder, escape_glob
@@ -60,7 +61,7 @@ def grouped_for_writing(rows: DataFrame, partition_column: str, *, clustered: bo
     Rows are ``clustered`` if each task already holds few partitions, as when it reads daily files.
     They are written where they are, unless they are too few to keep several tasks busy.
     """
-    if clustered and _estimated_bytes(rows) > SMALL_WRITE_BYTES.of(rows.sparkSession):
+    if clustered and estimated_bytes(rows) > SMALL_WRITE_BYTES.of(rows.sparkSession):
         return rows
     return rows.hint("rebalance", partition_column)
 
@@ -76,7 +77,3 @@ def _require_only_table(folder: Folder, partition_by: Sequence[str]) -> None:
     own = f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
     if folder.count("[^_.]*") > folder.count(own):
         raise ForeignFilesError(f"Will not overwrite {folder.path}, which holds more than {own}")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, StagingFolder, escape_glob
 from tripmart.sources.ledger import Ledger, Record
 from tripmart.sources.load_table import UnfinishedTableError
-from tripmart.sources.parquet import grouped_for_writing, write_table
+from tripmart.sources.parquet import grouped_for_writing, stored, write_table
 
 # What Spark calls the folder of a null partition value, and the file that ends a whole write.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -92,8 +91,8 @@ class PartitionedTable:
 
     def stored_partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions on which ``rows`` fall. An empty table need not read the rows."""
-        stored = set(self.partitions())
-        return sorted(stored.intersection(self.partitions_of(rows))) if stored else []
+        present = set(self.partitions())
+        return sorted(present.intersection(self.partitions_of(rows))) if present else []
 
     def pin(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and tell on which of the stored partitions they fall."""
@@ -102,29 +101,14 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._write(rows, self.folder)["rows"]
+        return self._write(rows, self.folder)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall on, directly.
 
         After a stop the caller repeats the call, so the rows must not come from this table.
         """
-        return self._write(rows, self.folder, keep_other_partitions=True)["rows"]
-
-    def redo_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Like ``overwrite_partitions`` for just the given ones; those without rows are emptied."""
-        if not partitions:
-            return
-        self.recover()
-        written = self._write(
-            rows.where(self.partition_text().isin(*partitions)),
-            self.folder,
-            keep_other_partitions=True,
-            metrics={"filled": F.collect_set(self.partition_text())},
-        )
-        nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-        for value in set(partitions).difference(written["filled"]):
-            write_table(nothing, f"{self.folder.path}/{self.partition_column}={value}")
+        return self._write(rows, self.folder, keep_other_partitions=True)
 
     def has_applied(self, change: str | None) -> bool:
         """Whether the named change is in the table, after finishing any interrupted one."""
@@ -147,13 +131,21 @@ class PartitionedTable:
         self._write(rows, staged)
         self._commit(staged, {"action": "append", "change": change})
 
-    def rewrite_partitions(self, rows: DataFrame, change: str | None = None) -> None:
-        """Replace the partitions that ``rows`` fall on. The rows may come from this very table."""
+    def rewrite_partitions(
+        self, rows: DataFrame, change: str | None = None, *, including: Iterable[str] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall on. The rows may come from this very table.
+
+        The partitions named in ``including`` are replaced in any case, if need be by no rows.
+        """
         if self.has_applied(change):
             return
-        staged = StagingFolder(self._staging)
-        write_table(rows, staged.path)
-        self._commit(staged, {"action": "replace", "change": change, "schema": rows.schema.toDDL()})
+        staged, emptied = StagingFolder(self._staging), set(including)
+        saved = stored(rows, staged.path)
+        if emptied:
+            emptied -= set(self.partitions_of(saved))
+        content = {"schema": rows.schema.toDDL(), "emptied": sorted(emptied)}
+        self._commit(staged, {"action": "replace", "change": change, **content})
 
     def merge(
         self,
@@ -195,6 +187,9 @@ class PartitionedTable:
         else:
             reader = self.spark.read.schema(intent["schema"])
             self.overwrite_partitions(reader.parquet(escape_glob(staged.path)))
+            for value in intent["emptied"]:
+                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+                write_table(nothing, f"{self.folder.path}/{self.partition_column}={value}")
         self.mark(intent["change"])
 
     def _move_in(self, staged: Folder) -> None:
@@ -215,11 +210,11 @@ class PartitionedTable:
             return rows.repartition(self.partition_column, FILE_GROUP).drop(FILE_GROUP)
         return grouped_for_writing(rows, self.partition_column, clustered=self.clustered)
 
-    def _write(self, rows: DataFrame, folder: Folder, **options: Any) -> dict[str, Any]:
+    def _write(self, rows: DataFrame, folder: Folder, keep_other_partitions: bool = False) -> int:
         return write_table(
             self._grouped(rows),
             folder.path,
             [self.partition_column],
             max_rows_per_file=self.max_rows_per_file,
-            **options,
-        )
+            keep_other_partitions=keep_other_partitions,
+        )["rows"]
