@@ -11,6 +11,9 @@ from tripmart.sources.dataset import table_path
 from tripmart.sources.folders import escape_glob
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

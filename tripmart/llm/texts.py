@@ -41,8 +41,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    ids: np.ndarray
-    vocabulary: pa.Array
+    bytes: Texts
 
 
 @dataclass(frozen=True)
@@ -79,6 +78,11 @@ class Texts:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+        """The different texts, and the place of each text among them."""
+        coded = self.to_arrow().dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy()
+
     def slices(self, max_bytes: int) -> Iterator[Texts]:
         """Consecutive groups of whole texts, each within ``max_bytes`` or else a single text."""
         for first, last in batches_within(self.bounds, max_bytes):
@@ -102,9 +106,8 @@ class Texts:
         joined[self.bounds] = False
         starts = np.flatnonzero(in_word & ~joined[:-1])
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-        coded = Texts(self.data[in_word], bounds_of(ends - starts)).to_arrow().dictionary_encode()
-        bounds = np.searchsorted(starts, self.bounds)
-        return Words(starts, ends, bounds, coded.indices.to_numpy(), coded.dictionary)
+        alone = Texts(self.data[in_word], bounds_of(ends - starts))
+        return Words(starts, ends, np.searchsorted(starts, self.bounds), alone)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The texts less the given spans, which are in order, apart, and each inside one text."""
