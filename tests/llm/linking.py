@@ -1,0 +1,19 @@
+"""The brute-force answer to a similarity join."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import numpy as np
+
+
+def classes_and_links(ids: list[int | None], linked: np.ndarray) -> Counter:
+    """Each row's id, the smallest id it can reach and its number of links, from a link matrix."""
+    linked = linked & ~np.eye(len(ids), dtype=bool)
+    reach = linked | np.eye(len(ids), dtype=bool)
+    while not np.array_equal(further := reach.astype(np.float32) @ reach > 0, reach):
+        reach = further
+    smallest = [
+        min((ids[i] for i in np.flatnonzero(row) if ids[i] is not None), default=None) for row in reach
+    ]
+    return Counter(zip(ids, smallest, linked.sum(axis=1).tolist(), strict=True))
