@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.inputs import corpus_table
+from tripmart.llm.byte_bpe import decode_ids, encode_texts
+from tripmart.llm.embedding_dedup import link_embeddings
+from tripmart.llm.inputs import BYTE_RANKS, PIECE_MODEL, WORD_TOKENIZER, corpus_table, tokenizer_file
+from tripmart.llm.jaccard_join import jaccard_join
+from tripmart.llm.packing import pack, token_pieces
 from tripmart.llm.repeated_passages import remove_repeated_passages
+from tripmart.llm.token_counts import count_tokens
+
+CONTEXT_TOKENS = 4096
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier string of 100 bytes, and a digest of the rest."""
-    docs = _texts(spark, data_dir)
-    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return remove_repeated_passages(docs.withColumn("n_bytes", n_bytes)).select(
+    docs = _texts(spark, data_dir).withColumn("n_bytes", _n_bytes())
+    return remove_repeated_passages(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
@@ -22,5 +28,48 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    pieces = token_pieces(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
+    return pack(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that cosines of 0.9 or more connect, and the one to keep of each."""
+    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return link_embeddings(vectors).drop("embedding")
+
+
+def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it overflows a model's context."""
+    return count_tokens(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
+        "doc_id",
+        _n_bytes().alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    encoded = encode_texts(_texts(spark, data_dir), ranks).drop("text")
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a similarity of 0.8 or more on five-word shingles."""
+    return jaccard_join(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def _n_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("string"))
