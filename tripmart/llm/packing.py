@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.arrays import bounds_of, list_array, ranges, struct_lists
-from tripmart.llm.chunk_cache import ChunkCache
+from tripmart.llm.chunk_cache import TOKEN_ID, ChunkCache
 from tripmart.llm.frames import Layout, annotate, named, per_worker, stored, unused_name
 from tripmart.llm.length_patterns import Pattern, plan_patterns
 from tripmart.llm.texts import Texts
@@ -26,7 +25,8 @@ from tripmart.operators.ordering import number_rows
 
 SEQUENCE_TOKENS = 2048
 SLICE_BYTES = 4 << 20
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 500
+DIVIDER = b" ` "
 
 
 def token_pieces(
@@ -121,7 +121,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._cache = ChunkCache(self._encode_words)
         probe = b" One  word,\tor\n\x0b\x0c2\r\nmore "
-        if b"".join(self._encode_words([probe])) != b"".join(self._encode_words(probe.split())):
+        if not np.array_equal(self._ids(probe), np.concatenate([*map(self._ids, probe.split())])):
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word")
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -130,10 +130,21 @@ class WordEncoder:
         return self._cache.token_ids(words.bytes, words.bounds)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode many words in one call, with a divider after each, unless they use its id too."""
+        divider = self._ids(DIVIDER)
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+            some = words[first : first + WORDS_PER_CALL]
+            ids = self._ids(DIVIDER.join(some) + DIVIDER)
+            stops = (np.flatnonzero(np.isin(ids, divider[-1:])) + 1).tolist()
+            if len(stops) == len(some):
+                spans = zip([0, *stops], stops, strict=False)
+                yield from [ids[start : stop - len(divider)].tobytes() for start, stop in spans]
+            else:
+                yield from [self._ids(word).tobytes() for word in some]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
 
 
 def _slot_ranges(plan: Counter[Pattern]) -> np.ndarray:
