@@ -11,9 +11,14 @@ from tripmart.llm.inputs import BYTE_RANKS, PIECE_MODEL, WORD_TOKENIZER, corpus_
 from tripmart.llm.jaccard_join import jaccard_join
 from tripmart.llm.packing import pack, token_pieces
 from tripmart.llm.repeated_passages import remove_repeated_passages
+from tripmart.llm.secret_candidates import RULES
 from tripmart.llm.token_counts import count_tokens
+from tripmart.llm.trained import is_held_out, line_labeller, secret_scanner, toxicity_tagger
+from tripmart.llm.url_filter import judge_urls
+from tripmart.llm.url_rules import standard_rules
 
 CONTEXT_TOKENS = 4096
+TOXIC_SCORE = 0.3
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,36 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, and whether its label was kept from training."""
+    return toxicity_tagger(spark, data_dir).score(_texts(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        _joined(F.col("toxic_spans"), "start", "end").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, its share of content, and if it stays."""
+    judged = line_labeller(spark, data_dir).judge(_texts(spark, data_dir))
+    return judged.drop("text", "boilerplate_spans")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by which site ``rule`` or else by which ``pattern``."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, standard_rules(spark)).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(F.col("priority") > 0, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(F.col("priority") == 0, F.col("rule")).alias("pattern"),
+    )
+
+
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
     ranks = tokenizer_file(BYTE_RANKS)
@@ -62,11 +97,32 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the rules' findings, and all spans."""
+    docs = _texts(spark, data_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secret_spans", lambda span: span["kind"].isin(*kinds))
+
+    return secret_scanner(docs).scan(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(_joined(of_kinds(*RULES), "kind", "start", "end"), 256).alias("base_sha256"),
+        _joined(F.col("secret_spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links at a similarity of 0.8 or more on five-word shingles."""
     return jaccard_join(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+def _joined(spans: Column, *fields: str) -> Column:
+    """Spans as text: colons between the fields of one, and commas between them."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(each, ",")
+
+
 def _n_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long")
 
