@@ -11,13 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_awkward_dataset, write_dataset
-from tripmart.session import (
-    BROADCAST_BYTES,
-    SINGLE_TASK_ROWS,
-    SMALL_WRITE_BYTES,
-    create_session,
-    local_settings,
-)
+from tripmart.session import BROADCAST_BYTES, create_session, local_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -47,6 +41,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -101,8 +97,6 @@ def as_if_large(configure: Callable[[dict[str, object]], None]) -> None:
     configure(
         {
             BROADCAST_BYTES.setting: 0,
-            SINGLE_TASK_ROWS.setting: 0,
-            SMALL_WRITE_BYTES.setting: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -74,10 +74,11 @@ def test_a_large_lookup_spreads_hot_keys(spark, skewed, as_if_large):
 def test_copies_that_one_task_reads_are_spread_as_well(spark, skewed, as_if_large, tmp_path):
     rows = stored(skewed.coalesce(1), str(tmp_path)).select((F.col("key") + 1).alias("key"))
     assert largest_share(rows, F.spark_partition_id()) == 1
-    found = lookup(rows, measure(spark.range(5001).selectExpr("id AS key", "-id AS tag")), ["key"])
+    tags = measure(spark.range(5001).selectExpr("id AS key", "-id AS tag"))
+    found = lookup(rows, tags, ["key"], from_scan=True)
     assert_same_rows(found, rows.withColumn("tag", -F.col("key")))
     assert largest_share(found, F.spark_partition_id()) < 0.3
-    assert largest_share(ranged(rows, ["key"]), F.col(BLOCK)) < 0.2
+    assert largest_share(ranged(rows, ["key"], from_scan=True), F.col(BLOCK)) < 0.2
 
 
 def test_no_tie_is_broken_by_the_place_of_an_arbitrary_copy(skewed, tmp_path):
@@ -175,7 +176,8 @@ def test_shortest_paths_follow_long_chains(spark, either_scale):
     assert sorted(paths) == sorted(all_shortest_paths(edges))
 
 
-def test_huber_fits_reach_the_least_loss_on_hard_groups(spark, either_scale):
+@pytest.mark.parametrize("start_rows", [100, 50_000])
+def test_huber_fits_reach_the_least_loss_on_hard_groups(spark, either_scale, start_rows):
     dice = np.random.default_rng(5)
     x = dice.uniform(0.1, 30, (1500, 2))
     line = 3 + x @ [2.5, 0.4]
@@ -189,7 +191,7 @@ def test_huber_fits_reach_the_least_loss_on_hard_groups(spark, either_scale):
     }
     rows = [(key, *point) for key, (xs, ys) in groups.items() for point in np.c_[xs, ys].tolist()]
     points = few_rows(spark, rows, "key bigint, a double, b double, y double")
-    fits = fit_huber(points, "key", ["a", "b"], "y").table.frame.collect()
+    fits = fit_huber(points, "key", ["a", "b"], "y", start_rows=start_rows).table.frame.collect()
     assert {fit.key: fit.rows for fit in fits} == {key: len(ys) for key, (_, ys) in groups.items()}
     for fit in fits:
         loss = huber_loss(*groups[fit.key], fit.coefficients)

@@ -52,6 +52,14 @@ def test_the_table_is_snappy_by_date_in_limited_files(spark, tmp_path, regroup,
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"SNAPPY"}
 
 
+@pytest.mark.parametrize(("regroup", "sizes"), [(True, [6]), (False, [1, 5])])
+def test_only_the_option_decides_where_late_rows_go(spark, tmp_path, either_scale, regroup, sizes):
+    days = {"fri.parquet": [trip()] * 5, "sat.parquet": [trip(SATURDAY_NOON)] * 5 + [trip()]}
+    raw = write_files(tmp_path / "raw", {name: trip_file(rows) for name, rows in days.items()})
+    process_folder(spark, raw, str(tmp_path / "out"), ProcessOptions(regroup=regroup))
+    assert file_sizes(tmp_path / "out") == {"2024-01-05": sizes, "2024-01-06": [5]}
+
+
 @pytest.mark.parametrize(
     ("names", "loaded", "kept", "dated"),
     [

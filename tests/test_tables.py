@@ -126,7 +126,7 @@ def test_overwriting_leaves_no_old_folder_whatever_the_session_says(spark, table
 
 @pytest.mark.parametrize(("clustered", "files"), [(True, 4), (False, 1)])
 def test_clustered_rows_are_written_where_they_are(
-    spark, table, folder, as_if_large, clustered, files
+    spark, table, folder, either_scale, clustered, files
 ):
     table.clustered = clustered
     table.overwrite(spark.range(8, numPartitions=4).select(F.lit(MONDAY), "id").toDF("day", "n"))

@@ -1,24 +1,15 @@
 """PageRank and shortest paths over weighted edges with columns ``source``, ``target``, ``weight``.
 
-Trips aggregate to few edges, however many there are. While the measured graph fits one task it is
-iterated in NumPy, which saves a Spark job per step; a larger graph is iterated by joins instead.
+Each step of either is a join of the edges with the nodes' state, an aggregation and a checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
 from tripmart.operators.joins import KeyedRows, lookup
-from tripmart.session import SINGLE_TASK_ROWS
-
-SCORES = "node bigint, score double"
-PATHS = "source bigint, target bigint, length bigint"
 
 
 def weighted_degrees(edges: DataFrame) -> DataFrame:
@@ -38,52 +29,6 @@ def pagerank(edges: Measured, damping: float = 0.85, tolerance: float = 1e-12) -
     at a dead end, it jumps to any node. Steps repeat until the scores change by less than
     ``tolerance`` in total, which they must, since each step shrinks the change by ``damping``.
     """
-    if not _fits_one_task(edges):
-        return _pagerank_by_joins(edges, damping, tolerance)
-
-    def iterate(table: pa.Table) -> pa.Table:
-        nodes, source, target, weight = _indexed(table)
-        outgoing = np.bincount(source, weight, len(nodes))
-        share = weight / outgoing[source]
-        scores, change = np.full(len(nodes), 1 / len(nodes)), 1.0
-        while change >= tolerance:
-            jump = (1 - damping + damping * scores[outgoing == 0].sum()) / len(nodes)
-            stepped = jump + damping * np.bincount(target, scores[source] * share, len(nodes))
-            scores, change = stepped, np.abs(stepped - scores).sum()
-        return pa.table({"node": nodes, "score": scores})
-
-    return edges.frame.groupBy().applyInArrow(iterate, SCORES)
-
-
-def shortest_paths(edges: Measured) -> DataFrame:
-    """The least total ``length`` from each ``source`` to every other ``target`` it can reach.
-
-    Weights are positive whole numbers.
-    """
-    if not _fits_one_task(edges):
-        return _shortest_paths_by_joins(edges)
-    context = edges.frame.sparkSession.sparkContext
-    graph = context.broadcast(_indexed(edges.frame.toArrow()))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, source, target, weight = graph.value
-        for origin in (origin for batch in batches for origin in batch["source"].to_numpy()):
-            lengths = np.where(nodes == origin, 0, np.inf)
-            improved = nodes == origin
-            while improved.any():
-                active, before = improved[source], lengths.copy()
-                np.minimum.at(lengths, target[active], before[source[active]] + weight[active])
-                improved = lengths < before
-            reached = np.isfinite(lengths) & (nodes != origin)
-            targets = nodes[reached]
-            columns = [np.full_like(targets, origin), targets, lengths[reached].astype(np.int64)]
-            yield pa.record_batch(columns, names=["source", "target", "length"])
-
-    origins = edges.frame.select("source").repartition(context.defaultParallelism, "source")
-    return origins.distinct().mapInArrow(search, PATHS)
-
-
-def _pagerank_by_joins(edges: Measured, damping: float, tolerance: float) -> DataFrame:
     nodes = measure(weighted_degrees(edges.frame))
     size, by_source = max(nodes.rows, 1), KeyedRows(edges.frame, ["source"])
     score, outgoing = F.col("score"), F.col("outgoing")
@@ -115,8 +60,12 @@ def _pagerank_by_joins(edges: Measured, damping: float, tolerance: float) -> Dat
         )
 
 
-def _shortest_paths_by_joins(edges: Measured) -> DataFrame:
-    """Extend the paths that just improved by one edge, until none improves."""
+def shortest_paths(edges: Measured) -> DataFrame:
+    """The least total ``length`` from each ``source`` to every other ``target`` it can reach.
+
+    Weights are positive whole numbers. The paths that just improved are extended by one edge, until
+    none improves.
+    """
     steps = edges.select(F.col("source").alias("via"), "target", "weight")
     length, fresh = F.col("length"), F.col("fresh")
     candidates = edges.frame.select(
@@ -137,14 +86,3 @@ def _shortest_paths_by_joins(edges: Measured) -> DataFrame:
             "source", "target", length + F.col("weight"), fresh
         )
         candidates = paths.withColumn("fresh", F.lit(False)).union(longer)
-
-
-def _fits_one_task(edges: Measured) -> bool:
-    return edges.rows <= SINGLE_TASK_ROWS.of(edges.frame.sparkSession)
-
-
-def _indexed(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted nodes, then each edge's two ends as positions among them, and its weight."""
-    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    return nodes, positions[: len(edges)], positions[len(edges) :], edges["weight"].to_numpy()

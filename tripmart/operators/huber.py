@@ -7,7 +7,6 @@ group's rows, and two or three steps usually do.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import combinations_with_replacement
@@ -20,16 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
 
-from tripmart.operators.checkpoints import Measured, checkpoint_observing, measure
+from tripmart.operators.checkpoints import Measured, checkpoint, checkpoint_observing, measure
 from tripmart.operators.joins import KeyedRows, lookup
 from tripmart.operators.records import map_records
 from tripmart.schemas import schema_of
-from tripmart.session import SINGLE_TASK_ROWS
-
-logger = logging.getLogger(__name__)
 
 START_SAMPLE_ROWS = 50_000
-MAX_STEPS = 200
 LEAST_DAMPING = 1e-6
 
 # A search ends when the next step promises less than this share of the loss, or next to nothing.
@@ -114,26 +109,30 @@ class _Search:
 
 
 def fit_huber(
-    points: DataFrame, key: str, features: Sequence[str], target: str, threshold: float = 1.0
+    points: DataFrame,
+    key: str,
+    features: Sequence[str],
+    target: str,
+    threshold: float = 1.0,
+    start_rows: int = START_SAMPLE_ROWS,
 ) -> HuberFits:
     """Fit ``target`` to finite ``features`` for each value of a numeric ``key``, null included.
 
     Residuals up to ``threshold`` count squared; larger ones count only in proportion to their size.
+    About ``start_rows`` of each group give its warm start. Steps go on until every fit has settled.
     """
     terms = ["1D", *(f"_x{i}" for i in range(len(features)))]
     values = [F.col(name).cast("double") for name in (*features, target)]
-    keyed = KeyedRows(points.select(key, *values).toDF("_key", *terms[1:], "_y"), ["_key"])
-    searches = _starts(keyed, terms[1:], threshold)
-    for step in range(MAX_STEPS + 1):
+    training = checkpoint(points.select(key, *values).toDF("_key", *terms[1:], "_y"))
+    keyed = KeyedRows(training, ["_key"])
+    searches = _starts(keyed, terms[1:], threshold, start_rows)
+    while True:
         searches, seen = checkpoint_observing(
             searches, groups=F.count("*"), unsettled=F.count_if(~F.col("search.settled"))
         )
         if not seen["unsettled"]:
             break
-        if step == MAX_STEPS:
-            logger.warning("%d fits were still improving after %d steps", seen["unsettled"], step)
-        else:
-            searches = _stepped(searches, seen["unsettled"], keyed, terms, threshold)
+        searches = _stepped(searches, seen["unsettled"], keyed, terms, threshold)
     fits = searches.select(
         F.col("_key").alias(key),
         "rows",
@@ -143,9 +142,8 @@ def fit_huber(
     return HuberFits(Measured(fits, seen["groups"]), key, tuple(features))
 
 
-def _starts(points: KeyedRows, features: Sequence[str], threshold: float) -> DataFrame:
-    """Fit a sample of each group in a task. For a small group that is the whole answer."""
-    limit = min(START_SAMPLE_ROWS, max(SINGLE_TASK_ROWS.of(points.rows.sparkSession), 100))
+def _starts(points: KeyedRows, features: Sequence[str], threshold: float, limit: int) -> DataFrame:
+    """Fit a sample of each group in a task, as the first trial for all of its rows."""
     schema = schema_of(_key=points.rows.schema["_key"].dataType, rows=LongType(), search=_SEARCH)
     layout = to_arrow_schema(schema)
 
@@ -153,13 +151,9 @@ def _starts(points: KeyedRows, features: Sequence[str], threshold: float) -> Dat
         x = np.column_stack([np.ones(len(sample)), *(sample[name] for name in features)])
         y = sample["_y"].to_numpy()
         search = _Search(np.linalg.lstsq(x, y, 1e-10)[0].tolist())
-        for _ in range(MAX_STEPS):
+        while not search.settled:
             search = search.advanced(_sums(x, y - x @ search.trial, threshold), len(y))
-            if search.settled:
-                break
-        rows = sample["count"][0].as_py()
-        if rows > len(y):
-            search = _Search(search.best, damping=0.01)
+        search, rows = _Search(search.best, damping=0.01), sample["count"][0].as_py()
         record = {"_key": sample["_key"][0].as_py(), "rows": rows, "search": asdict(search)}
         return pa.Table.from_pylist([record], layout)
 

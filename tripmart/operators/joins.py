@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.checkpoints import Measured, measure
-from tripmart.operators.plan_facts import has_aggregation
 from tripmart.session import BROADCAST_BYTES
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
@@ -41,9 +41,10 @@ def lookup(
     *,
     match_nulls: bool = False,
     skewed_like: DataFrame | None = None,
+    from_scan: bool = False,
 ) -> DataFrame:
     """Match ``rows`` with one ``table``, as ``KeyedRows`` describes."""
-    return KeyedRows(rows, keys, skewed_like).match(table, how, match_nulls=match_nulls)
+    return KeyedRows(rows, keys, skewed_like, from_scan).match(table, how, match_nulls=match_nulls)
 
 
 def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
@@ -57,19 +58,18 @@ def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
     return lookup(stored, wanted, wanted.frame.columns, "semi", match_nulls=True)
 
 
-def tie_breaker(rows: DataFrame) -> Column:
+def tie_breaker(rows: DataFrame, *, from_scan: bool = False) -> Column:
     """A number that varies among identical rows, and that a row gets again when its task is rerun.
 
-    It is the row's partition, plus its place in its file as long as that is known. The place splits
-    even copies that compress so well that a single task reads them all.
+    It is the row's partition. Rows that come straight ``from_scan`` add their place in their file,
+    if they have one, which splits even copies that compress so well that one task reads them all.
+    After ``distinct`` the place would be that of whichever copy came first, which a rerun may change.
     """
-    try:
-        place = rows.metadataColumn("_metadata")["row_index"]
-        # After ``distinct`` it is the place of whichever copy came first, which a rerun may change.
-        has_place = not has_aggregation(rows.select(place))
-    except AnalysisException:
-        has_place = False
-    return F.spark_partition_id() + (F.zeroifnull(place) if has_place else 0)
+    if from_scan:
+        with suppress(AnalysisException):
+            place = rows.metadataColumn("_metadata")["row_index"]
+            return F.spark_partition_id() + F.zeroifnull(place)
+    return F.spark_partition_id()
 
 
 @dataclass(frozen=True)
@@ -78,12 +78,14 @@ class KeyedRows:
 
     A table whose measured size allows it is broadcast, and the rows do not move at all. Beyond that
     both sides are shuffled, with the rows of each hot key spread over several tasks. Hot keys are
-    found once, in a sample of the rows or of a cheaper table that is ``skewed_like`` them.
+    found once, in a sample of the rows or of a cheaper table that is ``skewed_like`` them. See
+    ``tie_breaker`` for ``from_scan``.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     skewed_like: DataFrame | None = None
+    from_scan: bool = False
 
     def match(self, table: Measured, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
         """A left, inner, semi or anti join of the rows with ``table``."""
@@ -93,7 +95,7 @@ class KeyedRows:
 
         if self._hot_keys.rows:
             pieces = F.coalesce("_pieces", F.lit(1))
-            rows = rows.withColumn("_salt", tie_breaker(rows))
+            rows = rows.withColumn("_salt", tie_breaker(rows, from_scan=self.from_scan))
             rows = self._salted(rows, F.pmod("_salt", pieces).cast("int"))
             other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys = [*keys, "_salt"]

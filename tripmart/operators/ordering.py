@@ -19,14 +19,14 @@ BLOCK = "_block"
 SERIAL = "_serial"
 
 
-def ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def ranged(rows: DataFrame, order: Sequence[str], *, from_scan: bool = False) -> DataFrame:
     """Shuffle rows into consecutive ranges of ``order`` and tag each with its ``BLOCK``.
 
     Ties are broken, so even a flood of identical rows is split. Spark samples the range bounds
     anew on every evaluation: checkpoint the result before using it twice.
     """
     return (
-        rows.withColumn("_tie_breaker", tie_breaker(rows))
+        rows.withColumn("_tie_breaker", tie_breaker(rows, from_scan=from_scan))
         .repartitionByRange(*order, "_tie_breaker")
         .select(*rows.columns, F.spark_partition_id().alias(BLOCK))
     )
@@ -47,10 +47,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
 
 def number_within(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    from_scan: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, however many or large the groups are."""
-    blocks = _sorted_blocks(rows, [*groups, *order])
+    blocks = _sorted_blocks(rows, [*groups, *order], from_scan)
     # A group has at most one run per block, which bounds this window.
     earlier = F.sum("_size").over(Window.partitionBy(*groups).orderBy(BLOCK)) - F.col("_size")
     shifts = _runs(blocks, groups).select(
@@ -60,9 +65,9 @@ def number_within(
     return shifted.select(*rows.columns, (F.col(SERIAL) + F.col("_shift")).alias(name))
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Sequence[str], from_scan: bool = False) -> DataFrame:
     """Sorted blocks in which ``SERIAL`` rises by one from each row to the next."""
-    blocks = ranged(rows, order).sortWithinPartitions(*order)
+    blocks = ranged(rows, order, from_scan=from_scan).sortWithinPartitions(*order)
     return checkpoint(blocks.withColumn(SERIAL, F.monotonically_increasing_id()))
 
 

@@ -84,7 +84,7 @@ class WholeRun:
 
     def build_facts(self) -> None:
         """Replace the facts, keyed by the stored dimensions."""
-        self.star.rebuild_facts(self.processed_trips)
+        self.star.rebuild_facts(self.processed_trips, from_scan=True)
 
     def add_files(self, after_run: int) -> None:
         """Add what later ingest runs landed. Both tables take each of these runs only once."""

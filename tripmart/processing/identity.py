@@ -26,10 +26,12 @@ def collapse_repeats(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_trips_by_file(raw: DataFrame) -> DataFrame:
+def number_trips_by_file(raw: DataFrame, *, from_scan: bool = False) -> DataFrame:
     """Give each accepted trip a ``trip_no`` that depends on nothing but its own file's content."""
     trips = raw.where(is_accepted()).select("source_file", *REQUIRED_COLUMNS)
-    numbered = number_within(trips, ["source_file"], REQUIRED_COLUMNS, "trip_no")
+    numbered = number_within(
+        trips, ["source_file"], REQUIRED_COLUMNS, "trip_no", from_scan=from_scan
+    )
     return numbered.select("source_file", "trip_no", *REQUIRED_COLUMNS)
 
 
@@ -48,4 +50,4 @@ def stable_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the fact table's ``trip_id``, the pair of ``source_file`` and ``trip_no`` is safe for
     other tables to refer to.
     """
-    return number_trips_by_file(raw_trips(spark, data_dir))
+    return number_trips_by_file(raw_trips(spark, data_dir), from_scan=True)

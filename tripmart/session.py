@@ -60,8 +60,6 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.tripmart.broadcastBytes", 32 * 1024 * 1024)
-SINGLE_TASK_ROWS = Limit("spark.tripmart.singleTaskRows", 500_000)
-SMALL_WRITE_BYTES = Limit("spark.tripmart.smallWriteBytes", 8 * 1024 * 1024)
 
 
 def create_session(

@@ -208,7 +208,7 @@ class PartitionedTable:
     def _grouped(self, rows: DataFrame) -> DataFrame:
         if FILE_GROUP in rows.columns:
             return rows.repartition(self.partition_column, FILE_GROUP).drop(FILE_GROUP)
-        return grouped_for_writing(rows, self.partition_column, clustered=self.clustered)
+        return rows if self.clustered else grouped_for_writing(rows, self.partition_column)
 
     def _write(self, rows: DataFrame, folder: Folder, keep_other_partitions: bool = False) -> int:
         return write_table(

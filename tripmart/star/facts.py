@@ -32,11 +32,14 @@ def build_dimensions(trips: DataFrame) -> tuple[Measured, Measured]:
     return times, distances
 
 
-def with_keys(trips: DataFrame, times: Measured, distances: Measured) -> DataFrame:
+def with_keys(
+    trips: DataFrame, times: Measured, distances: Measured, *, from_scan: bool = False
+) -> DataFrame:
     """Add ``time_id`` and ``distance_id``. A trip without a pickup time gets a null ``time_id``."""
     keyed = trips
     for dimension, members in ((TIME_DIMENSION, times), (DISTANCE_DIMENSION, distances)):
-        keyed = lookup(keyed, dimension.keys(members), [dimension.value_column], skewed_like=trips)
+        keys, value = dimension.keys(members), [dimension.value_column]
+        keyed = lookup(keyed, keys, value, skewed_like=trips, from_scan=from_scan)
     return keyed
 
 
@@ -48,9 +51,10 @@ def with_trip_ids(facts: DataFrame, first_id: int = 0) -> DataFrame:
     return facts.withColumn("trip_id", F.monotonically_increasing_id() + first_id)
 
 
-def build_facts(trips: DataFrame) -> DataFrame:
+def build_facts(trips: DataFrame, *, from_scan: bool = False) -> DataFrame:
     """The fact table of processed trips, keyed by dimensions made from the same trips."""
-    return with_trip_ids(with_keys(trips, *build_dimensions(trips))).select(*FACT_COLUMNS)
+    keyed = with_keys(trips, *build_dimensions(trips), from_scan=from_scan)
+    return with_trip_ids(keyed).select(*FACT_COLUMNS)
 
 
 def store_by_date_key(trips: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +76,7 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The keys are those of ``time_dimension`` and ``distance_dimension`` on the same dataset.
     """
-    return build_facts(clean_trips(raw_trips(spark, data_dir)))
+    return build_facts(clean_trips(raw_trips(spark, data_dir)), from_scan=True)
 
 
 def fact_by_date_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,10 @@ class StarSchema:
         self.times = StoredDimension(spark, root, time)
         self.distances = StoredDimension(spark, root, distance)
 
-    def rebuild(self, trips: DataFrame) -> None:
+    def rebuild(self, trips: DataFrame, *, from_scan: bool = False) -> None:
         """Replace all three tables by those of the processed ``trips``."""
         self.rebuild_dimensions(trips)
-        self.rebuild_facts(trips)
+        self.rebuild_facts(trips, from_scan=from_scan)
 
     def rebuild_dimensions(self, trips: DataFrame) -> None:
         """Replace both dimensions. The star is incomplete until its facts are rebuilt as well."""
@@ -97,9 +97,13 @@ class StarSchema:
             self.spark, lambda: self.times.rebuild(trips), lambda: self.distances.rebuild(trips)
         )
 
-    def rebuild_facts(self, trips: DataFrame) -> None:
-        """Replace the facts, taking their keys from the dimensions as stored."""
-        keyed = with_keys(trips, self.times.members(), self.distances.members())
+    def rebuild_facts(self, trips: DataFrame, *, from_scan: bool = False) -> None:
+        """Replace the facts, taking their keys from the dimensions as stored.
+
+        Trips that come straight ``from_scan`` of a table can be spread more evenly.
+        """
+        members = self.times.members(), self.distances.members()
+        keyed = with_keys(trips, *members, from_scan=from_scan)
         self._write_facts(keyed, first_id=0, delivery=None)
 
     def load(self, trips: DataFrame, delivery: str) -> None:
@@ -149,7 +153,7 @@ class StarSchema:
             members, key = stored.members(), stored.dimension.key_column
             if wanted := [name for name in attributes if name in members.frame.columns]:
                 labels = members.select(key, *wanted)
-                described = lookup(described, labels, [key], skewed_like=facts)
+                described = lookup(described, labels, [key], skewed_like=facts, from_scan=True)
         return described
 
     def publish(self) -> None:
@@ -175,7 +179,7 @@ class StarSchema:
         dated = keyed.withColumn("pickup_month", month_start(F.col("pickup_date")))
         # Months are so few that every task may write to each of them.
         if partition != "pickup_month":
-            dated = grouped_for_writing(dated, partition, clustered=False)
+            dated = grouped_for_writing(dated, partition)
         facts = with_trip_ids(dated, first_id)
         record = self._facts.write(
             facts.select(*self._fact_columns()),
@@ -200,7 +204,7 @@ def build_star(
 ) -> StarSchema:
     """Replace the star below ``root`` by that of a stored processed table."""
     star = StarSchema(spark, root, options)
-    star.rebuild(read_processed(spark, processed_dir))
+    star.rebuild(read_processed(spark, processed_dir), from_scan=True)
     return star
 
 
