@@ -33,6 +33,8 @@ def test_the_stages_one_by_one(run, source, tmp_path):
     run("ingest", source, root / "raw", root / "metadata")
     run("process", root / "raw", root / "processed", "--max-rows-per-file", 1)
     run("compact", root / "processed")
+    assert len(list(root.glob("processed/pickup_date=*/*.parquet"))) == 2
+    run("compact", root / "processed", "--max-rows-per-file", 10)
     run("star", root / "processed", root, "--calendar-weekend")
     assert len(list(root.glob("processed/pickup_date=*/*.parquet"))) == 1
     assert "weekday" in run("sql", root, "SELECT day_type FROM time_dimension")

@@ -21,6 +21,8 @@ from tripmart.processing.sampling import estimate_totals, random_sample
 from tripmart.schemas import FARE, PROCESSED_TRIPS
 from tripmart.sources.conform import MissingColumnsError
 from tripmart.sources.dataset import raw_trips
+from tripmart.sources.files import plain_name
+from tripmart.sources.load_table import UnfinishedTableError
 from tripmart.sources.parquet import ForeignFilesError
 from tripmart.sources.partitioned_table import PartitionedTable
 from tripmart.sources.trip_folder import read_trip_folder
@@ -190,7 +192,8 @@ def test_a_delivery_is_added_once_and_rewrites_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(ProcessedTable, "_write"), (LandingTable, "apply_revisions")]
+    ("owner", "step"),
+    [(ProcessedTable, "_write"), (ProcessedTable, "_swap_in"), (LandingTable, "apply_revisions")],
 )
 def test_corrections_rewrite_only_changed_dates_and_survive_a_stop(spark, tmp_path, owner, step):
     late = trip(fare=1.0, source_file="late.parquet")
@@ -209,6 +212,44 @@ def test_corrections_rewrite_only_changed_dates_and_survive_a_stop(spark, tmp_pa
     assert saturday and saturday.items() < stamps(tmp_path / "table").items()
 
 
+def stored_with(spark, folder, rows, options=None):
+    landing, raw = LandingTable(spark, str(folder / "landing")), frame(spark, rows)
+    landing.land(raw)
+    ProcessedTable(spark, str(folder / "table"), options).overwrite(clean_trips(raw))
+    return landing, ProcessedTable(spark, str(folder / "table"))
+
+
+def test_a_correction_reads_no_unrelated_file_and_keeps_the_layout(spark, tmp_path):
+    others = [trip(source_file="b.parquet"), trip(SATURDAY_NOON, source_file="b.parquet")]
+    options = ProcessOptions(max_rows_per_file=2, regroup=True)
+    landing, table = stored_with(spark, tmp_path, [trip()] * 3 + others, options)
+    other_file = tmp_path.glob(f"landing/*={plain_name('b.parquet')}/*.parquet")
+    for path in [*other_file, *tmp_path.glob("table/*=2024-01-06/*.parquet")]:
+        path.write_bytes(b"ruined for the test, so that reading it would fail")
+    corrected = [trip(revision=1), trip(fare=12.0, revision=1)]
+    apply_corrections(landing, table, frame(spark, corrected, "reissued_trips"))
+    assert sorted(row[FARE] for row in table.read(["2024-01-05"]).collect()) == [10.0, 10.0, 12.0]
+    files = tmp_path.glob("table/*=2024-01-05/*.parquet")
+    assert sorted(pq.read_metadata(path).num_rows for path in files) == [1, 2]
+
+
+def test_corrections_that_could_spoil_the_table_are_refused(spark, tmp_path):
+    first, second = (frame(spark, [trip(fare=1.0, revision=n)], "reissued_trips") for n in (1, 2))
+    sampled = stored_with(spark, tmp_path / "sampled", [trip()], ProcessOptions(fraction=0.1))
+    with pytest.raises(ValueError, match="sample"):
+        apply_corrections(*sampled, first)
+
+    landing, table = stored_with(spark, tmp_path, [trip()])
+    with stopped_at(LandingTable, "apply_revisions"):
+        apply_corrections(landing, table, first)
+    with pytest.raises(UnfinishedTableError):
+        apply_corrections(landing, table, second)
+
+    table.overwrite(clean_trips(frame(spark, [trip(miles=9.0)])))
+    with pytest.raises(ValueError, match="lacks trips"):
+        apply_corrections(landing, table, second)
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """A table limited to ten rows per file, in which every trip's fare tells its source file."""
@@ -220,7 +261,7 @@ def fragmented(spark, tmp_path):
         for place in range(size)
     ]
     trips = clean_trips(frame(spark, rows), carry=["source_file"]).coalesce(1)
-    table = ProcessedTable(spark, str(tmp_path / "table"), max_rows_per_file=10)
+    table = ProcessedTable(spark, str(tmp_path / "table"), ProcessOptions(max_rows_per_file=10))
     store_by_source_file(table, trips)
     files = [pq.ParquetFile(path).read() for path in stamps(tmp_path / "table")]
     assert all(len(file[FARE].unique()) == 1 for file in files)
@@ -245,7 +286,7 @@ def test_compaction_gives_fewest_files_and_spares_tidy_dates(fragmented, tmp_pat
 @pytest.mark.parametrize("afterwards", [False, True])
 def test_compaction_survives_a_stop(fragmented, afterwards):
     table, trips = fragmented
-    with stopped_at(PartitionedTable, "overwrite_partitions", afterwards=afterwards):
+    with stopped_at(PartitionedTable, "_swap_in", afterwards=afterwards):
         compact(table, ["2024-01-05"])
     assert compact(table) == 2
     assert_same_rows(table.read(), trips)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import trip, trip_file, write_files
 from tripmart import streaming
-from tripmart.processing.job import ProcessedTable
+from tripmart.processing.job import ProcessedTable, ProcessOptions
 from tripmart.schemas import PICKUP, RAW_TRIPS
 from tripmart.sources.dataset import raw_trips, read_table
 from tripmart.sql import statement_for
@@ -63,7 +63,7 @@ def test_rows_that_name_no_file_get_the_name_of_their_own(spark, tmp_path, targe
 
 
 def test_processing(spark, stream_roughly, expected, target):
-    table = ProcessedTable(spark, target, max_rows_per_file=100)
+    table = ProcessedTable(spark, target, ProcessOptions(max_rows_per_file=100))
     stream_roughly(lambda stream: tables.processing_job(stream, table))
     assert_same_rows(table.read(), expected(streaming.stream_process_trips))
     assert max(pq.read_metadata(path).num_rows for path in Path(target).rglob("*.parquet")) == 100

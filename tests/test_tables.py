@@ -13,7 +13,7 @@ from tripmart.sources.dataset import few_rows
 from tripmart.sources.folders import Folder
 from tripmart.sources.ledger import Ledger
 from tripmart.sources.load_table import LoadTable, UnfinishedTableError
-from tripmart.sources.partitioned_table import PartitionedTable
+from tripmart.sources.partitioned_table import NULL_PARTITION, PartitionedTable
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -52,6 +52,68 @@ def test_a_ledger_keeps_order_and_finds_names(spark, folder):
     assert ledger.to_frame(schema_of(n=LongType())).count() == 11
 
 
+def test_a_name_counts_only_once_its_record_is_there(spark, folder):
+    ledger = Ledger(Folder(spark, str(folder)))
+    with stopped_at(Folder, "write_text", call=2):
+        ledger.append({}, "stopped")
+    assert ledger.find("stopped") is None
+    ledger.append({}, "another")
+    assert ledger.find("stopped") is None and ledger.find("another")["record_no"] == 1
+
+
+@pytest.fixture
+def jvm_calls(spark, monkeypatch):
+    """Every method call that Python sends to the JVM from now on."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *args, **kwargs):
+        if command.startswith("c\n"):
+            calls.append(command.split("\n")[2])
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    return calls
+
+
+def test_a_long_ledger_is_never_listed(spark, folder, jvm_calls):
+    ledger = Ledger(Folder(spark, str(folder)))
+    ledger.append({}, "first")
+    for number in range(2, 5001):
+        (folder / f"{number:010d}.json").write_text(f'{{"record_no": {number}}}')
+    jvm_calls.clear()
+    assert ledger.last()["record_no"] == 5000
+    assert ledger.append({}, "next")["record_no"] == 5001
+    assert "listStatus" not in jvm_calls and len(jvm_calls) < 100
+    assert ledger.find("first")["record_no"] == 1
+    assert len(jvm_calls) < 120
+
+
+def test_an_append_makes_no_call_per_file(spark, table, folder, jvm_calls):
+    table.max_rows_per_file, counts = 1, []
+    for files in (2, 200):
+        delivery = spark.range(files).select(F.lit(MONDAY), "id").toDF("day", "n")
+        jvm_calls.clear()
+        table.append(delivery)
+        counts.append(len(jvm_calls))
+    assert counts[1] < counts[0] + 20
+    assert len(list(folder.glob(f"day={MONDAY}/*.parquet"))) == 203
+
+
+@pytest.mark.parametrize("call", [1, 2, 3, 4, 5, 6])
+def test_a_swap_happens_once_wherever_it_stopped(spark, table, folder, call):
+    def swap():
+        table.recover()
+        raised = table.read([str(MONDAY)]).withColumn("n", F.col("n") + 10)
+        table.swap_partitions(raised, "raise", including=[NULL_PARTITION])
+
+    with stopped_at(Folder, "move", call=call):
+        swap()
+    swap()
+    assert numbers(table) == [11]
+    assert len(list(folder.glob("_replaced/day=*/*/*.parquet"))) == 2
+
+
 def test_a_load_counts_only_once_it_is_recorded(spark, folder):
     loads = LoadTable(spark, str(folder))
     loads.write(rows(spark, (MONDAY, 1)), partition_by=["day"])

@@ -113,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     compaction = add("compact", _compact, "processed")
     compaction.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
-    compaction.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    compaction.add_argument("--max-rows-per-file", type=int, help="instead of the table's own limit")
 
     stream = add("stream", _stream, "source", "target", "progress")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
@@ -192,8 +192,9 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files of a processed table."""
-    limit = arguments.max_rows_per_file
-    compact(ProcessedTable(spark, arguments.processed, max_rows_per_file=limit), arguments.dates)
+    table = ProcessedTable(spark, arguments.processed)
+    table.max_rows_per_file = arguments.max_rows_per_file or table.max_rows_per_file
+    compact(table, arguments.dates)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:

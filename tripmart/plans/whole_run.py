@@ -14,7 +14,13 @@ from tripmart.ingest.rows import TableDelivery
 from tripmart.plans.run_log import WHOLE_RUN, RunLog
 from tripmart.plans.storage import FileIntake, Intake, RowIntake, Storage
 from tripmart.processing.cleaning import METER_READINGS, clean_trips
-from tripmart.processing.job import ALL_ROWS, ProcessOptions, ProcessReport, process_into
+from tripmart.processing.job import (
+    ALL_ROWS,
+    ProcessedTable,
+    ProcessOptions,
+    ProcessReport,
+    process_into,
+)
 from tripmart.quality.balances import control_totals
 from tripmart.session import in_parallel, new_work_folder
 from tripmart.sources.conform import conform
@@ -49,7 +55,7 @@ class WholeRun:
         self.processing = processing
         self.incremental = incremental
         self.manifest = Manifest(storage.spark, storage.metadata)
-        self.processed = processing.table(storage.spark, storage.processed)
+        self.processed = ProcessedTable(storage.spark, storage.processed, processing)
         self.star = StarSchema(storage.spark, storage.root, star)
         self.log = RunLog(storage)
         self._basis = f"{processing}, {star}, {storage.corrections()} corrections"

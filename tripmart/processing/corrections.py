@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.functions.trips import is_accepted, pickup_date
-from tripmart.ingest.landing import LandingTable, diff_revisions
-from tripmart.operators.checkpoints import checkpoint, measure
-from tripmart.operators.joins import lookup
+from tripmart.ingest.landing import LandingTable
+from tripmart.operators.checkpoints import checkpoint, checkpoint_observing, measure
+from tripmart.operators.joins import KeyedRows
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
 from tripmart.processing.maintenance import changes_by_date, data_files
+from tripmart.schemas import REQUIRED_COLUMNS
 from tripmart.session import in_parallel, new_work_folder
 from tripmart.sources.dataset import raw_trips, read_table
+from tripmart.sources.ledger import Ledger
+from tripmart.sources.load_table import UnfinishedTableError
 
 logger = logging.getLogger(__name__)
 
@@ -22,19 +25,49 @@ logger = logging.getLogger(__name__)
 def apply_corrections(landing: LandingTable, table: ProcessedTable, revised: DataFrame) -> None:
     """Land corrected files, and rewrite the pickup dates on which they change an accepted trip.
 
-    A date is made anew from all landed files, because late trips reach it from any of them. The
-    landing table changes last, so a call that stopped finds the same dates when it is repeated.
+    Only the replaced files and those dates are read: the trips that a file lost are taken out of
+    them by count, and those that it gained are added. A call that stopped must be repeated before
+    any other correction. A sampled table is refused, since it holds no known part of a file.
     """
-    corrected = landing.current_rows(revised)
-    files = measure(corrected.select("source_file").distinct())
-    replaced = landing.read(files.frame.toArrow()["source_file"].to_pylist())
-    changes = diff_revisions(replaced, corrected).where(is_accepted())
-    if dates := table.partitions_of(changes.select(pickup_date())):
-        others = lookup(landing.read(), files, ["source_file"], "anti")
-        trips = clean_trips(others).union(clean_trips(corrected))
-        table.rewrite_partitions(trips.where(table.partition_text().isin(dates)), including=dates)
+    if table.options.fraction != 1:
+        raise ValueError(f"{table.folder.path} is a sample; process it anew instead")
+    digest = F.sum(F.xxhash64("source_file", "revision", *REQUIRED_COLUMNS).cast("decimal(38)"))
+    revised, seen = checkpoint_observing(revised, digest=digest.cast("string"))
+    log = Ledger(table.folder / "_corrections")
+    started = log.last()
+    if started is None or started["finished"]:
+        started = log.append({"finished": False, **seen})
+    elif started["digest"] != seen["digest"]:
+        raise UnfinishedTableError(f"Repeat the stopped correction of {table.folder.path} first")
+
+    change = f"correction {started['record_no']}"
+    if not table.has_applied(change):
+        corrected = landing.current_rows(revised)
+        files = corrected.select("source_file").distinct().toArrow()["source_file"].to_pylist()
+        _exchange(table, clean_trips(landing.read(files)), clean_trips(corrected), change)
     landing.apply_revisions(revised)
-    logger.info("%d corrected files changed %d dates", files.rows, len(dates))
+    log.append({"finished": True})
+
+
+def _exchange(table: ProcessedTable, old: DataFrame, new: DataFrame, change: str) -> None:
+    """Put the ``new`` trips in place of the ``old`` ones, on the dates where the two differ."""
+    lost, gained = old.exceptAll(new), new.exceptAll(old)
+    changes, seen = checkpoint_observing(
+        lost.withColumn("_lost", F.lit(True)).union(gained.withColumn("_lost", F.lit(False))),
+        dates=F.collect_set(table.partition_text()),
+    )
+    if not seen["dates"]:
+        return
+    lost, gained = (changes.where(F.col("_lost") == kind).drop("_lost") for kind in (True, False))
+    stored = KeyedRows(table.read(seen["dates"]), REQUIRED_COLUMNS, from_scan=True)
+    lost_trips = measure(lost.select(*REQUIRED_COLUMNS).distinct())
+    copies = checkpoint(stored.match(lost_trips, "semi", match_nulls=True))
+    if not lost.exceptAll(copies).isEmpty():
+        raise ValueError(f"{table.folder.path} lacks trips of the replaced files; process it anew")
+    others = stored.match(lost_trips, "anti", match_nulls=True)
+    trips = others.union(copies.exceptAll(lost).union(gained).hint("rebalance", "pickup_date"))
+    table.swap_partitions(trips, change, including=seen["dates"])
+    logger.info("Corrected files changed %d dates of %s", len(seen["dates"]), table.folder.path)
 
 
 def reprocess_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.processing.cleaning import clean_trips
@@ -14,38 +15,14 @@ from tripmart.processing.sampling import SAMPLE_FRACTION, random_sample
 from tripmart.schemas import PROCESSED_TRIPS, REQUIRED_COLUMNS
 from tripmart.session import in_parallel, new_work_folder, prepare
 from tripmart.sources.dataset import raw_trips, table_path
+from tripmart.sources.folders import Folder
 from tripmart.sources.partitioned_table import PartitionedTable
 from tripmart.sources.trip_folder import read_trip_folder
 
 logger = logging.getLogger(__name__)
 
 MAX_ROWS_PER_FILE = 10_000
-
-
-class ProcessedTable(PartitionedTable):
-    """Cleaned trips as snappy Parquet, in one folder per ``pickup_date``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        max_rows_per_file: int = MAX_ROWS_PER_FILE,
-        clustered: bool = True,
-    ) -> None:
-        super().__init__(
-            prepare(spark),
-            path,
-            PROCESSED_TRIPS,
-            "pickup_date",
-            max_rows_per_file=max_rows_per_file,
-            clustered=clustered,
-        )
-
-    def between(self, first: date, last: date) -> DataFrame:
-        """The trips from one date through another. Other dates' files are not even listed."""
-        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-        return self.read(map(date.isoformat, days)).where(F.col("pickup_date").between(first, last))
+OPTIONS_FILE = "_options.json"
 
 
 @dataclass(frozen=True)
@@ -60,11 +37,6 @@ class ProcessOptions:
     max_rows_per_file: int = MAX_ROWS_PER_FILE
     regroup: bool = False
 
-    def table(self, spark: SparkSession, path: str) -> ProcessedTable:
-        """The processed table at ``path``, to be written in this layout."""
-        limit = self.max_rows_per_file
-        return ProcessedTable(spark, path, max_rows_per_file=limit, clustered=not self.regroup)
-
     def trips_of(self, raw: DataFrame) -> DataFrame:
         """The processed trips of the drawn share of ``raw``."""
         return clean_trips(random_sample(raw, self.fraction, self.seed))
@@ -73,6 +45,40 @@ class ProcessOptions:
 ALL_ROWS = ProcessOptions()
 
 
+class ProcessedTable(PartitionedTable):
+    """Cleaned trips as snappy Parquet, in one folder per ``pickup_date``.
+
+    Without ``options``, those that the stored table was built with apply.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, options: ProcessOptions | None = None
+    ) -> None:
+        folder = Folder(prepare(spark), path)
+        if options is None and folder.has(OPTIONS_FILE):
+            options = ProcessOptions(**json.loads(folder.read_text(OPTIONS_FILE)))
+        self.options = options or ALL_ROWS
+        super().__init__(
+            spark,
+            path,
+            PROCESSED_TRIPS,
+            "pickup_date",
+            max_rows_per_file=self.options.max_rows_per_file,
+            clustered=not self.options.regroup,
+        )
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table, and store its options with it."""
+        written = super().overwrite(rows)
+        self.folder.write_text(OPTIONS_FILE, json.dumps(asdict(self.options)))
+        return written
+
+    def between(self, first: date, last: date) -> DataFrame:
+        """The trips from one date through another. Other dates' files are not even listed."""
+        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+        return self.read(map(date.isoformat, days)).where(F.col("pickup_date").between(first, last))
+
+
 @dataclass(frozen=True)
 class ProcessReport:
     """Rows in the input, and rows that reached the table."""
@@ -93,11 +99,18 @@ def process_into(
 ) -> ProcessReport:
     """Replace the processed table by the cleaned ``raw`` trips.
 
-    The trips are read once: Parquet footers give the loaded count, and the write gives the other.
+    The writing tasks count the rows that they load. Before a shuffle, a rerun task would count its
+    rows again, so with ``regroup`` the Parquet footers are consulted instead.
     """
     spark = raw.sparkSession
-    trips, table = options.trips_of(raw), options.table(spark, output_dir)
-    report = ProcessReport(*in_parallel(spark, raw.count, lambda: table.overwrite(trips)))
+    table = ProcessedTable(spark, output_dir, options)
+    if options.regroup:
+        trips = options.trips_of(raw)
+        report = ProcessReport(*in_parallel(spark, raw.count, lambda: table.overwrite(trips)))
+    else:
+        loaded = Observation()
+        written = table.overwrite(options.trips_of(raw.observe(loaded, F.count("*").alias("rows"))))
+        report = ProcessReport(loaded.get["rows"] if written else raw.count(), written)
     logger.info("Processed trips into %s: %s", output_dir, report)
     return report
 

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.totals import summed
 from tripmart.operators.checkpoints import checkpoint, measure
 from tripmart.operators.joins import lookup
+from tripmart.operators.ordering import number_rows
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
 from tripmart.session import new_work_folder
 from tripmart.sources.dataset import ingested_and_new_trips, raw_trips
-from tripmart.sources.files import FileStore
+from tripmart.sources.parquet import write_table
 from tripmart.sources.partitioned_table import FILE_GROUP, PartitionedTable
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 5_000_000
+
 
 def add_delivery(table: ProcessedTable, raw: DataFrame, delivery: str) -> None:
     """Add a delivery's cleaned trips to the dates they fall on, once per ``delivery`` name.
@@ -85,8 +83,8 @@ def compact(table: PartitionedTable, partitions: Iterable[str] | None = None) ->
     offsets = measure(files.select("file_path", "_rows_before"))
     located = table.read(untidy).select("*", "_metadata.file_path", "_metadata.row_index")
     file_no = F.floor((F.col("_rows_before") + F.col("row_index")) / limit)
-    numbered = lookup(located, offsets, ["file_path"])
-    table.rewrite_partitions(numbered.select(*table.schema.names, file_no.alias(FILE_GROUP)))
+    numbered = lookup(located, offsets, ["file_path"], from_scan=True)
+    table.swap_partitions(numbered.select(*table.schema.names, file_no.alias(FILE_GROUP)))
     logger.info("Compacted %d files in %d partitions", offsets.rows, len(untidy))
     return offsets.rows
 
@@ -94,30 +92,25 @@ def compact(table: PartitionedTable, partitions: Iterable[str] | None = None) ->
 def store_by_source_file(table: PartitionedTable, rows: DataFrame) -> None:
     """Fill a new table as one delivery per ``source_file`` would, but in a single job.
 
-    No data file mixes two source files. Spark's writer can only start a new file together with a
-    new folder, so each task writes its own files.
+    No data file mixes two source files, because each source file has writing tasks of its own: one,
+    or several if it is large.
     """
     if table.folder.exists():
         raise FileExistsError(table.folder.path)
-    store, partition = FileStore(table.folder.make()), table.partition_column
-    columns = [name for name in table.schema.names if name != partition]
-    limit = table.max_rows_per_file
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        files = (file for batch in batches for file in _runs(batch, "_delivery", limit))
-        for number, file in enumerate(files):
-            name = f"{partition}={file['_folder'][0]}/part-{task:05d}-{number:06d}.snappy.parquet"
-            with store.create(name) as stream:
-                pq.write_table(pa.table(file.select(columns)), stream, compression="snappy")
-        yield from ()
-
-    folder = table.partition_text()
-    delivery = F.concat_ws("/", folder, "source_file")
-    ordered = rows.sortWithinPartitions(partition, "source_file").select(
-        *columns, folder.alias("_folder"), delivery.alias("_delivery")
+    shares = F.explode(F.sequence(F.lit(1), F.ceil(F.col("count") / ROWS_PER_TASK))).alias("share")
+    work = rows.groupBy("source_file").count().select("source_file", shares)
+    tasks = number_rows(work, ["source_file", "share"], "task", start=0)
+    own_tasks = tasks.frame.groupBy("source_file").agg(
+        F.min("task").alias("_first_task"), F.count("*").alias("_tasks")
+    )
+    task = F.col("_first_task") + F.pmod(F.xxhash64(*table.schema.names), "_tasks")
+    dealt = lookup(rows, measure(own_tasks), ["source_file"], match_nulls=True)
+    write_table(
+        dealt.repartitionById(max(tasks.rows, 1), task.cast("int")).select(*table.schema.names),
+        table.folder.path,
+        [table.partition_column],
+        max_rows_per_file=table.max_rows_per_file,
     )
-    ordered.mapInArrow(write, ordered.schema).write.format("noop").mode("overwrite").save()
 
 
 def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +144,3 @@ def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("rows").alias("largest_file_rows"),
         )
     )
-
-
-def _runs(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch wherever ``column`` changes, and after ``limit`` rows unless that is 0."""
-    ends = pc.run_end_encode(batch[column]).run_ends.to_numpy()
-    for start, end in zip(np.r_[0, ends[:-1]], ends, strict=True):
-        step = limit or end - start
-        for offset in range(start, end, step):
-            yield batch.slice(offset, min(step, end - offset))

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARALLEL_JOBS = 8
 
 # Dates and hours are UTC, and columns match in any case. Microsecond timestamps carry Parquet
 # statistics, unlike Spark's default encoding. Adaptive execution is what splits an oversized
@@ -108,7 +109,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 

@@ -36,6 +36,10 @@ class Folder:
         """Whether there is anything at this path."""
         return self._fs.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name. Nothing is listed."""
+        return self._fs.exists(self._entry(name))
+
     def make(self) -> Folder:
         """Create the folder and its parents unless they are there already."""
         if not self._fs.mkdirs(self._location):
@@ -76,6 +80,18 @@ class Folder:
         if not self._fs.rename(self._entry(name), destination):
             raise OSError(f"Cannot move {self.path}/{name} to {target.path}/{target_name}")
 
+    def move_all(self, pattern: str, target: Folder) -> None:
+        """Move the entries that match a glob pattern into an existing folder, in one call."""
+        if not self.count(pattern):
+            return
+        jvm = self.spark._jvm
+        words = ["-mv", f"{escape_glob(self.path)}/{pattern}", escape_glob(target.path)]
+        arguments = self.spark.sparkContext._gateway.new_array(jvm.String, len(words))
+        arguments[:] = words
+        shell = getattr(jvm, "org.apache.hadoop.fs.FsShell")(self.spark._jsc.hadoopConfiguration())
+        if shell.run(arguments):
+            raise OSError(f"Cannot move {self.path}/{pattern} to {target.path}")
+
     def _entry(self, name: str) -> Any:
         return self._path_class(f"{self.path}/{name}")
 

@@ -23,22 +23,28 @@ class Ledger:
     """An append-only log with one JSON file per record, for one writer at a time.
 
     A record appears atomically, so appending one is the moment at which a job's work counts.
+    No lookup lists the history: records are named by their number, and a name has a folder of
+    pointers to its own records.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self._seen = 0
 
     def append(self, record: Record, name: str | None = None) -> Record:
         """Add a record with its number and time. If it has a ``name``, ``find`` can look it up."""
         number, now = self.size() + 1, datetime.now(UTC).strftime(TIME_FORMAT)
-        stamped = {"record_no": number, "recorded_at": now, **record}
-        tag = "entry" if name is None else _tag(name)
-        self.folder.write_text(f"{number:010d}-{tag}.json", json.dumps(stamped) + "\n")
+        stamped = {**record, "record_no": number, "recorded_at": now, "record_name": name}
+        # A pointer comes first, and means nothing unless its record follows under the same name.
+        if name is not None and not (pointers := self._pointers(name)).has(_file(number)):
+            pointers.write_text(_file(number), "")
+        self.folder.write_text(_file(number), json.dumps(stamped) + "\n")
         return stamped
 
     def find(self, name: str) -> Record | None:
         """The latest record that was appended under ``name``."""
-        return self._read(f"*-{_tag(name)}.json")
+        files = filter(self.folder.has, reversed(self._pointers(name).names("*.json")))
+        return next((record for record in map(self._read, files) if record["record_name"] == name), None)
 
     def last(self) -> Record | None:
         """The latest record, if there is any."""
@@ -47,26 +53,32 @@ class Ledger:
     def newest_first(self) -> Iterator[Record]:
         """Walk back through the records, reading only as many as are asked for."""
         for number in range(self.size(), 0, -1):
-            record = self._read(f"{number:010d}-*.json")
-            if record is None:
-                raise FileNotFoundError(f"Record {number} is missing from {self.folder.path}")
-            yield record
+            yield self._read(_file(number))
 
     def to_frame(self, schema: StructType) -> DataFrame:
         """All records as a table of the given fields."""
         spark = self.folder.spark
-        if not self.folder.exists():
+        if not self.size():
             return no_rows(spark, schema)
         return spark.read.schema(schema).json(escape_glob(self.folder.path))
 
     def size(self) -> int:
-        """The number of records."""
-        return self.folder.count("*.json")
+        """The number of records, found by probing ahead of the last one seen in doubling strides."""
+        size = self._seen if self._seen and self.folder.has(_file(self._seen)) else 0
+        stride = 1
+        while self.folder.has(_file(size + stride)):
+            size, stride = size + stride, 2 * stride
+        while stride := stride // 2:
+            size += stride if self.folder.has(_file(size + stride)) else 0
+        self._seen = size
+        return size
 
-    def _read(self, pattern: str) -> Record | None:
-        names = self.folder.names(pattern)
-        return json.loads(self.folder.read_text(names[-1])) if names else None
+    def _pointers(self, name: str) -> Folder:
+        return self.folder / f"_names/{hashlib.sha256(name.encode()).hexdigest()[:32]}"
 
+    def _read(self, file: str) -> Record:
+        return json.loads(self.folder.read_text(file))
 
-def _tag(name: str) -> str:
-    return hashlib.sha256(name.encode()).hexdigest()[:32]
+
+def _file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.schemas import TIME_COLUMNS
+from tripmart.session import in_parallel
+from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, escape_glob
 
 # Parquet would build a dictionary of these columns for every file, only to throw it away.
@@ -58,6 +62,12 @@ def grouped_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.hint("rebalance", partition_column)
 
 
+def clear_partitions(table: Folder, partitions: Sequence[str], columns: StructType) -> None:
+    """Overwrite each of a table's partition folders with no rows."""
+    nothing = no_rows(table.spark, columns)
+    in_parallel(table.spark, *(partial(write_table, nothing, f"{table.path}/{p}") for p in partitions))
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``rows`` and return them as read back from there."""
     write_table(rows, path)

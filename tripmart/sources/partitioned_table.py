@@ -14,7 +14,7 @@ from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, StagingFolder, escape_glob
 from tripmart.sources.ledger import Ledger, Record
 from tripmart.sources.load_table import UnfinishedTableError
-from tripmart.sources.parquet import grouped_for_writing, stored, write_table
+from tripmart.sources.parquet import clear_partitions, grouped_for_writing, stored, write_table
 
 # What Spark calls the folder of a null partition value, and the file that ends a whole write.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,6 +23,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # Rows of one partition that share this optional column are written by the same task.
 FILE_GROUP = "_file_group"
 
+# Where a table keeps the partitions that were swapped out. Readers never look there.
+REPLACED = "_replaced"
+
 MOVE_THREADS = 16
 
 
@@ -125,11 +128,34 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows as new files, touching no stored one. A named ``change`` is applied once."""
-        if self.has_applied(change):
-            return
+        if not self.has_applied(change):
+            self._commit(self.stage(rows), {"action": "append", "change": change})
+
+    def stage(self, rows: DataFrame) -> StagingFolder:
+        """Write rows in the table's layout, where no reader sees them yet."""
         staged = StagingFolder(self._staging)
         self._write(rows, staged)
-        self._commit(staged, {"action": "append", "change": change})
+        return staged
+
+    def append_staged(self, name: str) -> None:
+        """Add the rows that were staged under ``name``, perhaps by an earlier run, once."""
+        if not self.has_applied(name):
+            intent = {"action": "append", "change": name, "state": "staged", "folder": name}
+            self._apply(self._journal.append(intent))
+
+    def swap_partitions(
+        self, rows: DataFrame, change: str | None = None, *, including: Iterable[str] = ()
+    ) -> None:
+        """Like ``rewrite_partitions``, but each row is written once and whole folders change places.
+
+        Nothing is deleted. The old folders stay in ``_replaced`` until their owner discards them.
+        """
+        if self.has_applied(change):
+            return
+        staged = self.stage(rows)
+        filled = staged.names(f"{self.partition_column}=*")
+        emptied = sorted(set(self._folders(including)).difference(filled))
+        self._commit(staged, {"action": "swap", "change": change, "emptied": emptied})
 
     def rewrite_partitions(
         self, rows: DataFrame, change: str | None = None, *, including: Iterable[str] = ()
@@ -137,6 +163,7 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` fall on. The rows may come from this very table.
 
         The partitions named in ``including`` are replaced in any case, if need be by no rows.
+        The rows are staged and then written over the old ones, of which nothing remains.
         """
         if self.has_applied(change):
             return
@@ -144,7 +171,7 @@ class PartitionedTable:
         saved = stored(rows, staged.path)
         if emptied:
             emptied -= set(self.partitions_of(saved))
-        content = {"schema": rows.schema.toDDL(), "emptied": sorted(emptied)}
+        content = {"schema": rows.schema.toDDL(), "emptied": self._folders(sorted(emptied))}
         self._commit(staged, {"action": "replace", "change": change, **content})
 
     def merge(
@@ -166,6 +193,13 @@ class PartitionedTable:
         else:
             self.append(rows, change)
 
+    def clear_replaced(self, is_due: Callable[[str], bool]) -> None:
+        """Overwrite with no rows what is kept of swapped-out partitions whose value ``is_due``."""
+        replaced = self.folder / REPLACED
+        due = [name for name in replaced.names() if is_due(name.partition("=")[2])]
+        versions = [f"{name}/{version}" for name in due for version in (replaced / name).names()]
+        clear_partitions(replaced, versions, self._file_columns())
+
     def recover(self) -> None:
         """Finish the change that an earlier run had staged when it stopped, if there is one."""
         if intent := self._unfinished_change():
@@ -184,26 +218,37 @@ class PartitionedTable:
         staged = self._staging / intent["folder"]
         if intent["action"] == "append":
             self._move_in(staged)
+        elif intent["action"] == "swap":
+            self._swap_in(staged, intent["folder"], intent["emptied"])
         else:
             reader = self.spark.read.schema(intent["schema"])
             self.overwrite_partitions(reader.parquet(escape_glob(staged.path)))
-            for value in intent["emptied"]:
-                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-                write_table(nothing, f"{self.folder.path}/{self.partition_column}={value}")
+            clear_partitions(self.folder, intent["emptied"], self._file_columns())
         self.mark(intent["change"])
 
     def _move_in(self, staged: Folder) -> None:
-        pattern = f"{self.partition_column}=*"
-        present = set(self.folder.names(pattern))
-        entries = []
-        for partition in staged.names(pattern):
-            if partition in present:
-                files = (staged / partition).names("*.parquet")
-                entries.extend(f"{partition}/{name}" for name in files)
+        def move(partition: str) -> None:
+            if self.folder.has(partition):
+                (staged / partition).move_all("*.parquet", self.folder / partition)
             else:
-                entries.append(partition)
-        with ThreadPoolExecutor(MOVE_THREADS) as pool:
-            list(pool.map(lambda entry: staged.move(entry, self.folder, entry), entries))
+                staged.move(partition, self.folder, partition)
+
+        _for_each(move, staged.names(f"{self.partition_column}=*"))
+
+    def _swap_in(self, staged: Folder, version: str, emptied: list[str]) -> None:
+        def swap(partition: str) -> None:
+            if self.folder.has(partition):
+                self.folder.move(partition, (self.folder / f"{REPLACED}/{partition}").make(), version)
+            if staged.has(partition):
+                staged.move(partition, self.folder, partition)
+
+        _for_each(swap, [*staged.names(f"{self.partition_column}=*"), *emptied])
+
+    def _folders(self, values: Iterable[str]) -> list[str]:
+        return [f"{self.partition_column}={value}" for value in values]
+
+    def _file_columns(self) -> StructType:
+        return StructType([field for field in self.schema if field.name != self.partition_column])
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         if FILE_GROUP in rows.columns:
@@ -218,3 +263,8 @@ class PartitionedTable:
             max_rows_per_file=self.max_rows_per_file,
             keep_other_partitions=keep_other_partitions,
         )["rows"]
+
+
+def _for_each(move: Callable[[str], None], partitions: list[str]) -> None:
+    with ThreadPoolExecutor(MOVE_THREADS) as pool:
+        list(pool.map(move, partitions))
