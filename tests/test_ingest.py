@@ -7,6 +7,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.comparing import ask, assert_same_rows
 from tests.datasets import (
@@ -20,7 +21,13 @@ from tests.datasets import (
 )
 from tests.stopping import stopped_at
 from tripmart import ingest
-from tripmart.ingest.copying import ingest_folder, ingest_folder_validated, quarantine_reasons
+from tripmart.ingest import copying
+from tripmart.ingest.copying import (
+    ingest_folder,
+    ingest_folder_validated,
+    quarantine_reasons,
+    quarantined_files,
+)
 from tripmart.ingest.inspection import column_drift, validate_folder
 from tripmart.ingest.landing import LandingTable
 from tripmart.ingest.manifest import Manifest
@@ -124,6 +131,27 @@ def test_bad_files_are_quarantined_until_they_are_repaired(spark, tmp_path, targ
     write_files(tmp_path / "in", {"ruined.parquet": files["usual.parquet"]})
     run, _ = ingest_folder_validated(spark, source, *targets, str(quarantine))
     assert run.new_files == 1
+    assert set(contents(quarantine)) == bad - {"ruined.parquet"}
+    assert contents(tmp_path / "store/landing")["ruined.parquet"] == files["usual.parquet"]
+    still_held = quarantined_files(spark, str(quarantine)).select("file_name", "reason").collect()
+    assert dict(still_held) == {name: reasons[name] for name in bad - {"ruined.parquet"}}
+
+
+def test_a_read_that_fails_once_is_retried_and_the_file_lands(spark, tmp_path, targets, monkeypatch):
+    class TimingOut(pa.BufferReader):
+        def read_at(self, size, offset):
+            raise OSError("timeout made up for the test")
+
+    class Unreliable(FileStore):
+        def open(self, name):
+            stream = super().open(name)
+            return stream if TaskContext.get().attemptNumber() else TimingOut(stream.read())
+
+    monkeypatch.setattr(copying, "FileStore", Unreliable)
+    source = write_files(tmp_path / "in", {"a.parquet": trip_file([trip()])})
+    _, outcomes = ingest_folder_validated(spark, source, *targets, str(tmp_path / "quarantine"))
+    assert outcomes.first().outcome == "landed"
+    assert not contents(tmp_path / "quarantine")
 
 
 def test_validation_agrees_with_reading_each_file(spark, dataset):

@@ -7,6 +7,7 @@ only when all files of the run are there. A run that stops is therefore simply s
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 from typing import Any
 
@@ -22,11 +23,12 @@ from tripmart.session import in_parallel, new_work_folder
 from tripmart.sources.dataset import read_table
 from tripmart.sources.files import FileStore, checksums, list_files, unpack_files
 from tripmart.sources.folders import Folder
-from tripmart.sources.load_table import LoadTable
+from tripmart.sources.load_table import LOAD_NO, LoadTable
 from tripmart.sources.parquet_files import examine
 
 logger = logging.getLogger(__name__)
 
+RETIRED = "_retired"
 OUTCOMES = schema_of(
     file_name=StringType(), outcome=StringType(), landed_rows=LongType(), reason=StringType()
 )
@@ -51,17 +53,24 @@ def ingest_folder(
 
 
 def ingest_folder_validated(
-    spark: SparkSession, source_dir: str, landing_dir: str, metadata_dir: str, quarantine_dir: str
+    spark: SparkSession,
+    source_dir: str,
+    landing_dir: str | None,
+    metadata_dir: str,
+    quarantine_dir: str,
 ) -> tuple[IngestRun, DataFrame]:
     """Land the new files that can be processed and quarantine the others.
 
     Returns the run and each new file's outcome. The quarantine's ``reasons`` table says what was
-    wrong. Quarantined names stay out of the manifest, so a repaired file is taken by a later run.
+    wrong. Quarantined names stay out of the manifest, so a repaired file is taken by a later run,
+    which retires its faulty copy to a subfolder. Without a ``landing_dir``, sound files are only
+    recorded, for a caller that reads them where they are.
     """
     manifest = Manifest(spark, metadata_dir)
     pending = manifest.pending(list_files(spark, source_dir))
     source = FileStore(Folder(spark, source_dir))
-    landing = FileStore(Folder(spark, landing_dir).make())
+    landing = FileStore(Folder(spark, landing_dir).make()) if landing_dir else None
+    retired = f"{RETIRED}/{uuid.uuid4().hex}"
     quarantine = FileStore(Folder(spark, quarantine_dir).make())
 
     def route(file_name: str) -> Iterator[dict[str, Any]]:
@@ -73,7 +82,10 @@ def ingest_folder_validated(
             target, outcome, rows = quarantine, "missing_columns", 0
         else:
             target, outcome, rows = landing, "landed", verdict.row_count
-        target.copy_from(source, file_name)
+        if target:
+            target.copy_from(source, file_name)
+        if outcome == "landed" and quarantine.has(file_name):
+            quarantine.move(file_name, f"{retired}/{file_name}")
         reason = verdict.error or verdict.missing_columns or None
         yield {"file_name": file_name, "outcome": outcome, "landed_rows": rows, "reason": reason}
 
@@ -97,6 +109,14 @@ def quarantine_reasons(spark: SparkSession, quarantine_dir: str) -> LoadTable:
     return LoadTable(spark, f"{quarantine_dir}/reasons")
 
 
+def quarantined_files(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The files that are in quarantine now, each with its latest ``outcome`` and ``reason``."""
+    history = quarantine_reasons(spark, quarantine_dir).read()
+    held = history.join(list_files(spark, quarantine_dir), "file_name", "semi")
+    latest = [F.max_by(name, LOAD_NO).alias(name) for name in ("outcome", "reason")]
+    return held.groupBy("file_name").agg(*latest)
+
+
 def restore_uploads(spark: SparkSession, data_dir: str, source_dir: str) -> None:
     """Write the uploads that an ingest would look at back into a folder of files."""
     uploads = read_table(spark, data_dir, "upload_files")

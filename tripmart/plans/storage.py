@@ -13,7 +13,7 @@ from tripmart.ingest.landing import LandingTable
 from tripmart.ingest.manifest import TRIP_FILE_SUFFIX, IngestRun
 from tripmart.ingest.rows import Delivery, ingest_rows
 from tripmart.sources.folders import Folder
-from tripmart.sources.trip_folder import UNSCANNABLE_FILES, read_trip_files, read_trip_folder
+from tripmart.sources.trip_folder import read_trip_files, read_trip_folder
 
 
 class Storage:
@@ -41,9 +41,9 @@ class Storage:
         raw, files = Folder(self.spark, self.raw), f"*{TRIP_FILE_SUFFIX}"
         if not raw.count(files):
             return LandingTable(self.spark, self.raw).read(names)
-        if names is None and not raw.count(UNSCANNABLE_FILES):
+        if names is None:
             return read_trip_folder(self.spark, self.raw)
-        return read_trip_files(self.spark, self.raw, raw.names(files) if names is None else names)
+        return read_trip_files(self.spark, self.raw, names)
 
     def corrections(self) -> int:
         """How often landed rows were replaced by those of corrected files."""

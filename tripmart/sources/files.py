@@ -7,25 +7,24 @@ write a file under a chosen name. Arrow's file systems can, and they work inside
 from __future__ import annotations
 
 import hashlib
-import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from tripmart.operators.records import map_records
 from tripmart.schemas import FILE_NAMES, schema_of
+from tripmart.sources.file_systems import open_file_system, storage_settings
 from tripmart.sources.folders import Folder
 
-LISTING = schema_of(file_name=StringType(), size_bytes=LongType())
+LISTING = schema_of(file_name=StringType(), size_bytes=LongType(), modified_at=TimestampType())
 CHECKSUMS = schema_of(file_name=StringType(), size_bytes=LongType(), content_md5=StringType())
 
 CHUNK_BYTES = 4 * 1024 * 1024
@@ -37,8 +36,17 @@ class FileStore:
     """A folder that can be handed to tasks. Contents are streamed, so file size is no concern."""
 
     def __init__(self, folder: Folder) -> None:
-        uri = re.sub(r"^s3[an]:", "s3:", quote(folder.uri, safe="%/:@"))
-        self.filesystem, self.root = arrow_fs.FileSystem.from_uri(uri)
+        settings = storage_settings(folder.spark)
+        self.filesystem, self.root = open_file_system(folder.resolved_uri, settings)
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self.filesystem.get_file_info(self._path(name)).is_file
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, which may lie in a new subfolder."""
+        self.filesystem.create_dir(self._path(new_name).rpartition("/")[0])
+        self.filesystem.move(self._path(name), self._path(new_name))
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
@@ -72,7 +80,7 @@ class FileStore:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Name and size of the files directly in a folder. A missing folder is an error."""
+    """Name, size and time of the files directly in a folder. A missing folder is an error."""
     return spark.createDataFrame(_listing(FileStore(Folder(spark, path))), LISTING)
 
 
@@ -133,6 +141,7 @@ def _listing(store: FileStore) -> pa.Table:
     entries = store.filesystem.get_file_info(arrow_fs.FileSelector(store.root))
     files = [entry for entry in entries if entry.is_file and not _is_partial(entry.base_name)]
     columns = [[file.base_name for file in files], [file.size for file in files]]
+    columns.append([file.mtime_ns // 1000 for file in files])
     return pa.table(columns, schema=to_arrow_schema(LISTING))
 
 

@@ -32,6 +32,11 @@ class Folder:
         """The full address, which means the same folder on every machine."""
         return self._fs.makeQualified(self._location).toUri().toString()
 
+    @property
+    def resolved_uri(self) -> str:
+        """The address with mount points followed to the file system that really holds the folder."""
+        return self._fs.resolvePath(self._location).toUri().toString() if self.exists() else self.uri
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._fs.exists(self._location)

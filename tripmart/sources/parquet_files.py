@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,15 +48,54 @@ def checked_batches(file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
 
 
 def examine(source: pa.NativeFile) -> Verdict:
-    """Read a file in full. Counting its rows would not do: that only consults the footer."""
+    """Read a file in full. Counting its rows would not do: that only consults the footer.
+
+    A failure of the storage or of memory says nothing about the file, and is raised for a retry.
+    """
+    watched = _WatchedFile(source)
     try:
-        file = open_parquet(source)
+        file = open_parquet(pa.PythonFile(watched, "r"))
         rows = sum(batch.num_rows for batch in checked_batches(file))
         return Verdict(rows, ",".join(missing_required(file.schema_arrow.names)))
     except DECODING_ERRORS as error:
+        if watched.failure or isinstance(error, MemoryError):
+            raise watched.failure or error from None
         return Verdict(error=describe_error(error))
 
 
+class _WatchedFile(io.RawIOBase):
+    """Remembers a ``failure`` of the storage, which Arrow reports just as it does a ruined page.
+
+    A damaged footer may point anywhere, so the storage is only asked for bytes that the file has.
+    """
+
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size, self._position = source, source.size(), 0
+        self.failure: Exception | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        if not 0 <= self._position < self._size:
+            return b""
+        left = self._size - self._position
+        try:
+            content = self._source.read_at(left if size < 0 else min(size, left), self._position)
+        except Exception as error:
+            self.failure = error
+            raise
+        self._position += len(content)
+        return content
+
+
 def describe_error(error: Exception) -> str:
     """One printable line that says what went wrong."""
     printable = "".join(char if char.isprintable() else " " for char in str(error))

@@ -41,8 +41,11 @@ UNSCANNABLE_FILES = "{[_.]*,*:*}.parquet"
 
 
 def read_trip_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a folder. As usual in Spark, names that start with ``_`` or ``.`` are hidden."""
+    """All rows of a folder, also of ``.parquet`` files whose names Spark would pass over."""
     folder = _existing_folder(spark, path)
+    if folder.count(UNSCANNABLE_FILES):
+        names = {*folder.names("[^_.]*"), *folder.names(UNSCANNABLE_FILES)}
+        return read_trip_files(spark, path, sorted(names))
     return _merged(folder, [escape_glob(folder.path)])
 
 
