@@ -155,6 +155,18 @@ def test_clipping_equals_the_plain_loop(spark):
             assert result.deviation == pytest.approx(remaining.std(), rel=1e-6, abs=1e-12)
 
 
+@pytest.mark.parametrize("outlier", [1e200, 1.7e308])
+def test_clipping_takes_values_whose_squares_are_out_of_range(spark, outlier):
+    usual = np.linspace(4, 6, 50)
+    groups = [np.r_[usual, outlier], usual * 1e300, usual * 1e-300]
+    rows = [(no, value) for no, values in enumerate(groups) for value in values]
+    table = few_rows(spark, rows, "no int, value double")
+    results = clip_groups(table, F.col("no"), F.col("value"), len(groups))
+    assert [(result.remaining, result.cuts) for result in results] == [(50, 1), (50, 0), (50, 0)]
+    for result, unit in zip(results, (1, 1e300, 1e-300), strict=True):
+        assert (result.mean / unit, result.deviation / unit) == pytest.approx((5, usual.std()))
+
+
 def test_kmeans_breaks_ties_downwards_and_keeps_an_emptied_centre(spark):
     points = few_rows(spark, [(1, -1.0), (1, 1.0), (2, 0.0), (4, 9.0)], "start int, x double")
     clusters = refine_clusters(points, "start", ["x"], iterations=3)

@@ -1,5 +1,6 @@
 """Reports whose results SQL cannot state, and boundaries worked out by hand."""
 
+import statistics
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -125,3 +126,17 @@ def test_a_delivery_enters_the_summary_once(spark, tmp_path):
     undated = summary.read().where("pickup_date IS NULL").collect()
     assert undated == [(None, "Short", 2, 40.0, 4.0, 30.0, 2, "second")]
     assert january and january == set(tmp_path.glob("pickup_month=2024-01-01/*"))
+
+
+@pytest.mark.parametrize(
+    "fares", [[10.0] * 50 + [1e200], [1.7e308] * 3 + [-1.7e308], [1e-300, 3e-300], [0.0, -0.0]]
+)
+def test_the_profile_takes_any_finite_double(spark, fares):
+    profile = profile_columns(frame(spark, [trip(fare=fare) for fare in fares]), ["fare_amount"])
+    exact = statistics.mean(fares), statistics.pstdev(fares)
+    assert profile.select("mean_value", "std_value").first() == pytest.approx(exact, 1e-12, 0)
+
+
+def test_the_rollup_has_its_total_even_without_trips(spark, empty):
+    total = ("total", None, None, None, 0, None, None, None)
+    assert reports.calendar_rollup(spark, empty).collect() == [total]

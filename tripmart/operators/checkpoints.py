@@ -34,7 +34,9 @@ class Measured:
 
     def select(self, *columns: str | Column) -> Measured:
         """Other columns of the same rows."""
-        return Measured(self.frame.select(*columns), self.rows, self.text_bytes)
+        frame = self.frame.select(*columns)
+        has_text = self.text_bytes and any(kind in ("string", "binary") for _, kind in frame.dtypes)
+        return Measured(frame, self.rows, self.text_bytes if has_text else 0)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

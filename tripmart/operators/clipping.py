@@ -14,6 +14,9 @@ from tripmart.operators.checkpoints import checkpoint
 # Squares are summed around a pivot. One that is more deviations than this from the mean would
 # cost too many digits of the variance, so the pass is repeated around the mean.
 FARTHEST_PIVOT = 1000
+# Offsets are taken in units of a power of two near the largest value, so that their squares neither
+# overflow nor vanish. A pass whose unit is off by more than this many doublings is repeated.
+FARTHEST_UNIT = 300
 
 
 @dataclass
@@ -27,6 +30,7 @@ class Clipped:
     deviation: float = 0.0
     lowest: float = -math.inf
     highest: float = math.inf
+    exponent: int = 0
     settled: bool = False
 
     def advance(self, totals: Row, deviations: float) -> None:
@@ -36,10 +40,18 @@ class Clipped:
         if totals.least == totals.greatest:
             self.mean, self.deviation, self.settled = totals.least, 0.0, True
             return
-        pivot, shift = self.mean, totals.offsets / totals.size
-        self.mean = pivot + shift
-        self.deviation = math.sqrt(max(totals.squares / totals.size - shift * shift, 0.0))
-        if self.mean != pivot and abs(shift) > FARTHEST_PIVOT * self.deviation:
+        largest = max(abs(totals.least), abs(totals.greatest))
+        if math.isinf(largest):
+            self.mean, self.deviation, self.settled = totals.least + totals.greatest, math.nan, True
+            return
+        exponent = math.frexp(largest)[1] - 1
+        if abs(exponent - self.exponent) > FARTHEST_UNIT:
+            self.exponent, self.mean = exponent, 0.0
+            return
+        unit, shift = 2.0**self.exponent, totals.offsets / totals.size
+        spread = math.sqrt(max(totals.squares / totals.size - shift * shift, 0.0))
+        pivot, self.mean, self.deviation = self.mean, self.mean + shift * unit, spread * unit
+        if self.mean != pivot and abs(shift) > FARTHEST_PIVOT * spread:
             return
         low, high = self.mean - deviations * self.deviation, self.mean + deviations * self.deviation
         if totals.least < low or totals.greatest > high:
@@ -72,7 +84,8 @@ def _totals(counts: DataFrame, groups: list[Clipped]) -> list[Row]:
     group, value, count = F.col("group"), F.col("value"), F.col("count")
     lowest = array_of([clipped.lowest for clipped in groups])[group]
     highest = array_of([clipped.highest for clipped in groups])[group]
-    offset = value - array_of([clipped.mean for clipped in groups])[group]
+    unit = array_of([2.0**clipped.exponent for clipped in groups])[group]
+    offset = value / unit - array_of([clipped.mean for clipped in groups])[group] / unit
     unsettled = array_of([int(not clipped.settled) for clipped in groups])[group] == 1
     return (
         counts.where(unsettled & value.between(lowest, highest))

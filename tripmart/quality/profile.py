@@ -19,6 +19,9 @@ NUMERIC_MEASURES = ("passenger_count", DISTANCE, *CHARGES, "total_amount")
 # Covers the bits that a bigint can lose on becoming a double.
 LOW_BITS = 0xFFF
 
+# In this unit, no sum of doubles overflows.
+LARGE_UNIT = 2.0**100
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES) -> DataFrame:
     """One row per column. All figures but the first two counts are over its finite values.
@@ -35,9 +38,18 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES)
         return F.try_divide(F.sum(count * term), cells(is_finite(value)))
 
     counts = checkpoint(_value_counts(rows, columns))
-    exact_mean = F.when(F.min(finite) == F.max(finite), F.min(finite)).otherwise(mean(finite))
-    means = counts.groupBy(column_no).agg(exact_mean.alias("mean_value"))
-    deviation = finite - F.col("mean_value")
+    least, greatest = F.min(finite), F.max(finite)
+    exact_mean = (
+        F.when(least == greatest, least)
+        .when(is_finite(mean(finite)), mean(finite))
+        .otherwise(mean(finite / LARGE_UNIT) * LARGE_UNIT)
+    )
+    # Deviations are squared in units of a power of two that is near the largest value.
+    doublings = F.least(F.floor(F.log2(F.greatest(-least, greatest))), F.lit(1023))
+    means = counts.groupBy(column_no).agg(
+        exact_mean.alias("mean_value"), F.pow(2.0, doublings).alias("unit")
+    )
+    deviation = finite / F.col("unit") - F.col("mean_value") / F.col("unit")
     return (
         lookup(counts, Measured(means, len(columns)), ["column_no"])
         .groupBy(F.lit(list(columns))[column_no].alias("column_name"))
@@ -51,7 +63,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = NUMERIC_MEASURES)
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
             F.first("mean_value").alias("mean_value"),
-            F.sqrt(mean(deviation * deviation)).alias("std_value"),
+            (F.sqrt(mean(deviation * deviation)) * F.first("unit")).alias("std_value"),
         )
     )
 

@@ -5,4 +5,3 @@ SELECT CASE grouping(year, month, pickup_date)
        avg(trip_duration_minutes) FILTER (trip_duration_minutes BETWEEN 0 AND 1440) AS avg_duration_minutes
 FROM dated
 GROUP BY ROLLUP (year, month, pickup_date)
-HAVING trips > 0

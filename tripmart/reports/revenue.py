@@ -47,14 +47,19 @@ def totals_by_calendar(raw: DataFrame) -> DataFrame:
     periods = {"day": "pickup_date", "month": "month", "year": "year"}
     grain = first_match(((name, F.col(c).isNotNull()) for name, c in periods.items()), "total")
     mean_minutes = F.try_divide(F.sum("minutes"), F.sum("timed")).alias("avg_duration_minutes")
+    # Spark rolls no rows up into no total, so one row without trips always takes part.
+    no_trips = raw.sparkSession.range(1, numPartitions=1).toDF("trips")
     return (
         raw.where(is_dated() & is_measurable())
         .groupBy(pickup_date())
         .agg(*trip_totals(), F.sum(timed).alias("minutes"), F.count(timed).alias("timed"))
+        .unionByName(no_trips, allowMissingColumns=True)
         .withColumns({"year": F.year("pickup_date"), "month": F.month("pickup_date")})
         .rollup("year", "month", "pickup_date")
-        .agg(*summed(*TOTALS), mean_minutes)
+        .agg(*summed(*TOTALS), mean_minutes, F.grouping("year").alias("is_total"))
+        .where("trips > 0 OR is_total = 1")
         .select(grain.alias("grain"), "*")
+        .drop("is_total")
     )
 
 
