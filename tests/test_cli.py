@@ -10,7 +10,10 @@ import pytest
 
 import tripmart
 from tests.datasets import FRIDAY_NOON, trip, trip_file, write_files
+from tests.stopping import stopped_at
 from tripmart.cli import build_parser, execute
+from tripmart.star.publishing import TemporaryCatalogError
+from tripmart.streaming.admission import Gate
 
 
 @pytest.fixture
@@ -75,8 +78,28 @@ def test_a_corrected_file_reaches_the_star_with_the_next_run(spark, run, source,
     run("reissue", corrected, root / "raw", "--revision", 1)
     assert "false" in run("balance", root)
     run("run", source, root, "--rows", "--incremental")
-    run("publish", root, "corrected")
-    assert spark.table("corrected.fact_table").select("fare_amount").collect() == [(12.25,)]
+    assert "|[12.25]|" in run("sql", root, "SELECT collect_list(fare_amount) f FROM fact_table")
+    with pytest.raises(TemporaryCatalogError):
+        run("publish", root, "corrected")
+
+
+def test_hidden_names_are_processed_stage_by_stage_as_in_a_whole_run(spark, run, source, tmp_path):
+    write_files(tmp_path / "in", {"_b.parquet": trip_file([trip(fare=3.5)])})
+    run("run", source, tmp_path / "whole")
+    run("ingest", source, tmp_path / "raw", tmp_path / "metadata")
+    run("process", tmp_path / "raw", tmp_path / "staged")
+    run("stream", source, tmp_path / "streamed", tmp_path / "progress", "--job", "process")
+    for table in ("whole/processed", "staged", "streamed"):
+        fares = spark.read.parquet(str(tmp_path / table)).select("fare_amount").collect()
+        assert sorted(fares) == [(3.5,), (10.0,), (10.0,)]
+    with pytest.raises(ValueError, match="_b.parquet"):
+        run("stream", source, tmp_path / "x", tmp_path / "y", "--job", "process", "--trusted")
+
+
+def test_a_running_stream_keeps_admitting_files(spark, run, source, tmp_path):
+    with stopped_at(Gate, "admit", call=3):
+        run("stream", source, tmp_path / "t", tmp_path / "p", "--job", "land", "--every", "1 second")
+    assert not spark.streams.active
 
 
 def test_validate_stream_and_query(spark, run, source, town, tmp_path):

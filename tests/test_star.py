@@ -20,6 +20,7 @@ from tripmart.sources.load_table import UnfinishedTableError
 from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import DISTANCE_DIMENSION, TIME_DIMENSION, StoredDimension
 from tripmart.star.facts import store_by_date_key
+from tripmart.star.publishing import TemporaryCatalogError, require_lasting_catalog
 from tripmart.star.schema import StarOptions, StarSchema, build_star
 
 THURSDAY, SUNDAY = FRIDAY_NOON - timedelta(days=1), FRIDAY_NOON + timedelta(days=2)
@@ -140,15 +141,25 @@ def test_other_sessions_see_the_finished_loads_of_a_published_star(spark, first,
     star.rebuild(first)
     with stopped_at(Ledger, "append", call=3):
         star.load(second, "second")
-    star.publish_to("trips")
+    star.create_views("trips")
     assert_same_rows(other.table("trips.fact_table"), star.facts())
     star.load(second, "second")
-    star.publish_to("trips")
+    star.create_views("trips")
     assert other.table("trips.fact_table").count() == 7
     assert_same_rows(other.table("trips.time_dimension"), star.times.table.read())
     assert_same_rows(other.table("trips.distance_dimension"), star.distances.table.read())
 
 
+def test_only_a_lasting_catalog_is_published_to(spark, first, tmp_path, configure):
+    star = StarSchema(spark, str(tmp_path))
+    star.rebuild(first)
+    with pytest.raises(TemporaryCatalogError, match="spark.sql.catalogImplementation"):
+        star.publish_to("vanishing")
+    assert not spark.catalog.databaseExists("vanishing")
+    configure({"spark.sql.catalog.lake": "made.up.LakeCatalog"})
+    require_lasting_catalog(spark, "lake.trips")
+
+
 def test_a_rerun_by_date_key_leaves_no_earlier_folder(spark, first, tmp_path):
     store_by_date_key(first, str(tmp_path))
     store_by_date_key(first.where(F.col("pickup_date") == SUNDAY.date()), str(tmp_path))

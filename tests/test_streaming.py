@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.datasets import trip, trip_file, write_files
+from tests.datasets import drifting_uploads, trip, trip_file, write_files
+from tests.stopping import stopped_at
 from tripmart import streaming
 from tripmart.processing.job import ProcessedTable, ProcessOptions
 from tripmart.schemas import PICKUP, RAW_TRIPS
 from tripmart.sources.dataset import raw_trips, read_table
+from tripmart.sources.ledger import Ledger
 from tripmart.sql import statement_for
 from tripmart.star.schema import StarSchema
 from tripmart.streaming import activity, tables
-from tripmart.streaming.running import drain, follow, trip_stream
+from tripmart.streaming.admission import Gate
+from tripmart.streaming.running import BATCH_BYTES, drain, follow, trip_stream
 
 
 @pytest.fixture
@@ -120,3 +123,26 @@ def test_two_streams_into_one_table_do_not_mistake_each_others_batches(spark, aw
     running.processAllAvailable()
     running.stop()
     assert table.read().count() == 2 * once > 0
+
+
+@pytest.mark.parametrize("stop", [2, 3])
+def test_no_file_stalls_a_gated_stream_or_passes_twice(spark, tmp_path, target, stop):
+    names = [f"{name}.parquet" for name in ("usual", "whole fares", "_underscore", "ruined")]
+    source = write_files(tmp_path / "in", {name: drifting_uploads()[name] for name in names})
+    gate = Gate(spark, source, str(tmp_path / "gate"))
+    with stopped_at(Ledger, "append", call=stop):
+        gate.admit()
+    drain(tables.landing_job(gate.stream(), target), str(tmp_path / "progress"))
+    write_files(tmp_path / "in", {"later.parquet": trip_file([trip()])})
+    gate.admit()
+    drain(tables.landing_job(gate.stream(), target), str(tmp_path / "progress"))
+    landed = dict(spark.read.parquet(target).groupBy("source_file").count().collect())
+    assert landed == dict.fromkeys(names[:3], 3) | {"later.parquet": 1}
+    assert Path(gate.quarantine_dir, "ruined.parquet").exists()
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, target, configure):
+    configure({BATCH_BYTES.setting: 1})
+    inbox = write_files(tmp_path / "in", {f"{n}.parquet": trip_file([trip()]) for n in range(3)})
+    drain(tables.landing_job(trip_stream(spark, inbox), target), str(tmp_path / "progress"))
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == spark.read.parquet(target).count() == 3

@@ -37,7 +37,14 @@ from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import LARGEST_KEY
 from tripmart.star.schema import FACT_PARTITIONS, USUAL_STAR, StarOptions, StarSchema, build_star
 from tripmart.streaming import activity, tables
-from tripmart.streaming.running import arrival_times, drain, follow, trip_stream
+from tripmart.streaming.admission import Gate
+from tripmart.streaming.running import (
+    arrival_times,
+    drain,
+    follow,
+    require_streamable_names,
+    trip_stream,
+)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -119,6 +126,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--max-files-per-batch", type=int)
+    stream.add_argument(
+        "--trusted",
+        action="store_true",
+        help="read the files where they are, unchecked; they must have the usual column types",
+    )
 
     _add_result_options(add("validate", _validate, "folder"))
     _add_result_options(add("status", _status, "source", "metadata"))
@@ -186,7 +198,7 @@ def _star(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Make the star's tables known to the catalog, such as a Hive metastore."""
+    """Make the star's tables known to a lasting catalog, such as a Hive metastore."""
     StarSchema(spark, arguments.root).publish_to(arguments.database)
 
 
@@ -202,12 +214,26 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job, open_target = STREAM_JOBS[arguments.job]
     if job is tables.routing_job:
         job = partial(job, list_files=partial(arrival_times, spark, arguments.source))
-    trips = trip_stream(spark, arguments.source, max_files_per_batch=arguments.max_files_per_batch)
-    writer = job(trips, open_target(spark, arguments.target))
-    if arguments.every:
-        follow(writer, arguments.progress, arguments.every).awaitTermination()
+    batch_files = arguments.max_files_per_batch
+    if arguments.trusted:
+        admit = partial(require_streamable_names, spark, arguments.source)
+        trips = trip_stream(spark, arguments.source, max_files_per_batch=batch_files)
     else:
+        gate = Gate(spark, arguments.source, f"{arguments.progress}/gate")
+        admit, trips = gate.admit, gate.stream(batch_files)
+    admit()
+    writer = job(trips, open_target(spark, arguments.target))
+    if not arguments.every:
         drain(writer, arguments.progress)
+        return
+    interval = "SELECT unix_millis(timestamp_seconds(0) + CAST(? AS INTERVAL)) / 1000"
+    (seconds,) = spark.sql(interval, [arguments.every]).first()
+    query = follow(writer, arguments.progress, arguments.every)
+    try:
+        while not query.awaitTermination(seconds):
+            admit()
+    finally:
+        query.stop()
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:

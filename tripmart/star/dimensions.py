@@ -18,6 +18,8 @@ from tripmart.session import new_work_folder
 from tripmart.sources.dataset import ingested_and_new_trips, raw_trips
 from tripmart.sources.load_table import LOAD_NO, LoadTable
 
+# No label of a dimension takes more than this.
+LABEL_BYTES = 16
 LARGEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
@@ -105,7 +107,9 @@ class StoredDimension:
 
     def members(self) -> Measured:
         """The stored rows with their number, which the ledger knows without a count."""
-        return Measured(self.read(), self.table.last_load()["total_rows"])
+        members, rows = self.read(), self.table.last_load()["total_rows"]
+        labels = sum(kind == "string" for _, kind in members.dtypes)
+        return Measured(members, rows, rows * labels * LABEL_BYTES)
 
     def rebuild(self, trips: DataFrame) -> None:
         """Replace the dimension by that of the processed ``trips``."""

@@ -27,24 +27,31 @@ from tripmart.star.dimensions import (
     time_attributes,
 )
 from tripmart.star.facts import FACT_COLUMNS, MEASURES, with_keys, with_trip_ids
+from tripmart.star.publishing import require_lasting_catalog
 
 logger = logging.getLogger(__name__)
 
 # A folder per ``time_id`` means a folder per distinct pickup time, which suits small tables only.
 FACT_PARTITIONS = ("pickup_month", "pickup_date", "time_id")
 
-# Facts are summed per key before they meet the time dimension, so a very common time costs nothing.
+# Facts are summed before each join, so neither a common time nor a common distance crowds a task.
 MONTHLY_REVENUE = """
-    WITH totals AS (
-        SELECT f.time_id, d.distance_category,
-               count(*) AS trips, sum(f.fare_amount) AS fare, sum(f.trip_distance) AS miles
-        FROM fact_table AS f JOIN distance_dimension AS d USING (distance_id)
-        WHERE f.trip_distance < double('infinity') AND f.fare_amount < double('infinity')
+    WITH by_keys AS (
+        SELECT time_id, distance_id,
+               count(*) AS trips, sum(fare_amount) AS fare, sum(trip_distance) AS miles
+        FROM fact_table
+        WHERE trip_distance < double('infinity') AND fare_amount < double('infinity')
+        GROUP BY ALL
+    ),
+    by_month AS (
+        SELECT year, month, day_type, distance_id,
+               sum(trips) AS trips, sum(fare) AS fare, sum(miles) AS miles
+        FROM by_keys JOIN time_dimension USING (time_id)
         GROUP BY ALL
     )
     SELECT year, month, day_type, distance_category,
            sum(trips) AS trips, sum(fare) AS total_fare, sum(miles) AS total_miles
-    FROM totals JOIN time_dimension USING (time_id)
+    FROM by_month JOIN distance_dimension USING (distance_id)
     GROUP BY ALL
 """
 
@@ -163,7 +170,12 @@ class StarSchema:
             stored.read().createOrReplaceTempView(stored.dimension.name)
 
     def publish_to(self, database: str) -> None:
-        """Make the three tables known to all users of the session's catalog or Hive metastore.
+        """Make the three tables known to later sessions. A catalog that does not last is refused."""
+        require_lasting_catalog(self.spark, database)
+        self.create_views(database)
+
+    def create_views(self, database: str) -> None:
+        """Make the three tables known to all users of the session's catalog.
 
         They are views of the stored files, so none is copied, and dropping one deletes no data.
         They show the star as it is now: publish again after a load.

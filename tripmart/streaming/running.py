@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.schemas import RAW_TRIPS
-from tripmart.session import prepare
-from tripmart.sources.folders import escape_glob
+from tripmart.session import Limit, prepare
+from tripmart.sources.files import list_files
+from tripmart.sources.folders import Folder, escape_glob
 from tripmart.sources.parquet import WRITE_OPTIONS
-from tripmart.sources.trip_folder import scanned_file_name
+from tripmart.sources.trip_folder import UNSCANNABLE_FILES, scanned_file_name
+
+# A backlog is taken in batches of this size, so that a failure repeats no more than one of them.
+BATCH_BYTES = Limit("spark.tripmart.streamBatchBytes", 64 * 1024**3)
 
 
 def trip_stream(
@@ -20,16 +24,26 @@ def trip_stream(
 ) -> DataFrame:
     """The raw trips of the ``.parquet`` files that appear in a folder, with a declared schema.
 
-    A row that does not name its ``source_file`` gets the name of the file that it came in.
+    A row that does not name its ``source_file`` gets the name of the file that it came in. A file
+    whose name Spark would pass over is an error; ``admission.Gate`` takes those, and drifting ones.
     """
+    require_streamable_names(spark, folder)
     reader = prepare(spark).readStream.schema(RAW_TRIPS).option("pathGlobFilter", "*.parquet")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # By default Spark ignores a file that is stamped a week before the newest one it has seen.
     trips = reader.option("maxFileAge", "36500d").parquet(f"{escape_glob(str(folder))}/{pattern}")
     return trips.withColumn("source_file", F.coalesce("source_file", scanned_file_name()))
 
 
+def require_streamable_names(spark: SparkSession, folder: str) -> None:
+    """Raise if the folder holds a trip file that a stream would silently pass over."""
+    if hidden := Folder(spark, folder).names(UNSCANNABLE_FILES):
+        raise ValueError(f"A stream cannot read {hidden[0]} in {folder}; admit it through a gate")
+
+
 def dataset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's raw trips as a stream, straight from where they lie."""
     return trip_stream(spark, data_dir, "{raw_trips.parquet}")
@@ -37,8 +51,7 @@ def dataset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_times(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``modified_at`` of the files now in a watched folder. None is opened."""
-    files = spark.read.format("binaryFile").load(escape_glob(str(folder)))
-    return files.select(scanned_file_name(), "modificationTime").toDF("file_path", "modified_at")
+    return list_files(spark, folder).selectExpr("file_name AS file_path", "modified_at")
 
 
 def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
