@@ -6,6 +6,7 @@ from tripmart.reports.demand import (
     peak_concurrent_trips,
     weekly_demand_profile,
 )
+from tripmart.reports.fleet import ride_pooling_potential, zone_vehicle_balance
 from tripmart.reports.prices import (
     clipped_cost_per_mile,
     cost_per_mile_percentiles,
@@ -42,6 +43,7 @@ __all__ = [
     "frequent_routes",
     "net_of_refunds",
     "peak_concurrent_trips",
+    "ride_pooling_potential",
     "speed_by_hour",
     "tips_by_zone",
     "top_destinations_per_zone",
@@ -49,4 +51,5 @@ __all__ = [
     "weekly_demand_profile",
     "zone_rank",
     "zone_travel_times",
+    "zone_vehicle_balance",
 ]
