@@ -128,3 +128,12 @@ def test_a_failed_run_exits_with_an_error_and_names_its_stage(tmp_path):
     project = Path(tripmart.__file__).parents[1]
     result = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300)
     assert result.returncode == 1 and "failed at stage 'ingest'" in result.stderr
+
+
+def test_a_store_gets_a_mart_and_a_retention_date(spark, run, source, town, tmp_path):
+    root = tmp_path / "store"
+    run("run", source, root)
+    run("mart", root, f"{town}/taxi_zones.parquet")
+    run("expire", root, tmp_path / "archive", "--before", "2025-01-01")
+    tables = root / "revenue_facts", tmp_path / "archive", root / "processed", root / "fact_table"
+    assert [spark.read.parquet(str(table)).count() for table in tables] == [2, 2, 0, 0]

@@ -8,8 +8,11 @@ from tripmart.sql import has_statement, statement_for
 
 STATED = [name for name, query in QUERIES.items() if has_statement(query)]
 
-# Keys that depend on how the stream was cut into batches; test_streaming checks them.
-ARBITRARY_KEYS = {"stream_star_load": {"time_id", "distance_id"}}
+# Keys whose values are open; test_streaming and test_revenue_mart check them.
+ARBITRARY_KEYS = {
+    "stream_star_load": {"time_id", "distance_id"},
+    "publish_revenue_mart": {"pu_zone_key", "do_zone_key", "payment_key"},
+}
 
 
 def check(spark, name, data_dir):

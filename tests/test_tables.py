@@ -13,7 +13,8 @@ from tripmart.sources.dataset import few_rows
 from tripmart.sources.folders import Folder
 from tripmart.sources.ledger import Ledger
 from tripmart.sources.load_table import LoadTable, UnfinishedTableError
-from tripmart.sources.partitioned_table import NULL_PARTITION, PartitionedTable
+from tripmart.sources.parquet import NULL_PARTITION
+from tripmart.sources.partitioned_table import PartitionedTable
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tripmart.ingest.inspection import validate_folder
 from tripmart.ingest.landing import LandingTable
 from tripmart.ingest.manifest import Manifest, reconcile
 from tripmart.ingest.rows import FolderDelivery, ingest_rows
+from tripmart.plans.retention import expire_trips
 from tripmart.plans.run_log import RunLog
 from tripmart.plans.storage import FileIntake, Intake, RowIntake, Storage
 from tripmart.plans.whole_run import WholeRun
@@ -35,6 +37,7 @@ from tripmart.sources.files import list_files
 from tripmart.sources.trip_folder import read_trip_folder
 from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import LARGEST_KEY
+from tripmart.star.revenue_mart import RevenueMart
 from tripmart.star.schema import FACT_PARTITIONS, USUAL_STAR, StarOptions, StarSchema, build_star
 from tripmart.streaming import activity, tables
 from tripmart.streaming.admission import Gate
@@ -117,6 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_process_options(add("process", _process, "raw", "processed"))
     _add_star_options(add("star", _star, "processed", "root"))
     add("publish", _publish, "root", "database")
+    mart = add("mart", _mart, "root", "zones")
+    mart.add_argument("--database", help="also publish the tables in this lasting database")
+    expiry = add("expire", _expire, "root", "archive")
+    expiry.add_argument("--before", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
 
     compaction = add("compact", _compact, "processed")
     compaction.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
@@ -202,6 +209,19 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
     StarSchema(spark, arguments.root).publish_to(arguments.database)
 
 
+def _mart(spark: SparkSession, arguments: Arguments) -> None:
+    """Build the revenue mart of a store's landed trips, given a Parquet table of the zones."""
+    mart, trips = RevenueMart(spark, arguments.root), Storage(spark, arguments.root).landed_trips()
+    mart.rebuild(trips, spark.read.parquet(arguments.zones))
+    if arguments.database:
+        mart.publish_to(arguments.database)
+
+
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Move the trips picked up before a date from the processed table and the star to an archive."""
+    expire_trips(Storage(spark, arguments.root), arguments.archive, arguments.before)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files of a processed table."""
     table = ProcessedTable(spark, arguments.processed)

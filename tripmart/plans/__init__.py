@@ -1,5 +1,6 @@
 """Whole runs that chain ingest, processing and the star schema over one storage root."""
 
+from tripmart.plans.retention import expire_old_trips
 from tripmart.plans.whole_run import run_end_to_end, run_incrementally, run_on_uploaded_files
 
-__all__ = ["run_end_to_end", "run_incrementally", "run_on_uploaded_files"]
+__all__ = ["expire_old_trips", "run_end_to_end", "run_incrementally", "run_on_uploaded_files"]

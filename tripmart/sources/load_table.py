@@ -1,4 +1,4 @@
-"""A Parquet table that only grows, one numbered load at a time."""
+"""A Parquet table that grows one numbered load at a time, and can be rid of rows by their key."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.sources.folders import Folder, escape_glob
+from tripmart.operators.checkpoints import Measured
+from tripmart.operators.joins import lookup
+from tripmart.sources.folders import Folder, StagingFolder, escape_glob
 from tripmart.sources.ledger import Ledger, Record
-from tripmart.sources.parquet import write_table
+from tripmart.sources.parquet import clear_partitions, partition_text, write_table
 
 LOAD_NO = "load_no"
 
@@ -37,6 +39,8 @@ class LoadTable:
         record = self.ledger.last()
         if record is None:
             raise UnfinishedTableError(f"{self.folder.path} has no finished load")
+        if record.get("removal"):
+            raise UnfinishedTableError(f"{self.folder.path} is mid-change; recover() finishes it")
         return record
 
     def read(self) -> DataFrame:
@@ -70,11 +74,11 @@ class LoadTable:
     ) -> Record:
         """Store ``rows`` as the next load or, with ``replace``, as the only one.
 
-        The returned record holds the load's ``rows``, the table's ``total_rows``, the ``notes``
-        and the ``metrics`` as measured while writing.
+        The returned record holds the load's ``rows``, the table's ``total_rows``, its ``rows_ever``
+        with those since removed, the ``notes``, and the ``metrics`` as measured while writing.
         """
         columns = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        last = None if replace else self.ledger.last()
+        last = None if replace else self.recover()
         if last and last["columns"] != columns:
             raise ValueError(f"{self.folder.path} holds ({last['columns']}), not ({columns})")
         load_no = last[LOAD_NO] + 1 if last else 1
@@ -84,6 +88,40 @@ class LoadTable:
         else:
             path = f"{self.folder.path}/{LOAD_NO}={load_no}"
         written = write_table(rows, path, partition_by, metrics=metrics)
-        total_rows = written["rows"] + (last["total_rows"] if last else 0)
-        record = {LOAD_NO: load_no, "columns": columns, "total_rows": total_rows, **written}
+        totals = {n: written["rows"] + (last[n] if last else 0) for n in ("total_rows", "rows_ever")}
+        record = {LOAD_NO: load_no, "columns": columns, **totals, **written}
         return self.ledger.append({**record, **(notes or {})}, name)
+
+    def remove(self, keys: Measured, scope: Column, partition_by: Sequence[str] = ()) -> None:
+        """Take the rows that have one of the distinct ``keys`` out of the folders in ``scope``.
+
+        Only the folders that hold such rows are rewritten. What stays in them is staged and noted in
+        the ledger first, so that ``recover`` can finish after a stop.
+        """
+        last, levels = self.last_load(), [LOAD_NO, *partition_by]
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), partition_text(c)) for c in levels))
+        marks = keys.select("*", F.lit(True).alias("_goes"))
+        marked = lookup(self.read().where(scope), marks, keys.frame.columns, from_scan=True)
+        sizes = marked.groupBy(folder).agg(F.count("_goes").alias("going"), F.count("*"))
+        if not (touched := sizes.where("going > 0").collect()):
+            return
+        staged = StagingFolder(self.folder / "_staging")
+        thinned = [name for name, going, size in touched if going < size]
+        write_table(marked.where(folder.isin(thinned) & F.isnull("_goes")).drop("_goes"), staged.path)
+        emptied = [name for name, going, size in touched if going == size]
+        removal = {"folder": staged.name, "levels": levels, "emptied": emptied}
+        total_rows = last["total_rows"] - sum(row.going for row in touched)
+        self.ledger.append({**last, "total_rows": total_rows, "removal": removal})
+        self.recover()
+        staged.discard()
+
+    def recover(self) -> Record | None:
+        """Finish a removal that was interrupted, if there is one, and return the latest record."""
+        last = self.ledger.last()
+        if not (removal := last and last.get("removal")):
+            return last
+        reader = self.spark.read.schema(f"{last['columns']}, {LOAD_NO} int")
+        kept = reader.parquet(escape_glob(f"{self.folder.path}/_staging/{removal['folder']}"))
+        write_table(kept, self.folder.path, removal["levels"], keep_other_partitions=True)
+        clear_partitions(self.folder, removal["emptied"], kept.drop(*removal["levels"]).schema)
+        return self.ledger.append({**last, "removal": None})

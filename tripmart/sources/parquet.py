@@ -15,6 +15,9 @@ from tripmart.session import in_parallel
 from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, escape_glob
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Parquet would build a dictionary of these columns for every file, only to throw it away.
 NEARLY_UNIQUE = (*TIME_COLUMNS, "pickup_datetime", "dropoff_datetime", "time_id", "trip_id")
 
@@ -62,6 +65,11 @@ def grouped_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.hint("rebalance", partition_column)
 
 
+def partition_text(column: str) -> Column:
+    """The text that a partition column's value has in the name of its folder."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+
+
 def clear_partitions(table: Folder, partitions: Sequence[str], columns: StructType) -> None:
     """Overwrite each of a table's partition folders with no rows."""
     nothing = no_rows(table.spark, columns)

@@ -14,10 +14,15 @@ from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, StagingFolder, escape_glob
 from tripmart.sources.ledger import Ledger, Record
 from tripmart.sources.load_table import UnfinishedTableError
-from tripmart.sources.parquet import clear_partitions, grouped_for_writing, stored, write_table
-
-# What Spark calls the folder of a null partition value, and the file that ends a whole write.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tripmart.sources.parquet import (
+    clear_partitions,
+    grouped_for_writing,
+    partition_text,
+    stored,
+    write_table,
+)
+
+# What Spark calls the file that ends a whole write.
 SUCCESS_MARKER = "_SUCCESS"
 
 # Rows of one partition that share this optional column are written by the same task.
@@ -71,7 +76,7 @@ class PartitionedTable:
 
     def partition_text(self) -> Column:
         """The text in the name of the folder to which a row belongs."""
-        return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NULL_PARTITION))
+        return partition_text(self.partition_column)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without even listing the files of the others."""

@@ -134,7 +134,7 @@ class StoredDimension:
             known = measure(narrowed_to(near, wanted).select(known.frame.columns))
             values = wanted.frame
         unseen = join_on(values, known.frame, [dimension.value_column], "anti")
-        added = dimension.number(unseen, after=self.table.last_load()["total_rows"])
+        added = dimension.number(unseen, after=self.table.last_load()["rows_ever"])
         if added.rows:
             self.table.write(added.frame, notes={"build_id": self.build_id()})
         return Measured(known.frame.union(dimension.keys(added).frame), known.rows + added.rows)

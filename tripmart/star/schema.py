@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.labels import TRADE_WEEKEND
 from tripmart.functions.times import month_start
-from tripmart.operators.checkpoints import checkpoint_observing
+from tripmart.operators.checkpoints import checkpoint_observing, measure
 from tripmart.operators.joins import lookup
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
@@ -135,6 +136,20 @@ class StarSchema:
         first_id = last["next_trip_id"] if last else 0
         self._write_facts(with_keys(trips, times, distances), first_id, delivery)
 
+    def expire(self, before: date) -> None:
+        """Remove the facts and time members of pickups before a date. No key changes or is reused.
+
+        The members go last, so a call that stopped finds the same keys when it is repeated.
+        """
+        self._require_complete()
+        for table in (self._facts, self.times.table):
+            table.recover()
+        partition, is_old = self.options.partition_facts_by, F.col("pickup_date") < before
+        old = measure(self.times.read().where(is_old).select("time_id"))
+        scope = F.lit(True) if partition == "time_id" else F.col(partition) < before
+        self._facts.remove(old, scope, [partition])
+        self.times.table.remove(old, F.lit(True))
+
     def has_dimensions(self) -> bool:
         """Whether both dimensions are finished."""
         return self.times.is_stored() and self.distances.is_stored()
