@@ -98,7 +98,9 @@ def test_hidden_names_are_processed_stage_by_stage_as_in_a_whole_run(spark, run,
 
 def test_a_running_stream_keeps_admitting_files(spark, run, source, tmp_path):
     with stopped_at(Gate, "admit", call=3):
-        run("stream", source, tmp_path / "t", tmp_path / "p", "--job", "land", "--every", "1 second")
+        run(
+            "stream", source, tmp_path / "t", tmp_path / "p", "--job", "land", "--every", "1 second"
+        )
     assert not spark.streams.active
 
 

@@ -5,7 +5,11 @@ import pytest
 from tests.datasets import write_files
 from tripmart.ingest.copying import ingest_folder
 from tripmart.sources import file_systems
-from tripmart.sources.file_systems import UnsupportedStorageError, open_file_system, storage_settings
+from tripmart.sources.file_systems import (
+    UnsupportedStorageError,
+    open_file_system,
+    storage_settings,
+)
 
 
 @pytest.fixture

@@ -137,7 +137,9 @@ def test_bad_files_are_quarantined_until_they_are_repaired(spark, tmp_path, targ
     assert dict(still_held) == {name: reasons[name] for name in bad - {"ruined.parquet"}}
 
 
-def test_a_read_that_fails_once_is_retried_and_the_file_lands(spark, tmp_path, targets, monkeypatch):
+def test_a_read_that_fails_once_is_retried_and_the_file_lands(
+    spark, tmp_path, targets, monkeypatch
+):
     class TimingOut(pa.BufferReader):
         def read_at(self, size, offset):
             raise OSError("timeout made up for the test")

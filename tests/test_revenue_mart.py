@@ -11,7 +11,9 @@ from tripmart.star.revenue_mart import FACT_KEYS, RevenueMart
 
 @pytest.fixture
 def zones(spark):
-    return frame(spark, [{"location_id": 1, "district": "Harbour"}, {"location_id": 7}], "taxi_zones")
+    return frame(
+        spark, [{"location_id": 1, "district": "Harbour"}, {"location_id": 7}], "taxi_zones"
+    )
 
 
 def test_null_and_unlisted_values_are_members(spark, zones, tmp_path, either_scale):

@@ -145,4 +145,5 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, target, configur
     configure({BATCH_BYTES.setting: 1})
     inbox = write_files(tmp_path / "in", {f"{n}.parquet": trip_file([trip()]) for n in range(3)})
     drain(tables.landing_job(trip_stream(spark, inbox), target), str(tmp_path / "progress"))
-    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == spark.read.parquet(target).count() == 3
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
+    assert spark.read.parquet(target).count() == 3

@@ -124,7 +124,10 @@ def test_tips_by_zone(check):
 
 def test_speed_by_hour(check):
     readings = [(1.0, 1), (2.0, 4), (100.0, 180), (100.1, 60), (0.0, 5), (2.0, 0.99), (2.0, 180.1)]
-    expected = [("weekend", 12, "Short", 2, 36, 45), ("weekend", 12, "Very Long", 1, 100 / 3, 100 / 3)]
+    expected = [
+        ("weekend", 12, "Short", 2, 36, 45),
+        ("weekend", 12, "Very Long", 1, 100 / 3, 100 / 3),
+    ]
     trips = [trip(miles=miles, minutes=minutes) for miles, minutes in readings]
     check("speed_by_hour", expected, raw_trips=trips + UNMEASURABLE)
 
@@ -137,7 +140,10 @@ def test_frequent_routes(check):
 def test_cost_per_mile_percentiles(check):
     trips = [trip(miles=1.0, fare=fare) for fare in (1.0, 2.0, 2.0, 12.0)]
     trips += [trip(friday(18), 1.0, 1.005), trip(miles=0.0), trip(None), *UNMEASURABLE]
-    expected = [("afternoon", "Short", 4, 1.75, 2, 4.5, 9, 11.7), ("evening", "Short", 1, *[1.01] * 5)]
+    expected = [
+        ("afternoon", "Short", 4, 1.75, 2, 4.5, 9, 11.7),
+        ("evening", "Short", 1, *[1.01] * 5),
+    ]
     check("cost_per_mile_percentiles", expected, raw_trips=trips)
 
 
@@ -161,7 +167,12 @@ def test_cost_outliers(check):
     fares = (6.9, 7, 10, 10, 10, 11, 11, 11, 14, 14.1)
     trips = [trip(miles=1.0, fare=fare) for fare in fares] + [trip(miles=0.0), *UNMEASURABLE]
     columns = "distance_category", "mile_cost", "q1", "q3"
-    check("cost_outliers", [("Short", 6.9, 10, 11), ("Short", 14.1, 10, 11)], *columns, raw_trips=trips)
+    check(
+        "cost_outliers",
+        [("Short", 6.9, 10, 11), ("Short", 14.1, 10, 11)],
+        *columns,
+        raw_trips=trips,
+    )
 
 
 def test_route_detours(check):
@@ -212,8 +223,12 @@ def test_unify_trip_layouts(check):
         "2023-02-30 00:00:00": None,
         "11/05/2023 01:02": None,
     }
-    legacy = [{"source_file": "w", PICKUP: text, "tolls_amount": 3, "meter_note": " é\n"} for text in times]
-    expected = [(time, 3, None, " é\n") for time in times.values()] + [(FRIDAY_NOON, None, 1.5, None)] * 2
+    legacy = [
+        {"source_file": "w", PICKUP: text, "tolls_amount": 3, "meter_note": " é\n"}
+        for text in times
+    ]
+    expected = [(time, 3, None, " é\n") for time in times.values()]
+    expected += [(FRIDAY_NOON, None, 1.5, None)] * 2
     columns = PICKUP, "tolls_amount", "airport_fee", "meter_note"
     tables = {"raw_trips": [trip(airport_fee=1.5)] * 2, "legacy_trips": legacy}
     check("unify_trip_layouts", expected, *columns, **tables)
@@ -233,5 +248,9 @@ def test_zone_vehicle_balance(check):
 def test_ride_pooling_potential(check):
     midnight, wait = datetime(2024, 1, 6), timedelta(minutes=5)
     times = [midnight - wait, midnight, midnight + wait, midnight + 2 * wait + MICROSECOND]
-    trips = [trip(time) for time in times * 2] + [trip(midnight, fare=11.0), route(2, 1), trip(None)]
+    trips = [trip(time) for time in times * 2] + [
+        trip(midnight, fare=11.0),
+        route(2, 1),
+        trip(None),
+    ]
     check("ride_pooling_potential", [(1, 2, 5, 4, 5, 2), (2, 1, 1, 0, 0, 0)], raw_trips=trips)

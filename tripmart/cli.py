@@ -127,7 +127,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     compaction = add("compact", _compact, "processed")
     compaction.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="only these dates")
-    compaction.add_argument("--max-rows-per-file", type=int, help="instead of the table's own limit")
+    compaction.add_argument(
+        "--max-rows-per-file", type=int, help="instead of the table's own limit"
+    )
 
     stream = add("stream", _stream, "source", "target", "progress")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
@@ -218,7 +220,7 @@ def _mart(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
-    """Move the trips picked up before a date from the processed table and the star to an archive."""
+    """Move the trips picked up before a date from the processed table and star to an archive."""
     expire_trips(Storage(spark, arguments.root), arguments.archive, arguments.before)
 
 

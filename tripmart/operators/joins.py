@@ -63,7 +63,8 @@ def tie_breaker(rows: DataFrame, *, from_scan: bool = False) -> Column:
 
     It is the row's partition. Rows that come straight ``from_scan`` add their place in their file,
     if they have one, which splits even copies that compress so well that one task reads them all.
-    After ``distinct`` the place would be that of whichever copy came first, which a rerun may change.
+    After ``distinct`` the place would be that of whichever copy came first, which a rerun may
+    change.
     """
     if from_scan:
         with suppress(AnalysisException):

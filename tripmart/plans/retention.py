@@ -23,8 +23,9 @@ logger = logging.getLogger(__name__)
 def expire_trips(storage: Storage, archive_dir: str, before: date) -> None:
     """Archive the trips picked up before a date, and take them out of the processed table and star.
 
-    Trips without a pickup time never expire, and the processed files of other dates are not touched.
-    A call that stopped can be repeated. Landed files stay, so a rebuild brings their trips back.
+    Trips without a pickup time never expire, and the processed files of other dates are not
+    touched. A call that stopped can be repeated. Landed files stay, so a rebuild brings their trips
+    back.
     """
     processed = ProcessedTable(storage.spark, storage.processed)
     in_parallel(
@@ -63,8 +64,8 @@ def expire_old_trips(
 def _hand_over(processed: ProcessedTable, archive: ProcessedTable, before: date) -> None:
     """Stage the expired trips in the archive, empty their dates, and only then show them there.
 
-    Emptying the dates is the step that counts. Trips that were staged before a stop are added to the
-    archive if it was taken, and are staged anew if not.
+    Emptying the dates is the step that counts. Trips that were staged before a stop are added to
+    the archive if it was taken, and are staged anew if not.
     """
 
     def is_due(day: str) -> bool:

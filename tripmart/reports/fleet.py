@@ -22,8 +22,8 @@ POOLING_WAIT_SECONDS = 5 * MINUTE
 def vehicle_balance(raw: DataFrame) -> DataFrame:
     """Per zone and day: the vehicles that it must start with, and how long they then stand there.
 
-    The need is the deepest that pickups ever get ahead of dropoffs. Each vehicle that is there at the
-    start or arrives stands until midnight, less what a pickup takes off that.
+    The need is the deepest that pickups ever get ahead of dropoffs. Each vehicle that is there at
+    the start or arrives stands until midnight, less what a pickup takes off that.
     """
     duration = micros_between(F.col(PICKUP), F.col(DROPOFF))
     trips = raw.where(is_measurable() & duration.between(1, DAY * MICROS)).dropna(subset=ROUTE)
@@ -63,9 +63,9 @@ def vehicle_balance(raw: DataFrame) -> DataFrame:
 def pooling_potential(raw: DataFrame, wait_seconds: int = POOLING_WAIT_SECONDS) -> DataFrame:
     """Per route: its distinct trips, and the partners among them, without forming any pair.
 
-    Time is cut into slots as long as the wait. All trips of a slot are partners, and a trip is one of
-    each in the slot before that started no earlier within its own. Partners form chains, and pairing
-    neighbours along a chain leaves at most one trip over, which is the best possible.
+    Time is cut into slots as long as the wait. All trips of a slot are partners, and a trip is one
+    of each in the slot before that started no earlier within its own. Partners form chains, and
+    pairing neighbours along a chain leaves at most one trip over, which is the best possible.
     """
     wait = wait_seconds * MICROS
     trips = raw.where(is_dated() & is_measurable()).dropna(subset=ROUTE).select(*TRIP_IDENTITY)
@@ -81,7 +81,9 @@ def pooling_potential(raw: DataFrame, wait_seconds: int = POOLING_WAIT_SECONDS)
         .groupBy(*ROUTE, "slot")
         .agg(
             F.count("*").alias("trips"),
-            F.expr("sum(earlier_partners) + count(*) * (count(*) - 1) div 2").alias("partner_pairs"),
+            F.expr("sum(earlier_partners) + count(*) * (count(*) - 1) div 2").alias(
+                "partner_pairs"
+            ),
             (F.sum("earlier_partners") == 0).alias("starts_chain"),
         )
     )

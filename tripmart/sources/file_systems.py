@@ -23,7 +23,7 @@ S3_ARGUMENTS = {
 }
 # Credential providers that only use the settings above, or look where Arrow looks by itself.
 PLAIN_PROVIDERS = ("Simple", "Temporary", "AssumedRole", "Environment", "Default", "Instance")
-# Words in the names of the settings that decide who reaches which store, and how data is kept there.
+# Words in the names of settings that decide who reaches which store, and how data is kept there.
 ACCESS_WORDS = ("auth", "credential", "encryption", "endpoint", "key", "proxy", "sas", "token")
 # Schemes whose Hadoop settings are filed under another name.
 SETTING_FAMILIES = {
@@ -38,12 +38,14 @@ class UnsupportedStorageError(ValueError):
 
 def storage_settings(spark: SparkSession) -> dict[str, str]:
     """The Hadoop file system settings that were given to the session, without Spark's prefix."""
-    settings = {name.removeprefix(HADOOP_PREFIX): value for name, value in spark.conf.getAll.items()}
+    settings = {
+        name.removeprefix(HADOOP_PREFIX): value for name, value in spark.conf.getAll.items()
+    }
     return {name: value for name, value in settings.items() if name.startswith(("fs.", "dfs."))}
 
 
 def open_file_system(uri: str, settings: Mapping[str, str]) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system of ``uri`` and the path in it. A setting that would be ignored is an error."""
+    """The file system of ``uri`` and the path in it. A setting it would ignore is an error."""
     address = urlsplit(quote(uri, safe="%/:@"))
     if address.scheme in HADOOP_SCHEMES:
         service = f"{address.scheme}://{address.netloc}"
@@ -69,7 +71,9 @@ def open_file_system(uri: str, settings: Mapping[str, str]) -> tuple[arrow_fs.Fi
 
 
 def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
-    return {name[len(prefix) :]: value for name, value in settings.items() if name.startswith(prefix)}
+    return {
+        name[len(prefix) :]: value for name, value in settings.items() if name.startswith(prefix)
+    }
 
 
 def _refuse_access_settings(unused: Mapping[str, str], family: str) -> None:

@@ -34,8 +34,10 @@ class Folder:
 
     @property
     def resolved_uri(self) -> str:
-        """The address with mount points followed to the file system that really holds the folder."""
-        return self._fs.resolvePath(self._location).toUri().toString() if self.exists() else self.uri
+        """The address with mount points followed to the file system that holds the folder."""
+        if not self.exists():
+            return self.uri
+        return self._fs.resolvePath(self._location).toUri().toString()
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""

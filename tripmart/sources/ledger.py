@@ -44,7 +44,9 @@ class Ledger:
     def find(self, name: str) -> Record | None:
         """The latest record that was appended under ``name``."""
         files = filter(self.folder.has, reversed(self._pointers(name).names("*.json")))
-        return next((record for record in map(self._read, files) if record["record_name"] == name), None)
+        return next(
+            (record for record in map(self._read, files) if record["record_name"] == name), None
+        )
 
     def last(self) -> Record | None:
         """The latest record, if there is any."""
@@ -63,7 +65,7 @@ class Ledger:
         return spark.read.schema(schema).json(escape_glob(self.folder.path))
 
     def size(self) -> int:
-        """The number of records, found by probing ahead of the last one seen in doubling strides."""
+        """The number of records, found by probing past the last one seen in doubling strides."""
         size = self._seen if self._seen and self.folder.has(_file(self._seen)) else 0
         stride = 1
         while self.folder.has(_file(size + stride)):

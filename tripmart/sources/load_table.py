@@ -88,15 +88,17 @@ class LoadTable:
         else:
             path = f"{self.folder.path}/{LOAD_NO}={load_no}"
         written = write_table(rows, path, partition_by, metrics=metrics)
-        totals = {n: written["rows"] + (last[n] if last else 0) for n in ("total_rows", "rows_ever")}
+        totals = {
+            n: written["rows"] + (last[n] if last else 0) for n in ("total_rows", "rows_ever")
+        }
         record = {LOAD_NO: load_no, "columns": columns, **totals, **written}
         return self.ledger.append({**record, **(notes or {})}, name)
 
     def remove(self, keys: Measured, scope: Column, partition_by: Sequence[str] = ()) -> None:
         """Take the rows that have one of the distinct ``keys`` out of the folders in ``scope``.
 
-        Only the folders that hold such rows are rewritten. What stays in them is staged and noted in
-        the ledger first, so that ``recover`` can finish after a stop.
+        Only the folders that hold such rows are rewritten. What stays in them is staged and noted
+        in the ledger first, so that ``recover`` can finish after a stop.
         """
         last, levels = self.last_load(), [LOAD_NO, *partition_by]
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), partition_text(c)) for c in levels))
@@ -107,7 +109,9 @@ class LoadTable:
             return
         staged = StagingFolder(self.folder / "_staging")
         thinned = [name for name, going, size in touched if going < size]
-        write_table(marked.where(folder.isin(thinned) & F.isnull("_goes")).drop("_goes"), staged.path)
+        write_table(
+            marked.where(folder.isin(thinned) & F.isnull("_goes")).drop("_goes"), staged.path
+        )
         emptied = [name for name, going, size in touched if going == size]
         removal = {"folder": staged.name, "levels": levels, "emptied": emptied}
         total_rows = last["total_rows"] - sum(row.going for row in touched)

@@ -73,7 +73,9 @@ def partition_text(column: str) -> Column:
 def clear_partitions(table: Folder, partitions: Sequence[str], columns: StructType) -> None:
     """Overwrite each of a table's partition folders with no rows."""
     nothing = no_rows(table.spark, columns)
-    in_parallel(table.spark, *(partial(write_table, nothing, f"{table.path}/{p}") for p in partitions))
+    in_parallel(
+        table.spark, *(partial(write_table, nothing, f"{table.path}/{p}") for p in partitions)
+    )
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:

@@ -151,7 +151,7 @@ class PartitionedTable:
     def swap_partitions(
         self, rows: DataFrame, change: str | None = None, *, including: Iterable[str] = ()
     ) -> None:
-        """Like ``rewrite_partitions``, but each row is written once and whole folders change places.
+        """Like ``rewrite_partitions``, but each row is written once and folders change places.
 
         Nothing is deleted. The old folders stay in ``_replaced`` until their owner discards them.
         """
@@ -243,7 +243,9 @@ class PartitionedTable:
     def _swap_in(self, staged: Folder, version: str, emptied: list[str]) -> None:
         def swap(partition: str) -> None:
             if self.folder.has(partition):
-                self.folder.move(partition, (self.folder / f"{REPLACED}/{partition}").make(), version)
+                self.folder.move(
+                    partition, (self.folder / f"{REPLACED}/{partition}").make(), version
+                )
             if staged.has(partition):
                 staged.move(partition, self.folder, partition)
 

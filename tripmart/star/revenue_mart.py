@@ -33,10 +33,12 @@ class RevenueMart:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = prepare(spark)
-        self._tables = {name: LoadTable(spark, f"{root}/{name}") for name in (ZONES, PAYMENTS, FACTS)}
+        self._tables = {
+            name: LoadTable(spark, f"{root}/{name}") for name in (ZONES, PAYMENTS, FACTS)
+        }
 
     def rebuild(self, raw: DataFrame, zones: DataFrame) -> None:
-        """Replace all three tables by those of the accepted ``raw`` trips and the listed ``zones``."""
+        """Replace all three tables by those of the accepted ``raw`` trips and the ``zones``."""
         trips, notes = conform(raw, RAW_TRIPS).where(is_accepted()), {"build_id": uuid.uuid4().hex}
 
         def store(name: str, members: Measured) -> Measured:
@@ -75,7 +77,7 @@ class RevenueMart:
             self.read(name).createOrReplaceTempView(name)
 
     def publish_to(self, database: str) -> None:
-        """Make the three tables known to later sessions. A catalog that does not last is refused."""
+        """Make the three tables known to later sessions. A catalog in memory is refused."""
         require_lasting_catalog(self.spark, database)
         self._require_complete()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -102,7 +104,9 @@ def publish_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _zone_members(trips: DataFrame, zones: DataFrame) -> Measured:
     ids = trips.select(F.explode(F.array(*ROUTE)).alias("location_id"))
-    keyed = number_rows(ids.union(zones.select("location_id")).distinct(), ["location_id"], "zone_key")
+    keyed = number_rows(
+        ids.union(zones.select("location_id")).distinct(), ["location_id"], "zone_key"
+    )
     return measure(keyed.frame.join(zones, "location_id", "left"))
 
 

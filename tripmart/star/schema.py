@@ -185,7 +185,7 @@ class StarSchema:
             stored.read().createOrReplaceTempView(stored.dimension.name)
 
     def publish_to(self, database: str) -> None:
-        """Make the three tables known to later sessions. A catalog that does not last is refused."""
+        """Make the three tables known to later sessions. A catalog in memory is refused."""
         require_lasting_catalog(self.spark, database)
         self.create_views(database)
 

@@ -21,7 +21,7 @@ from tripmart.streaming.running import trip_stream
 
 
 class Gate:
-    """Admits the files of ``source_dir``. Its inbox, manifest and quarantine lie in ``gate_dir``."""
+    """Admits the files of ``source_dir``. Inbox, manifest and quarantine lie in ``gate_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, gate_dir: str) -> None:
         self.spark, self.source_dir = spark, source_dir
@@ -35,7 +35,7 @@ class Gate:
         return trip_stream(self.spark, self._inbox.path, max_files_per_batch=max_files_per_batch)
 
     def admit(self) -> None:
-        """Pass the new files on. Each call's rows appear at once, and only once, even after a stop."""
+        """Pass the new files on. Their rows appear together, and only once, even after a stop."""
         folders = self.source_dir, None, self._metadata_dir, self.quarantine_dir
         ingest_folder_validated(self.spark, *folders)
         last_run = (self._admitted.last() or {}).get("run", 0)
