@@ -11,18 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tripmart.schemas import DATASET_TABLES
 from tripmart.sql import with_shared_tables
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a complete statement over a dataset's tables."""
     with duckdb.connect() as connection:
-        for name in DATASET_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
