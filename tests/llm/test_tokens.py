@@ -104,10 +104,10 @@ def test_edits_are_exact_and_local(vocabulary, unsplit_library):
 
 
 def test_the_cache_stays_bounded_and_right():
-    cache = ChunkCache(lambda chunks: map(len, chunks), max_entries=5)
+    cache = ChunkCache(lambda chunks: map(len, chunks), pa.int64(), max_entries=5)
     chunks = [b"x" * (size % 60) for size in range(200)]
     for _ in range(2):
-        assert cache.values(Texts.of(chunks), pa.int64()).to_pylist() == list(map(len, chunks))
+        assert cache.values(Texts.of(chunks)).to_pylist() == list(map(len, chunks))
     assert len(cache) == 5
 
 

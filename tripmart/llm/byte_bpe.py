@@ -74,7 +74,7 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._vocabulary = Vocabulary(ranks)
         self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._cache = ChunkCache(lambda chunks: map(self._encode_chunk, chunks))
+        self._cache = ChunkCache(lambda chunks: map(self._encode_chunk, chunks), pa.large_binary())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's.

@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tripmart.llm.texts import Texts, as_objects
 
@@ -16,36 +17,45 @@ TOKEN_ID = np.dtype("<i4")
 
 
 class ChunkCache:
-    """Remembers what ``compute`` gave for short byte strings, in bounded memory.
+    """Remembers what ``compute`` gave for short byte strings, in two Arrow arrays of bounded size.
 
-    When it is full it forgets the chunks it met last, because frequent words are met first.
+    Frequent words are met first. So a full cache keeps its older half, and fills the rest anew.
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[Any]], max_entries: int = MAX_ENTRIES
+        self,
+        compute: Callable[[list[bytes]], Iterable[Any]],
+        value_type: pa.DataType,
+        max_entries: int = MAX_ENTRIES,
     ) -> None:
         self._compute, self._max_entries = compute, max_entries
-        self._known: dict[bytes, Any] = {}
+        self._chunks, self._values = pa.array([], pa.large_binary()), pa.array([], value_type)
 
     def __len__(self) -> int:
-        return len(self._known)
+        return len(self._chunks)
 
-    def values(self, chunks: Texts, value_type: pa.DataType) -> pa.Array:
+    def values(self, chunks: Texts) -> pa.Array:
         """The value of every chunk."""
-        dictionary, places = chunks.distinct()
-        distinct = as_objects(dictionary)
-        values = list(map(self._known.get, distinct))
-        new = [place for place, value in enumerate(values) if value is None]
-        computed = self._compute([distinct[place] for place in new])
-        for place, value in zip(new, computed, strict=True):
-            values[place] = value
-            if len(distinct[place]) <= MAX_CHUNK_BYTES:
-                self._known[distinct[place]] = value
-        while len(self._known) > self._max_entries:
-            self._known.popitem()
-        return pa.array(values, value_type).take(places)
+        distinct, places = chunks.distinct()
+        asked_for = pc.fill_null(pc.index_in(self._chunks, distinct), -1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self) + np.arange(len(new))
+        computed = pa.array(list(self._compute(as_objects(new))), self._values.type)
+        values = pa.concat_arrays([self._values, computed]).take(entries)
+        self._remember(new, computed)
+        return values.take(places)
 
     def token_ids(self, chunks: Texts, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For values that are packed token ids: all ids, and the bounds of each group of chunks."""
-        packed = Texts.of(self.values(chunks, pa.large_binary()))
+        packed = Texts.of(self.values(chunks))
         return packed.data.view(TOKEN_ID), packed.bounds[bounds] // TOKEN_ID.itemsize
+
+    def _remember(self, chunks: pa.Array, values: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(chunks), MAX_CHUNK_BYTES)
+        kept = len(self) if len(self) < self._max_entries else self._max_entries // 2
+        self._chunks, self._values = (
+            pa.concat_arrays([old[:kept], new.filter(short)[: self._max_entries - kept]])
+            for old, new in ((self._chunks, chunks), (self._values, values))
+        )

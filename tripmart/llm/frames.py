@@ -86,8 +86,12 @@ def annotate(
     limit_arrow_batches(rows.sparkSession)
 
     def run(values: pa.Array) -> pa.Array:
-        slices = Texts.of(values).slices(slice_bytes)
-        return pa.concat_arrays([layout.batch(**compute(s)).to_struct_array() for s in slices])
+        results = []
+        for texts in Texts.of(values).slices(slice_bytes):
+            results.append(layout.batch(**compute(texts)).to_struct_array())
+            # Arrow's allocator would keep the slice's working memory, which NumPy cannot reuse.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # Spark would otherwise run the function a second time for a filter on its result.
     once = F.arrow_udf(run, layout.spark).asNondeterministic()

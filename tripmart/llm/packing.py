@@ -119,7 +119,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = ChunkCache(self._encode_words)
+        self._cache = ChunkCache(self._encode_words, pa.large_binary())
         probe = b" One  word,\tor\n\x0b\x0c2\r\nmore "
         if not np.array_equal(self._ids(probe), np.concatenate([*map(self._ids, probe.split())])):
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word")

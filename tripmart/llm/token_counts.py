@@ -63,7 +63,7 @@ class TokenCounter:
         self._separable = np.tile(~continues_character(np.arange(256)), (256, 1))
         for piece in map(str.encode, ranks):
             self._separable[list(piece[:-1]), list(piece[1:])] = False
-        self._cache = ChunkCache(lambda chunks: [self.merge(chunk.decode()) for chunk in chunks])
+        self._cache = ChunkCache(lambda chunks: [self.merge(c.decode()) for c in chunks], pa.int32())
 
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
@@ -73,7 +73,7 @@ class TokenCounter:
         prefixed = Texts(data, plain.bounds + np.append(0, np.cumsum(filled)))
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         chunks, bounds = prefixed.cut(self._separable.ravel().take(pairs))
-        return sums_within(self._cache.values(chunks, pa.int64()).to_numpy(), bounds)
+        return sums_within(self._cache.values(chunks).to_numpy(), bounds)
 
     def merge(self, chunk: str) -> int:
         """The initial symbols less the merges, taking the lowest rank first and then the leftmost.
