@@ -17,8 +17,12 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tripmart.llm.inputs import WORD_TOKENIZER, tokenizer_file
 from tripmart.llm.length_patterns import best_fit, fit_repeats, full_patterns, plan_patterns
 from tripmart.llm.packing import assemble_sequences, pack, token_pieces
+from tripmart.llm.texts import Texts
+from tripmart.llm.word_encoder import WordEncoder
 from tripmart.sources.dataset import few_rows
 
+FRAGMENTS = [*"aTÉßÿİΣ1.,!#'<|>  \n\xa0\u0301", "the", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def histogram(lengths, capacity):
     return np.bincount(np.array(lengths, int), minlength=capacity + 1)
@@ -62,6 +66,20 @@ def test_plans_come_close_to_the_lower_bound(typical):
     assert plan_patterns(histogram(lengths, 2048)).total() <= 1.002 * lengths.sum() / 2048
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    return library, WordEncoder(library.to_str())
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
+def test_going_word_by_word_gives_the_librarys_ids(encoders, text):
+    library, encoder = encoders
+    ids, _ = encoder.encode(Texts.of([text.encode()]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_document(spark, either_scale):
     rng, path = random.Random(4), tokenizer_file(WORD_TOKENIZER)
     rows = odd_rows() + [(100 + i, prose(rng, rng.randint(1, 90))) for i in range(60)]

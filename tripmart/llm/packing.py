@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
 
@@ -12,21 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tripmart.llm.arrays import bounds_of, list_array, ranges, struct_lists
-from tripmart.llm.chunk_cache import TOKEN_ID, ChunkCache
 from tripmart.llm.frames import Layout, annotate, named, per_worker, stored, unused_name
 from tripmart.llm.length_patterns import Pattern, plan_patterns
 from tripmart.llm.texts import Texts
+from tripmart.llm.word_encoder import WordEncoder
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordering import number_rows
 
 SEQUENCE_TOKENS = 2048
 SLICE_BYTES = 4 << 20
-WORDS_PER_CALL = 500
-DIVIDER = b" ` "
 
 
 def token_pieces(
@@ -112,41 +108,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-class WordEncoder:
-    """Asks a tokenizer that discards white space for the ids of each distinct word, once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = ChunkCache(self._encode_words, pa.large_binary())
-        probe = b" One  word,\tor\n\x0b\x0c2\r\nmore "
-        if not np.array_equal(self._ids(probe), np.concatenate([*map(self._ids, probe.split())])):
-            raise ValueError("This tokenizer encodes white space, so it cannot go word by word")
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's."""
-        words = texts.words()
-        return self._cache.token_ids(words.bytes, words.bounds)
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Encode many words in one call, with a divider after each, unless they use its id too."""
-        divider = self._ids(DIVIDER)
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            ids = self._ids(DIVIDER.join(some) + DIVIDER)
-            stops = (np.flatnonzero(np.isin(ids, divider[-1:])) + 1).tolist()
-            if len(stops) == len(some):
-                spans = zip([0, *stops], stops, strict=False)
-                yield from [ids[start : stop - len(divider)].tobytes() for start, stop in spans]
-            else:
-                yield from [self._ids(word).tobytes() for word in some]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
-
-
 def _slot_ranges(plan: Counter[Pattern]) -> np.ndarray:
     """A row for each length in each pattern, by length: where the pieces that fill it go."""
     rows, first_sequence = [], 0
