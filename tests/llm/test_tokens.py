@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tripmart.llm.byte_bpe import SPLIT_PATTERN, TextEncoder, decode_ids, encode_texts, read_ranks
+from tripmart.llm.byte_bpe import SPLIT_PATTERN, ByteCodec, decode_ids, encode_texts, read_ranks
 from tripmart.llm.chunk_cache import ChunkCache
 from tripmart.llm.inputs import BYTE_RANKS, PIECE_MODEL, tokenizer_file
 from tripmart.llm.prefix_encoding import PrefixEncoding, Vocabulary
@@ -50,7 +50,7 @@ def unsplit_library(ranks):
 
 @pytest.fixture(scope="module")
 def encoder(ranks):
-    return TextEncoder(ranks)
+    return ByteCodec(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +124,7 @@ def test_odd_rows_make_the_round_trip(spark, byte_library):
     docs = documents(spark, odd_rows()).withColumns({"token_ids": F.lit(1), "decoded": F.lit(2)})
     rows = decode_ids(encode_texts(docs, path), path).collect()
     assert len(rows) == len(odd_rows())
+    assert encode_texts(docs, path, round_trip=True).collect() == rows
     for row in rows:
         assert row.token_ids == byte_library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()

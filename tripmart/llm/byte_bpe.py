@@ -26,17 +26,22 @@ WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 SLICE_BYTES = 4 << 20
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, *, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, *, round_trip: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Add ``token_ids``, the encoding of each match of ``SPLIT_PATTERN`` in turn.
 
-    There are no special tokens. Null and empty texts give an empty list.
+    There are no special tokens. Null and empty texts give an empty list. A ``round_trip`` also adds
+    what ``decode_ids`` would, without sending the ids to a second Python worker.
     """
-    encoder = per_worker(docs.sparkSession, TextEncoder, read_ranks(ranks_path))
+    codec = per_worker(docs.sparkSession, ByteCodec, read_ranks(ranks_path))
 
     def encode(texts: Texts) -> dict:
-        return {"token_ids": list_array(*encoder().encode(texts))}
+        ids = list_array(*codec().encode(texts))
+        return {"token_ids": ids, "decoded": codec().decode(ids) if round_trip else None}
 
-    return annotate(docs, text_col, encode, "token_ids array<int>", SLICE_BYTES)
+    columns = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
+    return annotate(docs, text_col, encode, columns, SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, *, ids_col: str = "token_ids") -> DataFrame:
@@ -45,19 +50,10 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids_col: str = "token_ids")
     It is null where the list is null or holds an id that is null or not in the vocabulary.
     """
     limit_arrow_batches(rows.sparkSession)
-    table = per_worker(rows.sparkSession, _token_table, read_ranks(ranks_path))
+    codec = per_worker(rows.sparkSession, ByteCodec, read_ranks(ranks_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        ids, tokens = lists.flatten(), table()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        parts = tokens.take(pc.if_else(known, ids, None))
-        bounds = bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        joined = Texts.of(parts)
-        sound = lists.is_valid().to_numpy(zero_copy_only=False)
-        unknown = np.flatnonzero(parts.is_null().to_numpy(zero_copy_only=False))
-        sound[np.searchsorted(bounds, unknown, "right") - 1] = False
-        decoded = Texts(joined.data, joined.bounds[bounds]).to_arrow().cast(pa.binary())
-        return pc.if_else(sound, decoded, None)
+        return codec().decode(lists)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(named(ids_col)))
 
@@ -68,11 +64,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-class TextEncoder:
-    """Encodes many texts at a time, and each distinct word only once."""
+class ByteCodec:
+    """Encodes and decodes many texts at a time, and encodes each distinct word only once."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._vocabulary = Vocabulary(ranks)
+        tokens = map(self._vocabulary.tokens.get, range(max(ranks.values()) + 1))
+        self._tokens = pa.array(tokens, pa.large_binary())
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._cache = ChunkCache(lambda chunks: map(self._encode_chunk, chunks), pa.large_binary())
 
@@ -88,13 +86,21 @@ class TextEncoder:
             begins[1:] &= texts.data[:-2] != byte
         return self._cache.token_ids(*texts.cut(begins))
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids, or null where there are none to give."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        parts = self._tokens.take(pc.if_else(known, ids, None))
+        bounds = bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        sound = lists.is_valid().to_numpy(zero_copy_only=False)
+        unknown = np.flatnonzero(parts.is_null().to_numpy(zero_copy_only=False))
+        sound[np.searchsorted(bounds, unknown, "right") - 1] = False
+        joined = Texts.of(parts)
+        decoded = Texts(joined.data, joined.bounds[bounds]).to_arrow().cast(pa.binary())
+        return pc.if_else(sound, decoded, None)
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         ids = array("i")
         for piece in self._pieces(chunk.decode()):
             ids.extend(PrefixEncoding(self._vocabulary, piece.encode()).ids())
         return ids.tobytes()
-
-
-def _token_table(ranks: dict[bytes, int]) -> pa.Array:
-    tokens = {rank: token for token, rank in ranks.items()}
-    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.byte_bpe import decode_ids, encode_texts
+from tripmart.llm.byte_bpe import encode_texts
 from tripmart.llm.embedding_dedup import link_embeddings
 from tripmart.llm.inputs import BYTE_RANKS, PIECE_MODEL, WORD_TOKENIZER, corpus_table, tokenizer_file
 from tripmart.llm.jaccard_join import jaccard_join
@@ -87,9 +87,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = encode_texts(_texts(spark, data_dir), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    encoded = encode_texts(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS), round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
