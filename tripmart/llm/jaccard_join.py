@@ -5,100 +5,128 @@ Pairs never become rows, so a large family of near copies makes no flood of them
 1. Documents with the same shingle set become one node, weighted by their number.
 2. Nodes that agree on a band of their MinHash signatures share a bucket, led by its smallest node.
 3. All buckets with the same leader form a cell, so that a text travels a few times and not once per
-   band. A large cell is cut into parts, and each pair of parts is a tile of bounded size.
-4. A tile takes the pairs whose first common band belongs to its cell, prunes them by the Bayesian
-   test and verifies the rest exactly. It reports link counts and a spanning forest.
-5. The forests are merged into classes.
+   band.
+4. In a large cell, the texts that are provably all linked with each other become a family. Its links
+   are counted in bulk, so a flood of lightly edited copies costs no more than its size.
+5. What remains of a cell is cut into parts, and each pair of parts is a tile of bounded size. A tile
+   takes the pairs whose first common band belongs to its cell, prunes them by the Bayesian test and
+   verifies the rest exactly. It reports link counts and a spanning forest.
+6. The forests are merged into classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import list_array, run_bounds, smallest_connected, starts_run
-from tripmart.llm.classes import LINK_COLUMNS, classify_nodes
-from tripmart.llm.frames import Layout, annotate, named, stored, unused_name, valid_text
+from tripmart.llm.arrays import list_array
+from tripmart.llm.classes import classify_nodes
+from tripmart.llm.frames import annotate, named, stored, unused_name, valid_text
 from tripmart.llm.minhash import CandidateTest, ShingleSets
+from tripmart.llm.shingle_tiles import TILE, TileJoiner
 from tripmart.llm.texts import Texts
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
+from tripmart.sources.dataset import no_rows
 
 SET_DIGEST = ("set_high", "set_low")
-TILE = ("leader", "low_part", "high_part")
+CONSENSUS_SAMPLE = 24
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked.
+
+    No link is false. A true one is lost with a probability of the order of ``tolerance`` at the
+    threshold itself, and far less above it.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)
 class Tiling:
     """The size of the parts that a large cell is cut into. It never affects the result."""
 
-    part_nodes: int = 512
-    part_bytes: int = 4 << 20
+    part_nodes: int = 256
+    part_bytes: int = 2 << 20
+
+    def load(self) -> Column:
+        """The share of a part that a node fills, in bytes."""
+        least = F.lit(self.part_bytes // self.part_nodes)
+        return F.least(F.greatest("bytes", least), F.lit(self.part_bytes))
+
+    def parts(self, load: Column) -> Column:
+        """How many parts a total load needs."""
+        return F.ceil(load / self.part_bytes)
 
 
 def jaccard_join(
     docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
+    similarity: Similarity = Similarity(),
     *,
-    tolerance: float = 1e-6,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Link the documents whose similarity is ``threshold`` or more, and group them.
+    """Link similar documents, and group them.
 
     Adds ``n_links``, the other rows linked directly, and ``class_id``, the smallest id that links
-    reach, the row's own included. No link is false. A true one is lost with a probability of the
-    order of ``tolerance`` at the threshold itself, and far less above it.
+    reach, the row's own included. Without ``count_links``, ``n_links`` is at most 1, which spares most
+    comparisons within a large class.
 
     Words are cut at ASCII white space and compared exactly. A text with fewer words than a shingle
     is one shingle. A text that is null or has no word links with nothing. Repeated rows link with
     each other. A null id is never a class's, unless the class has no other.
     """
-    test = CandidateTest(threshold, tolerance)
+    joiner = TileJoiner(similarity.threshold, similarity.shingle_words, similarity.tolerance)
     row = unused_name(docs, "row_id"), unused_name(docs, "row_text")
     docs = docs.drop("n_links", "class_id").withColumns(
         {row[0]: named(id_col).cast("long"), row[1]: F.xxhash64(named(text_col).cast("string"))}
     )
-    texts = docs.select(
-        F.col(row[0]).alias("id"), F.col(row[1]).alias("text_hash"), valid_text(text_col).alias("text")
-    )
-    sketches = stored(_sketches(texts, shingle_words, test), "sketches")
+    texts = docs.select(*row, valid_text(text_col)).toDF("id", "text_hash", "text")
+    sketches = stored(_sketches(texts, similarity.shingle_words, joiner.test), "sketches")
     nodes = stored(_nodes(sketches), "nodes")
     members = stored(_cell_members(nodes), "cells")
-    tiles = _tiles(texts, nodes, members, tiling)
+    candidates = stored(_candidate_texts(texts, nodes, members, tiling), "candidates")
+    members = members.join(candidates.select("node", "load"), "node")
+
+    families = _families(members, candidates, tiling, joiner, all_linked=count_links)
+    tiles = _tiles(members.join(families.drop("weight"), "node", "left"), candidates, tiling)
     tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
-    verifier = _Verifier(threshold, shingle_words, test)
-    classes = classify_nodes(nodes, tiles.mapInArrow(verifier.links, verifier.output.spark))
+    reports = tiles.mapInArrow(joiner.links, joiner.link_reports.spark)
+    classes = classify_nodes(nodes, reports.unionByName(_links_within(families)))
 
-    linked = sketches.select("id", "text_hash", *SET_DIGEST).join(
-        classes.select(*SET_DIGEST, "n_links", "class_id"), list(SET_DIGEST)
-    )
+    classes = measure(classes.select(*SET_DIGEST, "n_links", "class_id"))
+    linked = lookup(sketches, classes, SET_DIGEST, "inner", from_scan=True)
     linked = linked.select("id", "text_hash", "n_links", "class_id").distinct()
     result = lookup(docs, measure(linked.toDF(*row, "n_links", "class_id")), row, match_nulls=True)
-    return result.withColumns(
-        {"n_links": F.zeroifnull("n_links"), "class_id": F.coalesce("class_id", row[0])}
-    ).drop(*row)
+    n_links = F.zeroifnull("n_links") if count_links else F.col("n_links").isNotNull().cast("long")
+    return result.withColumns({"n_links": n_links, "class_id": F.coalesce("class_id", row[0])}).drop(*row)
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``: the one with the smallest id.
 
     Of rows that share that id, the one with the smallest hash of its columns stays, once.
     """
-    whole = unused_name(docs, "whole_row")
-    rows = docs.withColumn(whole, F.struct(*map(named, docs.columns)))
-    joined = jaccard_join(rows, id_col=id_col, **options)
-    alone = joined.where("n_links = 0").select(whole)
-    first = joined.where((F.col("n_links") > 0) & F.col("class_id").eqNullSafe(named(id_col)))
-    one = first.groupBy("class_id").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias(whole))
-    return alone.unionByName(one.select(whole)).select(f"{whole}.*")
+    rows = docs.select(named(id_col), named(text_col), F.struct(*map(named, docs.columns)))
+    joined = jaccard_join(rows.toDF("doc_id", "text", "row"), similarity, count_links=False)
+    first = joined.where("n_links > 0 AND class_id <=> doc_id").groupBy("class_id")
+    one = first.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return joined.where("n_links = 0").select("row.*").union(one.select("row.*"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int, test: CandidateTest) -> DataFrame:
@@ -136,90 +164,83 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     return shared.groupBy("leader", "node").agg(F.collect_list("band").alias("bands"))
 
 
-def _tiles(texts: DataFrame, nodes: DataFrame, members: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each member of a cell, with its text, once for every tile that its part is in."""
-    wanted = nodes.select("id", "text_hash", "node", "weight").join(members, "node", "semi")
-    node_texts = lookup(texts, measure(wanted), ["id", "text_hash"], "inner", match_nulls=True)
-    node_texts = node_texts.select("node", "weight", "text").dropDuplicates(["node"])
-
-    load = F.greatest(F.count("*") / tiling.part_nodes, F.sum("bytes") / tiling.part_bytes)
-    cells = members.join(nodes.select("node", "bytes"), "node").groupBy("leader")
-    large = cells.agg(F.least(F.ceil(load), F.count("*")).alias("parts")).where("parts > 1")
-    placed = members.join(large, "leader", "left").fillna({"parts": 1})
-    placed = placed.join(node_texts.hint("merge"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+def _candidate_texts(
+    texts: DataFrame, nodes: DataFrame, members: DataFrame, tiling: Tiling
+) -> DataFrame:
+    """The text of each node that shares a bucket, once."""
+    wanted = nodes.select("id", "text_hash", "node", "weight", tiling.load().alias("load"))
+    wanted = measure(wanted.join(members, "node", "semi"))
+    found = lookup(texts, wanted, ["id", "text_hash"], "inner", match_nulls=True)
+    return found.drop("id", "text_hash").dropDuplicates(["node"])
+
+
+def _families(
+    members: DataFrame, candidates: DataFrame, tiling: Tiling, joiner: TileJoiner, all_linked: bool
+) -> DataFrame:
+    """The nodes that have a ``family``. Each tries that of its largest cell, if that is a large one.
+
+    The nodes that try a family are cut into parts, and every part also gets the same few of them as a
+    sample. All parts therefore measure their own nodes against the same consensus.
+    """
+    cells = members.groupBy("leader").agg(F.sum("load").alias("size"))
+    large = measure(cells.where(tiling.parts(F.col("size")) > 1))
+    if not large.rows:
+        return no_rows(members.sparkSession, joiner.family_members.spark)
+    largest = F.max(F.struct("size", "leader"))["leader"].alias("family")
+    trying = lookup(members, large, ["leader"], "inner").groupBy("node", "load").agg(largest)
+    parts = tiling.parts(F.sum("load"))
+    sizes = trying.groupBy("family").agg(
+        parts.alias("parts"), F.greatest(F.ceil(F.count("*") / CONSENSUS_SAMPLE), parts).alias("one_in")
     )
-    return placed.withColumns(
-        {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
-    ).drop("parts", "other")
-
-
-class _Verifier:
-    """Turns tiles into links."""
-
-    def __init__(self, threshold: float, shingle_words: int, test: CandidateTest) -> None:
-        self._threshold, self._shingle_words, self._test = threshold, shingle_words, test
-        self.output = Layout(LINK_COLUMNS)
-
-    def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each linked node of each tile: the weight it is linked to, and its tree's root."""
-        for table in _whole_tiles(batches):
-            sets = ShingleSets.of(Texts.of(table["text"]), self._shingle_words)
-            signatures = sets.signatures()
-            keys = self._test.band_keys(signatures)
-            bands = table["bands"].combine_chunks()
-            in_cell = np.zeros(keys.shape, bool)
-            in_cell[bands.value_parent_indices().to_numpy(), bands.flatten().to_numpy()] = True
-            node, weight, part, low, high = (
-                table[name].to_numpy() for name in ("node", "weight", "part", *TILE[1:])
-            )
-            linked_weight, root = np.zeros(len(node), np.int64), node.copy()
-            bounds = _tile_bounds(table).tolist()
-            for first, last in zip(bounds[:-1], bounds[1:], strict=True):
-                tile = slice(first, last)
-                left, right = _candidates(keys[tile], in_cell[tile], part[tile], low[first], high[first])
-                alive = self._test.survivors(signatures[tile], left, right)
-                left, right = self._verified(sets.part(first, last), left[alive], right[alive])
-                np.add.at(linked_weight[tile], left, weight[tile][right])
-                np.add.at(linked_weight[tile], right, weight[tile][left])
-                root[tile] = node[tile][smallest_connected(last - first, left, right)]
-            found = linked_weight > 0
-            yield self.output.batch(node=node[found], links=linked_weight[found], root=root[found])
-
-    def _verified(
-        self, sets: ShingleSets, left: np.ndarray, right: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        shared = sets.overlaps(left, right)
-        similar = shared / (sets.sizes[left] + sets.sizes[right] - shared) >= self._threshold
-        return left[similar], right[similar]
-
-
-def _candidates(
-    keys: np.ndarray, in_cell: np.ndarray, part: np.ndarray, low: int, high: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs across two parts whose first common band is one of this cell's buckets."""
-    lows, highs = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    agree = keys[lows, None] == keys[highs]
-    first_band = agree.argmax(axis=2)
-    ours = agree.any(axis=2) & in_cell[lows[:, None], first_band]
-    left, right = np.nonzero(np.triu(ours, 1) if low == high else ours)
-    return lows[left], highs[right]
-
-
-def _tile_bounds(rows: pa.Table) -> np.ndarray:
-    return run_bounds(np.any([starts_run(rows[name].to_numpy()) for name in TILE], axis=0))
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by tile, so that none ends inside a tile."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        last_tile = int(_tile_bounds(rows)[-2])
-        waiting = rows.slice(last_tile).to_batches()
-        if last_tile:
-            yield rows.slice(0, last_tile)
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+    own, is_sample = _spread_over("parts"), F.pmod(F.xxhash64("family", "node"), "one_in") == 0
+    places = F.when(is_sample, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
+    dealt = (
+        lookup(trying, measure(sizes), ["family"])
+        .join(candidates.drop("load").hint("merge"), "node")
+        .withColumn("part", F.explode(places))
+        .withColumns({"is_own": F.col("part") == own, "is_sample": is_sample})
+    )
+    found = dealt.groupBy("family", "part").applyInArrow(
+        lambda part: joiner.family(part, all_linked=all_linked), joiner.family_members.spark
+    )
+    return stored(found, "families")
+
+
+def _links_within(families: DataFrame) -> DataFrame:
+    totals = families.groupBy("family").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    return lookup(families, measure(totals), ["family"]).selectExpr("node", "total - weight AS links", "root")
+
+
+def _tiles(members: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each member of a cell, with its text, once for every tile that its part is in.
+
+    The cell's main family has parts of its own, which meet only the ``outer`` parts of all others.
+    """
+    groups = members.groupBy("leader", "family").agg(F.sum("load").alias("load"))
+    main = F.max(F.when(F.col("family").isNotNull(), F.struct("load", "family")))
+    cells = groups.groupBy("leader").agg(
+        main["family"].alias("main"),
+        tiling.parts(F.zeroifnull(main["load"])).alias("inner"),
+        tiling.parts(F.sum("load") - F.zeroifnull(main["load"])).alias("outer"),
+    )
+    divided = measure(cells.where("`inner` > 0 OR `outer` > 1"))
+    placed = lookup(members, divided, ["leader"]).fillna({"inner": 0, "outer": 1})
+    is_inner, outer = F.col("family") == F.col("main"), F.col("outer")
+    part = F.when(is_inner, outer + _spread_over("inner")).otherwise(_spread_over("outer"))
+    met = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
+    placed = placed.where(outer > 0).join(candidates.drop("load").hint("merge"), "node")
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "leader",
+        F.least(part, "other").alias("low_part"),
+        F.greatest(part, "other").alias("high_part"),
+        part.alias("part"),
+        F.coalesce("family", -1 - F.col("node")).alias("family"),
+        "node",
+        "weight",
+        "bands",
+        "text",
+    )
+
+
+def _spread_over(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
