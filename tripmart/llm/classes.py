@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.frames import stored
+from tripmart.operators.checkpoints import measure
+from tripmart.operators.joins import lookup
 
 LINK_COLUMNS = "node long, links long, root long"
 
@@ -28,4 +30,4 @@ def classify_nodes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     smallest = linked.groupBy("root").agg(F.min("id").alias("class_id"))
-    return linked.join(smallest, "root").drop("root", "links")
+    return lookup(linked, measure(smallest), ["root"]).drop("root", "links")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import stored
+from tripmart.operators.checkpoints import Measured, measure
+from tripmart.operators.joins import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of integers. Large-star and small-star steps alternate until only stars
     are left (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014). Each step is a partial
-    aggregation and a join that adaptive execution can split, so no task gathers a hub's neighbours.
+    aggregation and a lookup that spreads hot keys, so no task gathers a hub's neighbours.
     """
     left, right = (F.col(name) for name in edges.columns)
     edges = edges.where(left != right).select(
@@ -25,26 +27,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _smallest_neighbours(edges: DataFrame) -> Measured:
+    return measure(edges.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = lookup(edges, _smallest_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    joined = edges.join(onward, "root", "left")
+    onward = _smallest_neighbours(edges).select(F.col("node").alias("root"), "smallest")
+    joined = lookup(edges, onward, ["root"])
     return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, or both has a root and is one."""
-    ends = edges.selectExpr("inline(array(named_struct('n', node, 'up', 1), (root AS n, 0 AS up)))")
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (n, up)")
     degrees = ends.groupBy("n").agg(F.max("up").alias("up"), F.count("*").alias("degree"))
     return degrees.where("up = 1 AND degree > 1").count() == 0
