@@ -129,9 +129,13 @@ def _link_reports(nodes: DataFrame, min_cosine: float, sizes: TreeSizes) -> Data
     return pairs.groupBy("low", "high").applyInArrow(traverse, reports.spark)
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors as rows of length one. Scaling first keeps the squares in range."""
-    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length one, in double precision. Scaling first keeps the squares in range."""
+    points = vectors.astype(np.float64)
     points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
@@ -140,10 +144,10 @@ def _top_centres(nodes: DataFrame, sizes: TreeSizes) -> dict[int, np.ndarray]:
     """For each length of vector, centres picked farthest-first from a bounded sample."""
     wanted = min(nodes.count() / sizes.part_rows, sizes.max_cells)
     sample = nodes.orderBy(F.xxhash64("vector")).limit(sizes.sample_rows).toArrow()
-    dimensions = sample["dimensions"].to_numpy()
+    vectors, dimensions = sample["vector"].combine_chunks(), sample["dimensions"].to_numpy()
     centres = {}
     for length in np.unique(dimensions).tolist():
-        points = _unit_vectors(sample["vector"].filter(dimensions == length).combine_chunks())
+        points = _unit_vectors(_matrix(vectors.filter(dimensions == length)))
         chosen, closeness = [], np.full(len(points), -np.inf)
         for _ in range(min(len(points), math.ceil(wanted * len(points) / len(sample)))):
             chosen.append(closeness.argmin())
@@ -163,7 +167,7 @@ def _nearest_centres(vectors: pa.Array, centres: dict) -> tuple[np.ndarray, np.n
         rows, own = np.flatnonzero(dimensions == length), _centres_for(centres, length)
         step = max(1, CELLS_PER_PRODUCT // len(own))
         for some in np.split(rows, range(step, len(rows), step)):
-            cosines = _unit_vectors(vectors.take(some)) @ own.T
+            cosines = _unit_vectors(_matrix(vectors.take(some))) @ own.T
             cells[some], distances[some] = cosines.argmax(axis=1), distance(cosines.max(axis=1))
     return cells, distances
 
@@ -194,17 +198,24 @@ class _Part:
     def __init__(self, packed: bytes) -> None:
         arrays = dict(np.load(io.BytesIO(packed)))
         self.nodes, self.weights = arrays.pop("nodes"), arrays.pop("weights")
-        self.tree = CoverTree(**arrays)
+        self.tree = CoverTree(**arrays | {"points": _unit_vectors(arrays["points"])})
         self._weight_before = bounds_of(self.weights)
         self._link_steps, self._chain_steps = np.zeros((2, len(self.nodes) + 1), np.int64)
 
     @staticmethod
     def pack(members: pa.Table, unit: float) -> bytes:
-        """Build the tree of some nodes, as bytes that can be shuffled."""
-        tree = CoverTree.build(_unit_vectors(members["vector"].combine_chunks()), unit)
+        """Build the tree of some nodes, as bytes that can be shuffled.
+
+        The vectors travel as they came, which is in single precision for most embeddings.
+        """
+        vectors = _matrix(members["vector"].combine_chunks())
+        tree = CoverTree.build(_unit_vectors(vectors), unit)
         nodes, weights = (members[name].to_numpy()[tree.order] for name in ("node", "weight"))
+        with np.errstate(over="ignore"):
+            single = vectors.astype(np.float32)
+        points = (single if np.array_equal(single, vectors) else vectors)[tree.order]
         packed = io.BytesIO()
-        np.savez(packed, nodes=nodes, weights=weights, **vars(tree))
+        np.savez(packed, nodes=nodes, weights=weights, **vars(tree) | {"points": points})
         return packed.getvalue()
 
     def link(self, balls: np.ndarray, other: _Part, other_balls: np.ndarray) -> None:
