@@ -52,7 +52,7 @@ class Sharding:
     section_bytes: int = 16 << 10
     passage_windows: int = 1024
     rare_count: int = 32
-    crowded_count: int = 4096
+    crowded_count: int = 512
 
 
 def remove_repeated_passages(
