@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.fitting import labelled_documents
+from tripmart.llm.frames import stored
 from tripmart.llm.inputs import corpus_table
 from tripmart.llm.line_quality import LineLabeller
 from tripmart.llm.secret_examples import labelled_findings
@@ -29,7 +30,7 @@ def toxicity_tagger(spark: SparkSession, data_dir: str, max_docs: int = 100_000)
     """Tokens are labelled by a lexicon from at most ``max_docs`` documents that are not held out."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     examples = labelled_documents(docs, labels.where(~is_held_out()), "toxic", max_docs)
-    return ToxicityTagger.fit(mark_toxic_spans(examples))
+    return ToxicityTagger.fit(stored(mark_toxic_spans(examples), "toxic-spans"))
 
 
 def secret_scanner(docs: DataFrame, sample_docs: int = 10_000) -> SecretScanner:
