@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.linking import classes_and_links
+from tests.llm.plain import classes_and_links
 from tripmart.llm.cover_tree import CoverTree, distance, linked_nodes
 from tripmart.llm.embedding_dedup import TreeSizes, link_embeddings
 from tripmart.sources.dataset import few_rows
@@ -28,7 +28,9 @@ def traversed(left, right, min_cosine):
     found = np.zeros((len(left.points), len(right.points)), int)
     for ones, others in linked_nodes(left, right, min_cosine):
         for a, b in zip(ones, others, strict=True):
-            rows, columns = left.order[left.first[a] : left.end[a]], right.order[right.first[b] : right.end[b]]
+            rows, columns = left.order[left.first[a] : left.end[a]], right.order[
+                right.first[b] : right.end[b]
+            ]
             found[np.ix_(rows, columns)] += 1
             if left is right and a != b:
                 found[np.ix_(columns, rows)] += 1
@@ -45,7 +47,9 @@ def test_levels_are_nested_covering_and_separated():
     tree = CoverTree.build(clustered(1, 700, 6), 0.5)
     for node in np.flatnonzero(tree.radius > 1e-4):
         children = tree.first_child[node] + np.arange(tree.children[node])
-        covered, centres = tree.points[tree.first[node] : tree.end[node]], tree.points[tree.first[children]]
+        covered, centres = tree.points[tree.first[node] : tree.end[node]], tree.points[
+            tree.first[children]
+        ]
         scale = 0.5 * 2 ** math.floor(math.log2(tree.radius[node] / 0.5))
         assert np.linalg.norm(covered - covered[0], axis=1).max() <= tree.radius[node] + 1e-7
         assert tree.first[children[0]] == tree.first[node]
@@ -81,7 +85,12 @@ def test_links_equal_brute_force(spark, dimensions, sizes):
 
 def test_odd_vectors_and_clashing_columns(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-310, 1e-310]), (None, [2.0, 2.1])]
+    rows = [
+        *enumerate(unusable * 2),
+        (20, [1e300, 1e300]),
+        (21, [1e-310, 1e-310]),
+        (None, [2.0, 2.1]),
+    ]
     rows += [(30, [1.0, 1.0, 0.0])] * 2 + [(31, [1.0, 1.0, 0.1]), (None, [-1.0, 0.0])]
     vectors = few_rows(spark, rows, COLUMNS).withColumns({"kept": F.lit("x"), "node": F.lit(1)})
     assert outcome(link_embeddings(vectors, sizes=TreeSizes(sample_rows=1))) == Counter(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.llm.linking import classes_and_links
+from tests.llm.plain import classes_and_links
 from tripmart.llm import jaccard_join as jaccard
 from tripmart.llm.components import connected_components
 from tripmart.llm.jaccard_join import Tiling, drop_near_duplicates, jaccard_join
@@ -85,12 +85,16 @@ def test_join_equals_brute_force(spark):
 
 
 def test_large_cells_are_tiled_without_losing_or_doubling_a_link(spark, as_if_large):
-    result = jaccard_join(documents(spark, families()), tiling=Tiling(part_nodes=9, part_bytes=5000))
+    result = jaccard_join(
+        documents(spark, families()), tiling=Tiling(part_nodes=9, part_bytes=5000)
+    )
     assert outcome(result) == brute_force(families())
 
 
 def test_classes_are_the_same_without_counting(spark):
-    result = jaccard_join(documents(spark, families()), count_links=False, tiling=Tiling(part_nodes=20))
+    result = jaccard_join(
+        documents(spark, families()), count_links=False, tiling=Tiling(part_nodes=20)
+    )
     expected = brute_force(families()).elements()
     assert outcome(result) == Counter((doc_id, least, min(n, 1)) for doc_id, least, n in expected)
 
@@ -99,10 +103,16 @@ def test_a_flood_of_lightly_edited_copies_needs_no_comparison(spark, monkeypatch
     def refuse(*arguments):
         raise AssertionError("a pair was compared")
 
-    monkeypatch.setattr(jaccard, "TileJoiner", type("Refusing", (TileJoiner,), {"_similar": refuse}))
+    monkeypatch.setattr(
+        jaccard, "TileJoiner", type("Refusing", (TileJoiner,), {"_similar": refuse})
+    )
     words = prose(random.Random(9), 150).split()
-    rows = [(n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
-    assert outcome(jaccard_join(documents(spark, rows))) == Counter((n, 0, 2999) for n in range(3000))
+    rows = [
+        (n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]])) for n in range(3000)
+    ]
+    assert outcome(jaccard_join(documents(spark, rows))) == Counter(
+        (n, 0, 2999) for n in range(3000)
+    )
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -1,13 +1,12 @@
 """Text statistics against plain Python, and line labelling on documents it has not seen."""
 
 import random
-import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.plain import text_counts
 from tripmart.llm.fitting import labelled_documents
 from tripmart.llm.inputs import corpus_table
 from tripmart.llm.line_quality import LineLabeller
@@ -16,18 +15,6 @@ from tripmart.sources.dataset import few_rows
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
 
-def plain_counts(text):
-    word = r"[^\x20\x09-\x0D]+"
-    words = re.findall(word, text)
-    lines = [line for line in text.split("\n") if re.search(word, line)]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    seen = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
-    symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
-    failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-    return len(words), sum(map(len, words)), symbols, duplicates, repeats, failed
-
-
 @pytest.fixture(scope="module")
 def labeller(spark, city):
     labels = corpus_table(spark, city, "labels").where("doc_id % 2 = 0")
@@ -44,21 +31,26 @@ def test_counts_equal_plain_python_on_odd_rows(spark, labeller):
     rows = labeller.judge(docs.withColumn("kept", F.lit("x"))).collect()
     assert len(rows) == docs.count()
     for row in rows:
-        assert tuple(row[name] for name in COUNTS) == plain_counts(row.text or "")
+        assert tuple(row[name] for name in COUNTS) == text_counts(row.text or "")
         assert not (row.kept and row.base_failed)
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, city, labeller):
     labels = corpus_table(spark, city, "labels").where("doc_id % 2 = 1")
     judged = labeller.judge(corpus_table(spark, city, "documents")).where("NOT base_failed")
-    kept = dict(judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    kept = dict(
+        judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect()
+    )
     assert kept[1] > 0.98
     assert kept[0] < 0.05
 
 
 def test_boilerplate_lines_are_located_and_their_share_decides(spark, city, labeller):
-    good = corpus_table(spark, city, "documents").join(corpus_table(spark, city, "labels"), "doc_id")
-    body = good.where("quality = 1 AND n_chars BETWEEN 1000 AND 2000").orderBy("doc_id").first().text
+    good = corpus_table(spark, city, "documents").join(
+        corpus_table(spark, city, "labels"), "doc_id"
+    )
+    good = good.where("quality = 1 AND n_chars BETWEEN 1000 AND 2000")
+    body = good.orderBy("doc_id").first().text
     rng = random.Random(2)
     menus = [" | ".join(prose(rng, 8).split()).rstrip(".") for _ in range(60)]
     texts = ["\n".join([*menus[:3], body, *menus[3:count]]) for count in (5, 60)]
@@ -69,7 +61,9 @@ def test_boilerplate_lines_are_located_and_their_share_decides(spark, city, labe
 
 
 def test_without_examples_the_prior_decides(spark):
-    labeller = LineLabeller.fit(few_rows(spark, [(None, True), ("a", None)], "text string, label boolean"))
+    labeller = LineLabeller.fit(
+        few_rows(spark, [(None, True), ("a", None)], "text string, label boolean")
+    )
     text = prose(random.Random(3), 100)
     docs = documents(spark, [(1, text), (2, text.replace(" ", "### "))])
     assert dict(labeller.judge(docs).select("doc_id", "kept").collect()) == {1: True, 2: False}

@@ -17,7 +17,10 @@ CLASHING = "kept class_id n_links removed_spans secret_spans document length off
 
 def write_corpus(folder, texts, quality):
     ids = pa.array(range(len(texts)), pa.int64())
-    columns = {"text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())}
+    columns = {
+        "text": pa.array(texts, pa.string()),
+        "n_chars": pa.array(map(len, texts), pa.int64()),
+    }
     pq.write_table(pa.table({"doc_id": ids, **columns}), folder / "documents.parquet")
     labels = {"doc_id": ids[: len(quality)], "quality": pa.array(quality, pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
@@ -31,7 +34,9 @@ def unlabelled(tmp_path_factory):
 
 def test_every_decision_reaches_the_sequences(spark, tmp_path):
     rng = random.Random(1)
-    clean, original, passage, first, second, leaky = (prose(rng, n) for n in (900, 200, 60, 99, 99, 70))
+    clean, original, passage, first, second, leaky = (
+        prose(rng, n) for n in (900, 200, 60, 99, 99, 70)
+    )
     texts = [
         clean,
         prose(rng, 100).replace(" ", "$$$ "),
@@ -53,7 +58,12 @@ def test_every_decision_reaches_the_sequences(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 6), ("ngram_jaccard_join", 13), ("suffix_array_dedup", 13), ("secret_scans", 14)],
+    [
+        ("quality_rules", 6),
+        ("ngram_jaccard_join", 13),
+        ("suffix_array_dedup", 13),
+        ("secret_scans", 14),
+    ],
 )
 def test_stages_keep_the_columns_of_odd_rows(spark, unlabelled, name, rows_left):
     docs = documents(spark, odd_rows()).withColumn("n_chars", F.length("text").cast("long"))

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.plain import removal_by_windows
 from tripmart.llm.anchors import Windows
 from tripmart.llm.repeated_passages import Sharding, remove_repeated_passages
 from tripmart.llm.run_length_index import RunLengthIndex, suffix_array
@@ -27,24 +28,10 @@ TINY = Sharding(
 )
 
 
-def brute_force(rows, width):
-    """Each row's id, removed spans and remaining bytes, from a set of all earlier windows."""
-    seen, results = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        data = (text or "").encode()
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - width + 1):
-            if data[start : start + width] in seen:
-                removed[start : start + width] = True
-            seen.add(data[start : start + width])
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-        results.append((doc_id, tuple(map(tuple, edges.tolist())), kept))
-    return Counter(results)
-
-
 def outcome(rows):
-    return Counter((r.doc_id, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in rows)
+    return Counter(
+        (r.doc_id, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in rows
+    )
 
 
 def repetitive_rows():
@@ -101,7 +88,7 @@ def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(passages):
 def test_removal_equals_brute_force(spark, width, sharding):
     rows = repetitive_rows()
     result = remove_repeated_passages(documents(spark, rows), width, sharding=sharding)
-    assert outcome(result.collect()) == brute_force(rows, width)
+    assert outcome(result.collect()) == removal_by_windows(rows, width)
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -110,7 +97,7 @@ def test_odd_rows_and_clashing_columns(spark):
     result = remove_repeated_passages(docs)
     rows = result.collect()
     assert result.columns == ["doc_id", "text", *extras, "removed_spans", "kept_bytes"]
-    assert outcome(rows) == brute_force(odd_rows(), 100)
+    assert outcome(rows) == removal_by_windows(odd_rows(), 100)
     assert all(row.block == "b" and row.others == {1: 2} for row in rows)
     assert {row.doc_id: row.text for row in rows if row.doc_id in (1, 2)} == {1: None, 2: ""}
 

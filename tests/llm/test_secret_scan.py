@@ -1,13 +1,13 @@
 """Secret rules, the network and its threshold. Every credential here is made up for the tests."""
 
 import random
-import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.plain import rule_spans
 from tripmart.llm import char_network
 from tripmart.llm.char_network import CharNetwork
 from tripmart.llm.secret_examples import FINDING_COLUMNS, generate_findings
@@ -18,14 +18,6 @@ from tripmart.sources.dataset import few_rows
 SNIPPETS = [("key = ", "a1B2c3D4", '"'), ("", "wordwordword", " é"), ("漢", "x" * 300, "")]
 
 
-def plain_findings(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
-    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
-    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
-    return sorted(found, key=lambda span: span[1])
-
-
 @pytest.fixture(scope="module")
 def scanner(spark, city):
     return secret_scanner(spark.read.parquet(f"{city}/documents.parquet"))
@@ -41,7 +33,9 @@ def test_gradients_equal_finite_differences():
 
     for name, gradient in network.gradients(SNIPPETS, labels).items():
         nudge = 1e-8 * rng.normal(size=gradient.shape)
-        change = loss(network.weights | {name: network.weights[name] + nudge}) - loss(network.weights)
+        change = loss(network.weights | {name: network.weights[name] + nudge}) - loss(
+            network.weights
+        )
         assert change == pytest.approx(np.sum(gradient * nudge), rel=1e-3)
 
 
@@ -71,14 +65,28 @@ def test_the_recall_needs_enough_evidence(spark):
 
 def test_rule_findings_equal_plain_python_on_odd_rows(spark, scanner):
     rng = random.Random(2)
-    pieces = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "é", "AKIA", "ABCD1234", "0123abcd"]
+    pieces = [
+        "token",
+        "API_KEY",
+        "paſſword",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "é",
+        "AKIA",
+        "ABCD1234",
+        "0123abcd",
+    ]
     noise = ["".join(rng.choices(pieces, k=rng.randint(0, 80))) for _ in range(400)]
-    docs = documents(spark, odd_rows() + list(enumerate(noise))).withColumn("secret_spans", F.lit(1))
+    docs = documents(spark, odd_rows() + list(enumerate(noise))).withColumn(
+        "secret_spans", F.lit(1)
+    )
     rows = scanner.scan(docs).collect()
     assert len(rows) == docs.count()
     for row in rows:
         by_rule = [tuple(span)[:3] for span in row.secret_spans if span.kind != "learned"]
-        assert by_rule == plain_findings(row.text or "")
+        assert by_rule == rule_spans(row.text or "")
     assert {span.kind for row in rows for span in row.secret_spans} >= {"assign", "access", "hex"}
 
 

@@ -30,7 +30,9 @@ def examples(seed, count):
 @pytest.fixture(scope="module")
 def tagger(spark):
     copies = [("a nitwit and a harmless bystander", True)] * 40
-    return ToxicityTagger.fit(mark_toxic_spans(few_rows(spark, examples(1, 400) + copies, LABELLED)))
+    return ToxicityTagger.fit(
+        mark_toxic_spans(few_rows(spark, examples(1, 400) + copies, LABELLED))
+    )
 
 
 def test_held_out_documents_are_told_apart(spark, tagger):

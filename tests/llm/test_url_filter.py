@@ -58,11 +58,15 @@ def test_the_index_loses_no_match(spark):
 
     addresses = sorted({text([*"./-?=+(", ""], rng.randint(2, 5)) for _ in range(300)})
     patterns = {rng.choice(["", "||", "^", "/"]) + text([*"./-?+(*^", ""], 3) for _ in range(150)}
-    rules = [(p + rng.choice(["", "", "|"]), rng.choice(["allow", "block"])) for p in sorted(patterns)]
+    rules = [
+        (p + rng.choice(["", "", "|"]), rng.choice(["allow", "block"])) for p in sorted(patterns)
+    ]
     pages = few_rows(spark, [(f"http://{address}",) for address in addresses], "url string")
     judged = judge_urls(pages, pattern_rules(few_rows(spark, rules, PATTERN_COLUMNS)))
     expected = {
-        f"http://{address}": min([(a, p) for p, a in rules if matches(p, address)] or [("allow", None)])
+        f"http://{address}": min(
+            [(a, p) for p, a in rules if matches(p, address)] or [("allow", None)]
+        )
         for address in addresses
     }
     assert {row.url: (row.verdict, row.rule) for row in judged.collect()} == expected
@@ -78,7 +82,9 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 
 
 def test_empty_tables_and_no_python(spark, capsys):
-    pages, no_rules = few_rows(spark, [("a://b",)], "url string"), few_rows(spark, [], PATTERN_COLUMNS)
+    pages, no_rules = few_rows(spark, [("a://b",)], "url string"), few_rows(
+        spark, [], PATTERN_COLUMNS
+    )
     assert judge_urls(few_rows(spark, [], "url string"), standard_rules(spark)).collect() == []
     assert judge_urls(pages, pattern_rules(no_rules), default="block").first().verdict == "block"
     judge_urls(pages, standard_rules(spark)).explain()

@@ -2,6 +2,6 @@
 
 They share these rules. Each returns the rows it was given with its own columns added, unless it
 says otherwise; an input column with the name of an added one is replaced, and all others pass
-through. A null text is an empty text. Texts are processed whole, however long. Repeated rows stay
-repeated, and an empty table gives an empty table.
+through. Ids are integers. A null text is an empty text. Texts are processed whole, however long.
+Repeated rows stay repeated, and an empty table gives an empty table.
 """

@@ -84,7 +84,9 @@ class Chains:
         before = np.column_stack([np.zeros(2), forward[:, :-1]])
         pairs = np.exp(before[:, None] + steps + backward - np.logaddexp(*forward[:, -1]))
         earlier, positions = np.append(0, labels[:-1]), np.arange(len(labels))
-        surprise = np.logaddexp(*forward) - np.logaddexp(*before) - steps[earlier, labels, positions]
+        surprise = np.logaddexp(*forward) - np.logaddexp(*before) - steps[
+            earlier, labels, positions
+        ]
         pairs[earlier, labels, positions] -= 1
         pairs *= weights[owners]
         inner = positions != self.bounds[owners]
@@ -92,7 +94,7 @@ class Chains:
         return total, pairs[:, 1].sum(axis=0), pairs @ inner
 
     def _steps(self) -> np.ndarray:
-        """``steps[i, j, t]`` scores label ``j`` at ``t`` after ``i``, which a new sequence ignores."""
+        """``steps[i, j, t]`` scores label ``j`` at ``t`` after ``i``, ignored at a start."""
         steps = np.repeat(self.transitions[:, :, None], len(self.emissions), axis=2)
         steps[:, :, self.bounds[self.bounds < len(self.emissions)]] = 0
         steps[:, 1] += self.emissions
@@ -130,7 +132,9 @@ class ChainModel:
             return ChainModel(values[:-3], np.append(0.0, values[-3:]).reshape(2, 2))
 
         def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, emissions, transitions = model(values).chains(features, bounds).loss(labels, weights)
+            loss, emissions, transitions = model(values).chains(features, bounds).loss(
+                labels, weights
+            )
             gradient = np.concatenate([features.totals(emissions), transitions.ravel()[1:]])
             drift = values - prior
             return loss + penalty / 2 * drift @ drift, gradient + penalty * drift

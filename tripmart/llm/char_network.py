@@ -50,7 +50,9 @@ class CharNetwork:
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     @classmethod
-    def train(cls, snippets: Sequence[Snippet], labels: np.ndarray, steps: int, seed: int) -> CharNetwork:
+    def train(
+        cls, snippets: Sequence[Snippet], labels: np.ndarray, steps: int, seed: int
+    ) -> CharNetwork:
         """Minimize the cross-entropy with Adam, at a learning rate that falls to zero."""
         rng = np.random.default_rng(seed)
         network = cls.initial(rng)
@@ -92,15 +94,23 @@ class CharNetwork:
         parts, d_sums = owners_of(bounds), np.zeros_like(sums)
         d_sums[1::3] = d_pooled[:, 3 * FILTERS : -1] / np.diff(bounds)[1::3, None]
         at_peak = (active == peaks[parts]).astype(active.dtype)
-        d_peaks = d_pooled[:, : 3 * FILTERS].reshape(peaks.shape) / np.add.reduceat(at_peak, bounds[:-1])
+        d_peaks = d_pooled[:, : 3 * FILTERS].reshape(peaks.shape) / np.add.reduceat(
+            at_peak, bounds[:-1]
+        )
         d_filters = (at_peak * d_peaks[parts] + d_sums[parts]) * (active > 0)
         d_windows = (d_filters @ w["filters"].T).reshape(-1, WIDTH, EMBEDDING)
         d_embedded = np.zeros((len(data), EMBEDDING), active.dtype)
         for offset in range(WIDTH):
             d_embedded[offset : offset + len(active)] += d_windows[:, offset]
 
-        gradients = {"embedding": np.column_stack([np.bincount(data, d, 256) for d in d_embedded.T])}
-        layers = ("filters", windows, d_filters), ("hidden", pooled, d_hidden), ("output", hidden, d_output)
+        gradients = {
+            "embedding": np.column_stack([np.bincount(data, d, 256) for d in d_embedded.T])
+        }
+        layers = ("filters", windows, d_filters), ("hidden", pooled, d_hidden), (
+            "output",
+            hidden,
+            d_output,
+        )
         for name, inputs, d_outputs in layers:
             gradients[name], gradients[f"{name}_bias"] = inputs.T @ d_outputs, d_outputs.sum(axis=0)
         return gradients
@@ -110,9 +120,13 @@ class CharNetwork:
         windows = sliding_window_view(embedded, WIDTH * EMBEDDING)[::EMBEDDING].copy()
         return windows, np.maximum(self._layer("filters", windows), 0)
 
-    def _head(self, peaks: np.ndarray, sums: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _head(
+        self, peaks: np.ndarray, sums: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         lengths = np.diff(bounds)[1::3, None].astype(peaks.dtype)
-        pooled = np.hstack([peaks.reshape(-1, 3 * FILTERS), sums[1::3] / lengths, np.log(lengths / 32)])
+        pooled = np.hstack(
+            [peaks.reshape(-1, 3 * FILTERS), sums[1::3] / lengths, np.log(lengths / 32)]
+        )
         hidden = np.maximum(self._layer("hidden", pooled), 0)
         return pooled, hidden, self._layer("output", hidden)[:, 0]
 
@@ -123,8 +137,8 @@ class CharNetwork:
 def _encoded(snippets: Sequence[Snippet]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes, and the bounds of each part among the windows.
 
-    The marks at both ends are those that a neighbour would have, so a snippet's score does not depend
-    on its place in a batch.
+    The marks at both ends are those that a neighbour would have, so a snippet's score does not
+    depend on its place in a batch.
     """
     parts = [
         mark + text.encode() + mark

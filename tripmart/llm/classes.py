@@ -16,9 +16,9 @@ LINK_COLUMNS = "node long, links long, root long"
 def classify_nodes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
     """The ``nodes`` whose rows have links, with ``n_links`` and the smallest ``class_id`` reached.
 
-    A ``node`` stands for ``weight`` equal rows, which are linked to each other, and has the smallest
-    ``id`` among them. A report says that in some tile a node was linked to ``links`` rows of other
-    nodes, and that links connect it to the node ``root``.
+    A ``node`` stands for ``weight`` equal rows, which are linked to each other, and has the
+    smallest ``id`` among them. A report says that in some tile a node was linked to ``links`` rows
+    of other nodes, and that links connect it to the node ``root``.
     """
     reports = stored(reports, "links")
     totals = reports.groupBy("node").agg(F.sum("links").alias("links"))

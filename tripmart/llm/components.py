@@ -13,9 +13,9 @@ from tripmart.operators.joins import lookup
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``root``, the smallest node reachable, of every ``node`` that is not a root itself.
 
-    ``edges`` has two columns of integers. Large-star and small-star steps alternate until only stars
-    are left (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014). Each step is a partial
-    aggregation and a lookup that spreads hot keys, so no task gathers a hub's neighbours.
+    ``edges`` has two columns of integers. Large-star and small-star steps alternate until only
+    stars are left (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014). Each step is a
+    partial aggregation and a lookup that spreads hot keys, so no task gathers a hub's neighbours.
     """
     left, right = (F.col(name) for name in edges.columns)
     edges = edges.where(left != right).select(

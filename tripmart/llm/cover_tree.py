@@ -32,8 +32,9 @@ def distance(cosine: np.ndarray | float) -> np.ndarray:
 class CoverTree:
     """Node ``n`` covers ``points[first[n]:end[n]]`` within ``radius[n]`` of the first of them.
 
-    Node 0 is the root. A node's ``children`` are consecutive from ``first_child``, and a leaf, which
-    is one point, is its own only child. ``points`` are the input's rows in the sequence ``order``.
+    Node 0 is the root. A node's ``children`` are consecutive from ``first_child``, and a leaf,
+    which is one point, is its own only child. ``points`` are the input's rows in the sequence
+    ``order``.
     """
 
     points: np.ndarray
@@ -69,7 +70,7 @@ class CoverTree:
 
 
 def _net(points: np.ndarray, scale: float) -> np.ndarray:
-    """Pick centres more than ``scale`` apart, in order; each point gets the first that covers it."""
+    """Pick centres more than ``scale`` apart, in order; a point gets the first that covers it."""
     least_cosine = 1 - scale**2 / 2
     centres, uncovered = np.arange(len(points)), np.arange(len(points))
     while len(uncovered):
@@ -136,10 +137,10 @@ def _child_pairs(
 def _close_children(
     left: CoverTree, right: CoverTree, a: int, b: int, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For two nodes with many children: the pairs whose balls come within reach, by matrix products.
+    """For nodes with many children: the pairs whose balls come within reach, by matrix products.
 
-    That holds if ``cosine >= 1 - (s + t) ** 2 / 2`` for the widened radii ``s`` and ``t``. Three more
-    coordinates make the product itself the margin of this test.
+    That holds if ``cosine >= 1 - (s + t) ** 2 / 2`` for the widened radii ``s`` and ``t``. Three
+    more coordinates make the product itself the margin of this test.
     """
     rows = left.first_child[a] + np.arange(left.children[a])
     columns = right.first_child[b] + np.arange(right.children[b])

@@ -182,7 +182,7 @@ class _TopLevel:
     radius: np.ndarray
 
     def near(self, part: int, centres: dict, reach: float) -> np.ndarray:
-        """The parts, this one included, of the cells whose balls come within reach of its cell's."""
+        """The parts, this one included, of the cells whose balls come within reach of its own."""
         bounds = bounds_of(self.parts)
         own = np.searchsorted(bounds, part, "right") - 1
         alike = np.flatnonzero(self.dimensions == self.dimensions[own])
@@ -219,7 +219,7 @@ class _Part:
         return packed.getvalue()
 
     def link(self, balls: np.ndarray, other: _Part, other_balls: np.ndarray) -> None:
-        """Record that all points of each ball link with all of another, which also connects them."""
+        """Record that all points of each ball link with all of another, and so are connected."""
         first, end = self.tree.first[balls], self.tree.end[balls]
         spans = other._weight_before[[other.tree.first[other_balls], other.tree.end[other_balls]]]
         np.add.at(self._link_steps, first, spans[1] - spans[0])

@@ -15,8 +15,10 @@ from tripmart.llm.arrays import sigmoid
 REMEMBERED_STEPS = 20
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label_col: str, max_docs: int) -> DataFrame:
-    """The ``text`` and boolean ``label`` of at most ``max_docs`` ids, picked by a hash of ``doc_id``.
+def labelled_documents(
+    docs: DataFrame, labels: DataFrame, label_col: str, max_docs: int
+) -> DataFrame:
+    """The ``text`` and boolean ``label`` of at most ``max_docs`` ids, picked by their hash.
 
     That bound lets the labels be broadcast. Null ids and labels are ignored, and an id with both
     labels counts as true.
@@ -70,7 +72,7 @@ def _descent_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression on targets from 0 to 1, under a unit Gaussian prior centred on ``prior``."""
+    """Logistic regression on targets from 0 to 1, under a unit Gaussian centred on ``prior``."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits, drift = features @ weights, weights - prior

@@ -60,7 +60,9 @@ class Layout:
     def batch(self, **columns: Any) -> pa.RecordBatch:
         """Rows made of lists, NumPy arrays or Arrow arrays, converted to the declared types."""
         arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(
+                values, field.type
+            )
             for field in self.arrow
             for values in [columns[field.name]]
         ]
@@ -103,7 +105,9 @@ def annotate(
     )
 
 
-def per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, build: Callable[[Any], Built], source: Any
+) -> Callable[[], Built]:
     """Broadcast a model's plain ``source`` and ``build`` it once in each Python worker.
 
     The result outlives a task, so whatever it has cached serves the worker's later tasks too.

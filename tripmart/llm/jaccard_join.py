@@ -6,11 +6,11 @@ Pairs never become rows, so a large family of near copies makes no flood of them
 2. Nodes that agree on a band of their MinHash signatures share a bucket, led by its smallest node.
 3. All buckets with the same leader form a cell, so that a text travels a few times and not once per
    band.
-4. In a large cell, the texts that are provably all linked with each other become a family. Its links
-   are counted in bulk, so a flood of lightly edited copies costs no more than its size.
-5. What remains of a cell is cut into parts, and each pair of parts is a tile of bounded size. A tile
-   takes the pairs whose first common band belongs to its cell, prunes them by the Bayesian test and
-   verifies the rest exactly. It reports link counts and a spanning forest.
+4. In a large cell, the texts that are provably all linked with each other become a family. Its
+   links are counted in bulk, so a flood of lightly edited copies costs no more than its size.
+5. What remains of a cell is cut into parts, and each pair of parts is a tile of bounded size. A
+   tile takes the pairs whose first common band belongs to its cell, prunes them by the Bayesian
+   test and verifies the rest exactly. It reports link counts and a spanning forest.
 6. The forests are merged into classes.
 """
 
@@ -78,8 +78,8 @@ def jaccard_join(
     """Link similar documents, and group them.
 
     Adds ``n_links``, the other rows linked directly, and ``class_id``, the smallest id that links
-    reach, the row's own included. Without ``count_links``, ``n_links`` is at most 1, which spares most
-    comparisons within a large class.
+    reach, the row's own included. Without ``count_links``, ``n_links`` is at most 1, which spares
+    most comparisons within a large class.
 
     Words are cut at ASCII white space and compared exactly. A text with fewer words than a shingle
     is one shingle. A text that is null or has no word links with nothing. Repeated rows link with
@@ -108,7 +108,8 @@ def jaccard_join(
     linked = linked.select("id", "text_hash", "n_links", "class_id").distinct()
     result = lookup(docs, measure(linked.toDF(*row, "n_links", "class_id")), row, match_nulls=True)
     n_links = F.zeroifnull("n_links") if count_links else F.col("n_links").isNotNull().cast("long")
-    return result.withColumns({"n_links": n_links, "class_id": F.coalesce("class_id", row[0])}).drop(*row)
+    class_id = F.coalesce("class_id", row[0])
+    return result.withColumns({"n_links": n_links, "class_id": class_id}).drop(*row)
 
 
 def drop_near_duplicates(
@@ -149,7 +150,9 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     """One ``node`` per shingle set, with its number of rows and the first of them."""
     first = F.min_by(F.struct("id", "text_hash", "bytes", "buckets"), _nulls_last(F.col("id")))
     sets = sketches.groupBy(*SET_DIGEST).agg(F.count("*").alias("weight"), first.alias("first"))
-    return sets.select(*SET_DIGEST, "weight", "first.*", F.monotonically_increasing_id().alias("node"))
+    return sets.select(
+        *SET_DIGEST, "weight", "first.*", F.monotonically_increasing_id().alias("node")
+    )
 
 
 def _nulls_last(value: Column) -> Column:
@@ -159,7 +162,9 @@ def _nulls_last(value: Column) -> Column:
 def _cell_members(nodes: DataFrame) -> DataFrame:
     """For each cell, named by its ``leader``: the nodes in it, and by which ``bands``."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
     shared = entries.join(buckets.where("size > 1").drop("size").hint("shuffle_hash"), "bucket")
     return shared.groupBy("leader", "node").agg(F.collect_list("band").alias("bands"))
 
@@ -177,10 +182,10 @@ def _candidate_texts(
 def _families(
     members: DataFrame, candidates: DataFrame, tiling: Tiling, joiner: TileJoiner, all_linked: bool
 ) -> DataFrame:
-    """The nodes that have a ``family``. Each tries that of its largest cell, if that is a large one.
+    """The nodes that have a ``family``. Each tries that of its largest cell, if that is large.
 
-    The nodes that try a family are cut into parts, and every part also gets the same few of them as a
-    sample. All parts therefore measure their own nodes against the same consensus.
+    The nodes that try a family are cut into parts, and every part also gets the same few of them as
+    a sample. All parts therefore measure their own nodes against the same consensus.
     """
     cells = members.groupBy("leader").agg(F.sum("load").alias("size"))
     large = measure(cells.where(tiling.parts(F.col("size")) > 1))
@@ -190,7 +195,8 @@ def _families(
     trying = lookup(members, large, ["leader"], "inner").groupBy("node", "load").agg(largest)
     parts = tiling.parts(F.sum("load"))
     sizes = trying.groupBy("family").agg(
-        parts.alias("parts"), F.greatest(F.ceil(F.count("*") / CONSENSUS_SAMPLE), parts).alias("one_in")
+        parts.alias("parts"),
+        F.greatest(F.ceil(F.count("*") / CONSENSUS_SAMPLE), parts).alias("one_in"),
     )
     own, is_sample = _spread_over("parts"), F.pmod(F.xxhash64("family", "node"), "one_in") == 0
     places = F.when(is_sample, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
@@ -207,8 +213,12 @@ def _families(
 
 
 def _links_within(families: DataFrame) -> DataFrame:
-    totals = families.groupBy("family").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
-    return lookup(families, measure(totals), ["family"]).selectExpr("node", "total - weight AS links", "root")
+    totals = families.groupBy("family").agg(
+        F.sum("weight").alias("total"), F.min("node").alias("root")
+    )
+    return lookup(families, measure(totals), ["family"]).selectExpr(
+        "node", "total - weight AS links", "root"
+    )
 
 
 def _tiles(members: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:

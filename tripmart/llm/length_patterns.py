@@ -110,7 +110,7 @@ def _usage(columns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:
 
 
 def _descend(columns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Accelerated projected gradient steps, each pattern's scaled by how crowded its lengths are."""
+    """Accelerated projected gradient steps, scaled by how crowded a pattern's lengths are."""
     size = len(histogram)
     step = 1 / _usage(columns, np.ones(len(repeats)), size)[columns].sum(axis=0)
     ahead = repeats

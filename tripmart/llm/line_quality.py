@@ -60,9 +60,9 @@ class LineLabeller:
         """Learn from texts whose boolean ``label`` is true for content and false for boilerplate.
 
         They may be single lines, passages or whole documents. They are cut into runs of up to eight
-        lines, of which a sample of at most ``max_runs`` is used. Runs of different texts are spliced
-        into sequences, so that the field also sees the label change. Without examples the model is
-        its prior.
+        lines, of which a sample of at most ``max_runs`` is used. Runs of different texts are
+        spliced into sequences, so that the field also sees the label change. Without examples the
+        model is its prior.
         """
 
         def cut(texts: Texts) -> dict:
@@ -82,11 +82,11 @@ class LineLabeller:
     ) -> DataFrame:
         """Add each text's counts, its ``boilerplate_spans`` in code points, and the verdict.
 
-        Words are cut at ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
-        characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier one, and
-        ``n_repeat_words`` the words in three-word windows that occur twice or more. A text has
-        ``base_failed`` with under 50 words or over half of them repeated. It is ``kept`` if it has
-        not, and at least ``min_content_share`` of its word characters lie in content lines.
+        Words are cut at ASCII white space. ``word_chars`` counts their code points, ``n_symbols``
+        the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier
+        one, and ``n_repeat_words`` the words in three-word windows that occur twice or more. A text
+        has ``base_failed`` with under 50 words or over half of them repeated. It is ``kept`` if it
+        has not, and at least ``min_content_share`` of its word characters lie in content lines.
 
         A null or empty text has zero of everything, and is not kept.
         """

@@ -33,7 +33,7 @@ def token_pieces(
     end_id: int = 0,
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per ``piece`` of a document, from 0, with its ``start``, ``length`` and ``token_ids``.
+    """One row per ``piece`` of a document, from 0, with ``start``, ``length`` and ``token_ids``.
 
     A document is its ids followed by ``end_id``, so a null or empty text is one piece of one token.
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. The text column is
@@ -73,11 +73,14 @@ def pack(
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, gapless from 0.
 
     Only the histogram of lengths leaves the executors. The pieces are numbered by length, in ranges
-    that split even a very common one, and each number stands for one slot of the plan. Repeated rows
-    each get a slot. A length that is null or not from 1 to ``capacity`` gives null in both columns.
+    that split even a very common one, and each number stands for one slot of the plan. Repeated
+    rows each get a slot. A length that is null or not from 1 to ``capacity`` gives null in both
+    columns.
     """
     spark, serial = pieces.sparkSession, unused_name(pieces, "piece_serial")
-    pieces = pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
+    pieces = pieces.drop("sequence_id", "offset").withColumn(
+        serial, F.monotonically_increasing_id()
+    )
     pieces = stored(pieces, "pieces")
     lengths = pieces.select(named(length_col).cast("long").alias("length"), serial)
     lengths = lengths.where(F.col("length").between(1, capacity))

@@ -30,7 +30,7 @@ class Vocabulary:
         self._pairs: dict[tuple[int, int], bool] = {}
 
     def extend(self, data: bytes, last: list[int], end: int) -> None:
-        """Grow ``last``, the last token of each prefix of ``data``, to the prefix of ``end`` bytes."""
+        """Grow ``last``, the last token of each prefix of ``data``, up to ``end`` bytes."""
         ending, remembered = self._endings.get, self._pairs.get
         for stop in range(len(last), end + 1):
             candidates, start = [], stop - 1
@@ -82,7 +82,9 @@ class Vocabulary:
         own_rank = self.ranks[token]
         parts = [token[place : place + 1] for place in range(len(token))]
         while len(parts) > 2:
-            ranks = [self.ranks.get(a + b, own_rank) for a, b in zip(parts, parts[1:], strict=False)]
+            ranks = [
+                self.ranks.get(a + b, own_rank) for a, b in zip(parts, parts[1:], strict=False)
+            ]
             if min(ranks) >= own_rank:
                 raise ValueError(f"No merge of earlier tokens gives {token!r}")
             place = ranks.index(min(ranks))
@@ -111,8 +113,8 @@ class PrefixEncoding:
     def replace(self, start: int, end: int, replacement: bytes) -> int:
         """Put ``replacement`` in place of ``data[start:end]``; returns the prefixes worked out.
 
-        An entry depends on no more than a longest token's worth of bytes and entries before it. Once
-        that many agree with the old table, all the later ones do.
+        An entry depends on no more than a longest token's worth of bytes and entries before it.
+        Once that many agree with the old table, all the later ones do.
         """
         old, shift = self._last, len(replacement) - (end - start)
         self.data = self.data[:start] + replacement + self.data[end:]

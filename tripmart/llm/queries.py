@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.byte_bpe import encode_texts
 from tripmart.llm.embedding_dedup import link_embeddings
-from tripmart.llm.inputs import BYTE_RANKS, PIECE_MODEL, WORD_TOKENIZER, corpus_table, tokenizer_file
+from tripmart.llm.inputs import (
+    BYTE_RANKS,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    corpus_table,
+    tokenizer_file,
+)
 from tripmart.llm.jaccard_join import jaccard_join
 from tripmart.llm.packing import pack, token_pieces
 from tripmart.llm.repeated_passages import remove_repeated_passages
@@ -22,7 +28,7 @@ TOXIC_SCORE = 0.3
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats an earlier string of 100 bytes, and a digest of the rest."""
+    """How much of each document repeats earlier strings of 100 bytes, and a digest of the rest."""
     docs = _texts(spark, data_dir).withColumn("n_bytes", _n_bytes())
     return remove_repeated_passages(docs).select(
         "doc_id",
@@ -57,7 +63,8 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic spans, and whether its label was kept from training."""
-    return toxicity_tagger(spark, data_dir).score(_texts(spark, data_dir)).select(
+    scored = toxicity_tagger(spark, data_dir).score(_texts(spark, data_dir))
+    return scored.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -88,10 +95,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
     encoded = encode_texts(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS), round_trip=True)
+    in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(in_decimal, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -99,11 +107,12 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the rules' findings, and all spans."""
     docs = _texts(spark, data_dir)
+    scanned = secret_scanner(docs).scan(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secret_spans", lambda span: span["kind"].isin(*kinds))
 
-    return secret_scanner(docs).scan(docs).select(
+    return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(_joined(of_kinds(*RULES), "kind", "start", "end"), 256).alias("base_sha256"),
@@ -116,6 +125,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        repeated_passage_report,
+        packed_pieces,
+        embedding_components,
+        token_count_report,
+        toxicity_scores,
+        quality_verdicts,
+        url_verdicts,
+        encoding_round_trip,
+        secret_findings,
+        near_duplicate_classes,
+    )
+}
+
+
 def _joined(spans: Column, *fields: str) -> Column:
     """Spans as text: colons between the fields of one, and commas between them."""
     each = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))

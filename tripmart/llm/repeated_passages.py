@@ -66,12 +66,13 @@ def remove_repeated_passages(
     """Remove every byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged
-    on the input, may overlap, and never cross documents. Adds ``removed_spans``, the maximal removed
-    runs as byte offsets, and ``kept_bytes``, exactly what remains. The text is replaced by the same,
-    except that a character that is only partly covered stays whole.
+    on the input, may overlap, and never cross documents. Adds ``removed_spans``, the maximal
+    removed runs as byte offsets, and ``kept_bytes``, exactly what remains. The text is replaced by
+    the same, except that a character that is only partly covered stays whole.
 
-    A null text stays null, with no spans and no bytes. Null ids come last. Rows that share an id are
-    ordered by a hash of their text, so of repeated rows one keeps its text and the others lose it.
+    A null text stays null, with no spans and no bytes. Null ids come last. Rows that share an id
+    are ordered by a hash of their text, so of repeated rows one keeps its text and the others lose
+    it.
     """
     if min_bytes < MIN_WIDTH:
         raise ValueError(f"min_bytes must be at least {MIN_WIDTH}")
@@ -101,7 +102,8 @@ def remove_repeated_passages(
 
     def census(tallies: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
         buckets = tallies.repartition(tasks, "to").groupBy("to")
-        return buckets.applyInArrow(lambda mail: step(mail), steps.mail.spark).repartition(tasks, "to")
+        answers = buckets.applyInArrow(lambda mail: step(mail), steps.mail.spark)
+        return answers.repartition(tasks, "to")
 
     anchors = dealt.groupBy("block").applyInArrow(
         lambda block: steps.tally_anchors(block), steps.mail.spark
@@ -116,10 +118,8 @@ def remove_repeated_passages(
         .mapInArrow(steps.mark_repeats, steps.marks.spark)
     )
     cleaned = deliver(marks, steps.cut_texts, result)
-    restored = [
-        (F.col("others")[others[name]] if name in others else F.col("text").cast("string")).alias(name)
-        for name in passed_on
-    ]
+    sources = {name: F.col("others")[alias] for name, alias in others.items()}
+    restored = [sources.get(name, F.col("text").cast("string")).alias(name) for name in passed_on]
     return cleaned.select(*restored, *added.names)
 
 
@@ -130,7 +130,8 @@ class _Steps:
         self.width, self.buckets, self.sharding, self.result = width, buckets, sharding, result
         self.mail = Layout("to long, sender long, records binary")
         self.passages = Layout(
-            "group long, id long, tie long, block long, start long, bytes binary, copies array<long>"
+            "group long, id long, tie long, block long, start long,"
+            " bytes binary, copies array<long>"
         )
         self.marks = Layout("to long, start long, end long")
 
@@ -279,7 +280,9 @@ class _Steps:
         """Marks for the passages that an equal, earlier one stands for in the index."""
         copies = batch["copies"]
         rows = np.concatenate([seen_before, copies.value_parent_indices().to_numpy()])
-        starts = np.concatenate([batch["start"].to_numpy()[seen_before], copies.flatten().to_numpy()])
+        starts = np.concatenate(
+            [batch["start"].to_numpy()[seen_before], copies.flatten().to_numpy()]
+        )
         ends = starts + pc.binary_length(batch["bytes"]).to_numpy()[rows]
         return self.marks.batch(to=batch["block"].to_numpy()[rows], start=starts, end=ends)
 

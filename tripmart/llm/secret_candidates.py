@@ -27,14 +27,14 @@ RULES = {
 
 # A candidate is the value after a word for a credential, the password in a URL, or any long run of
 # the characters that keys are written in.
-CREDENTIAL_NAME = r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)["']? *[:=]"""
+ASSIGNMENT = r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)["']? *[:=]"""
 CANDIDATES = (
-    rf"""(?ai){CREDENTIAL_NAME} *["']?([^\s"',;]{{6,}})""",
+    rf"""(?ai){ASSIGNMENT} *["']?([^\s"',;]{{6,}})""",
     r"://[^\s/:@]+:([^\s/@]+)@",
     r"([A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
 )
 # Every text with a finding or a candidate matches this, which Arrow tests without backtracking.
-ANY_CANDIDATE = rf"(?i){CREDENTIAL_NAME}|://|[a-z0-9+/_-]{{16}}"
+ANY_CANDIDATE = rf"(?i){ASSIGNMENT}|://|[a-z0-9+/_-]{{16}}"
 
 
 class Span(NamedTuple):
@@ -55,7 +55,7 @@ def suspect_texts(texts: Texts) -> Iterator[tuple[int, str]]:
 
 
 def rule_findings(text: str) -> list[Span]:
-    """The leftmost matches of each kind that do not overlap, less those whose value is too short."""
+    """The leftmost matches of each kind that do not overlap, less those with too short a value."""
     return [
         Span(kind, *match.span())
         for kind, (pattern, least) in RULES.items()
@@ -71,4 +71,6 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 def snippet(text: str, start: int, end: int) -> Snippet:
     """A candidate between the text before it and the text after it."""
-    return text[max(0, start - CONTEXT_BEFORE) : start], text[start:end], text[end : end + CONTEXT_AFTER]
+    return text[max(0, start - CONTEXT_BEFORE) : start], text[start:end], text[
+        end : end + CONTEXT_AFTER
+    ]

@@ -58,7 +58,14 @@ RANDOM_FORMATS = (
     "<h:8-8>-<h:4-4>-<h:4-4>-<h:4-4>-<h:12-12>",
 )
 PASSWORD_FORMATS = ("<p:8-20>", "<a:8-15>", "<word><d:2-4>!", "<word>_<d:2-4>")
-PLACEHOLDER_FORMATS = ("********", "xxxxxxxx", "${<word>}", "{{<word>}}", "os.getenv(", "[REDACTED]")
+PLACEHOLDER_FORMATS = (
+    "********",
+    "xxxxxxxx",
+    "${<word>}",
+    "{{<word>}}",
+    "os.getenv(",
+    "[REDACTED]",
+)
 HARMLESS_FORMATS = (
     "<word><word><word><word>",
     "<WORD><WORD><WORD>",
@@ -69,7 +76,7 @@ HARMLESS_FORMATS = (
     "/<word>/<word>/<word>/<word><d:0-2>",
     "<d:16-20>",
 )
-CREDENTIAL_NAMES = "password passwd pwd secret token api_key apikey access_key auth credential".split()
+SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key auth credential".split()
 IDENTIFIER_NAMES = "commit sha256 md5 checksum etag id request_id uuid digest revision".split()
 ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}"', "{} = '{}'")
 COMMON_WORDS = "the of and index report value service config module station number".split()
@@ -79,7 +86,7 @@ FOREIGN_SHARE, LINE_EDGE_SHARE = 0.4, 0.15
 def labelled_findings(
     docs: DataFrame, from_corpus: int = 3000, generated: int = 6000, *, seed: int = 0
 ) -> DataFrame:
-    """Findings to train on: a sample of at most ``from_corpus`` real ones, and ``generated`` others."""
+    """Findings to train on: at most ``from_corpus`` real ones, and ``generated`` others."""
 
     def find(texts: Texts) -> dict:
         found = [[] for _ in range(len(texts))]
@@ -91,7 +98,9 @@ def labelled_findings(
     real = annotate(docs.select("text"), "text", find, columns).select(F.inline("findings"))
     sample = smallest_hashes(real, F.struct(*real.columns), from_corpus)
     rows = [tuple(row.values()) for row in sample.to_pylist()]
-    rows += generate_findings([row[:3] for row in rows if not row[3]], generated, random.Random(seed))
+    rows += generate_findings(
+        [row[:3] for row in rows if not row[3]], generated, random.Random(seed)
+    )
     layout = Layout(FINDING_COLUMNS)
     table = pa.Table.from_struct_array(pa.array(rows, pa.struct(layout.arrow)))
     return docs.sparkSession.createDataFrame(table, layout.spark)
@@ -139,7 +148,7 @@ def _certain_findings(text: str) -> Iterator[tuple]:
 
 def _secret_form(rng: random.Random) -> tuple[str, Sequence[str]]:
     """A frame with ``{}`` for the value, and the formats that are secret in it."""
-    assigned = _assignment(CREDENTIAL_NAMES, rng)
+    assigned = _assignment(SECRET_NAMES, rng)
     forms = [
         ("{}", TOKEN_FORMATS),
         (assigned, TOKEN_FORMATS + RANDOM_FORMATS),
@@ -156,8 +165,8 @@ def _harmless_form(rng: random.Random) -> tuple[str, Sequence[str]]:
         ("{}", HARMLESS_FORMATS),
         (_assignment(IDENTIFIER_NAMES, rng), RANDOM_FORMATS + HARMLESS_FORMATS),
         (rng.choice(IDENTIFIER_NAMES) + " {}", RANDOM_FORMATS),
-        (_assignment(CREDENTIAL_NAMES, rng), PLACEHOLDER_FORMATS),
-        (rng.choice(CREDENTIAL_NAMES) + ": {} <word>", ["<word>"]),
+        (_assignment(SECRET_NAMES, rng), PLACEHOLDER_FORMATS),
+        (rng.choice(SECRET_NAMES) + ": {} <word>", ["<word>"]),
     ]
     return rng.choice(forms)
 
@@ -171,6 +180,8 @@ def _filled(template: str, words: Sequence[str], rng: random.Random) -> str:
     def fill(match: re.Match) -> str:
         if match[0] in WORD_CASES:
             return WORD_CASES[match[0]](rng.choice(words))
-        return "".join(rng.choices(ALPHABETS[match[1]], k=rng.randint(int(match[2]), int(match[3]))))
+        return "".join(
+            rng.choices(ALPHABETS[match[1]], k=rng.randint(int(match[2]), int(match[3])))
+        )
 
     return re.sub(r"(?i)<word>|<(\w):(\d+)-(\d+)>", fill, template)

@@ -34,14 +34,19 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, min_recall: float = 0.98, max_findings: int = 20_000, seed: int = 0
+        cls,
+        findings: DataFrame,
+        min_recall: float = 0.98,
+        max_findings: int = 20_000,
+        seed: int = 0,
     ) -> SecretScanner:
-        """Learn from at most ``max_findings`` rows of ``before``, ``value``, ``after``, ``is_secret``.
+        """Learn from rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
-        A quarter is held out from training. On it the scores are calibrated by Platt scaling, and the
-        threshold is lowered from one half as far as needed to be 95% sure of ``min_recall``. Repeated
-        findings count once, and those without a value or label not at all. Raises ``ValueError`` if
-        the held-out secrets are too few to show that recall.
+        At most ``max_findings`` are sampled, and a quarter is held out from training. On it the
+        scores are calibrated by Platt scaling, and the threshold is lowered from one half as far as
+        needed to be 95% sure of ``min_recall``. Repeated findings count once, and those without a
+        value or label not at all. Raises ``ValueError`` if the held-out secrets are too few to show
+        that recall.
         """
         known = findings.select("before", "value", "after", "is_secret")
         known = known.fillna("", ["before", "after"]).dropna().distinct()
@@ -66,9 +71,9 @@ class SecretScanner:
     def scan(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``secret_spans``, in code points, ordered by start and then by kind.
 
-        The kinds are the rules ``assign``, ``access`` and ``hex``, whose matches always stay, and then
-        ``learned``: a candidate at or above the threshold that no rule's match contains, with its
-        ``probability``. Null and empty texts have no spans.
+        The kinds are the rules ``assign``, ``access`` and ``hex``, whose matches always stay, and
+        then ``learned``: a candidate at or above the threshold that no rule's match contains, with
+        its ``probability``. Null and empty texts have no spans.
         """
 
         def find(texts: Texts) -> dict:
@@ -80,7 +85,7 @@ class SecretScanner:
     def redact(
         self, docs: DataFrame, placeholder: str = "[REDACTED]", *, text_col: str = "text"
     ) -> DataFrame:
-        """Replace what the spans of ``scan`` cover. Texts without any, null too, stay as they are."""
+        """Replace what the spans of ``scan`` cover. Texts without any, null too, are unchanged."""
         redacted = unused_name(docs, "redacted")
 
         def replace(texts: Texts) -> dict:
@@ -97,7 +102,9 @@ class SecretScanner:
     def _spans(self, texts: dict[int, str]) -> dict[int, list[Span]]:
         """The spans of those texts that have any."""
         places = [(row, *place) for row, text in texts.items() for place in candidates(text)]
-        chances = self.probabilities([snippet(texts[row], start, end) for row, start, end in places])
+        chances = self.probabilities(
+            [snippet(texts[row], start, end) for row, start, end in places]
+        )
         found = {row: rule_findings(text) for row, text in texts.items()}
         for (row, start, end), chance in zip(places, chances.tolist(), strict=True):
             if chance >= self.threshold:
@@ -109,13 +116,17 @@ def affordable_misses(positives: int, min_recall: float) -> int:
     """The most held-out secrets that may fall below a threshold, by the exact binomial bound."""
     unlucky = 0.0
     for misses in range(positives + 1):
-        ways = math.lgamma(positives + 1) - math.lgamma(misses + 1) - math.lgamma(positives - misses + 1)
+        ways = math.lgamma(positives + 1) - math.lgamma(misses + 1) - math.lgamma(
+            positives - misses + 1
+        )
         hits = positives - misses
         unlucky += math.exp(ways + misses * math.log(1 - min_recall) + hits * math.log(min_recall))
         if unlucky > 1 - CONFIDENCE:
             break
     if misses == 0:
-        raise ValueError(f"{positives} held-out secrets are too few to show a recall of {min_recall}")
+        raise ValueError(
+            f"{positives} held-out secrets are too few to show a recall of {min_recall}"
+        )
     return misses - 1
 
 

@@ -60,17 +60,20 @@ class TileJoiner:
     def family(self, part: pa.Table, *, all_linked: bool) -> pa.Table:
         """Those of a part's own nodes that belong to the family of its cell's sample.
 
-        The consensus holds the shingles that most of the sample has. Let a text lack ``m`` of its ``c``
-        shingles and have ``e`` others. Two texts share at least ``c - m - m'`` of at most ``c + e + e'``,
-        so all texts with ``c - 2m >= threshold * (c + 2e)`` are linked with each other. Unless members
-        must be ``all_linked``, any text that is linked with such a text of the sample belongs too.
+        The consensus holds the shingles that most of the sample has. Let a text lack ``m`` of its
+        ``c`` shingles and have ``e`` others. Two texts share at least ``c - m - m'`` of at most
+        ``c + e + e'``, so all texts with ``c - 2m >= threshold * (c + 2e)`` are linked with each
+        other. Unless members must be ``all_linked``, any text that is linked with such a text of
+        the sample belongs too.
         """
         sets = ShingleSets.of(Texts.of(part["text"]), self.shingle_words)
         is_sample = part["is_sample"].to_numpy()
         shingles, votes = np.unique(sets.hashes[is_sample.repeat(sets.sizes)], return_counts=True)
         consensus = shingles[2 * votes > is_sample.sum()]
         shared = sums_within(np.isin(sets.hashes, consensus), sets.bounds)
-        least_similarity = (2 * shared - len(consensus)) / (len(consensus) + 2 * (sets.sizes - shared))
+        least_similarity = (2 * shared - len(consensus)) / (
+            len(consensus) + 2 * (sets.sizes - shared)
+        )
         belongs = least_similarity >= self.threshold
         if not all_linked:
             pairs = np.nonzero(np.outer(~belongs, belongs & is_sample))
@@ -87,7 +90,9 @@ class TileJoiner:
         return left[similar], right[similar]
 
 
-def _candidates(keys: np.ndarray, in_cell: np.ndarray, family: np.ndarray, sides: np.ndarray) -> Pairs:
+def _candidates(
+    keys: np.ndarray, in_cell: np.ndarray, family: np.ndarray, sides: np.ndarray
+) -> Pairs:
     """Pairs across the two sides, of different families, whose first common band is this cell's."""
     lows, highs = (np.flatnonzero(side) for side in sides.T)
     agree = keys[lows, None] == keys[highs]

@@ -19,7 +19,7 @@ SHORT_WORD_CHARS = 3
 
 @dataclass(frozen=True)
 class LineCounts:
-    """Counts for every line that has a word. Text ``i`` has the lines within ``bounds[i:i + 2]``."""
+    """Counts for every line that has a word. Text ``i`` has those within ``bounds[i:i + 2]``."""
 
     bounds: np.ndarray
     starts: np.ndarray

@@ -90,7 +90,7 @@ class Texts:
             yield Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
     def cut(self, between: np.ndarray) -> tuple[Texts, np.ndarray]:
-        """Cut after byte ``i`` wherever ``between[i]``. Returns the parts and each text's bounds."""
+        """Cut after byte ``i`` wherever ``between[i]``. Gives the parts and each text's bounds."""
         edges = np.zeros(len(self.data) + 1, bool)
         edges[1:-1] = between
         edges[self.bounds] = True

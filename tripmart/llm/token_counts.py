@@ -63,7 +63,9 @@ class TokenCounter:
         self._separable = np.tile(~continues_character(np.arange(256)), (256, 1))
         for piece in map(str.encode, ranks):
             self._separable[list(piece[:-1]), list(piece[1:])] = False
-        self._cache = ChunkCache(lambda chunks: [self.merge(c.decode()) for c in chunks], pa.int32())
+        self._cache = ChunkCache(
+            lambda chunks: [self.merge(c.decode()) for c in chunks], pa.int32()
+        )
 
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
@@ -78,8 +80,8 @@ class TokenCounter:
     def merge(self, chunk: str) -> int:
         """The initial symbols less the merges, taking the lowest rank first and then the leftmost.
 
-        A symbol is known by where it starts and ends where the ``following`` one starts. A character
-        that is no piece counts as its bytes and never merges.
+        A symbol is known by where it starts and ends where the ``following`` one starts. A
+        character that is no piece counts as its bytes and never merges.
         """
         rank_of, size = self._ranks.get, len(chunk)
         symbols = sum([1 if c in self._ranks else len(c.encode()) for c in chunk])

@@ -24,7 +24,7 @@ SLICE_BYTES = 4 << 20
 
 
 def mark_toxic_spans(labelled: DataFrame, max_words: int = 20_000) -> DataFrame:
-    """Add ``toxic_spans`` to texts with a boolean ``label``: the lexicon's words in the toxic ones."""
+    """Add ``toxic_spans`` to texts with a boolean ``label``: the lexicon's words in toxic ones."""
     lexicon = toxic_lexicon(labelled, max_words)
 
     def mark(texts: Texts) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import bounds_of, list_array, mix, run_bounds, sums_within
 from tripmart.llm.chain_crf import ChainModel, IndicatorFeatures
-from tripmart.llm.frames import Layout, annotate, limit_arrow_batches, valid_text
+from tripmart.llm.frames import SLICE_BYTES, Layout, annotate, limit_arrow_batches, valid_text
 from tripmart.llm.texts import Texts
 from tripmart.llm.word_features import SPANS, Tokens, places_among
 from tripmart.operators.checkpoints import checkpoint
@@ -41,9 +41,9 @@ class ToxicityTagger:
     def fit(cls, examples: DataFrame, max_passages: int = 6000) -> ToxicityTagger:
         """Learn from each ``text`` and its ``toxic_spans``, which label its tokens.
 
-        The texts are cut into passages of sixteen tokens. At most ``max_passages`` with a toxic token
-        are sampled, and as many without, each kind weighted by how many it stands for. Without any
-        toxic token, the tagger finds nothing.
+        The texts are cut into passages of sixteen tokens. At most ``max_passages`` with a toxic
+        token are sampled, and as many without, each kind weighted by how many it stands for.
+        Without any toxic token, the tagger finds nothing.
         """
         passages, weights = _sample_passages(examples, max_passages)
         labels = passages["labels"].combine_chunks()
@@ -54,22 +54,27 @@ class ToxicityTagger:
         known = np.union1d(keys[labels, 0], neighbours[counts >= MIN_NEIGHBOUR_COUNT])
         prior = ChainModel(np.append(np.zeros(len(known) + 1), PRIOR_LOG_ODDS), np.zeros((2, 2)))
         features = _features(keys, known)
-        return cls(known, prior.fitted(features, bounds, labels, penalty=PENALTY, sequence_weights=weights))
+        return cls(
+            known, prior.fitted(features, bounds, labels, penalty=PENALTY, sequence_weights=weights)
+        )
 
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``toxic_spans``, in code points.
 
         Forward-backward gives each token's probability of being toxic. The spans are the runs of
         tokens at one half or more. The score rises with the expected number of toxic tokens in the
-        document's densest window, so that a long text neither dilutes an abusive passage nor gathers
-        a high score from stray words. A text that is null or has no token scores 0.
+        document's densest window, so that a long text neither dilutes an abusive passage nor
+        gathers a high score from stray words. A text that is null or has no token scores 0.
         """
 
         def tag(texts: Texts) -> dict:
             tokens = Tokens.of(texts)
             features = _features(_feature_keys(tokens), self.keys)
             marginals = self.model.chains(features, tokens.words.bounds).marginals()
-            return {"score": _scores(marginals, tokens), "toxic_spans": tokens.spans(marginals >= 0.5)}
+            return {
+                "score": _scores(marginals, tokens),
+                "toxic_spans": tokens.spans(marginals >= 0.5),
+            }
 
         return annotate(docs, text_col, tag, f"score double, toxic_spans {SPANS}")
 
@@ -80,7 +85,9 @@ def _feature_keys(tokens: Tokens) -> np.ndarray:
 
 def _features(keys: np.ndarray, known: np.ndarray) -> IndicatorFeatures:
     ids = places_among(keys.ravel(), known).reshape(keys.shape)
-    return IndicatorFeatures(np.column_stack([ids, np.full(len(ids), len(known) + 1)]), len(known) + 2)
+    return IndicatorFeatures(
+        np.column_stack([ids, np.full(len(ids), len(known) + 1)]), len(known) + 2
+    )
 
 
 def _scores(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:
@@ -105,15 +112,18 @@ def _sample_passages(examples: DataFrame, limit: int) -> tuple[pa.Table, np.ndar
         kept = layout.arrow.empty_table()
         for batch in batches:
             spans = batch["toxic_spans"]
-            for texts in Texts.of(batch["text"]).slices(1 << 20):
+            for texts in Texts.of(batch["text"]).slices(SLICE_BYTES):
                 found = layout.table(**_passages(Tokens.of(texts), spans[: len(texts)]))
-                kept, spans = _first_draws(pa.concat_tables([kept, found]), limit), spans[len(texts) :]
+                kept = _first_draws(pa.concat_tables([kept, found]), limit)
+                spans = spans[len(texts) :]
         yield from kept.to_batches()
 
     known = examples.select(valid_text("text").alias("text"), F.col("toxic_spans").cast(SPANS))
     candidates = checkpoint(known.mapInArrow(smallest, layout.spark))
     kinds = [
-        _first_draws(candidates.where(F.col("toxic") == kind).orderBy("draw").limit(limit).toArrow(), limit)
+        _first_draws(
+            candidates.where(F.col("toxic") == kind).orderBy("draw").limit(limit).toArrow(), limit
+        )
         for kind in (False, True)
     ]
     shares = [np.full(len(kind), kind["draw"].to_numpy().max(initial=0)) for kind in kinds]

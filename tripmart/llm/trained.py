@@ -27,7 +27,7 @@ def line_labeller(spark: SparkSession, data_dir: str, max_docs: int = 20_000) ->
 
 
 def toxicity_tagger(spark: SparkSession, data_dir: str, max_docs: int = 100_000) -> ToxicityTagger:
-    """Tokens are labelled by a lexicon from at most ``max_docs`` documents that are not held out."""
+    """Tokens are labelled by a lexicon from at most ``max_docs`` documents, none held out."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     examples = labelled_documents(docs, labels.where(~is_held_out()), "toxic", max_docs)
     return ToxicityTagger.fit(stored(mark_toxic_spans(examples), "toxic-spans"))

@@ -34,11 +34,12 @@ def site_rules(sites: DataFrame) -> DataFrame:
     """
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
+    regex = F.concat(F.lit(ANY_SUBDOMAIN), _quoted(host), F.lit(END_OF_HOST), _quoted(path))
     return sites.dropna(subset=["host", "action"]).select(
         name.alias("rule"),
         "action",
         F.length(name).alias("priority"),
-        F.concat(F.lit(ANY_SUBDOMAIN), _quoted(host), F.lit(END_OF_HOST), _quoted(path)).alias("regex"),
+        regex.alias("regex"),
         _whole_tokens(F.concat(F.lit("."), host, F.lit("/"), _lower_ascii(path))).alias("tokens"),
     )
 
@@ -46,9 +47,10 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Compile rows of ``pattern`` and ``action``, in the notation of common block lists.
 
-    A pattern matches anywhere from the host onward, in either case. ``*`` is any text, ``^`` is an end
-    of the URL or a character that is no letter or digit, a leading ``||`` is the start of the host or
-    of one of its labels, and a trailing ``|`` is the end. Null and empty patterns are no rules.
+    A pattern matches anywhere from the host onward, in either case. ``*`` is any text, ``^`` is an
+    end of the URL or a character that is no letter or digit, a leading ``||`` is the start of the
+    host or of one of its labels, and a trailing ``|`` is the end. Null and empty patterns are no
+    rules.
     """
     pattern = _lower_ascii(F.col("pattern"))
     body = F.regexp_replace(pattern, r"\A\|\||\|\z", "")
@@ -74,13 +76,12 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, url_col: str = "url"
 ) -> DataFrame:
-    """Add each URL's ``host`` and ``path``, the ``rule`` that decides with its ``priority``, and the
-    ``verdict``.
+    """Add each URL's ``host``, ``path``, deciding ``rule``, its ``priority``, and the ``verdict``.
 
-    Of the compiled ``rules`` that match, the highest priority decides, then allow before block, then
-    the first name. Without a match the rule is null and the verdict is ``default``. The host, with A-Z
-    in lower case, runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path from there to ``?``
-    or ``#``. A URL that is null or lacks ``://`` has both empty and matches no rule.
+    Of the compiled ``rules`` that match, the highest priority decides, then allow before block,
+    then the first name. Without a match the rule is null and the verdict is ``default``. The host,
+    with A-Z in lower case, runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path from
+    there to ``?`` or ``#``. A URL that is null or lacks ``://`` has both empty and matches no rule.
     """
     rest = F.regexp_extract(F.coalesce(named(url_col).cast("string"), F.lit("")), "(?s)://(.*)", 1)
     host = _lower_ascii(F.regexp_extract(rest, r"\A[^/?#]*", 0))

@@ -22,8 +22,8 @@ class WordEncoder:
     """Gives the ids that the tokenizer of this JSON ``definition`` gives, without special tokens.
 
     Most of the library's time goes into normalizing and splitting. For a plain word, which is Latin
-    letters and then closing marks, the outcome is known letter by letter, so only its model is asked.
-    That way is taken if a probe of all those characters shows that this tokenizer agrees.
+    letters and then closing marks, the outcome is known letter by letter, so only its model is
+    asked. That way is taken if a probe of all those characters shows that this tokenizer agrees.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,4 +62,6 @@ class WordEncoder:
     def _as_the_model_sees(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+        if not splitter:
+            return letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter))

@@ -19,7 +19,7 @@ ASCII_TOKEN_BYTES = (string.ascii_letters + string.digits).encode()
 
 @dataclass(frozen=True)
 class Tokens:
-    """The runs of letters, marks and digits in some texts, each with a ``key`` that ignores case."""
+    """The runs of letters, marks and digits in some texts, with ``keys`` that ignore case."""
 
     texts: Texts
     words: Words
@@ -50,7 +50,9 @@ class Tokens:
         """Whether each token overlaps one of its text's spans, which are in code points."""
         flat, rows = spans.flatten(), spans.value_parent_indices().to_numpy() << 32
         starts, ends = (np.sort(rows + flat.field(name).to_numpy()) for name in ("start", "end"))
-        first, last = ((self.owners << 32) + offsets for offsets in self._offsets(slice(None), slice(None)))
+        first, last = (
+            (self.owners << 32) + offsets for offsets in self._offsets(slice(None), slice(None))
+        )
         return np.searchsorted(starts, last) > np.searchsorted(ends, first, "right")
 
     def spans(self, marked: np.ndarray) -> pa.ListArray:
