@@ -7,6 +7,8 @@ one stage. All stages but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tripmart.llm.jaccard_join import drop_near_duplicates
 from tripmart.llm.packing import pack, token_pieces
 from tripmart.llm.repeated_passages import remove_repeated_passages
 from tripmart.llm.trained import line_labeller, secret_scanner
+from tripmart.session import create_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,8 +65,18 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed token pieces.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the pieces, as Parquet")
+    arguments = parser.parse_args()
+    with create_session("corpus pipeline") as spark:
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
 def _set_aside(docs: DataFrame, *left_out: str) -> DataFrame:
-    """The id and text, and the columns in a ``document`` where no operator's output can hit them."""
+    """The id and text, and the columns in a ``document``, safe from the operators' outputs."""
     columns = docs.drop(*left_out).columns
     return docs.select("doc_id", "text", F.struct(*map(named, columns)).alias("document"))
 
@@ -75,3 +88,7 @@ def _with_new_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.coalesce(length, "n_chars"))
     return rows.select(*map(named, docs.columns))
+
+
+if __name__ == "__main__":
+    main()
