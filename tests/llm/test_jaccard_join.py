@@ -11,6 +11,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.plain import classes_and_links
 from tripmart.llm import jaccard_join as jaccard
 from tripmart.llm.components import connected_components
+from tripmart.llm.frames import scratch_tables
 from tripmart.llm.jaccard_join import Tiling, drop_near_duplicates, jaccard_join
 from tripmart.llm.minhash import CandidateTest, ShingleSets, chance
 from tripmart.llm.shingle_tiles import TileJoiner
@@ -137,5 +138,6 @@ def test_empty_table(spark):
 def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(8).sample(range(40), 40)
     edges = [*zip(path, path[1:], strict=False), *((500, n) for n in range(100, 200)), (7, 7)]
-    roots = dict(connected_components(few_rows(spark, edges, "a long, b long")).collect())
+    with scratch_tables(spark) as store:
+        roots = dict(connected_components(few_rows(spark, edges, "a int, b int"), store).collect())
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 200), 500], 100)

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import stored
+from tripmart.llm.frames import Store
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 
 LINK_COLUMNS = "node long, links long, root long"
 
 
-def classify_nodes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
+def classify_nodes(nodes: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
     """The ``nodes`` whose rows have links, with ``n_links`` and the smallest ``class_id`` reached.
 
     A ``node`` stands for ``weight`` equal rows, which are linked to each other, and has the
     smallest ``id`` among them. A report says that in some tile a node was linked to ``links`` rows
     of other nodes, and that links connect it to the node ``root``.
     """
-    reports = stored(reports, "links")
+    reports = store(reports)
     totals = reports.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(reports.select("node", "root"))
+    roots = connected_components(reports.select("node", "root"), store)
     linked = (
         nodes.join(totals.join(roots, "node", "left"), "node", "left")
         .withColumn("n_links", F.col("weight") - 1 + F.zeroifnull("links"))

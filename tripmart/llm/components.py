@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import stored
+from tripmart.llm.frames import Store
 from tripmart.operators.checkpoints import Measured, measure
 from tripmart.operators.joins import lookup
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """The ``root``, the smallest node reachable, of every ``node`` that is not a root itself.
 
     ``edges`` has two columns of integers. Large-star and small-star steps alternate until only
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
     while True:
-        edges = stored(_large_star(_small_star(edges)), "stars")
+        edges = store(_large_star(_small_star(edges)))
         if _only_stars(edges):
             return edges
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.arrays import bounds_of, ranges, smallest_connected
 from tripmart.llm.classes import LINK_COLUMNS, classify_nodes
 from tripmart.llm.cover_tree import CELLS_PER_PRODUCT, SLACK, CoverTree, distance, linked_nodes
-from tripmart.llm.frames import Layout, limit_arrow_batches, named, stored, unused_name
+from tripmart.llm.frames import Layout, limit_arrow_batches, named, scratch_tables, unused_name
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 
@@ -66,14 +66,15 @@ def link_embeddings(
     nodes = usable.groupBy("digest").agg(
         F.count("*").alias("weight"), F.min("id").alias("id"), F.first("vector").alias("vector")
     )
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
-
-    classes = classify_nodes(nodes, _link_reports(nodes, min_cosine, sizes))
-    linked = classes.select("digest", "n_links", "class_id").toDF(key, "n_links", "component_id")
+    with scratch_tables(rows.sparkSession) as store:
+        nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
+        classes = classify_nodes(nodes, _link_reports(nodes, min_cosine, sizes), store)
+        linked = classes.select("digest", "n_links", "class_id")
+        linked = measure(linked.toDF(key, "n_links", "component_id"))
     own_id = named(id_col).cast("long")
     component = F.coalesce("component_id", own_id)
     return (
-        lookup(rows, measure(linked), [key])
+        lookup(rows, linked, [key])
         .withColumns({"n_links": F.zeroifnull("n_links"), "component_id": component})
         .withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
         .drop(key)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -12,9 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.llm.texts import Texts
-from tripmart.session import new_work_folder
+from tripmart.session import new_work_folder, shared_folder
+from tripmart.sources.folders import Folder, StagingFolder, escape_glob
 
 Built = TypeVar("Built")
+Store = Callable[[DataFrame], DataFrame]
 
 SLICE_BYTES = 1 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -128,7 +132,19 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and has a true size estimate.
     """
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``stored``, whose tables are discarded when the block ends."""
+    folder, numbers = StagingFolder(Folder(spark, shared_folder(spark))), count()
+    try:
+        yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import list_array
 from tripmart.llm.classes import classify_nodes
-from tripmart.llm.frames import annotate, named, stored, unused_name, valid_text
+from tripmart.llm.frames import Store, annotate, named, scratch_tables, unused_name, valid_text
 from tripmart.llm.minhash import CandidateTest, ShingleSets
 from tripmart.llm.shingle_tiles import TILE, TileJoiner
 from tripmart.llm.texts import Texts
@@ -85,28 +85,15 @@ def jaccard_join(
     is one shingle. A text that is null or has no word links with nothing. Repeated rows link with
     each other. A null id is never a class's, unless the class has no other.
     """
-    joiner = TileJoiner(similarity.threshold, similarity.shingle_words, similarity.tolerance)
     row = unused_name(docs, "row_id"), unused_name(docs, "row_text")
     docs = docs.drop("n_links", "class_id").withColumns(
         {row[0]: named(id_col).cast("long"), row[1]: F.xxhash64(named(text_col).cast("string"))}
     )
     texts = docs.select(*row, valid_text(text_col)).toDF("id", "text_hash", "text")
-    sketches = stored(_sketches(texts, similarity.shingle_words, joiner.test), "sketches")
-    nodes = stored(_nodes(sketches), "nodes")
-    members = stored(_cell_members(nodes), "cells")
-    candidates = stored(_candidate_texts(texts, nodes, members, tiling), "candidates")
-    members = members.join(candidates.select("node", "load"), "node")
-
-    families = _families(members, candidates, tiling, joiner, all_linked=count_links)
-    tiles = _tiles(members.join(families.drop("weight"), "node", "left"), candidates, tiling)
-    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
-    reports = tiles.mapInArrow(joiner.links, joiner.link_reports.spark)
-    classes = classify_nodes(nodes, reports.unionByName(_links_within(families)))
-
-    classes = measure(classes.select(*SET_DIGEST, "n_links", "class_id"))
-    linked = lookup(sketches, classes, SET_DIGEST, "inner", from_scan=True)
-    linked = linked.select("id", "text_hash", "n_links", "class_id").distinct()
-    result = lookup(docs, measure(linked.toDF(*row, "n_links", "class_id")), row, match_nulls=True)
+    with scratch_tables(docs.sparkSession) as store:
+        linked = _linked_rows(texts, similarity, count_links, tiling, store)
+        linked = measure(linked.toDF(*row, "n_links", "class_id"))
+    result = lookup(docs, linked, row, match_nulls=True)
     n_links = F.zeroifnull("n_links") if count_links else F.col("n_links").isNotNull().cast("long")
     class_id = F.coalesce("class_id", row[0])
     return result.withColumns({"n_links": n_links, "class_id": class_id}).drop(*row)
@@ -130,6 +117,28 @@ def drop_near_duplicates(
     return joined.where("n_links = 0").select("row.*").union(one.select("row.*"))
 
 
+def _linked_rows(
+    texts: DataFrame, similarity: Similarity, count_links: bool, tiling: Tiling, store: Store
+) -> DataFrame:
+    """``id``, ``text_hash``, ``n_links`` and ``class_id`` of the rows that have a link."""
+    joiner = TileJoiner(similarity.threshold, similarity.shingle_words, similarity.tolerance)
+    sketches = store(_sketches(texts, similarity.shingle_words, joiner.test))
+    nodes = store(_nodes(sketches))
+    members = store(_cell_members(nodes))
+    candidates = store(_candidate_texts(texts, nodes, members, tiling))
+    members = members.join(candidates.select("node", "load"), "node")
+
+    families = store(_families(members, candidates, tiling, joiner, all_linked=count_links))
+    tiles = _tiles(members.join(families.drop("weight"), "node", "left"), candidates, tiling)
+    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
+    reports = tiles.mapInArrow(joiner.links, joiner.link_reports.spark)
+    classes = classify_nodes(nodes, reports.unionByName(_links_within(families)), store)
+
+    classes = measure(classes.select(*SET_DIGEST, "n_links", "class_id"))
+    linked = lookup(sketches, classes, SET_DIGEST, "inner", from_scan=True)
+    return linked.select("id", "text_hash", "n_links", "class_id").distinct()
+
+
 def _sketches(texts: DataFrame, shingle_words: int, test: CandidateTest) -> DataFrame:
     """The digest of the shingle set and the band keys of each row that has words."""
 
@@ -206,10 +215,9 @@ def _families(
         .withColumn("part", F.explode(places))
         .withColumns({"is_own": F.col("part") == own, "is_sample": is_sample})
     )
-    found = dealt.groupBy("family", "part").applyInArrow(
+    return dealt.groupBy("family", "part").applyInArrow(
         lambda part: joiner.family(part, all_linked=all_linked), joiner.family_members.spark
     )
-    return stored(found, "families")
 
 
 def _links_within(families: DataFrame) -> DataFrame:
