@@ -72,19 +72,22 @@ class ByteCodec:
         tokens = map(self._vocabulary.tokens.get, range(max(ranks.values()) + 1))
         self._tokens = pa.array(tokens, pa.large_binary())
         self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._cache = ChunkCache(lambda chunks: map(self._encode_chunk, chunks), pa.large_binary())
+        self._cache = ChunkCache(self._encode_chunks, pa.large_binary())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's.
 
-        Where white space begins, a match of the pattern ends and none looks across. The chunks
-        between such places therefore split on their own as they do in their text.
+        Where white space begins, and where ASCII letters give way to other ASCII, a match of the
+        pattern ends and none looks across. The chunks between such places therefore split on their
+        own as they do in their text.
         """
         space = is_space(texts.data)
         begins = space[1:] & ~space[:-1]
         for byte in WIDE_SPACE_BYTES:
             begins[1:] &= texts.data[:-2] != byte
-        return self._cache.token_ids(*texts.cut(begins))
+        letter = (texts.data | 0x20 >= ord("a")) & (texts.data | 0x20 <= ord("z"))
+        word_ends = letter[:-1] & ~letter[1:] & (texts.data[1:] < 0x80)
+        return self._cache.token_ids(*texts.cut(begins | word_ends))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids, or null where there are none to give."""
@@ -99,8 +102,13 @@ class ByteCodec:
         decoded = Texts(joined.data, joined.bounds[bounds]).to_arrow().cast(pa.binary())
         return pc.if_else(sound, decoded, None)
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece in self._pieces(chunk.decode()):
-            ids.extend(PrefixEncoding(self._vocabulary, piece.encode()).ids())
-        return ids.tobytes()
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """In sorted order, a piece shares most prefixes with the one before, which are kept."""
+        encoding, packed = PrefixEncoding(self._vocabulary), {}
+        for chunk in sorted(chunks):
+            ids = array("i")
+            for piece in self._pieces(chunk.decode()):
+                encoding.change_to(piece.encode())
+                ids.extend(encoding.ids())
+            packed[chunk] = ids.tobytes()
+        return [packed[chunk] for chunk in chunks]

@@ -110,6 +110,14 @@ class PrefixEncoding:
         self.data += more
         self._vocabulary.extend(self.data, self._last, len(self.data))
 
+    def change_to(self, data: bytes) -> None:
+        """Become the encoding of other bytes, keeping the prefixes that both have."""
+        size = min(len(data), len(self.data))
+        difference = int.from_bytes(data[:size]) ^ int.from_bytes(self.data[:size])
+        del self._last[size - (difference.bit_length() + 7) // 8 + 1 :]
+        self.data = data
+        self._vocabulary.extend(data, self._last, len(data))
+
     def replace(self, start: int, end: int, replacement: bytes) -> int:
         """Put ``replacement`` in place of ``data[start:end]``; returns the prefixes worked out.
 
