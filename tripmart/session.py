@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -88,7 +90,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
-    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder.
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder,
+    which lasts as long as the process.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
@@ -97,6 +100,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tripmart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if checkpoints is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
