@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.frames import Store
-from tripmart.operators.checkpoints import measure
+from tripmart.operators.checkpoints import Measured, measure
 from tripmart.operators.joins import lookup
 
 LINK_COLUMNS = "node long, links long, root long"
 
 
-def classify_nodes(nodes: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
-    """The ``nodes`` whose rows have links, with ``n_links`` and the smallest ``class_id`` reached.
+def classify_nodes(
+    nodes: DataFrame, keys: Sequence[str], reports: DataFrame, store: Store
+) -> Measured:
+    """The ``keys`` of the nodes whose rows have links, ``n_links``, and their ``class_id``.
 
     A ``node`` stands for ``weight`` equal rows, which are linked to each other, and has the
     smallest ``id`` among them. A report says that in some tile a node was linked to ``links`` rows
     of other nodes, and that links connect it to the node ``root``.
     """
     reports = store(reports)
-    totals = reports.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(reports.select("node", "root"), store)
-    linked = (
-        nodes.join(totals.join(roots, "node", "left"), "node", "left")
-        .withColumn("n_links", F.col("weight") - 1 + F.zeroifnull("links"))
-        .withColumn("root", F.coalesce("root", "node"))
-        .where("n_links > 0")
-    )
-    smallest = linked.groupBy("root").agg(F.min("id").alias("class_id"))
-    return lookup(linked, measure(smallest), ["root"]).drop("root", "links")
+    facts = reports.drop("root").unionByName(roots, allowMissingColumns=True)
+    totals = facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    n_links = (F.col("weight") - 1 + F.zeroifnull("links")).alias("n_links")
+    linked = nodes.join(totals, "node", "left")
+    linked = linked.select(*keys, "id", n_links, F.coalesce("root", "node").alias("root"))
+    linked = store(linked.where("n_links > 0"))
+    smallest = measure(linked.groupBy("root").agg(F.min("id").alias("class_id")))
+    return measure(lookup(linked, smallest, ["root"]).drop("id", "root"))

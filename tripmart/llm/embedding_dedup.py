@@ -24,7 +24,6 @@ from tripmart.llm.arrays import bounds_of, ranges, smallest_connected
 from tripmart.llm.classes import LINK_COLUMNS, classify_nodes
 from tripmart.llm.cover_tree import CELLS_PER_PRODUCT, SLACK, CoverTree, distance, linked_nodes
 from tripmart.llm.frames import Layout, limit_arrow_batches, named, scratch_tables, unused_name
-from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 
 
@@ -68,9 +67,10 @@ def link_embeddings(
     )
     with scratch_tables(rows.sparkSession) as store:
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        classes = classify_nodes(nodes, _link_reports(nodes, min_cosine, sizes), store)
-        linked = classes.select("digest", "n_links", "class_id")
-        linked = measure(linked.toDF(key, "n_links", "component_id"))
+        classes = classify_nodes(nodes, ["digest"], _link_reports(nodes, min_cosine, sizes), store)
+    linked = classes.select(
+        F.col("digest").alias(key), "n_links", F.expr("class_id AS component_id")
+    )
     own_id = named(id_col).cast("long")
     component = F.coalesce("component_id", own_id)
     return (

@@ -26,14 +26,19 @@ from tripmart.llm.arrays import list_array
 from tripmart.llm.classes import classify_nodes
 from tripmart.llm.frames import Store, annotate, named, scratch_tables, unused_name, valid_text
 from tripmart.llm.minhash import CandidateTest, ShingleSets
-from tripmart.llm.shingle_tiles import TILE, TileJoiner
+from tripmart.llm.shingle_cells import (
+    Tiling,
+    find_families,
+    links_in_tiles,
+    links_within,
+    shared_buckets,
+)
+from tripmart.llm.shingle_tiles import TileJoiner
 from tripmart.llm.texts import Texts
-from tripmart.operators.checkpoints import measure
+from tripmart.operators.checkpoints import Measured, measure
 from tripmart.operators.joins import lookup
-from tripmart.sources.dataset import no_rows
 
 SET_DIGEST = ("set_high", "set_low")
-CONSENSUS_SAMPLE = 24
 
 
 @dataclass(frozen=True)
@@ -49,23 +54,6 @@ class Similarity:
     tolerance: float = 1e-6
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """The size of the parts that a large cell is cut into. It never affects the result."""
-
-    part_nodes: int = 256
-    part_bytes: int = 2 << 20
-
-    def load(self) -> Column:
-        """The share of a part that a node fills, in bytes."""
-        least = F.lit(self.part_bytes // self.part_nodes)
-        return F.least(F.greatest("bytes", least), F.lit(self.part_bytes))
-
-    def parts(self, load: Column) -> Column:
-        """How many parts a total load needs."""
-        return F.ceil(load / self.part_bytes)
-
-
 def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -124,17 +112,16 @@ def _linked_rows(
     joiner = TileJoiner(similarity.threshold, similarity.shingle_words, similarity.tolerance)
     sketches = store(_sketches(texts, similarity.shingle_words, joiner.test))
     nodes = store(_nodes(sketches))
-    members = store(_cell_members(nodes))
-    candidates = store(_candidate_texts(texts, nodes, members, tiling))
-    members = members.join(candidates.select("node", "load"), "node")
-
-    families = store(_families(members, candidates, tiling, joiner, all_linked=count_links))
-    tiles = _tiles(members.join(families.drop("weight"), "node", "left"), candidates, tiling)
-    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
-    reports = tiles.mapInArrow(joiner.links, joiner.link_reports.spark)
-    classes = classify_nodes(nodes, reports.unionByName(_links_within(families)), store)
-
-    classes = measure(classes.select(*SET_DIGEST, "n_links", "class_id"))
+    described = nodes.select("node", "id", "text_hash", "weight", tiling.load().alias("load"))
+    wanted = store(shared_buckets(nodes).join(described, "node"))
+    rows = Measured(wanted.select("id", "text_hash", "node"), wanted.count())
+    found = lookup(texts, rows, ["id", "text_hash"], "inner", match_nulls=True)
+    once = found.select("node", "text").dropDuplicates(["node"])
+    candidates = store(wanted.drop("id", "text_hash").join(once.hint("merge"), "node"))
+
+    families = find_families(candidates, tiling, joiner, all_linked=count_links)
+    reports = links_in_tiles(candidates, families, tiling, joiner).union(links_within(families))
+    classes = classify_nodes(nodes, SET_DIGEST, reports, store)
     linked = lookup(sketches, classes, SET_DIGEST, "inner", from_scan=True)
     return linked.select("id", "text_hash", "n_links", "class_id").distinct()
 
@@ -166,99 +153,3 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 def _nulls_last(value: Column) -> Column:
     return F.struct(value.isNull(), value)
-
-
-def _cell_members(nodes: DataFrame) -> DataFrame:
-    """For each cell, named by its ``leader``: the nodes in it, and by which ``bands``."""
-    entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.count("*").alias("size")
-    )
-    shared = entries.join(buckets.where("size > 1").drop("size").hint("shuffle_hash"), "bucket")
-    return shared.groupBy("leader", "node").agg(F.collect_list("band").alias("bands"))
-
-
-def _candidate_texts(
-    texts: DataFrame, nodes: DataFrame, members: DataFrame, tiling: Tiling
-) -> DataFrame:
-    """The text of each node that shares a bucket, once."""
-    wanted = nodes.select("id", "text_hash", "node", "weight", tiling.load().alias("load"))
-    wanted = measure(wanted.join(members, "node", "semi"))
-    found = lookup(texts, wanted, ["id", "text_hash"], "inner", match_nulls=True)
-    return found.drop("id", "text_hash").dropDuplicates(["node"])
-
-
-def _families(
-    members: DataFrame, candidates: DataFrame, tiling: Tiling, joiner: TileJoiner, all_linked: bool
-) -> DataFrame:
-    """The nodes that have a ``family``. Each tries that of its largest cell, if that is large.
-
-    The nodes that try a family are cut into parts, and every part also gets the same few of them as
-    a sample. All parts therefore measure their own nodes against the same consensus.
-    """
-    cells = members.groupBy("leader").agg(F.sum("load").alias("size"))
-    large = measure(cells.where(tiling.parts(F.col("size")) > 1))
-    if not large.rows:
-        return no_rows(members.sparkSession, joiner.family_members.spark)
-    largest = F.max(F.struct("size", "leader"))["leader"].alias("family")
-    trying = lookup(members, large, ["leader"], "inner").groupBy("node", "load").agg(largest)
-    parts = tiling.parts(F.sum("load"))
-    sizes = trying.groupBy("family").agg(
-        parts.alias("parts"),
-        F.greatest(F.ceil(F.count("*") / CONSENSUS_SAMPLE), parts).alias("one_in"),
-    )
-    own, is_sample = _spread_over("parts"), F.pmod(F.xxhash64("family", "node"), "one_in") == 0
-    places = F.when(is_sample, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
-    dealt = (
-        lookup(trying, measure(sizes), ["family"])
-        .join(candidates.drop("load").hint("merge"), "node")
-        .withColumn("part", F.explode(places))
-        .withColumns({"is_own": F.col("part") == own, "is_sample": is_sample})
-    )
-    return dealt.groupBy("family", "part").applyInArrow(
-        lambda part: joiner.family(part, all_linked=all_linked), joiner.family_members.spark
-    )
-
-
-def _links_within(families: DataFrame) -> DataFrame:
-    totals = families.groupBy("family").agg(
-        F.sum("weight").alias("total"), F.min("node").alias("root")
-    )
-    return lookup(families, measure(totals), ["family"]).selectExpr(
-        "node", "total - weight AS links", "root"
-    )
-
-
-def _tiles(members: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each member of a cell, with its text, once for every tile that its part is in.
-
-    The cell's main family has parts of its own, which meet only the ``outer`` parts of all others.
-    """
-    groups = members.groupBy("leader", "family").agg(F.sum("load").alias("load"))
-    main = F.max(F.when(F.col("family").isNotNull(), F.struct("load", "family")))
-    cells = groups.groupBy("leader").agg(
-        main["family"].alias("main"),
-        tiling.parts(F.zeroifnull(main["load"])).alias("inner"),
-        tiling.parts(F.sum("load") - F.zeroifnull(main["load"])).alias("outer"),
-    )
-    divided = measure(cells.where("`inner` > 0 OR `outer` > 1"))
-    placed = lookup(members, divided, ["leader"]).fillna({"inner": 0, "outer": 1})
-    is_inner, outer = F.col("family") == F.col("main"), F.col("outer")
-    part = F.when(is_inner, outer + _spread_over("inner")).otherwise(_spread_over("outer"))
-    met = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
-    placed = placed.where(outer > 0).join(candidates.drop("load").hint("merge"), "node")
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
-        "leader",
-        F.least(part, "other").alias("low_part"),
-        F.greatest(part, "other").alias("high_part"),
-        part.alias("part"),
-        F.coalesce("family", -1 - F.col("node")).alias("family"),
-        "node",
-        "weight",
-        "bands",
-        "text",
-    )
-
-
-def _spread_over(parts: str) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)
