@@ -40,7 +40,7 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     """``node`` and ``shared`` for the nodes that are not alone in all of their ``buckets``."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    led = entries.join(ends.where("leader < last").drop("last").hint("shuffle_hash"), "bucket")
+    led = lookup(entries, measure(ends.where("leader < last").drop("last")), ["bucket"], "inner")
     return led.groupBy("node").agg(F.collect_list(F.struct("band", "leader")).alias("shared"))
 
 

@@ -109,7 +109,7 @@ def judge_urls(
         (-F.col("best.rank")).alias("priority"),
         F.col("best.action").alias("verdict"),
     )
-    judged = pages.join(verdicts, address, "left").drop(address)
+    judged = lookup(pages, measure(verdicts), [address]).drop(address)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
