@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tripmart.llm.toxic_lexicon import mark_toxic_spans
+from tripmart.llm.toxic_lexicon import mark_toxic_spans, toxic_lexicon
 from tripmart.llm.toxicity import ToxicityTagger
 from tripmart.llm.word_features import SPANS
 from tripmart.sources.dataset import few_rows
@@ -47,6 +47,14 @@ def test_spans_are_in_code_points_and_copies_taint_no_other_words(spark, tagger)
     assert [text[start:end] for start, end in row.toxic_spans] == ["NITWIT", "Dümmling blockhead"]
 
 
+def test_a_flood_of_one_toxic_text_adds_no_ordinary_word_to_the_lexicon(spark):
+    rows = examples(1, 400)
+    usual, flooded = (
+        toxic_lexicon(few_rows(spark, rows + rows[:1] * n, LABELLED), 100) for n in (0, 2000)
+    )
+    assert len(usual) == len(INSULTS) and set(flooded) == set(usual)
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, tagger):
     long = "ka lo mi " * 30_000
     rows = [(1, long), (2, long + "nitwit"), (3, long + "nitwit ka blockhead lo nitwit")]

@@ -42,21 +42,21 @@ def toxic_lexicon(labelled: DataFrame, max_words: int) -> np.ndarray:
     count only as far as it has different neighbours in them, so copies of a text add no evidence.
     """
     limit_arrow_batches(labelled.sparkSession)
-    layout = Layout("key long, toxic long, clean long, contexts long")
+    layout = Layout("key long, toxic long, clean long, context long")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].to_numpy(zero_copy_only=False)
             for texts in Texts.of(batch["text"]).slices(SLICE_BYTES):
-                yield layout.batch(**_word_counts(Tokens.of(texts), labels[: len(texts)]))
-                labels = labels[len(texts) :]
+                tokens, (own, labels) = Tokens.of(texts), np.split(labels, [len(texts)])
+                yield layout.batch(**_document_counts(tokens, own))
+                yield layout.batch(**_toxic_contexts(tokens, own))
 
     known = labelled.select(valid_text("text").alias("text"), "label").dropna()
     partial = known.mapInArrow(count, layout.spark)
     words = partial.groupBy("key").agg(
-        F.sum("toxic").alias("toxic"),
+        F.least(F.sum("toxic"), F.count_distinct("context")).alias("toxic"),
         F.sum("clean").alias("clean"),
-        F.bit_count(F.bit_or("contexts")).alias("contexts"),
     )
     words, totals = checkpoint_observing(words, toxic=F.sum("toxic"), clean=F.sum("clean"))
     if not totals["toxic"] or not totals["clean"]:
@@ -67,22 +67,27 @@ def toxic_lexicon(labelled: DataFrame, max_words: int) -> np.ndarray:
         F.col("toxic") * math.log(p / rate) + F.col("clean") * math.log((1 - p) / (1 - rate))
         for p in TOXIC_WORD_PRECISIONS
     ]
-    evidence = F.greatest(*log_ratios) * F.try_divide(F.least("toxic", "contexts"), F.col("toxic"))
+    evidence = F.greatest(*log_ratios)
     likely = words.where(evidence > -math.log(TOXIC_WORD_ODDS)).orderBy(evidence.desc(), "key")
     return likely.limit(max_words).toArrow()["key"].to_numpy()
 
 
-def _word_counts(tokens: Tokens, labels: np.ndarray) -> dict[str, np.ndarray]:
-    """For each word: its toxic and clean documents, and a bit set of its contexts in toxic ones."""
+def _document_counts(tokens: Tokens, labels: np.ndarray) -> dict:
+    """A row for each word, with its numbers of toxic and of clean documents."""
     coded = pa.array(tokens.keys).dictionary_encode()
-    words, size = coded.indices.to_numpy(), len(coded.dictionary)
-    uses = np.sort(tokens.owners << 32 | words)
+    uses, size = np.sort(tokens.owners << 32 | coded.indices.to_numpy()), len(coded.dictionary)
     owners, used = np.divmod(uses[starts_run(uses)], 1 << 32)
-    contexts, in_toxic = np.zeros(size, np.uint64), labels[tokens.owners]
-    np.bitwise_or.at(contexts, words[in_toxic], tokens.context_bits()[in_toxic])
     return {
         "key": coded.dictionary,
         "toxic": np.bincount(used[labels[owners]], minlength=size),
         "clean": np.bincount(used[~labels[owners]], minlength=size),
-        "contexts": contexts.view(np.int64),
+        "context": pa.nulls(size),
     }
+
+
+def _toxic_contexts(tokens: Tokens, labels: np.ndarray) -> dict:
+    """A row for each word and each pair of neighbours that it has in toxic documents."""
+    in_toxic = labels[tokens.owners]
+    contexts, places = np.unique(tokens.contexts()[in_toxic], return_index=True)
+    none = np.zeros(len(contexts), np.int64)
+    return {"key": tokens.keys[in_toxic][places], "toxic": none, "clean": none, "context": contexts}

@@ -54,9 +54,8 @@ class ToxicityTagger:
         known = np.union1d(keys[labels, 0], neighbours[counts >= MIN_NEIGHBOUR_COUNT])
         prior = ChainModel(np.append(np.zeros(len(known) + 1), PRIOR_LOG_ODDS), np.zeros((2, 2)))
         features = _features(keys, known)
-        return cls(
-            known, prior.fitted(features, bounds, labels, penalty=PENALTY, sequence_weights=weights)
-        )
+        model = prior.fitted(features, bounds, labels, penalty=PENALTY, sequence_weights=weights)
+        return cls(known, model)
 
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``toxic_spans``, in code points.
@@ -85,9 +84,8 @@ def _feature_keys(tokens: Tokens) -> np.ndarray:
 
 def _features(keys: np.ndarray, known: np.ndarray) -> IndicatorFeatures:
     ids = places_among(keys.ravel(), known).reshape(keys.shape)
-    return IndicatorFeatures(
-        np.column_stack([ids, np.full(len(ids), len(known) + 1)]), len(known) + 2
-    )
+    constant = np.full(len(ids), len(known) + 1)
+    return IndicatorFeatures(np.column_stack([ids, constant]), len(known) + 2)
 
 
 def _scores(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:

@@ -41,10 +41,10 @@ class Tokens:
         before[1:], after[:-1] = self.keys[:-1] * joined, self.keys[1:] * joined
         return before + 1, after + 2
 
-    def context_bits(self) -> np.ndarray:
-        """One of 64 bits for each token, chosen by the words around it."""
+    def contexts(self) -> np.ndarray:
+        """A hash of each token together with the words around it."""
         before, after = self.neighbours()
-        return np.uint64(1) << mix(mix(before) ^ after.view(np.uint64)) % np.uint64(64)
+        return mix(mix(mix(before) ^ after.view(np.uint64)) ^ mix(self.keys)).view(np.int64)
 
     def within(self, spans: pa.ListArray) -> np.ndarray:
         """Whether each token overlaps one of its text's spans, which are in code points."""
