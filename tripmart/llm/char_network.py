@@ -35,15 +35,16 @@ class CharNetwork:
 
     @classmethod
     def initial(cls, rng: np.random.Generator) -> CharNetwork:
-        """Random weights, scaled to keep the signal's size from layer to layer."""
+        """Random weights that keep the signal's size. A letter starts out alike in both cases."""
         shapes = {
             "filters": (WIDTH * EMBEDDING, FILTERS),
             "hidden": (4 * FILTERS + 1, HIDDEN),
             "output": (HIDDEN, 1),
         }
-        weights = {"embedding": rng.normal(0, 0.3, (256, EMBEDDING))}
+        embedding = rng.normal(0, 0.3, (256, EMBEDDING))[list(bytes(range(256)).lower())]
         for coordinate, members in enumerate(BYTE_CLASSES):
-            weights["embedding"][list(members.encode()), coordinate] += 1
+            embedding[list(members.encode()), coordinate] += 1
+        weights = {"embedding": embedding}
         for name, shape in shapes.items():
             weights[name] = rng.normal(0, np.sqrt(1 / shape[0]), shape)
             weights[f"{name}_bias"] = np.zeros(shape[1])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import sigmoid
@@ -29,9 +29,9 @@ def labelled_documents(
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
 
 
-def smallest_hashes(rows: DataFrame, key: Column, max_rows: int) -> pa.Table:
-    """A repeatable sample of at most ``max_rows`` rows, which must each be of bounded size."""
-    return rows.orderBy(F.xxhash64(key)).limit(max_rows).toArrow()
+def distinct_sample(rows: DataFrame, max_rows: int) -> pa.Table:
+    """The ``max_rows`` different rows with the smallest hashes. Each must be of bounded size."""
+    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
 
 
 def minimize(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import bounds_of, list_array, owners_of, run_bounds, struct_lists
 from tripmart.llm.chain_crf import ChainModel, DenseFeatures
-from tripmart.llm.fitting import smallest_hashes
+from tripmart.llm.fitting import distinct_sample
 from tripmart.llm.frames import annotate
 from tripmart.llm.text_statistics import LineCounts
 from tripmart.llm.texts import Texts
@@ -75,7 +75,7 @@ class LineLabeller:
         known = examples.select("text", "label").dropna(subset="label")
         runs = annotate(known, "text", cut, "runs array<array<double>>")
         runs = runs.select(F.explode("runs").alias("run"), "label")
-        return cls(_fit_spliced(smallest_hashes(runs, F.struct("run", "label"), max_runs)))
+        return cls(_fit_spliced(distinct_sample(runs, max_runs)))
 
     def judge(
         self, docs: DataFrame, min_content_share: float = 0.5, *, text_col: str = "text"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.char_network import Snippet
-from tripmart.llm.fitting import smallest_hashes
+from tripmart.llm.fitting import distinct_sample
 from tripmart.llm.frames import Layout, annotate
 from tripmart.llm.secret_candidates import candidates, rule_findings, snippet, suspect_texts
 from tripmart.llm.texts import Texts
@@ -84,7 +84,7 @@ FOREIGN_SHARE, LINE_EDGE_SHARE = 0.4, 0.15
 
 
 def labelled_findings(
-    docs: DataFrame, from_corpus: int = 3000, generated: int = 6000, *, seed: int = 0
+    docs: DataFrame, from_corpus: int = 3000, generated: int = 16_000, *, seed: int = 0
 ) -> DataFrame:
     """Findings to train on: at most ``from_corpus`` real ones, and ``generated`` others."""
 
@@ -96,7 +96,7 @@ def labelled_findings(
 
     columns = f"findings array<struct<{FINDING_COLUMNS}>>"
     real = annotate(docs.select("text"), "text", find, columns).select(F.inline("findings"))
-    sample = smallest_hashes(real, F.struct(*real.columns), from_corpus)
+    sample = distinct_sample(real, from_corpus)
     rows = [tuple(row.values()) for row in sample.to_pylist()]
     rows += generate_findings(
         [row[:3] for row in rows if not row[3]], generated, random.Random(seed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import merge_spans, sigmoid
 from tripmart.llm.char_network import CharNetwork, Snippet
-from tripmart.llm.fitting import fit_logistic, smallest_hashes
+from tripmart.llm.fitting import distinct_sample, fit_logistic
 from tripmart.llm.frames import annotate, named, unused_name
 from tripmart.llm.secret_candidates import Span, candidates, rule_findings, snippet, suspect_texts
 from tripmart.llm.texts import Texts
@@ -20,7 +20,7 @@ from tripmart.llm.texts import Texts
 LEARNED = "learned"
 SPANS = "array<struct<kind:string,start:long,end:long,probability:double>>"
 HELD_OUT_SHARE = 0.25
-TRAINING_STEPS = 500
+TRAINING_STEPS = 900
 CONFIDENCE = 0.95
 
 
@@ -49,8 +49,7 @@ class SecretScanner:
         that recall.
         """
         known = findings.select("before", "value", "after", "is_secret")
-        known = known.fillna("", ["before", "after"]).dropna().distinct()
-        sample = smallest_hashes(known, F.struct(*known.columns), max_findings)
+        sample = distinct_sample(known.fillna("", ["before", "after"]).dropna(), max_findings)
         snippets = [tuple(row.values())[:3] for row in sample.to_pylist()]
         labels, held = sample["is_secret"].to_numpy(), int(HELD_OUT_SHARE * len(sample))
         positives = int(labels[:held].sum())
