@@ -14,13 +14,12 @@ from tripmart.sources.dataset import raw_trips
 def collapse_repeats(raw: DataFrame) -> DataFrame:
     """One row per distinct trip, with its number of copies, of files, and the first of these.
 
-    Copies are counted per file first, so a trip that is repeated without end travels as one row.
+    Each task sends a trip on once, with the set of its files, however often it is repeated.
     """
-    totals = {"copies": F.sum("count"), "files": F.count("*"), "first_file": F.min("source_file")}
+    files = F.size(F.collect_set("source_file")).cast("bigint")
+    totals = {"copies": F.count("*"), "files": files, "first_file": F.min("source_file")}
     return (
-        raw.groupBy(*TRIP_IDENTITY_BY_TIME, "source_file")
-        .count()
-        .groupBy(*TRIP_IDENTITY_BY_TIME)
+        raw.groupBy(*TRIP_IDENTITY_BY_TIME)
         .agg(*[total.alias(name) for name, total in totals.items()])
         .select(*TRIP_IDENTITY, *totals)
     )
