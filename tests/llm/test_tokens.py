@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -79,6 +80,14 @@ def test_ids_equal_the_library(encoder, byte_library, texts):
     assert found == [byte_library.encode_ordinary(text) for text in texts]
 
 
+def test_ids_equal_the_library_across_unicode(encoder, byte_library):
+    # A contraction is a piece of its own after a letter or digit, but not after any other sign.
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    text = "".join(f" {chr(point)}'s" for point in points)
+    ids, _ = encoder.encode(Texts.of([text.encode()]))
+    assert np.array_equal(ids, byte_library.encode_ordinary(text))
+
+
 @settings(deadline=None)
 @given(st.lists(TRICKY, max_size=5))
 def test_appending_is_exact_for_every_prefix(vocabulary, unsplit_library, parts):

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tripmart.llm.arrays import bounds_of, list_array
 from tripmart.llm.chunk_cache import ChunkCache
@@ -21,6 +23,7 @@ from tripmart.llm.texts import Texts, is_space
 
 # The published pattern that cuts text into the pieces which byte-level vocabularies encode apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # The last byte but one of the white-space characters beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 SLICE_BYTES = 4 << 20
@@ -71,7 +74,8 @@ class ByteCodec:
         self._vocabulary = Vocabulary(ranks)
         tokens = map(self._vocabulary.tokens.get, range(max(ranks.values()) + 1))
         self._tokens = pa.array(tokens, pa.large_binary())
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        # This engine has tiktoken's Unicode tables. The regex module knows letters that they lack.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = ChunkCache(self._encode_chunks, pa.large_binary())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +111,15 @@ class ByteCodec:
         encoding, packed = PrefixEncoding(self._vocabulary), {}
         for chunk in sorted(chunks):
             ids = array("i")
-            for piece in self._pieces(chunk.decode()):
-                encoding.change_to(piece.encode())
+            for piece in self._pieces(chunk):
+                encoding.change_to(piece)
                 ids.extend(encoding.ids())
             packed[chunk] = ids.tobytes()
         return [packed[chunk] for chunk in chunks]
+
+    def _pieces(self, chunk: bytes) -> list[bytes]:
+        """The matches of the split pattern. Most chunks are a Latin word, which is one match."""
+        text = chunk.decode()
+        if LATIN_WORD.fullmatch(text):
+            return [chunk]
+        return [piece.encode() for piece, _ in self._split(text)]
