@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.datasets import FRIDAY_NOON, INF, NAN, frame, trip
 from tests.stopping import stopped_at
 from tripmart.functions.labels import CALENDAR_WEEKEND
+from tripmart.operators.joins import KeyedRows
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
 from tripmart.session import BROADCAST_BYTES
@@ -19,7 +20,7 @@ from tripmart.sources.ledger import Ledger
 from tripmart.sources.load_table import UnfinishedTableError
 from tripmart.star.audit import audit_star
 from tripmart.star.dimensions import DISTANCE_DIMENSION, TIME_DIMENSION, StoredDimension
-from tripmart.star.facts import store_by_date_key
+from tripmart.star.facts import build_facts, store_by_date_key
 from tripmart.star.publishing import TemporaryCatalogError, require_lasting_catalog
 from tripmart.star.schema import StarOptions, StarSchema, build_star
 
@@ -48,6 +49,22 @@ def test_both_zeros_are_one_distance_and_nan_comes_last(spark):
     assert [repr(member.trip_distance) for member in members] == ["0.0", "3.0", "inf", "nan"]
 
 
+def test_a_rebuild_takes_hot_keys_from_its_counts(spark, first, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.delattr(KeyedRows, "_sampled_counts")
+    star = StarSchema(spark, str(tmp_path))
+    star.rebuild(first)
+    assert keys(star) == [(1, 0, 1), (1, 2, 2), (1, 2, 2), (1, 3, 3)]
+    assert star.described_facts("day_type", "distance_category").dropna().count() == 2
+
+
+def test_facts_of_a_common_trip_are_spread_over_tasks(spark, as_if_large):
+    others = [trip(FRIDAY_NOON + timedelta(seconds=n), 10.0 + n) for n in range(1, 200)]
+    trips = clean_trips(frame(spark, [*[trip()] * 600, *others]).repartition(16))
+    sizes = build_facts(trips).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 799
+    assert max(size for _, size in sizes) < 300
+
+
 def test_keys_never_wrap_around(spark, first):
     with pytest.raises(OverflowError, match="bigint"):
         TIME_DIMENSION.number(TIME_DIMENSION.values(first), after=2**31 - 3)

@@ -42,9 +42,11 @@ def lookup(
     match_nulls: bool = False,
     skewed_like: DataFrame | None = None,
     from_scan: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Match ``rows`` with one ``table``, as ``KeyedRows`` describes."""
-    return KeyedRows(rows, keys, skewed_like, from_scan).match(table, how, match_nulls=match_nulls)
+    keyed = KeyedRows(rows, keys, skewed_like, from_scan, key_counts)
+    return keyed.match(table, how, match_nulls=match_nulls)
 
 
 def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
@@ -79,14 +81,16 @@ class KeyedRows:
 
     A table whose measured size allows it is broadcast, and the rows do not move at all. Beyond that
     both sides are shuffled, with the rows of each hot key spread over several tasks. Hot keys are
-    found once, in a sample of the rows or of a cheaper table that is ``skewed_like`` them. See
-    ``tie_breaker`` for ``from_scan``.
+    found once: in ``key_counts``, if the caller has the ``count`` of each key anyway, or else in a
+    sample of the rows or of a cheaper table that is ``skewed_like`` them. See ``tie_breaker`` for
+    ``from_scan``.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     skewed_like: DataFrame | None = None
     from_scan: bool = False
+    key_counts: DataFrame | None = None
 
     def match(self, table: Measured, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
         """A left, inner, semi or anti join of the rows with ``table``."""
@@ -113,16 +117,19 @@ class KeyedRows:
     def _hot_keys(self) -> Measured:
         """Keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
 
-        A hot key holds more than one of ``shares`` equal parts of the sample, so there are fewer
-        than ``shares`` of them whatever the data. A key that the sample misses is still joined.
+        A hot key holds more than one of ``shares`` equal parts of the rows, so there are fewer
+        than ``shares`` of them whatever the data. A key that the counts miss is still joined.
         """
         shares = self._partitions * PIECES_PER_PARTITION
-        keys = (self.rows if self.skewed_like is None else self.skewed_like).select(*self.keys)
-        counts = keys.sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*self.keys).count()
+        counts = self._sampled_counts() if self.key_counts is None else self.key_counts
         total = counts.agg(F.sum("count")).scalar()
         pieces = F.ceil(F.col("count") / total * shares).cast("int")
         return measure(counts.select(*self.keys, pieces.alias("_pieces")).where("_pieces > 1"))
 
+    def _sampled_counts(self) -> DataFrame:
+        keys = (self.rows if self.skewed_like is None else self.skewed_like).select(*self.keys)
+        return keys.sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(*self.keys).count()
+
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         with_pieces = join_on(side, F.broadcast(self._hot_keys.frame), self.keys, "left")
         return with_pieces.withColumn("_salt", salt).drop("_pieces")

@@ -23,6 +23,16 @@ LABEL_BYTES = 16
 LARGEST_KEY = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
+@dataclass(frozen=True)
+class Members(Measured):
+    """Rows of a dimension. Where it is known, ``usage`` has each value, key and ``count`` of trips.
+
+    A join with the trips learns its hot keys from that, and so need not read the trips for them.
+    """
+
+    usage: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Dimension:
     """How to derive a dimension from processed trips."""
@@ -33,9 +43,10 @@ class Dimension:
     attributes: Callable[[Column], dict[str, Column]]
     key_type: str = "int"
 
-    def members(self, trips: DataFrame) -> Measured:
+    def members(self, trips: DataFrame) -> Members:
         """One row per distinct value in the trips, numbered from 1 with null first."""
-        return self.number(self.values(trips), after=0)
+        usage = self._numbered(trips.groupBy(self.value_column).count(), after=0)
+        return Members(self._described(usage).frame, usage.rows, usage=usage.frame)
 
     def values(self, trips: DataFrame) -> DataFrame:
         """The distinct values in the trips. Each task sends a value on once, however common."""
@@ -43,9 +54,19 @@ class Dimension:
 
     def number(self, values: DataFrame, after: int) -> Measured:
         """Give distinct values the keys that follow ``after``. Only bare values are shuffled."""
+        return self._described(self._numbered(values, after))
+
+    def keys(self, members: Measured) -> Measured:
+        """Just the two columns that a fact needs to find its key."""
+        return members.select(self.value_column, self.key_column)
+
+    def _numbered(self, values: DataFrame, after: int) -> Measured:
         numbered = number_rows(values, [self.value_column], self.key_column, start=after + 1)
         if after + numbered.rows > LARGEST_KEY[self.key_type]:
             raise OverflowError(f"{self.name} has outgrown {self.key_type} keys; use bigint")
+        return numbered
+
+    def _described(self, numbered: Measured) -> Measured:
         attributes = self.attributes(F.col(self.value_column))
         return numbered.select(
             self.value_column,
@@ -53,10 +74,6 @@ class Dimension:
             F.col(self.key_column).cast(self.key_type),
         )
 
-    def keys(self, members: Measured) -> Measured:
-        """Just the two columns that a fact needs to find its key."""
-        return members.select(self.value_column, self.key_column)
-
 
 def time_attributes(time: Column, weekend_days: Sequence[int] = TRADE_WEEKEND) -> dict[str, Column]:
     """What the time dimension says about a pickup time."""
@@ -92,6 +109,7 @@ class StoredDimension:
     def __init__(self, spark: SparkSession, root: str, dimension: Dimension) -> None:
         self.dimension = dimension
         self.table = LoadTable(spark, f"{root}/{dimension.name}")
+        self._usage: DataFrame | None = None
 
     def is_stored(self) -> bool:
         """Whether a finished build is there."""
@@ -105,27 +123,28 @@ class StoredDimension:
         """All members, with their attributes and keys."""
         return self.table.read().drop(LOAD_NO)
 
-    def members(self) -> Measured:
-        """The stored rows with their number, which the ledger knows without a count."""
+    def members(self) -> Members:
+        """The stored rows with their number from the ledger and, after a rebuild, their usage."""
         members, rows = self.read(), self.table.last_load()["total_rows"]
         labels = sum(kind == "string" for _, kind in members.dtypes)
-        return Measured(members, rows, rows * labels * LABEL_BYTES)
+        return Members(members, rows, rows * labels * LABEL_BYTES, self._usage)
 
     def rebuild(self, trips: DataFrame) -> None:
         """Replace the dimension by that of the processed ``trips``."""
         members = self.dimension.members(trips)
         self.table.write(members.frame, replace=True, notes={"build_id": uuid.uuid4().hex})
+        self._usage = members.usage
 
-    def extend(self, trips: DataFrame, scope: Column | None = None) -> Measured:
+    def extend(self, trips: DataFrame, scope: Column | None = None) -> Members:
         """Add the values that the dimension lacks, and return keys that cover all the trips.
 
         ``scope`` selects the members that the trips could match. A large dimension reads no others.
         """
-        dimension = self.dimension
+        dimension, self._usage = self.dimension, None
         if not self.is_stored():
             members = dimension.members(trips)
             self.table.write(members.frame)
-            return dimension.keys(members)
+            return Members(dimension.keys(members).frame, members.rows, usage=members.usage)
         members, values = self.members(), dimension.values(trips)
         known = dimension.keys(members)
         if not known.is_small:
@@ -137,7 +156,7 @@ class StoredDimension:
         added = dimension.number(unseen, after=self.table.last_load()["rows_ever"])
         if added.rows:
             self.table.write(added.frame, notes={"build_id": self.build_id()})
-        return Measured(known.frame.union(dimension.keys(added).frame), known.rows + added.rows)
+        return Members(known.frame.union(dimension.keys(added).frame), known.rows + added.rows)
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

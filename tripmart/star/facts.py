@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.checkpoints import Measured
 from tripmart.operators.joins import lookup
 from tripmart.processing.cleaning import clean_trips
 from tripmart.session import in_parallel, new_work_folder
@@ -15,6 +14,7 @@ from tripmart.star.dimensions import (
     DATE_DIMENSION,
     DISTANCE_DIMENSION,
     TIME_DIMENSION,
+    Members,
     StoredDimension,
 )
 
@@ -22,7 +22,7 @@ MEASURES = ("trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_m
 FACT_COLUMNS = ("time_id", "distance_id", *MEASURES, "trip_id")
 
 
-def build_dimensions(trips: DataFrame) -> tuple[Measured, Measured]:
+def build_dimensions(trips: DataFrame) -> tuple[Members, Members]:
     """The time and the distance dimension of processed trips, built side by side."""
     times, distances = in_parallel(
         trips.sparkSession,
@@ -33,13 +33,15 @@ def build_dimensions(trips: DataFrame) -> tuple[Measured, Measured]:
 
 
 def with_keys(
-    trips: DataFrame, times: Measured, distances: Measured, *, from_scan: bool = False
+    trips: DataFrame, times: Members, distances: Members, *, from_scan: bool = False
 ) -> DataFrame:
     """Add ``time_id`` and ``distance_id``. A trip without a pickup time gets a null ``time_id``."""
     keyed = trips
     for dimension, members in ((TIME_DIMENSION, times), (DISTANCE_DIMENSION, distances)):
         keys, value = dimension.keys(members), [dimension.value_column]
-        keyed = lookup(keyed, keys, value, skewed_like=trips, from_scan=from_scan)
+        keyed = lookup(
+            keyed, keys, value, key_counts=members.usage, skewed_like=trips, from_scan=from_scan
+        )
     return keyed
 
 

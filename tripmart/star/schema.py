@@ -174,8 +174,14 @@ class StarSchema:
         for stored in (self.times, self.distances):
             members, key = stored.members(), stored.dimension.key_column
             if wanted := [name for name in attributes if name in members.frame.columns]:
-                labels = members.select(key, *wanted)
-                described = lookup(described, labels, [key], skewed_like=facts, from_scan=True)
+                described = lookup(
+                    described,
+                    members.select(key, *wanted),
+                    [key],
+                    key_counts=members.usage,
+                    skewed_like=facts,
+                    from_scan=True,
+                )
         return described
 
     def publish(self) -> None:
