@@ -28,9 +28,8 @@ def traversed(left, right, min_cosine):
     found = np.zeros((len(left.points), len(right.points)), int)
     for ones, others in linked_nodes(left, right, min_cosine):
         for a, b in zip(ones, others, strict=True):
-            rows, columns = left.order[left.first[a] : left.end[a]], right.order[
-                right.first[b] : right.end[b]
-            ]
+            rows = left.order[left.first[a] : left.end[a]]
+            columns = right.order[right.first[b] : right.end[b]]
             found[np.ix_(rows, columns)] += 1
             if left is right and a != b:
                 found[np.ix_(columns, rows)] += 1
@@ -47,9 +46,8 @@ def test_levels_are_nested_covering_and_separated():
     tree = CoverTree.build(clustered(1, 700, 6), 0.5)
     for node in np.flatnonzero(tree.radius > 1e-4):
         children = tree.first_child[node] + np.arange(tree.children[node])
-        covered, centres = tree.points[tree.first[node] : tree.end[node]], tree.points[
-            tree.first[children]
-        ]
+        covered = tree.points[tree.first[node] : tree.end[node]]
+        centres = tree.points[tree.first[children]]
         scale = 0.5 * 2 ** math.floor(math.log2(tree.radius[node] / 0.5))
         assert np.linalg.norm(covered - covered[0], axis=1).max() <= tree.radius[node] + 1e-7
         assert tree.first[children[0]] == tree.first[node]

@@ -84,9 +84,8 @@ class Chains:
         before = np.column_stack([np.zeros(2), forward[:, :-1]])
         pairs = np.exp(before[:, None] + steps + backward - np.logaddexp(*forward[:, -1]))
         earlier, positions = np.append(0, labels[:-1]), np.arange(len(labels))
-        surprise = np.logaddexp(*forward) - np.logaddexp(*before) - steps[
-            earlier, labels, positions
-        ]
+        taken = steps[earlier, labels, positions]
+        surprise = np.logaddexp(*forward) - np.logaddexp(*before) - taken
         pairs[earlier, labels, positions] -= 1
         pairs *= weights[owners]
         inner = positions != self.bounds[owners]
@@ -132,9 +131,8 @@ class ChainModel:
             return ChainModel(values[:-3], np.append(0.0, values[-3:]).reshape(2, 2))
 
         def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, emissions, transitions = model(values).chains(features, bounds).loss(
-                labels, weights
-            )
+            chains = model(values).chains(features, bounds)
+            loss, emissions, transitions = chains.loss(labels, weights)
             gradient = np.concatenate([features.totals(emissions), transitions.ravel()[1:]])
             drift = values - prior
             return loss + penalty / 2 * drift @ drift, gradient + penalty * drift

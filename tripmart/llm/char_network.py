@@ -95,9 +95,8 @@ class CharNetwork:
         parts, d_sums = owners_of(bounds), np.zeros_like(sums)
         d_sums[1::3] = d_pooled[:, 3 * FILTERS : -1] / np.diff(bounds)[1::3, None]
         at_peak = (active == peaks[parts]).astype(active.dtype)
-        d_peaks = d_pooled[:, : 3 * FILTERS].reshape(peaks.shape) / np.add.reduceat(
-            at_peak, bounds[:-1]
-        )
+        ties = np.add.reduceat(at_peak, bounds[:-1])
+        d_peaks = d_pooled[:, : 3 * FILTERS].reshape(peaks.shape) / ties
         d_filters = (at_peak * d_peaks[parts] + d_sums[parts]) * (active > 0)
         d_windows = (d_filters @ w["filters"].T).reshape(-1, WIDTH, EMBEDDING)
         d_embedded = np.zeros((len(data), EMBEDDING), active.dtype)
@@ -107,10 +106,10 @@ class CharNetwork:
         gradients = {
             "embedding": np.column_stack([np.bincount(data, d, 256) for d in d_embedded.T])
         }
-        layers = ("filters", windows, d_filters), ("hidden", pooled, d_hidden), (
-            "output",
-            hidden,
-            d_output,
+        layers = (
+            ("filters", windows, d_filters),
+            ("hidden", pooled, d_hidden),
+            ("output", hidden, d_output),
         )
         for name, inputs, d_outputs in layers:
             gradients[name], gradients[f"{name}_bias"] = inputs.T @ d_outputs, d_outputs.sum(axis=0)

@@ -63,13 +63,7 @@ class Layout:
 
     def batch(self, **columns: Any) -> pa.RecordBatch:
         """Rows made of lists, NumPy arrays or Arrow arrays, converted to the declared types."""
-        arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(
-                values, field.type
-            )
-            for field in self.arrow
-            for values in [columns[field.name]]
-        ]
+        arrays = [_as_array(columns[field.name], field.type) for field in self.arrow]
         return pa.RecordBatch.from_arrays(arrays, schema=self.arrow)
 
     def table(self, **columns: Any) -> pa.Table:
@@ -145,6 +139,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.discard()
 
 
+def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -71,6 +71,5 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 def snippet(text: str, start: int, end: int) -> Snippet:
     """A candidate between the text before it and the text after it."""
-    return text[max(0, start - CONTEXT_BEFORE) : start], text[start:end], text[
-        end : end + CONTEXT_AFTER
-    ]
+    before, after = text[max(0, start - CONTEXT_BEFORE) : start], text[end : end + CONTEXT_AFTER]
+    return before, text[start:end], after

@@ -115,10 +115,8 @@ def affordable_misses(positives: int, min_recall: float) -> int:
     """The most held-out secrets that may fall below a threshold, by the exact binomial bound."""
     unlucky = 0.0
     for misses in range(positives + 1):
-        ways = math.lgamma(positives + 1) - math.lgamma(misses + 1) - math.lgamma(
-            positives - misses + 1
-        )
         hits = positives - misses
+        ways = math.lgamma(positives + 1) - math.lgamma(misses + 1) - math.lgamma(hits + 1)
         unlucky += math.exp(ways + misses * math.log(1 - min_recall) + hits * math.log(min_recall))
         if unlucky > 1 - CONFIDENCE:
             break

@@ -71,9 +71,8 @@ class TileJoiner:
         shingles, votes = np.unique(sets.hashes[is_sample.repeat(sets.sizes)], return_counts=True)
         consensus = shingles[2 * votes > is_sample.sum()]
         shared = sums_within(np.isin(sets.hashes, consensus), sets.bounds)
-        least_similarity = (2 * shared - len(consensus)) / (
-            len(consensus) + 2 * (sets.sizes - shared)
-        )
+        missing, extra = len(consensus) - shared, sets.sizes - shared
+        least_similarity = (len(consensus) - 2 * missing) / (len(consensus) + 2 * extra)
         belongs = least_similarity >= self.threshold
         if not all_linked:
             pairs = np.nonzero(np.outer(~belongs, belongs & is_sample))
