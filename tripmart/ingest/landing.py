@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripmart.operators.checkpoints import measure
 from tripmart.operators.joins import lookup
 from tripmart.schemas import RAW_TRIPS, REQUIRED_COLUMNS, REVISED_TRIPS
-from tripmart.session import new_work_folder
+from tripmart.session import new_work_folder, prepare
 from tripmart.sources.conform import conform
 from tripmart.sources.dataset import raw_trips, read_table
 from tripmart.sources.files import plain_name
@@ -32,7 +32,7 @@ class LandingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = PartitionedTable(spark, path, LANDED_TRIPS, FILE_KEY, clustered=True)
+        self._table = PartitionedTable(prepare(spark), path, LANDED_TRIPS, FILE_KEY, clustered=True)
 
     def read(self, files: Iterable[str] | None = None) -> DataFrame:
         """The trips of all files or of the named ones, with ``source_file`` and ``revision``."""

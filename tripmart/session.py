@@ -27,9 +27,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
-# Defaults apply unless the session has a value of its own. The JVM only interprets a method of
-# more than 8,000 bytes, so a stage that would need one runs faster operator by operator.
-DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Defaults apply unless the session has a value of its own.
+DEFAULTS = {
+    # The JVM only interprets a method of more than 8,000 bytes, so a stage that would need one runs
+    # faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a file open per partition, a task writes rows as they come instead of holding them all
+    # for a sort. Only a task that meets this many partitions sorts the rest of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+}
 
 # On one machine, tasks and files are cheap to open, and listing folders beats a job that does so.
 LOCAL_DEFAULTS = {

@@ -29,6 +29,9 @@ WRITE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# A task keeps a file open for each partition, and each open file buffers a row group and a page.
+PARTITIONED_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size": 256 * 1024}
+
 
 class ForeignFilesError(FileExistsError):
     """A folder holds something other than the table that was about to be replaced."""
@@ -54,6 +57,7 @@ def write_table(
     observed = rows.observe(observation, *[metric.alias(name) for name, metric in wanted.items()])
     observed.write.options(
         **WRITE_OPTIONS,
+        **(PARTITIONED_OPTIONS if partition_by else {}),
         maxRecordsPerFile=max_rows_per_file,
         partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
     ).parquet(path, mode="overwrite", partitionBy=list(partition_by))
