@@ -2,10 +2,13 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import frame, trip
 from tripmart.ingest.landing import LandingTable
+from tripmart.processing.cleaning import clean_trips
+from tripmart.processing.job import ProcessedTable
 
 # Enough for several Arrow batches, so that the first has left a task before the last is made.
 COPIES = 15_000
@@ -36,3 +39,10 @@ def test_rows_are_landed_as_they_come(spark, raw, tmp_path):
     landing.apply_revisions(frame(spark, [trip(revision=1)], "reissued_trips"))
     files = landing.read().groupBy("source_file", "revision").count()
     assert sorted(files.collect()) == [("a.parquet", 1, 1), ("b.parquet", 0, COPIES)]
+
+
+@pytest.mark.parametrize("write", [ProcessedTable.overwrite, ProcessedTable.swap_partitions])
+def test_dates_are_stored_and_replaced_as_their_trips_come(spark, raw, tmp_path, write):
+    write(ProcessedTable(spark, str(tmp_path)), clean_trips(held_open(raw, tmp_path)))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("pickup_date=*/part-*")]
+    assert sorted(sizes) == [5_000, 5_000, 10_000, 10_000]
