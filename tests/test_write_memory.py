@@ -6,7 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import frame, trip
+from tests.stopping import stopped_at
 from tripmart.ingest.landing import LandingTable
+from tripmart.ingest.rows import TableDelivery
+from tripmart.plans.storage import RowIntake, Storage
+from tripmart.plans.whole_run import WholeRun
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
 
@@ -46,3 +50,16 @@ def test_dates_are_stored_and_replaced_as_their_trips_come(spark, raw, tmp_path,
     write(ProcessedTable(spark, str(tmp_path)), clean_trips(held_open(raw, tmp_path)))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("pickup_date=*/part-*")]
     assert sorted(sizes) == [5_000, 5_000, 10_000, 10_000]
+
+
+@pytest.fixture
+def intake(spark, raw, tmp_path):
+    files = frame(spark, [{"file_path": "a.parquet"}, {"file_path": "b.parquet"}], "trip_files")
+    return RowIntake(TableDelivery(files, held_open(raw, tmp_path / "raw")))
+
+
+def test_a_resumed_run_lands_rows_as_they_come(spark, intake, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    with stopped_at(LandingTable, "land"):
+        WholeRun(storage, intake).execute()
+    assert WholeRun(storage, intake).execute().facts().count() == 2 * COPIES
