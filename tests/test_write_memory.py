@@ -13,6 +13,7 @@ from tripmart.plans.storage import RowIntake, Storage
 from tripmart.plans.whole_run import WholeRun
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.job import ProcessedTable
+from tripmart.star.schema import StarSchema
 
 # Enough for several Arrow batches, so that the first has left a task before the last is made.
 COPIES = 15_000
@@ -63,3 +64,10 @@ def test_a_resumed_run_lands_rows_as_they_come(spark, intake, tmp_path):
     with stopped_at(LandingTable, "land"):
         WholeRun(storage, intake).execute()
     assert WholeRun(storage, intake).execute().facts().count() == 2 * COPIES
+
+
+def test_facts_are_stored_as_their_trips_come(spark, raw, tmp_path):
+    star, trips = StarSchema(spark, str(tmp_path)), clean_trips(raw)
+    star.rebuild_dimensions(trips)
+    star.rebuild_facts(held_open(trips, tmp_path / "fact_table"))
+    assert dict(star.facts().groupBy("time_id").count().collect()) == {None: COPIES, 2: COPIES}
