@@ -80,6 +80,10 @@ class Manifest:
             return no_rows(self.spark, FILE_NAMES)
         return self._names.read().select("file_name")
 
+    def run_count(self) -> int:
+        """How many runs have been recorded."""
+        return self._runs.size()
+
     def landed_after(self, run_no: int) -> Iterator[tuple[int, list[str]]]:
         """Each later run that landed files, oldest first: its number and the names."""
         later = takewhile(lambda record: record[LOAD_NO] > run_no, self._runs.newest_first())

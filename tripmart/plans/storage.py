@@ -42,8 +42,8 @@ class Storage:
         if not raw.count(files):
             return LandingTable(self.spark, self.raw).read(names)
         if names is None:
-            return read_trip_folder(self.spark, self.raw)
-        return read_trip_files(self.spark, self.raw, names)
+            return read_trip_folder(self.spark, self.raw, drifting=True)
+        return read_trip_files(self.spark, self.raw, names, drifting=True)
 
     def corrections(self) -> int:
         """How often landed rows were replaced by those of corrected files."""

@@ -59,6 +59,7 @@ class WholeRun:
         self.star = StarSchema(storage.spark, storage.root, star)
         self.log = RunLog(storage)
         self._basis = f"{processing}, {star}, {storage.corrections()} corrections"
+        self._landed: tuple[tuple[int, int], DataFrame] | None = None
 
     def execute(self) -> StarSchema:
         """Run the stages in order; raise ``StageFailedError`` at the first one that fails."""
@@ -75,9 +76,16 @@ class WholeRun:
         self.log.note(WHOLE_RUN, "succeeded", ingest_run=ingested.run_no)
         return self.star
 
+    def landed_trips(self) -> DataFrame:
+        """All landed rows. Their files are listed anew only after an ingest or a correction."""
+        version = self.manifest.run_count(), self.storage.corrections()
+        if self._landed is None or self._landed[0] != version:
+            self._landed = version, self.storage.landed_trips()
+        return self._landed[1]
+
     def process(self) -> ProcessReport:
         """Replace the processed table by the cleaned trips of all landed files."""
-        return process_into(self.storage.landed_trips(), self.storage.processed, self.processing)
+        return process_into(self.landed_trips(), self.storage.processed, self.processing)
 
     @cached_property
     def processed_trips(self) -> DataFrame:
@@ -107,7 +115,7 @@ class WholeRun:
         """The ``row_count`` of each stored table, counted from its files."""
         tables = {
             "manifest": self.manifest.names(),
-            "raw": self.storage.landed_trips(),
+            "raw": self.landed_trips(),
             "processed": self.processed.read(),
             "time_dimension": self.star.times.read(),
             "distance_dimension": self.star.distances.read(),
@@ -122,7 +130,7 @@ class WholeRun:
     def control_totals(self) -> DataFrame:
         """Month by month, whether the landed, the processed and the star's trips agree."""
         facts = self.star.described_facts("pickup_datetime")
-        return control_totals(self.storage.landed_trips(), self.processed.read(), facts)
+        return control_totals(self.landed_trips(), self.processed.read(), facts)
 
     def _seal(self, ingest_run: int) -> str:
         """Left on the processed table by a finished run. Replacing either table breaks it."""
@@ -181,11 +189,13 @@ def run_incrementally(
 def run_on_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the uploaded files, damaged and drifting as they are, to a star, and balance it.
 
-    Files are validated and copied, and the landed ones are read as one table. There is a row per
-    pickup month, with its number of rows at each stage and whether they agree.
+    Files are validated and copied, and the landed ones are read as one table. A task reads small
+    uploads of many dates, so their trips are regrouped by date to be stored in few files. There is
+    a row per pickup month, with its number of rows at each stage and whether they agree.
     """
     work = new_work_folder(spark, "store")
     restore_uploads(spark, data_dir, f"{work}/source")
-    run = WholeRun(Storage(spark, f"{work}/store"), FileIntake(f"{work}/source", validate=True))
+    intake = FileIntake(f"{work}/source", validate=True)
+    run = WholeRun(Storage(spark, f"{work}/store"), intake, ProcessOptions(regroup=True))
     run.execute()
     return run.control_totals()

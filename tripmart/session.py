@@ -35,6 +35,8 @@ DEFAULTS = {
     # With a file open per partition, a task writes rows as they come instead of holding them all
     # for a sort. Only a task that meets this many partitions sorts the rest of its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Spark would start a task for each of up to 10,000 named files, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 # On one machine, tasks and files are cheap to open, and listing folders beats a job that does so.

@@ -3,6 +3,10 @@
 Rows are read by Spark's own Parquet scan. The table has every column that any file has. Known trip
 columns get their usual name and type, and ``source_file`` is the file's name, whatever its rows may
 claim. A missing folder or a damaged file is an error.
+
+Spark reports a conflict of types only after every attempt of a task has read all its footers. Files
+that are declared ``drifting`` have their types compared beforehand, which takes a file system that
+Arrow can open.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from tripmart.session import new_work_folder, prepare
 from tripmart.sources.conform import conform, quoted
 from tripmart.sources.files import FileStore, names_as_tasks, plain_name
 from tripmart.sources.folders import Folder, escape_glob
-from tripmart.sources.parquet_files import NANOSECONDS, column_types, open_parquet
+from tripmart.sources.parquet_files import DECODING_ERRORS, NANOSECONDS, column_types, open_parquet
 
 LAYOUTS = schema_of(file_name=StringType(), layout=StringType())
 COPIES = schema_of(source_file=StringType(), _delivered_as=StringType())
@@ -40,21 +44,23 @@ MERGE_ERRORS = ("CANNOT_MERGE", "PARQUET_TYPE_ILLEGAL")
 UNSCANNABLE_FILES = "{[_.]*,*:*}.parquet"
 
 
-def read_trip_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_folder(spark: SparkSession, path: str, *, drifting: bool = False) -> DataFrame:
     """All rows of a folder, also of ``.parquet`` files whose names Spark would pass over."""
     folder = _existing_folder(spark, path)
     if folder.count(UNSCANNABLE_FILES):
         names = {*folder.names("[^_.]*"), *folder.names(UNSCANNABLE_FILES)}
-        return read_trip_files(spark, path, sorted(names))
-    return _merged(folder, [escape_glob(folder.path)])
+        return read_trip_files(spark, path, sorted(names), drifting=drifting)
+    return _merged(folder, [escape_glob(folder.path)], drifting)
 
 
-def read_trip_files(spark: SparkSession, path: str, file_names: Sequence[str]) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, path: str, file_names: Sequence[str], *, drifting: bool = False
+) -> DataFrame:
     """All rows of one or more files in a folder, whatever they are called."""
     folder = _existing_folder(spark, path)
     tables = []
     if usual := [name for name in file_names if _is_scannable(name)]:
-        tables.append(_merged(folder, _paths(folder, usual)))
+        tables.append(_merged(folder, _paths(folder, usual), drifting))
     if others := [name for name in file_names if not _is_scannable(name)]:
         tables.append(_read_through_copies(folder, others))
     return _stacked(tables)
@@ -77,13 +83,20 @@ def _existing_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def _merged(folder: Folder, paths: Sequence[str]) -> DataFrame:
+def _merged(folder: Folder, paths: Sequence[str], drifting: bool) -> DataFrame:
     """One scan if Spark can merge the files' schemas, and otherwise one per group that agrees."""
-    try:
-        return _standardised(folder.spark.read.option("mergeSchema", True).parquet(*paths))
-    except (Py4JJavaError, PySparkException) as error:
-        if not any(condition in str(error) for condition in MERGE_ERRORS):
-            raise
+    groups = _file_groups(folder, paths) if drifting else []
+    if len(groups) <= 1:
+        try:
+            return _standardised(folder.spark.read.option("mergeSchema", True).parquet(*paths))
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(condition in str(error) for condition in MERGE_ERRORS):
+                raise
+    groups = groups or _file_groups(folder, paths)
+    return _stacked(_standardised(group.scan(folder)) for group in groups)
+
+
+def _file_groups(folder: Folder, paths: Sequence[str]) -> list[_FileGroup]:
     groups: list[_FileGroup] = []
     for layout, names in sorted(_files_by_layout(folder, paths).items()):
         types = json.loads(layout)
@@ -93,7 +106,7 @@ def _merged(folder: Folder, paths: Sequence[str]) -> DataFrame:
         else:
             group.types |= types
             group.names += names
-    return _stacked(_standardised(group.scan(folder)) for group in groups)
+    return groups
 
 
 @dataclass
@@ -127,7 +140,10 @@ def _files_by_layout(folder: Folder, paths: Sequence[str]) -> dict[str, list[str
 
     def layout(file_name: str) -> Iterator[dict[str, Any]]:
         with store.open(file_name) as stream:
-            types = column_types(open_parquet(stream))
+            try:
+                types = column_types(open_parquet(stream))
+            except DECODING_ERRORS as error:
+                raise OSError(f"Cannot read the footer of {file_name}") from error
         yield {"file_name": file_name, "layout": json.dumps(types, sort_keys=True)}
 
     root = _without_scheme(folder.uri) + "/"
