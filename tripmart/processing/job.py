@@ -6,6 +6,7 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ OPTIONS_FILE = "_options.json"
 class ProcessOptions:
     """Which share of the raw rows to draw, and how to lay the table out.
 
-    Daily files are written without a shuffle. Set ``regroup`` for files that each hold many dates.
+    Daily files are written without a shuffle, unless a task would hold many trips of too many
+    dates. Set ``regroup`` for files that each hold many dates.
     """
 
     fraction: float = 1.0
@@ -67,9 +69,9 @@ class ProcessedTable(PartitionedTable):
             clustered=not self.options.regroup,
         )
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, regroup: bool | None = None) -> int:
         """Replace the whole table, and store its options with it."""
-        written = super().overwrite(rows)
+        written = super().overwrite(rows, regroup=regroup)
         self.folder.write_text(OPTIONS_FILE, json.dumps(asdict(self.options)))
         return written
 
@@ -100,16 +102,18 @@ def process_into(
     """Replace the processed table by the cleaned ``raw`` trips.
 
     The writing tasks count the rows that they load. Before a shuffle, a rerun task would count its
-    rows again, so with ``regroup`` the Parquet footers are consulted instead.
+    rows again, so for regrouped trips the Parquet footers are consulted instead.
     """
     spark = raw.sparkSession
     table = ProcessedTable(spark, output_dir, options)
-    if options.regroup:
-        trips = options.trips_of(raw)
-        report = ProcessReport(*in_parallel(spark, raw.count, lambda: table.overwrite(trips)))
+    trips = options.trips_of(raw)
+    if table.regroups(trips):
+        write = partial(table.overwrite, trips, regroup=True)
+        report = ProcessReport(*in_parallel(spark, raw.count, write))
     else:
         loaded = Observation()
-        written = table.overwrite(options.trips_of(raw.observe(loaded, F.count("*").alias("rows"))))
+        counted = raw.observe(loaded, F.count("*").alias("rows"))
+        written = table.overwrite(options.trips_of(counted), regroup=False)
         report = ProcessReport(loaded.get["rows"] if written else raw.count(), written)
     logger.info("Processed trips into %s: %s", output_dir, report)
     return report

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 PARALLEL_JOBS = 8
 
 # Dates and hours are UTC, and columns match in any case. Microsecond timestamps carry Parquet
@@ -34,7 +35,7 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With a file open per partition, a task writes rows as they come instead of holding them all
     # for a sort. Only a task that meets this many partitions sorts the rest of its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    OPEN_FILES_SETTING: "64",
     # Spark would start a task for each of up to 10,000 named files, only to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }

@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import TIME_COLUMNS
-from tripmart.session import in_parallel
+from tripmart.session import OPEN_FILES_SETTING, Limit, in_parallel
 from tripmart.sources.dataset import no_rows
 from tripmart.sources.folders import Folder, escape_glob
 
@@ -32,6 +32,8 @@ WRITE_OPTIONS = {
 # A task keeps a file open for each partition, and each open file buffers a row group and a page.
 PARTITIONED_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size": 256 * 1024}
 
+WRITE_SORT_ROWS = Limit("spark.tripmart.writeSortRows", 500_000)
+
 
 class ForeignFilesError(FileExistsError):
     """A folder holds something other than the table that was about to be replaced."""
@@ -69,6 +71,23 @@ def grouped_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.hint("rebalance", partition_column)
 
 
+def open_files(spark: SparkSession) -> int:
+    """A writing task that has met this many partitions holds the rest of its rows for a sort."""
+    return int(spark.conf.get(OPEN_FILES_SETTING))
+
+
+def is_scattered(rows: DataFrame, partition_column: str) -> bool:
+    """Whether a task would have to sort many rows to write them where they are.
+
+    This takes a pass over the partition column, of which only counts are shuffled.
+    """
+    spark = rows.sparkSession
+    placed = rows.select(F.spark_partition_id().alias("_task"), partition_column)
+    sizes = placed.groupBy(*placed.columns).agg(F.count("*").alias("_rows"))
+    crowded = (F.count("*") >= open_files(spark)) & (F.sum("_rows") > WRITE_SORT_ROWS.of(spark))
+    return not sizes.groupBy("_task").agg(crowded.alias("crowded")).where("crowded").isEmpty()
+
+
 def partition_text(column: str) -> Column:
     """The text that a partition column's value has in the name of its folder."""
     return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))

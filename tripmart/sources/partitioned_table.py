@@ -17,6 +17,7 @@ from tripmart.sources.load_table import UnfinishedTableError
 from tripmart.sources.parquet import (
     clear_partitions,
     grouped_for_writing,
+    is_scattered,
     partition_text,
     stored,
     write_table,
@@ -42,7 +43,8 @@ class PartitionedTable:
     any point neither loses nor doubles a row. One writer at a time is assumed.
 
     Rows are shuffled by partition before they are written, which keeps the files few. Declare them
-    ``clustered`` to save that shuffle where each task holds few partitions anyway.
+    ``clustered`` to save that shuffle where each task holds few partitions anyway. For rows read
+    from files that is checked first, since one task may be dealt the files of many days.
     """
 
     def __init__(
@@ -107,9 +109,18 @@ class PartitionedTable:
         saved, seen = checkpoint_observing(rows, partitions=F.collect_set(self.partition_text()))
         return saved, sorted(set(seen["partitions"]).intersection(self.partitions()))
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table and return the number of rows written."""
-        return self._write(rows, self.folder)
+    def regroups(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are to be shuffled by partition before they are written."""
+        if not self.clustered:
+            return True
+        return bool(rows.inputFiles()) and is_scattered(rows, self.partition_column)
+
+    def overwrite(self, rows: DataFrame, *, regroup: bool | None = None) -> int:
+        """Replace the whole table and return the number of rows written.
+
+        A caller that has asked ``regroups`` already passes its answer as ``regroup``.
+        """
+        return self._write(rows, self.folder, regroup=regroup)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall on, directly.
@@ -257,14 +268,22 @@ class PartitionedTable:
     def _file_columns(self) -> StructType:
         return StructType([field for field in self.schema if field.name != self.partition_column])
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
+    def _grouped(self, rows: DataFrame, regroup: bool | None) -> DataFrame:
         if FILE_GROUP in rows.columns:
             return rows.repartition(self.partition_column, FILE_GROUP).drop(FILE_GROUP)
-        return rows if self.clustered else grouped_for_writing(rows, self.partition_column)
+        if regroup is None:
+            regroup = self.regroups(rows)
+        return grouped_for_writing(rows, self.partition_column) if regroup else rows
 
-    def _write(self, rows: DataFrame, folder: Folder, keep_other_partitions: bool = False) -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        folder: Folder,
+        keep_other_partitions: bool = False,
+        regroup: bool | None = None,
+    ) -> int:
         return write_table(
-            self._grouped(rows),
+            self._grouped(rows, regroup),
             folder.path,
             [self.partition_column],
             max_rows_per_file=self.max_rows_per_file,

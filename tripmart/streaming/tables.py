@@ -20,6 +20,7 @@ from tripmart.processing.job import ProcessedTable
 from tripmart.schemas import PICKUP, RAW_TRIPS, REQUIRED_COLUMNS, TRIP_IDENTITY
 from tripmart.session import new_work_folder
 from tripmart.sources.dataset import raw_trips, read_table
+from tripmart.sources.parquet import grouped_for_writing, is_scattered
 from tripmart.sources.partitioned_table import PartitionedTable
 from tripmart.star.schema import StarSchema
 from tripmart.streaming.running import backfill, dataset_stream, drain, for_each_batch
@@ -39,7 +40,14 @@ def landing_job(stream: DataFrame, landing_dir: str) -> DataStreamWriter:
 
 def processing_job(stream: DataFrame, table: ProcessedTable) -> DataStreamWriter:
     """Append cleaned trips to the same kind of table that batch jobs build and compact."""
-    return for_each_batch(clean_trips(stream), table.append)
+
+    def store(batch: DataFrame, name: str) -> None:
+        # A batch does not tell which files it is read from, so the table would not check it.
+        if table.clustered and is_scattered(batch, table.partition_column):
+            batch = grouped_for_writing(batch, table.partition_column)
+        table.append(batch, name)
+
+    return for_each_batch(clean_trips(stream), store)
 
 
 def star_job(stream: DataFrame, star: StarSchema) -> DataStreamWriter:
