@@ -7,7 +7,11 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.datasets import FRIDAY_NOON, arrow_table, frame, parquet_bytes, trip, write_files
+from tests.stopping import stopped_at
 from tripmart.ingest.landing import LandingTable
+from tripmart.ingest.rows import TableDelivery
+from tripmart.plans.storage import RowIntake, Storage
+from tripmart.plans.whole_run import WholeRun
 from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.corrections import apply_corrections
 from tripmart.processing.job import ProcessedTable, ProcessReport, process_into
@@ -68,3 +72,27 @@ def test_a_scattered_batch_of_a_stream_is_regrouped(spark, scattered, tmp_path):
     drain(processing_job(dataset_stream(spark, scattered), table), str(tmp_path / "progress"))
     assert files_per_partition(tmp_path / "processed") == [1] * 4
     assert_same_rows(table.read(), clean_trips(raw_trips(spark, scattered)))
+
+
+def test_a_resumed_run_keeps_late_trips_as_they_were_regrouped(spark, configure, tmp_path):
+    configure({OPEN_FILES: len(PICKUPS), SORT_ROWS: 0})
+    names = [f"{n}.parquet" for n in range(TASKS)]
+    files = frame(spark, [{"file_path": name} for name in names], "trip_files")
+    trips = frame(spark, [trip(pickup, source_file=name) for name in names for pickup in PICKUPS])
+    storage = Storage(spark, str(tmp_path))
+    intake = RowIntake(TableDelivery(files, trips.coalesce(1)))
+    with stopped_at(WholeRun, "build_facts"):
+        WholeRun(storage, intake).execute()
+    stored = set(tmp_path.glob("processed/*/part-*"))
+    resumed = WholeRun(storage, intake)
+    resumed.execute()
+    assert files_per_partition(tmp_path / "processed") == [1] * 4
+    assert set(tmp_path.glob("processed/*/part-*")) == stored
+    assert dict(resumed.table_sizes().collect()) == {
+        "manifest": 3,
+        "raw": 12,
+        "processed": 12,
+        "time_dimension": 4,
+        "distance_dimension": 1,
+        "fact_table": 12,
+    }
