@@ -16,6 +16,7 @@ from tripmart.processing.cleaning import clean_trips
 from tripmart.processing.corrections import apply_corrections
 from tripmart.processing.job import ProcessedTable, ProcessReport, process_into
 from tripmart.sources.dataset import raw_trips
+from tripmart.star.schema import StarSchema
 from tripmart.streaming.running import dataset_stream, drain
 from tripmart.streaming.tables import processing_job
 
@@ -96,3 +97,17 @@ def test_a_resumed_run_keeps_late_trips_as_they_were_regrouped(spark, configure,
         "distance_dimension": 1,
         "fact_table": 12,
     }
+
+
+@pytest.mark.parametrize(("open_files", "files"), [(4, 1), (5, TASKS)])
+def test_only_facts_of_many_months_are_regrouped(
+    spark, scattered, configure, tmp_path, open_files, files
+):
+    configure({OPEN_FILES: open_files})
+    star, trips = StarSchema(spark, str(tmp_path)), clean_trips(raw_trips(spark, scattered))
+    star.rebuild(trips)
+    star.load(trips, "the same trips again")
+    for load_no in (1, 2):
+        assert files_per_partition(tmp_path / f"fact_table/load_no={load_no}") == [files] * 4
+    assert dict(star.facts().groupBy("time_id").count().collect()) == {None: 6, 2: 6, 3: 6, 4: 6}
+    assert star.facts().select("trip_id").distinct().count() == 24

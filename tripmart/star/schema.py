@@ -20,7 +20,7 @@ from tripmart.processing.job import ProcessedTable
 from tripmart.session import in_parallel, new_work_folder, prepare
 from tripmart.sources.dataset import ingested_and_new_trips, raw_trips
 from tripmart.sources.load_table import LOAD_NO, LoadTable, UnfinishedTableError
-from tripmart.sources.parquet import grouped_for_writing
+from tripmart.sources.parquet import grouped_for_writing, open_files
 from tripmart.star.dimensions import (
     DISTANCE_DIMENSION,
     TIME_DIMENSION,
@@ -112,7 +112,7 @@ class StarSchema:
         """
         members = self.times.members(), self.distances.members()
         keyed = with_keys(trips, *members, from_scan=from_scan)
-        self._write_facts(keyed, first_id=0, delivery=None)
+        self._write_facts(keyed, members[0].frame, first_id=0, delivery=None)
 
     def load(self, trips: DataFrame, delivery: str) -> None:
         """Extend the dimensions and append the facts of processed trips, once per ``delivery``.
@@ -134,7 +134,7 @@ class StarSchema:
             lambda: self.distances.extend(trips),
         )
         first_id = last["next_trip_id"] if last else 0
-        self._write_facts(with_keys(trips, times, distances), first_id, delivery)
+        self._write_facts(with_keys(trips, times, distances), trips, first_id, delivery)
 
     def expire(self, before: date) -> None:
         """Remove the facts and time members of pickups before a date. No key changes or is reused.
@@ -207,11 +207,14 @@ class StarSchema:
         for stored in (self.times, self.distances):
             stored.table.create_view(f"{database}.{stored.dimension.name}")
 
-    def _write_facts(self, keyed: DataFrame, first_id: int, delivery: str | None) -> None:
-        partition = self.options.partition_facts_by
-        dated = keyed.withColumn("pickup_month", month_start(F.col("pickup_date")))
-        # Months are so few that every task may write to each of them.
-        if partition != "pickup_month":
+    def _write_facts(
+        self, keyed: DataFrame, dates: DataFrame, first_id: int, delivery: str | None
+    ) -> None:
+        """Store facts. ``dates`` has the same values of ``pickup_date``, and is cheap to read."""
+        partition, month = self.options.partition_facts_by, month_start(F.col("pickup_date"))
+        dated, months = keyed.withColumn("pickup_month", month), dates.select(month).distinct()
+        # Every task may write to each month, as long as it can keep a file open for all of them.
+        if partition != "pickup_month" or months.count() >= open_files(self.spark):
             dated = grouped_for_writing(dated, partition)
         facts = with_trip_ids(dated, first_id)
         record = self._facts.write(
