@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tripmart.session import BROADCAST_BYTES, shared_folder
+from tripmart.session import BROADCAST_BYTES, TASK_BYTES, shared_folder
 
 WORD_BYTES = 8
 
@@ -32,6 +33,18 @@ class Measured:
         """Whether every executor may be given a copy."""
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
+    @property
+    def parts(self) -> int | None:
+        """How many tasks must share the rows to hold them, or ``None`` if any shuffle has enough.
+
+        Spark merges small shuffle partitions down to one per core, but never adds any.
+        """
+        spark = self.frame.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        width = min(partitions, spark.sparkContext.defaultParallelism)
+        waves = math.ceil(self.size_bytes / (width * TASK_BYTES.of(spark)))
+        return max(partitions, waves * width) if waves > 1 else None
+
     def select(self, *columns: str | Column) -> Measured:
         """Other columns of the same rows."""
         frame = self.frame.select(*columns)

@@ -40,13 +40,14 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    unique: bool = False,
     skewed_like: DataFrame | None = None,
     from_scan: bool = False,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Match ``rows`` with one ``table``, as ``KeyedRows`` describes."""
     keyed = KeyedRows(rows, keys, skewed_like, from_scan, key_counts)
-    return keyed.match(table, how, match_nulls=match_nulls)
+    return keyed.match(table, how, match_nulls=match_nulls, unique=unique)
 
 
 def narrowed_to(stored: DataFrame, wanted: Measured) -> DataFrame:
@@ -92,8 +93,14 @@ class KeyedRows:
     from_scan: bool = False
     key_counts: DataFrame | None = None
 
-    def match(self, table: Measured, how: str = "left", *, match_nulls: bool = False) -> DataFrame:
-        """A left, inner, semi or anti join of the rows with ``table``."""
+    def match(
+        self, table: Measured, how: str = "left", *, match_nulls: bool = False, unique: bool = False
+    ) -> DataFrame:
+        """A left, inner, semi or anti join of the rows with ``table``.
+
+        A large table with ``unique`` keys is cut into even parts that a task can hold, and the rows
+        pass them unsorted, provided that the keys' types agree and null matches nothing.
+        """
         rows, other, keys = self.rows, table.frame, self.keys
         if table.is_small:
             return join_on(rows, F.broadcast(other), keys, how, match_nulls=match_nulls)
@@ -104,6 +111,9 @@ class KeyedRows:
             rows = self._salted(rows, F.pmod("_salt", pieces).cast("int"))
             other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
             keys = [*keys, "_salt"]
+        parts = table.parts if unique and not match_nulls else None
+        if parts and _types(rows, keys) == _types(other, keys):
+            return _join_in_parts(rows, other, keys, how, parts).drop("_salt")
         # Either hint also keeps Spark from broadcasting on the strength of too low an estimate.
         hashable_bytes = BROADCAST_BYTES.of(rows.sparkSession) * self._partitions
         strategy = "shuffle_hash" if table.size_bytes <= hashable_bytes else "merge"
@@ -133,3 +143,21 @@ class KeyedRows:
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         with_pieces = join_on(side, F.broadcast(self._hot_keys.frame), self.keys, "left")
         return with_pieces.withColumn("_salt", salt).drop("_pieces")
+
+
+def _join_in_parts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, parts: int
+) -> DataFrame:
+    """Join in ``parts`` tasks, each of which holds its share of ``table`` and none of the rows."""
+    # Spark would shuffle floating keys anew, at the session's width, to equate zeros and NaNs.
+    # Their text is as exact, once adding zero has turned -0.0 into 0.0.
+    floating = [key for key, kind in _types(rows, keys).items() if kind in ("float", "double")]
+    texts = {f"_text_{key}": (F.col(key) + 0.0).cast("string") for key in floating}
+    keys = [*(key for key in keys if key not in floating), *texts]
+    rows = rows.withColumns(texts).repartition(parts, *keys)
+    table = table.withColumns(texts).drop(*floating).repartition(parts, *keys)
+    return join_on(rows, table.hint("shuffle_hash"), keys, how, match_nulls=False).drop(*texts)
+
+
+def _types(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    return dict(rows.select(*keys).dtypes)

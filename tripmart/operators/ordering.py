@@ -19,22 +19,30 @@ BLOCK = "_block"
 SERIAL = "_serial"
 
 
-def ranged(rows: DataFrame, order: Sequence[str], *, from_scan: bool = False) -> DataFrame:
+def ranged(
+    rows: DataFrame, order: Sequence[str], *, from_scan: bool = False, parts: int | None = None
+) -> DataFrame:
     """Shuffle rows into consecutive ranges of ``order`` and tag each with its ``BLOCK``.
 
     Ties are broken, so even a flood of identical rows is split. Spark samples the range bounds
     anew on every evaluation: checkpoint the result before using it twice.
     """
+    width = [parts] if parts else []
     return (
         rows.withColumn("_tie_breaker", tie_breaker(rows, from_scan=from_scan))
-        .repartitionByRange(*order, "_tie_breaker")
+        .repartitionByRange(*width, *order, "_tie_breaker")
         .select(*rows.columns, F.spark_partition_id().alias(BLOCK))
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Measured:
-    """Number all rows from ``start`` without gaps, ascending with null first and NaN last."""
-    blocks = _sorted_blocks(rows, order)
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, *, parts: int | None = None
+) -> Measured:
+    """Number all rows from ``start`` without gaps, ascending with null first and NaN last.
+
+    They are sorted in ``parts`` blocks, or else in as many as Spark chooses.
+    """
+    blocks = _sorted_blocks(rows, order, parts=parts)
     # One row per shuffle partition.
     runs = sorted(_runs(blocks, ()).collect())
     shifts = [0] * (runs[-1][BLOCK] + 1 if runs else 1)
@@ -65,9 +73,11 @@ def number_within(
     return shifted.select(*rows.columns, (F.col(SERIAL) + F.col("_shift")).alias(name))
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[str], from_scan: bool = False) -> DataFrame:
+def _sorted_blocks(
+    rows: DataFrame, order: Sequence[str], from_scan: bool = False, parts: int | None = None
+) -> DataFrame:
     """Sorted blocks in which ``SERIAL`` rises by one from each row to the next."""
-    blocks = ranged(rows, order, from_scan=from_scan).sortWithinPartitions(*order)
+    blocks = ranged(rows, order, from_scan=from_scan, parts=parts).sortWithinPartitions(*order)
     return checkpoint(blocks.withColumn(SERIAL, F.monotonically_increasing_id()))
 
 

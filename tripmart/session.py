@@ -72,6 +72,7 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.tripmart.broadcastBytes", 32 * 1024 * 1024)
+TASK_BYTES = Limit("spark.tripmart.taskBytes", 16 * 1024 * 1024)
 
 
 def create_session(

@@ -61,7 +61,10 @@ class Dimension:
         return members.select(self.value_column, self.key_column)
 
     def _numbered(self, values: DataFrame, after: int) -> Measured:
-        numbered = number_rows(values, [self.value_column], self.key_column, start=after + 1)
+        saved = measure(values)
+        numbered = number_rows(
+            saved.frame, [self.value_column], self.key_column, start=after + 1, parts=saved.parts
+        )
         if after + numbered.rows > LARGEST_KEY[self.key_type]:
             raise OverflowError(f"{self.name} has outgrown {self.key_type} keys; use bigint")
         return numbered

@@ -40,7 +40,13 @@ def with_keys(
     for dimension, members in ((TIME_DIMENSION, times), (DISTANCE_DIMENSION, distances)):
         keys, value = dimension.keys(members), [dimension.value_column]
         keyed = lookup(
-            keyed, keys, value, key_counts=members.usage, skewed_like=trips, from_scan=from_scan
+            keyed,
+            keys,
+            value,
+            unique=True,
+            key_counts=members.usage,
+            skewed_like=trips,
+            from_scan=from_scan,
         )
     return keyed
 

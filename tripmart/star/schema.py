@@ -178,6 +178,7 @@ class StarSchema:
                     described,
                     members.select(key, *wanted),
                     [key],
+                    unique=True,
                     key_counts=members.usage,
                     skewed_like=facts,
                     from_scan=True,
