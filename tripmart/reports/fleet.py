Shuffle trips once to find pooling partners

Symptom: ride_pooling_potential shuffled three and a half times the size of its input.
Evidence: On 3.1 million trips (63 MB) it shuffled 92 MB to drop repeats, 104 MB to put every trip into two five-minute slots, and 28 MB of slot totals with nearly a row per trip.
Fix: Shuffle by route and hour, drop repeats and find partners in one sort there, and pass on only totals and chains of partners that may cross the hour. A counting pass looks for a flood of copies first, which is still collapsed before it moves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 477 -> 313 s, shuffle 2.34 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.85 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 541 MB; at 6 GB of input CPU 1834 -> 936 s, shuffle 13.65 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 5.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1242 -> 440 MB; with hot keys, at 1 GB of input CPU 443 -> 321 s, shuffle 2.33 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.84 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 541 MB.

@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import DAY, MICROS, MINUTE, micros_between
+from tripmart.functions.times import DAY, MICROS, MINUTE, micros_between, slot_number
 from tripmart.functions.totals import summed
 from tripmart.functions.trips import is_dated, is_measurable
+from tripmart.operators.skew import is_skewed
 from tripmart.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE, TRIP_IDENTITY
 from tripmart.sources.dataset import raw_trips
 
 BALANCE_SLOT_SECONDS = 15 * MINUTE
 POOLING_WAIT_SECONDS = 5 * MINUTE
 
+# Longer slots lend fewer trips to their neighbours, but put more of a busy route into one task.
+POOLING_SLOT_WAITS = 12
+
 
 def vehicle_balance(raw: DataFrame) -> DataFrame:
     """Per zone and day: the vehicles that it must start with, and how long they then stand there.
@@ -63,42 +67,31 @@ def vehicle_balance(raw: DataFrame) -> DataFrame:
 def pooling_potential(raw: DataFrame, wait_seconds: int = POOLING_WAIT_SECONDS) -> DataFrame:
     """Per route: its distinct trips, and the partners among them, without forming any pair.
 
-    Time is cut into slots as long as the wait. All trips of a slot are partners, and a trip is one
-    of each in the slot before that started no earlier within its own. Partners form chains, and
-    pairing neighbours along a chain leaves at most one trip over, which is the best possible.
+    Partners form chains, and pairing neighbours along a chain leaves at most one trip over, which
+    is the best possible. Trips are shuffled into slots of time, where repeats are dropped and
+    chains are found. Only a chain that may cross into another slot moves on as a row of its own.
     """
-    wait = wait_seconds * MICROS
     trips = raw.where(is_dated() & is_measurable()).dropna(subset=ROUTE).select(*TRIP_IDENTITY)
-    offset = F.pmod("time", F.lit(wait))
-    lent = F.col("lent")
-    from_here_on = Window.partitionBy(*ROUTE, "slot").orderBy(F.desc("offset"))
-    slots = (
-        trips.distinct()
-        .select(*ROUTE, F.unix_micros(PICKUP).alias("time"), F.explode(F.lit([0, 1])).alias("lent"))
-        .withColumns({"offset": offset, "slot": F.col("time") - offset + lent.cast("long") * wait})
-        .withColumn("earlier_partners", F.sum(lent).over(from_here_on))
-        .where(lent == 0)
-        .groupBy(*ROUTE, "slot")
-        .agg(
-            F.count("*").alias("trips"),
-            F.expr("sum(earlier_partners) + count(*) * (count(*) - 1) div 2").alias(
-                "partner_pairs"
-            ),
-            (F.sum("earlier_partners") == 0).alias("starts_chain"),
-        )
-    )
-    # A route has at most one row per slot of the calendar here.
-    in_order = Window.partitionBy(*ROUTE).orderBy("slot")
-    chain = F.count_if("starts_chain").over(in_order)
-    chains = slots.withColumn("chain", chain).groupBy(*ROUTE, "chain")
+    if is_skewed(trips, [*ROUTE, PICKUP]):
+        # For one more shuffle, a flood of copies is dropped by the tasks that read it.
+        once = _in_slots(trips.distinct(), wait_seconds)
+    else:
+        once = _without_repeats(_in_slots(trips, wait_seconds))
+
+    # A route has at most two rows per slot of the calendar here, and one per length of chain.
+    in_order = Window.partitionBy(*ROUTE).orderBy("open_slot", "starts_chain")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        chains.agg(*summed("trips", "partner_pairs"))
+        _chain_pieces(once, wait_seconds)
+        .withColumn("chain", F.count_if("starts_chain").over(so_far))
+        .groupBy(*ROUTE, "chain", "alike")
+        .agg(*summed("trips", "partner_pairs"))
         .groupBy(*ROUTE)
         .agg(
-            F.sum("trips").alias("trips"),
-            F.expr("sum(if(trips > 1, trips, 0))").alias("shareable_trips"),
+            F.expr("sum(alike * trips)").alias("trips"),
+            F.expr("sum(alike * if(trips > 1, trips, 0))").alias("shareable_trips"),
             F.sum("partner_pairs").alias("partner_pairs"),
-            F.expr("sum(trips div 2)").alias("rides_saved"),
+            F.expr("sum(alike * (trips div 2))").alias("rides_saved"),
         )
     )
 
@@ -118,3 +111,57 @@ def ride_pooling_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     Partners take the same route within five minutes of each other. A repeated trip counts once.
     """
     return pooling_potential(raw_trips(spark, data_dir))
+
+
+def _in_slots(trips: DataFrame, wait_seconds: int) -> DataFrame:
+    """Shuffle trips by route and ``slot``, with their pickup as an ``offset`` from its start.
+
+    A trip in the last wait of a slot is also lent to the next one, where its offset is negative.
+    """
+    seconds = POOLING_SLOT_WAITS * wait_seconds
+    offset = F.pmod(F.unix_micros(PICKUP), F.lit(seconds * MICROS))
+    near_end = offset >= (seconds - wait_seconds) * MICROS
+    lent = F.col("lent").cast("long")
+    return (
+        trips.withColumn("lent", F.explode(F.when(near_end, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("offset", offset - lent * seconds * MICROS)
+        .withColumn("slot", slot_number(F.col(PICKUP), seconds) + lent)
+        .drop(PICKUP, "lent")
+        .repartition("slot", *ROUTE)
+    )
+
+
+def _without_repeats(slotted: DataFrame) -> DataFrame:
+    """Keep the first of equal rows. Unlike ``distinct``, this shares the sort that finds chains."""
+    others = slotted.drop("slot", *ROUTE, "offset").columns
+    in_order = Window.partitionBy("slot", *ROUTE).orderBy("offset", *others)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return slotted.withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+
+def _chain_pieces(slotted: DataFrame, wait_seconds: int) -> DataFrame:
+    """The ``trips`` that each chain has in each slot, and their pairs with earlier trips.
+
+    A piece that goes on from the slot before, or may go on in the next, names its ``open_slot``.
+    All others are whole chains. Those that are ``alike`` in route and length share a row, which has
+    their number and the pairs of them all.
+    """
+    wait = wait_seconds * MICROS
+    in_order = Window.partitionBy("slot", *ROUTE).orderBy("offset")
+    too_early = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -wait - 1))
+    chain_start = F.max(F.when(F.col("partner_pairs") == 0, F.col("offset"))).over(in_order)
+    pieces = (
+        slotted.withColumn("partner_pairs", F.row_number().over(in_order) - 1 - too_early)
+        .withColumn("start", chain_start)
+        .where(F.col("offset") >= 0)
+        .groupBy("slot", *ROUTE, "start")
+        .agg(F.count("*").alias("trips"), *summed("partner_pairs"), F.max("offset").alias("end"))
+    )
+    starts_chain = F.col("start") >= 0
+    is_open = ~starts_chain | (F.col("end") >= (POOLING_SLOT_WAITS - 1) * wait)
+    return (
+        pieces.withColumn("starts_chain", starts_chain)
+        .withColumn("open_slot", F.when(is_open, F.col("slot")))
+        .groupBy(*ROUTE, "open_slot", "starts_chain", "trips")
+        .agg(F.count("*").alias("alike"), *summed("partner_pairs"))
+    )
