@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import FRIDAY_NOON, INF, NAN, frame, trip, write_dataset
-from tripmart.reports.fleet import pooling_potential, ride_pooling_potential
+from tripmart.reports.fleet import pooling_potential, ride_pooling_potential, zone_vehicle_balance
 from tripmart.sql import statement_for
 
 MICROSECOND = timedelta(microseconds=1)
@@ -54,13 +54,13 @@ def odd_trips():
 
 
 @with_and_without_flood
-@pytest.mark.parametrize("query", [ride_pooling_potential])
+@pytest.mark.parametrize("query", [ride_pooling_potential, zone_vehicle_balance])
 def test_odd_trips_at_the_edges_of_slots(spark, tmp_path, as_if_large, query, flood):
     data_dir = write_dataset(tmp_path, raw_trips=odd_trips() + flood)
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement_for(query)))
 
 
-@pytest.mark.parametrize("query", [ride_pooling_potential])
+@pytest.mark.parametrize("query", [ride_pooling_potential, zone_vehicle_balance])
 def test_a_flood_of_copies_is_not_shuffled(shuffled_rows, query):
     assert shuffled_rows(query, STEADY[:50] + FLOOD) < 500
 
@@ -86,3 +86,18 @@ def test_repeats_with_nulls_and_signed_zeros_are_pooled_once(spark, flood):
     trips = [trip(pu_location_id=9, **zeros | other) for zeros in alike for other in differing]
     pooled = pooling_potential(frame(spark, STEADY + trips + flood)).collect()
     assert (9, 2, 5, 5, 10, 2) in pooled
+
+
+@with_and_without_flood
+def test_the_balance_shuffles_each_event_about_once(shuffled_rows, flood):
+    events = 2 * len(STEADY)
+    assert shuffled_rows(zone_vehicle_balance, STEADY + flood) < 1.4 * events
+
+
+def test_a_flood_of_dropoffs_serves_a_flood_of_pickups_at_the_same_instant(spark, tmp_path):
+    back = trip(FRIDAY_NOON + timedelta(minutes=10), pu_location_id=2, do_location_id=1)
+    data_dir = write_dataset(tmp_path, raw_trips=[back] * 1_001 + [trip()] * 1_000)
+    assert sorted(zone_vehicle_balance(spark, data_dir).collect()) == [
+        (1, FRIDAY_NOON.date(), 1_000, 1_001, 1_000, 1_000 * 720 + 1_001 * 700),
+        (2, FRIDAY_NOON.date(), 1_001, 1_000, 1, 730),
+    ]

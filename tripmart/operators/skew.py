Shuffle pickups and dropoffs once for the vehicle balance

Symptom: zone_vehicle_balance shuffled more than three times the size of its input.
Evidence: On 3.1 million trips (63 MB), summing events by zone and instant shuffled 74 MB and still left 5.7 of 6.0 million events, which then took 108 MB as wider rows to reach their quarter-hour slots.
Fix: Send each event straight to its slot as zone, time and a signed count. Only events that a counting pass finds crowded are summed first, so a flood at one instant still stays out of a single task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 447 -> 357 s, shuffle 1.97 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 604 -> 453 MB; at 6 GB of input CPU 1736 -> 1181 s, shuffle 9.88 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 6.13 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 738 -> 606 MB; with hot keys, at 1 GB of input CPU 516 -> 347 s, shuffle 1.94 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.01 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 453 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that a task should get, as a multiple of an even share.
@@ -12,11 +12,19 @@ SKEW_FACTOR = 1.25
 
 
 def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by ``keys`` would give some task well over its share of the rows.
+    """Whether a shuffle by ``keys`` would give some task well over its share of the rows."""
+    return find_crowded(rows, keys) is not None
+
+
+def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the rows that a shuffle by ``keys`` would send to overfull tasks, if any.
 
     This takes a pass over the keys, which shuffles only counts.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > SKEW_FACTOR * total / partitions
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    # One row per shuffle partition.
+    sizes = dict(rows.groupBy(partition).count().collect())
+    most = SKEW_FACTOR * sum(sizes.values()) / partitions
+    overfull = [number for number, size in sizes.items() if size > most]
+    return partition.isin(overfull) if overfull else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import DAY, MICROS, MINUTE, micros_between, slot_number
 from tripmart.functions.totals import summed
 from tripmart.functions.trips import is_dated, is_measurable
-from tripmart.operators.skew import is_skewed
+from tripmart.operators.skew import find_crowded, is_skewed
 from tripmart.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE, TRIP_IDENTITY
 from tripmart.sources.dataset import raw_trips
 
@@ -31,26 +31,29 @@ def vehicle_balance(raw: DataFrame) -> DataFrame:
     """
     duration = micros_between(F.col(PICKUP), F.col(DROPOFF))
     trips = raw.where(is_measurable() & duration.between(1, DAY * MICROS)).dropna(subset=ROUTE)
-    ends = f"stack(2, {PICKUP_ZONE}, {PICKUP}, 1, 0, {DROPOFF_ZONE}, {DROPOFF}, 0, 1)"
-    events = trips.selectExpr(f"{ends} AS (location_id, time, pickups, dropoffs)")
+    ends = f"stack(2, {PICKUP_ZONE}, {PICKUP}, 1, {DROPOFF_ZONE}, {DROPOFF}, -1)"
+    events = _with_floods_summed(trips.selectExpr(f"{ends} AS (location_id, time, taken)"))
 
     day, counts = ["location_id", "service_date"], summed("pickups", "dropoffs")
     clock = F.pmod(F.unix_micros("time"), F.lit(DAY * MICROS))
-    taken = F.col("pickups") - F.col("dropoffs")
+    slot, taken = slot_number(F.col("time"), BALANCE_SLOT_SECONDS), F.col("taken")
+    in_slot = Window.partitionBy("slot", "location_id").orderBy("time")
+    # Slot and date follow from the time, so they become columns only after the shuffle.
     slots = (
-        events.groupBy("location_id", "time")
-        .agg(*counts)
+        events.repartition(slot, "location_id")
+        .withColumn("slot", slot)
+        .withColumn("short", F.sum(taken).over(in_slot))
         .withColumn("service_date", F.to_date("time"))
-        .withColumn("slot", F.floor(clock / (BALANCE_SLOT_SECONDS * MICROS)))
-        .withColumn("short", F.sum(taken).over(Window.partitionBy(*day, "slot").orderBy("time")))
         .groupBy(*day, "slot")
         .agg(
-            *counts,
+            F.sum(F.greatest(taken, F.lit(0))).alias("pickups"),
+            F.sum(F.greatest(-taken, F.lit(0))).alias("dropoffs"),
             F.max("short").alias("short"),
             F.sum(taken.cast("decimal(20)") * (DAY * MICROS - clock)).alias("micros_away"),
         )
     )
-    taken_before = F.sum(taken).over(Window.partitionBy(*day).orderBy("slot")) - taken
+    net_taken = F.col("pickups") - F.col("dropoffs")
+    taken_before = F.sum(net_taken).over(Window.partitionBy(*day).orderBy("slot")) - net_taken
     needed = F.greatest(F.max("short"), F.lit(0))
     idle_micros = needed.cast("decimal(20)") * (DAY * MICROS) - F.sum("micros_away")
     return (
@@ -113,6 +116,19 @@ def ride_pooling_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooling_potential(raw_trips(spark, data_dir))
 
 
+def _with_floods_summed(events: DataFrame) -> DataFrame:
+    """Add up equal events in the tasks that read them, if there are enough to overfill one task.
+
+    That takes a shuffle of its own. The other events are spared it, since few of them are equal.
+    """
+    crowded = find_crowded(events, ["location_id", "time"])
+    if crowded is None:
+        return events
+    counted = events.where(crowded).groupBy("location_id", "time", "taken").count()
+    sums = counted.selectExpr("location_id", "time", "taken * count AS taken")
+    return events.where(~crowded).unionByName(sums)
+
+
 def _in_slots(trips: DataFrame, wait_seconds: int) -> DataFrame:
     """Shuffle trips by route and ``slot``, with their pickup as an ``offset`` from its start.
 
