@@ -88,6 +88,14 @@ def test_repeats_with_nulls_and_signed_zeros_are_pooled_once(spark, flood):
     assert (9, 2, 5, 5, 10, 2) in pooled
 
 
+def test_a_crowd_of_different_trips_is_counted_before_it_is_put_in_order(spark, shuffled_rows):
+    times = [FRIDAY_NOON - MICROSECOND, FRIDAY_NOON]
+    crowd = [trip(times[n % 2], fare=float(n)) for n in range(8_001)]
+    assert shuffled_rows(ride_pooling_potential, crowd) < 1.1 * len(crowd)
+    pooled = pooling_potential(frame(spark, crowd * 2))
+    assert pooled.collect() == [(1, 2, 8_001, 8_001, 8_001 * 4_000, 4_000)]
+
+
 @with_and_without_flood
 def test_the_balance_shuffles_each_event_about_once(shuffled_rows, flood):
     events = 2 * len(STEADY)

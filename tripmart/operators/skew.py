Count a crowded hour's trips before pooling sorts them

Symptom: When very many different trips shared a route and pickup time, ride_pooling_potential sorted and buffered them all in one task, which took more memory since slots became an hour long.
Evidence: On a copy with a fifth of the trips at one route and instant, the event log showed that task far above the others in rows and heap. Dropping repeats first did not help, because these trips differ.
Fix: Look for crowding by route and hour, and reduce only the crowded hours to one row per instant with its number of distinct trips. All other trips still take a single shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 477 -> 313 s, shuffle 2.34 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.85 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 541 MB; at 6 GB of input CPU 1834 -> 936 s, shuffle 13.65 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 5.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1242 -> 440 MB; with hot keys, at 1 GB of input CPU 443 -> 321 s, shuffle 2.33 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.84 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 541 MB.

@@ -11,20 +11,16 @@ from pyspark.sql import functions as F
 SKEW_FACTOR = 1.25
 
 
-def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by ``keys`` would give some task well over its share of the rows."""
-    return find_crowded(rows, keys) is not None
-
-
-def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_crowded(rows: DataFrame, keys: Sequence[str], *, min_rows: int = 0) -> Column | None:
     """A filter for the rows that a shuffle by ``keys`` would send to overfull tasks, if any.
 
-    This takes a pass over the keys, which shuffles only counts.
+    A task is overfull if it gets well over its share, and more than ``min_rows``. Finding out takes
+    a pass over the keys, which shuffles only counts.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partition = F.pmod(F.hash(*keys), F.lit(partitions))
     # One row per shuffle partition.
     sizes = dict(rows.groupBy(partition).count().collect())
-    most = SKEW_FACTOR * sum(sizes.values()) / partitions
+    most = max(SKEW_FACTOR * sum(sizes.values()) / partitions, min_rows)
     overfull = [number for number, size in sizes.items() if size > most]
     return partition.isin(overfull) if overfull else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import DAY, MICROS, MINUTE, micros_between, slot_number
 from tripmart.functions.totals import summed
 from tripmart.functions.trips import is_dated, is_measurable
-from tripmart.operators.skew import find_crowded, is_skewed
+from tripmart.operators.skew import find_crowded
 from tripmart.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE, TRIP_IDENTITY
 from tripmart.sources.dataset import raw_trips
 
@@ -75,11 +75,7 @@ def pooling_potential(raw: DataFrame, wait_seconds: int = POOLING_WAIT_SECONDS)
     chains are found. Only a chain that may cross into another slot moves on as a row of its own.
     """
     trips = raw.where(is_dated() & is_measurable()).dropna(subset=ROUTE).select(*TRIP_IDENTITY)
-    if is_skewed(trips, [*ROUTE, PICKUP]):
-        # For one more shuffle, a flood of copies is dropped by the tasks that read it.
-        once = _in_slots(trips.distinct(), wait_seconds)
-    else:
-        once = _without_repeats(_in_slots(trips, wait_seconds))
+    once = _without_repeats(_in_slots(trips, wait_seconds))
 
     # A route has at most two rows per slot of the calendar here, and one per length of chain.
     in_order = Window.partitionBy(*ROUTE).orderBy("open_slot", "starts_chain")
@@ -135,21 +131,42 @@ def _in_slots(trips: DataFrame, wait_seconds: int) -> DataFrame:
     A trip in the last wait of a slot is also lent to the next one, where its offset is negative.
     """
     seconds = POOLING_SLOT_WAITS * wait_seconds
-    offset = F.pmod(F.unix_micros(PICKUP), F.lit(seconds * MICROS))
-    near_end = offset >= (seconds - wait_seconds) * MICROS
+    placed = (
+        trips.withColumn("offset", F.pmod(F.unix_micros(PICKUP), F.lit(seconds * MICROS)))
+        .withColumn("slot", slot_number(F.col(PICKUP), seconds))
+        .drop(PICKUP)
+    )
+    near_end = F.col("offset") >= (seconds - wait_seconds) * MICROS
     lent = F.col("lent").cast("long")
     return (
-        trips.withColumn("lent", F.explode(F.when(near_end, F.lit([0, 1])).otherwise(F.lit([0]))))
-        .withColumn("offset", offset - lent * seconds * MICROS)
-        .withColumn("slot", slot_number(F.col(PICKUP), seconds) + lent)
-        .drop(PICKUP, "lent")
+        _with_crowds_counted(placed, seconds)
+        .withColumn("lent", F.explode(F.when(near_end, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("offset", F.col("offset") - lent * seconds * MICROS)
+        .withColumn("slot", F.col("slot") + lent)
+        .drop("lent")
         .repartition("slot", *ROUTE)
     )
 
 
+def _with_crowds_counted(placed: DataFrame, slot_seconds: int) -> DataFrame:
+    """Add the number of ``trips`` that each row stands for.
+
+    A slot that would overfill a task is reduced to one row per instant, which counts its distinct
+    trips. That takes two shuffles, so all other slots keep their rows, repeats included.
+    """
+    singly = placed.withColumn("trips", F.lit(1))
+    # Meters mostly give whole seconds, so a slot with fewer rows than that would hardly shrink.
+    crowded = find_crowded(placed, ["slot", *ROUTE], min_rows=slot_seconds)
+    if crowded is None:
+        return singly
+    instants = placed.where(crowded).distinct().groupBy("slot", *ROUTE, "offset")
+    counted = instants.agg(F.count("*").alias("trips"))
+    return singly.where(~crowded).unionByName(counted, allowMissingColumns=True)
+
+
 def _without_repeats(slotted: DataFrame) -> DataFrame:
     """Keep the first of equal rows. Unlike ``distinct``, this shares the sort that finds chains."""
-    others = slotted.drop("slot", *ROUTE, "offset").columns
+    others = [name for name in TRIP_IDENTITY if name not in (*ROUTE, PICKUP)]
     in_order = Window.partitionBy("slot", *ROUTE).orderBy("offset", *others)
     is_first = F.row_number().over(in_order) == F.rank().over(in_order)
     return slotted.withColumn("is_first", is_first).where("is_first").drop("is_first")
@@ -164,14 +181,17 @@ def _chain_pieces(slotted: DataFrame, wait_seconds: int) -> DataFrame:
     """
     wait = wait_seconds * MICROS
     in_order = Window.partitionBy("slot", *ROUTE).orderBy("offset")
-    too_early = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -wait - 1))
-    chain_start = F.max(F.when(F.col("partner_pairs") == 0, F.col("offset"))).over(in_order)
+    so_far = F.sum("trips").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    too_early = F.sum("trips").over(in_order.rangeBetween(Window.unboundedPreceding, -wait - 1))
+    earlier_partners = so_far - F.col("trips") - F.coalesce(too_early, F.lit(0))
+    chain_start = F.max(F.when(F.col("earlier_partners") == 0, F.col("offset"))).over(in_order)
+    pairs = F.expr("sum(trips * earlier_partners + trips * (trips - 1) div 2)")
     pieces = (
-        slotted.withColumn("partner_pairs", F.row_number().over(in_order) - 1 - too_early)
+        slotted.withColumn("earlier_partners", earlier_partners)
         .withColumn("start", chain_start)
         .where(F.col("offset") >= 0)
         .groupBy("slot", *ROUTE, "start")
-        .agg(F.count("*").alias("trips"), *summed("partner_pairs"), F.max("offset").alias("end"))
+        .agg(*summed("trips"), pairs.alias("partner_pairs"), F.max("offset").alias("end"))
     )
     starts_chain = F.col("start") >= 0
     is_open = ~starts_chain | (F.col("end") >= (POOLING_SLOT_WAITS - 1) * wait)
